@@ -1 +1,8 @@
 """Monthly enrolment rosters on Spark: from delivered text files to audited, published tables."""
+
+from rosterlake.operators.enrich import AllowList
+from rosterlake.plans.lake import Lake
+from rosterlake.plans.run import RunOptions, RunSummary, update_lake
+from rosterlake.rules import Rules, RunContext
+
+__all__ = ["AllowList", "Lake", "Rules", "RunContext", "RunOptions", "RunSummary", "update_lake"]

@@ -1,9 +1,23 @@
 """Small expressions that belong to no one subject."""
 
+import functools
+from collections.abc import Callable
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reusable(build: Callable) -> Callable:
+    """Keep the expressions that ``build`` makes from hashable arguments, per Spark context.
+
+    Every node of an expression costs several calls into the JVM, which adds up to a noticeable part
+    of a second for those that each job and each streaming batch needs.
+    """
+    cached = functools.lru_cache(maxsize=64)(lambda context, *arguments: build(*arguments))
+    return functools.wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def total(column: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

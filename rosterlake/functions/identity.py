@@ -1,14 +1,14 @@
 """What identifies a row and what identifies a person."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlake.functions.general import reusable
 from rosterlake.schema import DATE_FIELDS, FIELDS, PERIOD
 
 
-def _digest(columns: Iterable[str]) -> Column:
+@reusable
+def _digest(*columns: str) -> Column:
     parts = (
         F.concat(F.col(name).cast("date").cast("string"), F.lit(" 00:00:00"))
         if name in DATE_FIELDS
@@ -23,12 +23,12 @@ def row_fingerprint() -> Column:
 
     So an id with its check digit attached repeats the same id delivered in two fields.
     """
-    return _digest((*FIELDS, *PERIOD))
+    return _digest(*FIELDS, *PERIOD)
 
 
 def content_fingerprint() -> Column:
     """:func:`row_fingerprint` without the period."""
-    return _digest(FIELDS)
+    return _digest(*FIELDS)
 
 
 def person_id(run: Column | str = "run", dv: Column | str = "dv") -> Column:
@@ -50,12 +50,14 @@ def _weighted_digit_sum(body: Column) -> Column:
     return F.when(F.length(body) <= 12, short).otherwise(long)
 
 
-def expected_check_digit(person: Column) -> Column:
+@reusable
+def expected_check_digit(column: str) -> Column:
     """The modulo-11 digit that a :func:`person_id` should end in; null if it is misshapen."""
+    person = F.col(column)
     digit = F.pmod(-_weighted_digit_sum(F.left(person, F.length(person) - 1)), F.lit(11))
     written = F.substr(F.lit("0123456789K"), (digit + 1).cast("int"), F.lit(1))
     return F.when(person.rlike(r"\A\d+[\dK]\z"), written)
 
 
-def has_valid_check_digit(person: Column) -> Column:
-    return expected_check_digit(person).eqNullSafe(F.right(person, F.lit(1)))
+def has_valid_check_digit(column: str) -> Column:
+    return expected_check_digit(column).eqNullSafe(F.right(column, F.lit(1)))

@@ -16,6 +16,7 @@ from rosterlake.operators.conform import conform, has_id
 from rosterlake.operators.deliveries import Delivery
 from rosterlake.rules import DEFAULT_RULES, FEMALE, Rules
 from rosterlake.schema import ACCEPTED, FILE_KEY, REJECTED, TIERS
+from rosterlake.sources.scratch import materialize
 
 SUSPECT_SCORE = 5.0
 # Even a huge file counts as at most this many independent rows: centres differ a little for real.
@@ -27,7 +28,7 @@ def _signals(rules: Rules) -> dict[str, Column]:
     female_words = [word for word, label in rules.genders.items() if label == FEMALE]
     return {
         "blank_id": ~has_id(),
-        "wrong_check_digit": has_id() & ~has_valid_check_digit(F.col("id_pcte")),
+        "wrong_check_digit": has_id() & ~has_valid_check_digit("id_pcte"),
         "no_birth_date": F.col("fecha_nacimiento").isNull(),
         "no_cutoff": cutoff.isNull(),
         "cutoff_not_at_month_end": cutoff.cast("date") != F.last_day(cutoff),
@@ -87,7 +88,7 @@ def score_deliveries(
     score = F.coalesce(F.sqrt(2 * independent_rows * divergence), F.lit(0.0))
     one_row_per_signal = F.broadcast(learn_norms(signal_shares(bronze, rules)))
     return (
-        signal_shares(delivery.bronze_rows(), rules)
+        signal_shares(materialize(delivery.bronze_rows(), "delivered"), rules)
         .join(one_row_per_signal, "signal", "left")
         .groupBy(*FILE_KEY)
         .agg(F.max(F.struct(score.alias("score"), "signal", "share", "usual")).alias("worst"))

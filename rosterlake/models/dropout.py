@@ -27,7 +27,7 @@ def score_dropouts(records: DataFrame, test_months: int = TEST_MONTHS) -> DataFr
     features = {
         "rejected": F.col("aceptado_rechazado") == REJECTED,
         "tenure": tenure,
-        "sound_id": has_valid_check_digit(F.col("id_pcte")),
+        "sound_id": has_valid_check_digit("id_pcte"),
         "age_band": age_band(F.col("edad_en_fecha_corte")),
         "tier": F.when(F.col("tramo").isin(*TIERS), F.col("tramo")).otherwise("other"),
     }

@@ -32,7 +32,7 @@ def _evidence(silver: DataFrame, reviews: DataFrame) -> DataFrame:
 def _features() -> dict[str, Column]:
     """Comparisons of the evidence ``a`` and ``b``; each is the same if the two are swapped."""
     a, b = F.col("a"), F.col("b")
-    sound_ids = sum(has_valid_check_digit(F.col(end)).cast("int") for end in ("id_a", "id_b"))
+    sound_ids = sum(has_valid_check_digit(end).cast("int") for end in ("id_a", "id_b"))
     features = {
         **{f"same_{name}": a[name] == b[name] for name in _COMPARED},
         "months_together": F.least(F.bit_count(a["months"].bitwiseAND(b["months"])), F.lit(2)),

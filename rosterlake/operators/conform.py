@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import parse_date
+from rosterlake.functions.general import reusable
 from rosterlake.functions.text import safe_text, trim_spaces
 from rosterlake.rules import DEFAULT_RULES, Rules
 from rosterlake.schema import DATE_FIELDS, FIELDS, KNOWN_HEADERS, OTHER_FIELDS, PERIOD
@@ -25,15 +26,31 @@ def _sources(columns: Collection[str], headers: Sequence[str]) -> list[Column]:
     return found
 
 
+@reusable
+def _raw_field(name: str, headers: tuple[str, ...], columns: frozenset[str]) -> Column:
+    return safe_text(*_sources(columns, headers)).alias(name)
+
+
+@reusable
+def _trimmed_fields() -> dict[str, Column]:
+    return {name: trim_spaces(F.col(name)) for name in FIELDS}
+
+
+@reusable
+def _typed_fields() -> dict[str, Column]:
+    texts = {name: F.coalesce(F.upper(name), F.lit("")) for name in FIELDS}
+    return texts | {name: parse_date(F.col(name)) for name in DATE_FIELDS}
+
+
 def resolve_aliases(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The nine fields as raw text, each the first non-null of its aliases, plus the lineage.
 
     A blank value isn't null, so it hides the aliases after it.
     """
-    columns = bronze.columns
+    columns = frozenset(bronze.columns)
     file_name = [F.col("source_file")] if "source_file" in columns else []
     return bronze.select(
-        *(safe_text(*_sources(columns, rules.aliases[name])).alias(name) for name in FIELDS),
+        *(_raw_field(name, tuple(rules.aliases[name]), columns) for name in FIELDS),
         *(F.col(name).cast("int") for name in PERIOD),
         safe_text(*file_name, default=UNKNOWN_FILE).alias("source_file"),
     )
@@ -41,16 +58,7 @@ def resolve_aliases(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def conform(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every Bronze row in Silver's twelve columns: text cleaned, never null, and dates parsed."""
-
-    def typed(name: str) -> Column:
-        if name in DATE_FIELDS:
-            return parse_date(F.col(name))
-        return F.coalesce(F.upper(name), F.lit(""))
-
-    trimmed = resolve_aliases(bronze, rules).withColumns(
-        {name: trim_spaces(F.col(name)) for name in FIELDS}
-    )
-    return trimmed.withColumns({name: typed(name) for name in FIELDS})
+    return resolve_aliases(bronze, rules).withColumns(_trimmed_fields()).withColumns(_typed_fields())
 
 
 def has_id() -> Column:

@@ -8,6 +8,7 @@ because that lets a filter on the period pass through the window down to the sca
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterlake.functions.general import reusable
 from rosterlake.functions.identity import row_fingerprint
 from rosterlake.operators.enrich import AllowList, enrich, is_in_scope
 from rosterlake.operators.skew import expand_range
@@ -15,6 +16,7 @@ from rosterlake.rules import DEFAULT_RULES, Rules
 from rosterlake.schema import FIELDS, FINGERPRINT_KEY, SILVER_COLUMNS
 
 
+@reusable
 def survivor_order(*within: str) -> WindowSpec:
     """The greatest file name wins; the fields settle ties between rows that hash alike."""
     return Window.partitionBy(*FINGERPRINT_KEY, *within).orderBy(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.delimited import null_if_marked, split_fields
-from rosterlake.functions.general import computed_once
+from rosterlake.functions.general import computed_once, reusable
 from rosterlake.functions.periods import period_label, period_of_path
 from rosterlake.operators.skew import expand_range, lookup_join
 from rosterlake.schema import FILE_KEY, KNOWN_HEADERS, OTHER_FIELDS, RAW_COLUMNS
@@ -80,6 +80,7 @@ def validate(files: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
+@reusable
 def _layout() -> dict[str, Column]:
     """Where a file keeps each known header (-1 for nowhere), and where it keeps its others."""
     names = F.col("header_names")
@@ -92,6 +93,21 @@ def _layout() -> dict[str, Column]:
     return {"known_places": places(known), "other_places": F.map_from_arrays(others, places(others))}
 
 
+@reusable
+def _bronze_columns() -> list[Column]:
+    """Bronze's columns from a record's ``fields`` and its file's :func:`_layout`."""
+
+    def value(place: Column) -> Column:
+        return null_if_marked(F.get("fields", place))
+
+    others = F.transform_values("other_places", lambda _, place: value(place))
+    return [
+        *(value(F.get("known_places", at)).alias(name) for at, name in enumerate(RAW_COLUMNS)),
+        *map(F.col, FILE_KEY),
+        F.when(F.size("other_places") > 0, others).alias(OTHER_FIELDS),
+    ]
+
+
 @dataclass(frozen=True)
 class Delivery:
     """An inbox together with the verdicts on its ``files``."""
@@ -115,17 +131,7 @@ class Delivery:
 
     def bronze_rows(self) -> DataFrame:
         """One row per record of the accepted files, each read by its own file's header."""
-        records = self._records(**_layout())
-
-        def value(place: Column) -> Column:
-            return null_if_marked(F.get("fields", place))
-
-        others = F.transform_values("other_places", lambda _, place: value(place))
-        return records.select(
-            *(value(F.get("known_places", at)).alias(name) for at, name in enumerate(RAW_COLUMNS)),
-            *FILE_KEY,
-            F.when(F.size("other_places") > 0, others).alias(OTHER_FIELDS),
-        )
+        return self._records(**_layout()).select(*_bronze_columns())
 
     def cells(self) -> DataFrame:
         """One row per non-null ``value`` of the accepted files, with its ``header_name``."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.demographics import age_at_cutoff, age_band, normalize_gender
+from rosterlake.functions.general import reusable
 from rosterlake.functions.identity import person_id
 from rosterlake.operators.skew import lookup_join
 from rosterlake.rules import DEFAULT_RULES, Rules
@@ -20,6 +21,11 @@ def is_in_scope() -> Column:
     return F.col("in_scope") == IN_SCOPE
 
 
+@reusable
+def _flag_among(*names: str) -> Column:
+    return F.when(F.col("nombre_centro").isin(list(names)), IN_SCOPE).otherwise(OUT_OF_SCOPE)
+
+
 class AllowList:
     """The centres in scope, matched by exact name. A name listed twice counts once.
 
@@ -52,24 +58,31 @@ class AllowList:
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``in_scope`` to rows that have a ``nombre_centro``."""
-        columns = rows.columns
         if self.short_list is not None:
-            listed = F.col("nombre_centro").isin(self.short_list)
-        else:
-            names = self.names().withColumn("listed", F.lit(True))
-            rows, listed = lookup_join(rows, names, ["nombre_centro"], "left"), F.col("listed")
-        flag = F.when(listed, IN_SCOPE).otherwise(OUT_OF_SCOPE)
-        return rows.select(*columns, flag.alias("in_scope"))
+            return rows.withColumn("in_scope", _flag_among(*self.short_list))
+        names = self.names().withColumn("in_scope", F.lit(IN_SCOPE))
+        flagged = lookup_join(rows, names, ["nombre_centro"], "left")
+        return flagged.select(*rows.columns, "in_scope").fillna(OUT_OF_SCOPE, ["in_scope"])
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Only the rows of listed centres."""
         return self.flag(rows).where(is_in_scope()).drop("in_scope")
 
 
+@reusable
+def _identity(*genders: tuple[str, str]) -> dict[str, Column]:
+    gender = normalize_gender(F.col("genero"), dict(genders))
+    return {"id_pcte": person_id(), "genero_normalizado": gender}
+
+
+@reusable
+def _age_band() -> Column:
+    return age_band(F.col("edad_en_fecha_corte"))
+
+
 def with_identity(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``id_pcte`` and ``genero_normalizado``."""
-    gender = normalize_gender(F.col("genero"), rules.genders)
-    return silver.withColumns({"id_pcte": person_id(), "genero_normalizado": gender})
+    return silver.withColumns(_identity(*rules.genders.items()))
 
 
 def enrich(silver: DataFrame, allowed: AllowList, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -78,5 +91,5 @@ def enrich(silver: DataFrame, allowed: AllowList, rules: Rules = DEFAULT_RULES)
         allowed.flag(with_identity(silver, rules))
         .select(*silver.columns, "id_pcte", "in_scope", "genero_normalizado")
         .withColumn("edad_en_fecha_corte", age_at_cutoff("fecha_nacimiento", "fecha_corte"))
-        .withColumn("grupo_etario", age_band(F.col("edad_en_fecha_corte")))
+        .withColumn("grupo_etario", _age_band())
     )

@@ -61,7 +61,7 @@ def _claimants(sightings: DataFrame) -> DataFrame:
     """
     usual = F.max(F.struct(F.col("fecha_nacimiento").isNotNull(), "rows", *TRAITS))
     standing = F.struct(
-        (~has_valid_check_digit(F.col("id"))).alias("doubtful"),
+        (~has_valid_check_digit("id")).alias("doubtful"),
         (-F.col("rows")).alias("fewer_rows"),
         "claimant",
     )

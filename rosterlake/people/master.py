@@ -1,47 +1,37 @@
 """A master table with one row per person, into which new deliveries are merged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.periods import month_label, month_number, period_of_label
+from rosterlake.functions.periods import month_label, month_number
 from rosterlake.schema import ddl
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.layer import Layer
 
 LATEST_FACTS = ("nombre_centro", "aceptado_rechazado", "tramo")
-_TRACKED = ("first_periodo", "last_periodo", *LATEST_FACTS)
+_TRACKED = ("first_month", "last_month", *LATEST_FACTS)
+_SCHEMA = f"id_pcte string, first_month bigint, last_month bigint, {ddl(LATEST_FACTS)}, outcome string"
 
 
 def summarize_persons(records: DataFrame) -> DataFrame:
-    """Per person of the monthly records: first and last period, and the facts of the last."""
+    """Per person of the monthly records: first and last month, and the facts of the last."""
+    last = F.max(F.struct(month_number().alias("last_month"), *LATEST_FACTS))
     return (
-        records.withColumn("month", month_number())
-        .groupBy("id_pcte")
-        .agg(F.min("month").alias("first"), F.max(F.struct("month", *LATEST_FACTS)).alias("last"))
-        .select(
-            "id_pcte",
-            month_label(F.col("first")).alias("first_periodo"),
-            month_label(F.col("last.month")).alias("last_periodo"),
-            *(f"last.{name}" for name in LATEST_FACTS),
-        )
+        records.groupBy("id_pcte")
+        .agg(F.min(month_number()).alias("first_month"), last.alias("last"))
+        .select("id_pcte", "first_month", "last.*")
     )
 
 
 def merge_persons(master: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge two :func:`summarize_persons` tables, noting each person's ``outcome``.
 
-    The later period supplies the facts and the update wins a tie, so a late file for an old period
-    can only move ``first_periodo``.
+    The later month supplies the facts and the update wins a tie, so a late file for an old month
+    can only move the first month.
     """
     old, new = F.col("old"), F.col("new")
-
-    def month(side: Column, name: str) -> Column:
-        return month_number(**period_of_label(side[name]))
-
-    starts_earlier = month(new, "first_periodo") < month(old, "first_periodo")
-    ends_no_earlier = month(new, "last_periodo") >= month(old, "last_periodo")
-    first = F.when(old.isNull() | starts_earlier, new).otherwise(old)
-    last = F.when(old.isNull() | ends_no_earlier, new).otherwise(old)
+    latest = F.when(old.isNull() | (new["last_month"] >= old["last_month"]), new).otherwise(old)
+    merged = latest.withField("first_month", F.least(old["first_month"], new["first_month"]))
     outcome = (
         F.when(old.isNull(), "inserted")
         .when(old.eqNullSafe(F.col("merged")), "unchanged")
@@ -50,7 +40,7 @@ def merge_persons(master: DataFrame, updates: DataFrame) -> DataFrame:
     return (
         master.select("id_pcte", F.struct(*_TRACKED).alias("old"))
         .join(updates.select("id_pcte", F.struct(*_TRACKED).alias("new")), "id_pcte", "full")
-        .withColumn("merged", last.withField("first_periodo", first["first_periodo"]))
+        .withColumn("merged", merged)
         .select("id_pcte", "merged.*", outcome.alias("outcome"))
     )
 
@@ -59,11 +49,13 @@ class PersonMaster:
     """The stored master. Readers keep seeing the earlier version until a merge is complete."""
 
     def __init__(self, folder: Folder) -> None:
-        self._table = Layer(folder, ddl(("id_pcte", *_TRACKED, "outcome")), by_period=False)
+        self.table = Layer(folder, _SCHEMA, by_period=False)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """Each person, with the ``outcome`` of the last merge for them."""
+        span = (month_label(F.col(f"{end}_month")).alias(f"{end}_periodo") for end in ("first", "last"))
+        return self.table.read().select("id_pcte", *span, *LATEST_FACTS, "outcome")
 
     def merge(self, records: DataFrame) -> None:
         """Merge monthly records in; the first merge creates the table."""
-        self._table.replace(merge_persons(self.read(), summarize_persons(records)))
+        self.table.replace(merge_persons(self.table.read(), summarize_persons(records)))

@@ -22,7 +22,7 @@ def person_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row-per-person master of the archive, with the inbox merged into it."""
     roster = Roster(spark, data_dir)
-    delivered = to_gold(to_silver(roster.delivery.bronze_rows()), roster.allowed)
+    delivered = to_gold(to_silver(roster.delivered()), roster.allowed)
     master = PersonMaster(Folder(spark, scratch_path(spark, "person-master")))
     master.merge(monthly_records(roster.gold()))
     master.merge(monthly_records(delivered))

@@ -14,7 +14,7 @@ from rosterlake.plans.bronze import upsert_files
 from rosterlake.plans.lake import Lake
 from rosterlake.rules import RunContext
 from rosterlake.sources.inbox import TableInbox
-from rosterlake.sources.scratch import scratch_path
+from rosterlake.sources.scratch import materialize, scratch_path
 from rosterlake.sources.tables import read_table
 
 # The ready-made queries run under a fixed clock and identity, so that their results are repeatable.
@@ -51,9 +51,13 @@ class Roster:
     def delivery(self) -> Delivery:
         return Delivery.check(self.inbox(), FIXED_RUN.started_at.year)
 
+    def delivered(self) -> DataFrame:
+        """The Bronze rows of the inbox alone."""
+        return materialize(self.delivery.bronze_rows(), "delivered")
+
     def updated_bronze(self) -> DataFrame:
         """The archive as it will be once the inbox has landed."""
-        return upsert_files(self.bronze(), self.delivery.bronze_rows(), self.delivery.accepted())
+        return upsert_files(self.bronze(), self.delivered(), self.delivery.accepted())
 
     def new_lake(self) -> Lake:
         """An empty lake in the session's shared working folder."""

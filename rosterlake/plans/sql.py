@@ -116,7 +116,7 @@ INVENTORY = r"""(SELECT * EXCLUDE (folder),
         string_split(file_path, '/')[-2] AS folder FROM inbox_files)
     WHERE ends_with(source_file, '.txt') AND source_file[1] NOT IN ('_', '.'))"""
 
-LINES = r"""(SELECT file_id, line_no,
+LINES = r"""(SELECT file_id, line_no, line,
         line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
         regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+') AS well_quoted,
         [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)

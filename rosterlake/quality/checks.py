@@ -54,14 +54,13 @@ def _period_count() -> Column:
 
 def wrong_check_digits(silver: DataFrame) -> DataFrame:
     """The ids that are misshapen or end in the wrong check digit, and how often each occurs."""
-    person = F.col("id_pcte")
     reason = F.when(F.col("expected_dv").isNull(), "shape").otherwise("check_digit")
     return (
         silver.withColumn("id_pcte", person_id())
-        .where(~has_valid_check_digit(person))
+        .where(~has_valid_check_digit("id_pcte"))
         .groupBy("id_pcte")
         .agg(F.count("*").alias("row_count"), _period_count())
-        .withColumn("expected_dv", expected_check_digit(person))
+        .withColumn("expected_dv", expected_check_digit("id_pcte"))
         .select("id_pcte", reason.alias("reason"), "expected_dv", "row_count", "periods")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.plans.roster import Roster
-from rosterlake.quality import centres, checks, overlap, profiles
+from rosterlake.quality import centres, checks, files, overlap, profiles
 from rosterlake.sources.scratch import scratch_path
 
 
@@ -12,6 +12,16 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.header_usage(Roster(spark, data_dir).delivery)
 
 
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines that keep delivered files from landing, and what is wrong with each."""
+    return files.bad_lines(Roster(spark, data_dir).delivery)
+
+
+def misfiled_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived files whose cut-off dates point to another period than their folder's."""
+    return files.misfiled(Roster(spark, data_dir).bronze())
+
+
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alias supplies each field per period, and how often it hides or contradicts another."""
     return profiles.alias_supply(Roster(spark, data_dir).bronze())

@@ -5,13 +5,17 @@ from rosterlake.plans.sql import (
     FIELD_SOURCES,
     GOLD,
     ID_PCTE,
+    INVENTORY,
+    LINES,
     LISTED,
     NINE,
+    PERIODO,
     RANKED,
     RECORDS,
     SILVER,
     SOURCES,
     cleaned,
+    conformed_of,
     parsed,
     raw_field,
     trimmed,
@@ -29,6 +33,26 @@ HEADER_DRIFT = f"""
     LEFT JOIN {FIELD_SOURCES} ON header_name = upper(source_column)
     GROUP BY anio, mes, header_name, campo"""
 
+MALFORMED_LINES = f"""
+    WITH lines AS (SELECT *, if(well_quoted, len(fields), NULL)::INT AS width FROM {LINES})
+    SELECT file_path, l.line,
+        CASE WHEN l.width IS NULL THEN 'broken_quotes' WHEN l.width < h.width THEN 'too_few_fields'
+            WHEN l.width > h.width THEN 'too_many_fields'
+            WHEN l.line = h.line AND len(list_distinct(l.fields)) < l.width
+                THEN 'repeated_header_name' END AS problem,
+        l.width AS found_fields, h.width AS expected_fields, count(*) AS occurrences
+    FROM {INVENTORY} JOIN lines l USING (file_id) JOIN lines h USING (file_id)
+    WHERE h.is_header AND problem IS NOT NULL GROUP BY ALL"""
+
+MISFILED_FILES = f"""
+    SELECT anio, mes, source_file,
+        printf('%04d-%02d', year(fecha_corte), month(fecha_corte)) AS suggested_periodo,
+        count(*) AS agreeing_rows,
+        sum(count(*)) OVER (PARTITION BY anio, mes, source_file)::BIGINT AS dated_rows
+    FROM {conformed_of("bronze_roster")} WHERE fecha_corte IS NOT NULL
+    GROUP BY anio, mes, source_file, suggested_periodo
+    QUALIFY agreeing_rows > dated_rows / 2 AND suggested_periodo <> {PERIODO}"""
+
 
 def _supplied(field: str, at: int) -> str:
     columns = SOURCES[field]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.demographics import age_band, completed_age
+from rosterlake.functions.identity import has_valid_check_digit
 from rosterlake.schema import ACCEPTED, PERIOD, REJECTED, TIERS
 
 CELL = ("nombre_centro", "genero_normalizado", "grupo_etario")
@@ -25,6 +26,33 @@ def yearly_population(cut: DataFrame) -> DataFrame:
     )
 
 
+def validated_persons(cut: DataFrame) -> DataFrame:
+    """Per year and centre, its persons and how many of them stand up to validation.
+
+    A person is ``validated`` if their check digit is right and exactly this centre accepts them.
+    The others are counted under the first reason that applies, so the four counts add up.
+    """
+    accepted, sound = F.col("accepted"), F.col("sound_id")
+    elsewhere = F.col("accepting_centres") > 1
+    return (
+        cut.groupBy("anio", "nombre_centro", "id_pcte")
+        .agg((_with_status(ACCEPTED) > 0).alias("accepted"))
+        .where(F.col("id_pcte") != "")
+        .withColumn(
+            "accepting_centres", F.count_if(accepted).over(Window.partitionBy("id_pcte", "anio"))
+        )
+        .withColumn("sound_id", has_valid_check_digit("id_pcte"))
+        .groupBy("anio", "nombre_centro")
+        .agg(
+            F.count("*").alias("persons"),
+            F.count_if(~sound).alias("wrong_id"),
+            F.count_if(sound & ~accepted).alias("not_accepted"),
+            F.count_if(sound & accepted & elsewhere).alias("disputed"),
+            F.count_if(sound & accepted & ~elsewhere).alias("validated"),
+        )
+    )
+
+
 def subtotals(gold: DataFrame) -> DataFrame:
     """Enrolments and exact persons per period for every subset of centre, gender and age band.
 

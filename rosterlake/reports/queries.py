@@ -12,6 +12,11 @@ def september_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.yearly_population(yearly_cut(Roster(spark, data_dir).gold()))
 
 
+def validated_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each centre's September persons who have a right id and are accepted there alone."""
+    return population.validated_persons(yearly_cut(Roster(spark, data_dir).gold()))
+
+
 def population_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments and persons per period, with every subtotal over centre, gender and age band."""
     return population.subtotals(Roster(spark, data_dir).gold())

@@ -1,6 +1,7 @@
 """The reports stated plainly in DuckDB's SQL, to test the Spark jobs against."""
 
 from rosterlake.plans.sql import GOLD, band
+from rosterlake.quality.sql import INVALID_IDS
 
 _PERSONS = "count(DISTINCT nullif(id_pcte, '')) AS persons"
 MONTHLY_ENROLMENTS = f"""(SELECT anio, mes, nombre_centro, count(*) AS enrolments
@@ -11,6 +12,21 @@ SEPTEMBER_POPULATION = f"""
         count(*) FILTER (aceptado_rechazado = 'ACEPTADO') AS accepted, {_PERSONS}
     FROM {GOLD} WHERE mes = 9 GROUP BY ALL"""
 
+VALIDATED_POPULATION = f"""
+    WITH cut AS (FROM {GOLD} WHERE mes = 9 AND id_pcte <> ''),
+    claims AS (
+        SELECT anio, id_pcte, list(DISTINCT nombre_centro) AS accepting
+        FROM cut WHERE aceptado_rechazado = 'ACEPTADO' GROUP BY ALL)
+    SELECT anio, nombre_centro, count(*) AS persons, count(*) FILTER (standing = 1) AS wrong_id,
+        count(*) FILTER (standing = 2) AS not_accepted, count(*) FILTER (standing = 3) AS disputed,
+        count(*) FILTER (standing = 4) AS validated
+    FROM (SELECT DISTINCT anio, nombre_centro, id_pcte,
+            CASE WHEN id_pcte IN (SELECT id_pcte FROM ({INVALID_IDS})) THEN 1
+                WHEN accepting = [nombre_centro] THEN 4
+                WHEN list_contains(accepting, nombre_centro) THEN 3 ELSE 2 END AS standing
+        FROM cut LEFT JOIN claims USING (anio, id_pcte))
+    GROUP BY ALL"""
+
 POPULATION_SUBTOTALS = f"""
     SELECT anio, mes, nombre_centro, genero_normalizado, grupo_etario, count(*) AS enrolments,
         {_PERSONS}
