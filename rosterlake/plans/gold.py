@@ -36,11 +36,11 @@ def set_aside(release: Release, quarantine: DataFrame) -> int:
 
 def export_cuts(release: Release, cut: DataFrame, sheets: bool = True) -> None:
     """Write each year's cut as Parquet and, with ``sheets``, for spreadsheet users."""
-    release.write_cuts(cut)
-    years = release.cut_years()
-    if not years:
+    if cut.isEmpty():
         log.warning("No year has rows in the cut month; no cut is written")
-    elif sheets:
+        return
+    release.write_cuts(cut)
+    if sheets:
         release.write_sheets(release.cuts())
 
 

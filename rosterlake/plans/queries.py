@@ -102,7 +102,7 @@ def september_cut_export(spark: SparkSession, data_dir: str) -> DataFrame:
     roster = Roster(spark, data_dir)
     gold = roster.new_lake().gold
     release = gold.draft(FIXED_RUN.stamp)
-    export_cuts(release, yearly_cut(roster.gold()), sheets=False)
+    export_cuts(release, materialize(yearly_cut(roster.gold()), "cut"), sheets=False)
     gold.publish(release)
     return gold.current().cuts()
 

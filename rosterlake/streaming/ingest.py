@@ -20,7 +20,7 @@ class InboxIngest(StreamJob):
     """Lands each new file of a watched folder once; its table is the list of landed files.
 
     Files must appear whole, and one that is edited in place isn't noticed; the batch run is for
-    that. Spark's file stream also passes over zero-byte files and folders named ``_*`` or ``.*``.
+    that. Zero-byte files, which land nothing, never show in Spark's file stream and go unreported.
     """
 
     schema = ddl(("file_path", *FILE_KEY))
@@ -36,14 +36,19 @@ class InboxIngest(StreamJob):
         super().__init__(folder)
         self.inbox, self.lake, self.rules, self.clock = inbox, lake, rules, clock
 
-    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The stream of new files to :meth:`start` on, however old their modification times."""
+    def arrivals(self, files_per_batch: int = 10_000, hidden_levels: int = 4) -> DataFrame:
+        """The stream of new files to :meth:`start` on, however old their modification times.
+
+        Spark skips folders named ``_*`` or ``.*`` unless the path names them, which it does here for
+        the top ``hidden_levels`` levels. Other folders are searched to any depth.
+        """
+        roots = [".", *("*/" * level + "[._]*" for level in range(hidden_levels))]
         return (
             self.folder.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length long, content binary")
             .options(recursiveFileLookup=True, pathGlobFilter=f"*{ROSTER_SUFFIX}")
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
-            .load(escape_glob(self.inbox.folder.path))
+            .load(f"{escape_glob(self.inbox.folder.path)}/{{{','.join(roots)}}}")
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,24 +1,23 @@
 """Comparing a Spark result with the same question put to DuckDB."""
 
-import inspect
-from collections.abc import Callable
-from types import ModuleType
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from rosterlake.sources.tables import TABLE_SCHEMAS, table_path
 
 
-def queries_of(module: ModuleType) -> dict[str, Callable]:
-    """The public functions that ``module`` defines."""
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def on_tables(*names: str) -> pytest.MarkDecorator:
+    """Run a test once for each of the named table sets, given to it as ``tables``."""
+    return pytest.mark.parametrize("tables", names, indirect=True)
+
+
+def rows_of(result: DataFrame) -> Counter:
+    return Counter(map(tuple, result.collect()))
 
 
 def ask(folder: str, sql: str, **results: DataFrame) -> pa.Table:
@@ -28,7 +27,7 @@ def ask(folder: str, sql: str, **results: DataFrame) -> pa.Table:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(folder, name)}'")
         for name, rows in results.items():
             connection.register(name, rows.toArrow())
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
@@ -46,3 +45,10 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null())
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9)
+
+
+def file_texts(folder: str) -> dict[str, str]:
+    """The content of each file that the inbox tables in ``folder`` describe, by path."""
+    sql = """SELECT file_path, coalesce(string_agg(line_text || chr(10), '' ORDER BY line_no), '')
+        FROM inbox_files LEFT JOIN inbox_lines USING (file_id) GROUP BY ALL ORDER BY ALL"""
+    return dict(zip(*ask(folder, sql).to_pydict().values()))
