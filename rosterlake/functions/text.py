@@ -11,8 +11,6 @@ SPACE_SEPARATORS = (
     "\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
 )
 
-_HEX_DIGITS = "0123456789ABCDEF"
-
 
 def safe_text(*values: Column, default: str | None = None) -> Column:
     """The first of ``values`` that isn't null, as text, else ``default``."""
@@ -31,16 +29,6 @@ def normalize_text(text: Column) -> Column:
     return F.upper(trim_spaces(text))
 
 
-def descending_key(text: Column) -> Column:
-    """Text that sorts in the opposite order to ``text``.
-
-    Structs compare ascending in every field. With this key one ``min(struct(...))`` finds the
-    first row of a mixed ordering, and unlike a window it is reduced before the shuffle. The final
-    letter follows every hexadecimal digit, which puts a text after its own extensions.
-    """
-    return F.concat(F.translate(F.hex(text), _HEX_DIGITS, _HEX_DIGITS[::-1]), F.lit("G"))
-
-
 def look_up(mapping: Mapping, key: Column) -> Column:
     """``mapping[key]`` for a small constant mapping; null for any other key."""
     if not mapping:

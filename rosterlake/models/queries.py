@@ -11,7 +11,7 @@ from rosterlake.models.headers import suggest_fields
 from rosterlake.models.id_match import score_reviews
 from rosterlake.models.segments import segment_centres
 from rosterlake.models.tiers import impute_tiers
-from rosterlake.people.queries import person_months
+from rosterlake.people.timeline import monthly_records
 from rosterlake.plans.roster import Roster
 
 
@@ -22,12 +22,12 @@ def enrolment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recently enrolled person's risk of being missing from the next month's roster."""
-    return score_dropouts(person_months(spark, data_dir))
+    return score_dropouts(monthly_records(Roster(spark, data_dir).gold()))
 
 
 def tier_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's insurance tier as predicted from centre, age and gender."""
-    return impute_tiers(person_months(spark, data_dir))
+    return impute_tiers(monthly_records(Roster(spark, data_dir).gold()))
 
 
 def id_match_model(

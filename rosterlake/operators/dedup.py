@@ -5,7 +5,7 @@ into one task. The period is part of every window key, although the fingerprint
 because that lets a filter on the period pass through the window down to the scan.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.general import reusable
@@ -17,11 +17,13 @@ from rosterlake.schema import FIELDS, FINGERPRINT_KEY, SILVER_COLUMNS
 
 
 @reusable
-def survivor_order(*within: str) -> WindowSpec:
+def survivor_order() -> list[Column]:
     """The greatest file name wins; the fields settle ties between rows that hash alike."""
-    return Window.partitionBy(*FINGERPRINT_KEY, *within).orderBy(
-        F.desc("source_file"), *(F.asc_nulls_last(name) for name in FIELDS)
-    )
+    return [F.desc("source_file"), *(F.asc_nulls_last(name) for name in FIELDS)]
+
+
+def per_fingerprint(*within: str) -> WindowSpec:
+    return Window.partitionBy(*FINGERPRINT_KEY, *within).orderBy(*survivor_order())
 
 
 def survivors(silver: DataFrame, *within: str) -> DataFrame:
@@ -31,7 +33,7 @@ def survivors(silver: DataFrame, *within: str) -> DataFrame:
     """
     return (
         silver.withColumn("row_hash", row_fingerprint())
-        .withColumn("rn", F.row_number().over(survivor_order(*within)))
+        .withColumn("rn", F.row_number().over(per_fingerprint(*within)))
         .where(F.col("rn") == 1)
         .drop("rn")
     )
@@ -54,7 +56,7 @@ def rank_distinct_rows(silver: DataFrame, copies: str | None = None) -> DataFram
     counted = silver.groupBy(*SILVER_COLUMNS).agg(
         (F.sum(copies) if copies else F.count("*")).alias("copies")
     )
-    so_far = survivor_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = per_fingerprint().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counted.withColumn("row_hash", row_fingerprint()).withColumn(
         "rn", F.sum("copies").over(so_far) - F.col("copies") + 1
     )

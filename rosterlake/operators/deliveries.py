@@ -49,6 +49,7 @@ def _headers(shapes: DataFrame) -> DataFrame:
         .where(F.col("place") == 1)
         .withColumn("header_names", split_fields(F.col("first_line")))
         .select(
+            "file_path",
             "file_id",
             F.col("first_line").alias("header"),
             "header_names",
@@ -75,7 +76,7 @@ def validate(files: DataFrame, shapes: DataFrame) -> DataFrame:
         .when(F.col("file_path") < winner, SUPERSEDED)
         .otherwise(OK)
     )
-    return files.join(_headers(shapes), "file_id", "left").withColumns(
+    return files.join(_headers(shapes), "file_path", "left").withColumns(
         {"verdict": verdict, "records": F.coalesce("records", F.lit(0))}
     )
 
@@ -116,12 +117,16 @@ class Delivery:
     files: DataFrame
 
     @classmethod
-    def check(cls, inbox: Inbox, fallback_year: int, only: DataFrame | None = None) -> "Delivery":
-        """Validate the inbox, and deliver all its files or ``only`` those with given paths."""
-        verdicts = validate(inventory(inbox.listing(), fallback_year), inbox.shapes())
-        if only is not None:
-            verdicts = verdicts.join(only.select("file_path"), "file_path", "left_semi")
-        return cls(inbox, materialize(verdicts, "verdicts"))
+    def check(
+        cls, inbox: Inbox, fallback_year: int, listing: DataFrame | None = None
+    ) -> "Delivery":
+        """Validate the files of an inbox, whose ``listing`` may be at hand already."""
+        files = inventory(inbox.listing() if listing is None else listing, fallback_year)
+        return cls(inbox, materialize(validate(files, inbox.shapes()), "verdicts"))
+
+    def only(self, files: DataFrame) -> "Delivery":
+        """The same delivery without the files whose paths aren't among ``files``."""
+        return Delivery(self.inbox, self.files.join(files, "file_path", "left_semi"))
 
     def accepted(self) -> DataFrame:
         return self.files.where(F.col("verdict") == OK)

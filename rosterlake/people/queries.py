@@ -7,16 +7,20 @@ from rosterlake.operators.dedup import to_gold
 from rosterlake.people import conflicts, flows, history, identity, linkage
 from rosterlake.people.master import PersonMaster
 from rosterlake.people.projection import project_headcounts
-from rosterlake.people.timeline import Timeline, monthly_records
+from rosterlake.people.timeline import Timeline, counted_records, monthly_records
 from rosterlake.plans.gold import yearly_cut
 from rosterlake.plans.roster import Roster
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.scratch import scratch_path
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_records(Roster(spark, data_dir).gold())
+
+
 def person_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold reduced to one record per person and month."""
-    return monthly_records(Roster(spark, data_dir).gold())
+    return counted_records(Roster(spark, data_dir).gold())
 
 
 def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,43 +35,43 @@ def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's centre, tier and acceptance as versions with validity ranges."""
-    records = person_months(spark, data_dir)
+    records = _records(spark, data_dir)
     return history.versions(Timeline.of(records, "tramo", "aceptado_rechazado"))
 
 
 def enrolment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's unbroken spells of enrolment and the gaps between them."""
-    return history.spells(Timeline.of(person_months(spark, data_dir)))
+    return history.spells(Timeline.of(_records(spark, data_dir)))
 
 
 def roster_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rosters as events: who joined, returned, moved or left."""
-    return history.change_events(Timeline.of(person_months(spark, data_dir)))
+    return history.change_events(Timeline.of(_records(spark, data_dir)))
 
 
 def centre_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's monthly headcount balanced by arrivals, returns, transfers and departures."""
-    return flows.monthly_flows(Timeline.of(person_months(spark, data_dir)))
+    return flows.monthly_flows(Timeline.of(_records(spark, data_dir)))
 
 
 def centre_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly transfers between each pair of centres, with the net flow."""
-    return flows.transfers(Timeline.of(person_months(spark, data_dir)))
+    return flows.transfers(Timeline.of(_records(spark, data_dir)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the persons first enrolled in a month are enrolled in each later month."""
-    return flows.retention(Timeline.of(person_months(spark, data_dir)))
+    return flows.retention(Timeline.of(_records(spark, data_dir)))
 
 
 def september_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's change between September cuts, by persons kept, moved, gained and lost."""
-    return flows.yearly_flows(yearly_cut(person_months(spark, data_dir)))
+    return flows.yearly_flows(yearly_cut(_records(spark, data_dir)))
 
 
 def centre_population_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's headcount two years ahead, at the observed rates of moving and arriving."""
-    return project_headcounts(Timeline.of(person_months(spark, data_dir)))
+    return project_headcounts(Timeline.of(_records(spark, data_dir)))
 
 
 def multi_centre_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:

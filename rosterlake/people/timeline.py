@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import is_calendar_month, month_label, month_number
-from rosterlake.functions.text import descending_key
+from rosterlake.operators.dedup import survivor_order
 from rosterlake.reports.trends import months_in
-from rosterlake.schema import DATE_FIELDS, FIELDS, PERIOD
+from rosterlake.schema import PERIOD
 from rosterlake.sources.scratch import materialize
 
 PERSON_FACTS = (
@@ -23,6 +23,7 @@ PERSON_FACTS = (
     "genero_normalizado",
     "edad_en_fecha_corte",
 )
+_KEY = ("id_pcte", *PERIOD)
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -30,21 +31,32 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id_pcte") != "")
 
 
+def _listings(gold: DataFrame) -> DataFrame:
+    return identified(gold).where(is_calendar_month())
+
+
 def monthly_records(gold: DataFrame) -> DataFrame:
-    """Per person and calendar period, the facts of their first Gold row in survivor order."""
-    order = [descending_key(F.col("source_file"))]
-    for name in FIELDS:
-        order += [F.col(name).isNull(), F.col(name)] if name in DATE_FIELDS else [F.col(name)]
-    first = F.min(F.struct(*order, *(name for name in PERSON_FACTS if name not in FIELDS)))
+    """Per person and calendar period, the facts of their first Gold row in survivor order.
+
+    This is a group limit, applied in each task before the shuffle. The key starts with its own hash
+    because Spark sorts by a key's first eight bytes, which neighbouring ids have in common.
+    """
+    order = Window.partitionBy(F.xxhash64(*_KEY), *_KEY).orderBy(*survivor_order())
     return (
-        identified(gold)
-        .where(is_calendar_month())
-        .groupBy("id_pcte", *PERIOD)
-        .agg(first.alias("first"), F.count("*").alias("gold_rows"))
-        .select("id_pcte", *PERIOD, *(f"first.{name}" for name in PERSON_FACTS), "gold_rows")
+        _listings(gold)
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") == 1)
+        .select(*_KEY, *PERSON_FACTS)
     )
 
 
+def counted_records(gold: DataFrame) -> DataFrame:
+    """:func:`monthly_records` with the number of ``gold_rows`` behind each."""
+    counts = _listings(gold).groupBy(*_KEY).agg(F.count("*").alias("gold_rows"))
+    several = counts.where(F.col("gold_rows") > 1)
+    return monthly_records(gold).join(several, list(_KEY), "left").fillna(1, ["gold_rows"])
+
+
 def over_steps() -> WindowSpec:
     return Window.partitionBy("id_pcte").orderBy("step")
 

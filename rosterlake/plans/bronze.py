@@ -18,6 +18,9 @@ from rosterlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Files that are this small on average are worth a shuffle to store them in few Parquet files.
+SMALL_FILE_RECORDS = 20_000
+
 
 class RefusedFilesError(ValueError):
     """Some delivered files may not land, and the caller asked to stop on that."""
@@ -59,7 +62,9 @@ def land(
 
     Each step is skipped if it was already done for ``batch``, so a restart doubles nothing.
     """
-    counts = dict(delivery.files.groupBy("verdict").count().collect())
+    verdicts = delivery.files.groupBy("verdict").agg(F.count("*"), F.sum("records")).collect()
+    counts = {verdict: files for verdict, files, _ in verdicts}
+    records = sum(records for verdict, _, records in verdicts if verdict == OK)
     accepted = counts.pop(OK, 0)
     if counts:
         lake.refusals.add_once(batch, delivery.refused())
@@ -70,7 +75,10 @@ def land(
         log.warning(message)
     elif not accepted:
         log.warning("No roster files were found; nothing is landed")
-    replace_files(lake.bronze, delivery.bronze_rows(), delivery.accepted(), batch)
+    rows = delivery.bronze_rows()
+    if records < accepted * SMALL_FILE_RECORDS:
+        rows = rows.hint("rebalance", *PERIOD)
+    replace_files(lake.bronze, rows, delivery.accepted(), batch)
     lake.manifest.add_once(batch, delivery.manifest_entries(run.started_at))
     log.info("Landed %d files", accepted)
 
@@ -94,7 +102,7 @@ def list_inbox(lake: Lake, inbox: TextInbox, rehash: bool = False) -> DataFrame:
         saved = lake.listing.read().withColumnRenamed("checksum", "saved")
         files = files.join(saved, ["file_path", "size_bytes", "modified_at"], "left")
         inbox = inbox.narrowed_to(files.where(F.col("saved").isNull() & (F.col("size_bytes") > 0)))
-    listing = files.join(inbox.checksums(), "file_id", "left").withColumn(
+    listing = files.join(inbox.checksums(), "file_path", "left").withColumn(
         "checksum", F.coalesce("saved", "checksum", F.lit(""))
     )
     return materialize(listing.select(*LISTING_COLUMNS), "listing")
@@ -110,16 +118,17 @@ def ingest_changes(
     """
     year, saved = run.started_at.year, lake.listing.version().number
     changes = file_changes(lake.listing.read(), listing)
-    rosters = inventory(listing, year)
-    changed = rosters.join(
-        changes.where(F.col("change_kind").isin(*NEW_CONTENT)), "file_path", "left_semi"
-    )
+    rosters = inventory(listing.select("file_path", "checksum"), year)
+    new_content = changes.where(F.col("change_kind").isin(*NEW_CONTENT))
+    changed = materialize(rosters.join(new_content, "file_path", "left_semi"), "changed-files")
     digest = changed.agg(F.hex(F.bit_xor(F.xxhash64("file_path", "checksum")))).first()[0]
     batch = f"changes-{saved + 1:06d}-{digest or 'none'}"
     if lake.manifest.has(batch) or (digest is None and lake.bronze.version().number):
         return False
     if saved:
-        inbox = inbox.narrowed_to(rosters.join(changed, list(FILE_KEY), "left_semi"))
-    delivery = Delivery.check(inbox, year, only=changed)
+        rivals = rosters.join(changed, list(FILE_KEY), "left_semi")
+        delivery = Delivery.check(inbox.narrowed_to(rivals), year, rivals).only(changed)
+    else:
+        delivery = Delivery.check(inbox, year, changed)
     land(lake, delivery, run, batch, stop_on_refused)
     return True

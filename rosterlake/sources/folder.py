@@ -1,9 +1,11 @@
 """Markers and listings on whatever storage Spark is configured for (HDFS, S3, a local disk)."""
 
+import copy
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +18,7 @@ def escape_glob(path: str) -> str:
 class Folder:
     """A folder reached through Hadoop's file system. It can list and create, but not delete."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str | PathLike) -> None:
         self.spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
@@ -24,7 +26,9 @@ class Folder:
         self.path = self._fs.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, self.join(name))
+        child = copy.copy(self)
+        child.path = self.join(name)
+        return child
 
     def join(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -34,12 +38,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match ``pattern``, sorted."""
-        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
-        return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found or ())
+        paths = (entry.getPath().toString() for entry in self._matches(pattern) or ())
+        return sorted(path[len(self.path) + 1 :] for path in paths)
 
     def has_match(self, pattern: str) -> bool:
-        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
-        return found is not None and len(found) > 0
+        return bool(self._matches(pattern))
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
 
     def is_folder(self, name: str) -> bool:
         return self._fs.getFileStatus(self._hadoop_path(self.join(name))).isDirectory()

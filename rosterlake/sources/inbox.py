@@ -1,11 +1,11 @@
 """Where delivered files are read from: a folder of text files, or tables that hold their lines.
 
-Both give the same three frames, linked by ``file_id``:
+Both give the same three frames:
 
-- the *listing*, one row per file;
-- the *lines*, without line ends and without the empty ones;
-- the *shapes*, one row per file and number of fields (``width``, null for broken quoting), with
-  the count of such ``lines`` and the number and text of the first.
+- the *listing*, one row per ``file_path``;
+- the *lines* by ``file_id``, without line ends and without the empty ones;
+- the *shapes*, one row per file (``file_path`` and ``file_id``) and number of fields (``width``,
+  null for broken quoting), with the count of such ``lines`` and the number and text of the first.
 """
 
 import re
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.delimited import field_count, without_carriage_return
@@ -34,23 +34,28 @@ class TableInbox:
         self._files = files
         text = F.col("line_text")
         starts_with_mark = (F.col("line_no") == 1) & text.startswith(BYTE_ORDER_MARK)
+        unmarked = F.when(starts_with_mark, F.substr(text, F.lit(2))).otherwise(text)
         self._lines = (
-            lines.withColumn("line", F.when(starts_with_mark, F.substr(text, F.lit(2))).otherwise(text))
+            lines.withColumn("line", unmarked)
             .withColumn("line", without_carriage_return(F.col("line")))
             .where(F.col("line") != "")
         )
 
     def listing(self) -> DataFrame:
-        return self._files
+        return self._files.drop("file_id")
 
     def lines(self) -> DataFrame:
         return self._lines.select("file_id", "line")
 
     def shapes(self) -> DataFrame:
-        return self._lines.groupBy("file_id", field_count(F.col("line")).alias("width")).agg(
-            F.count("*").alias("lines"),
-            F.min("line_no").alias("first_line_no"),
-            F.min_by("line", "line_no").alias("first_line"),
+        return (
+            self._lines.groupBy("file_id", field_count(F.col("line")).alias("width"))
+            .agg(
+                F.count("*").alias("lines"),
+                F.min("line_no").alias("first_line_no"),
+                F.min_by("line", "line_no").alias("first_line"),
+            )
+            .join(self._files.select("file_id", "file_path"), "file_id")
         )
 
 
@@ -75,43 +80,36 @@ class TextInbox:
 
     def relative_path(self, uri: Column) -> Column:
         """The path within the folder of a file that Spark reports by its encoded URI."""
-        path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+        encoded = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", self.folder.path)) + 2))
 
     def listing(self) -> DataFrame:
-        """``file_id``, ``file_path``, ``size_bytes`` and ``modified_at``; no file is opened."""
+        """``file_path``, ``size_bytes`` and ``modified_at`` in UTC; no file is opened."""
         spark = self.folder.spark
         if not self._roots:
-            return no_rows(spark, ddl(("file_id", "file_path", "size_bytes", "modified_at")))
+            return no_rows(spark, ddl(("file_path", "size_bytes", "modified_at")))
         scan = self._reader("binaryFile").load(self._roots)
+        local_time = F.col("modificationTime").cast("timestamp_ntz")
         sized = scan.select(
-            F.col("_metadata.file_path").alias("file_id"),
             self.relative_path(F.col("_metadata.file_path")).alias("file_path"),
             F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
         )
         # A scan has no row for a zero-byte file, but its index has the name.
         names = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        return (
-            names.withColumn("file_path", self.relative_path(F.col("uri")))
-            .join(sized, "file_path", "left")
-            .select(
-                F.coalesce("file_id", "uri").alias("file_id"),
-                "file_path",
-                F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
-                "modified_at",
-            )
-        )
+        paths = names.select(self.relative_path(F.col("uri")).alias("file_path"))
+        return paths.join(sized, "file_path", "left").fillna(0, ["size_bytes"])
 
     def lines(self) -> DataFrame:
         return self._text.where(F.col("line") != "").select("file_id", "line")
 
     def shapes(self) -> DataFrame:
         """Lines are counted per file split, and numbered afterwards from the splits' totals."""
-        line = F.col("line")
+        width = F.when(F.col("line") == "", 0).otherwise(field_count(F.col("line")))
         in_split = (
             self._text.withColumn("place", F.monotonically_increasing_id())
-            .groupBy("file_id", "split", F.when(line == "", 0).otherwise(field_count(line)).alias("width"))
+            .groupBy("file_id", "split", width.alias("width"))
             .agg(
                 F.count("*").alias("lines"),
                 F.min("place").alias("place"),
@@ -121,8 +119,9 @@ class TextInbox:
         by_split = Window.partitionBy("file_id").orderBy("split")
         before = F.sum("lines").over(by_split.rangeBetween(Window.unboundedPreceding, -1))
         start = F.min("place").over(by_split.rangeBetween(0, 0))
+        line_no = F.coalesce(before, F.lit(0)) + F.col("place") - start + 1
         return (
-            in_split.withColumn("line_no", F.coalesce(before, F.lit(0)) + F.col("place") - start + 1)
+            in_split.withColumn("line_no", line_no)
             .where(~F.col("width").eqNullSafe(0))
             .groupBy("file_id", "width")
             .agg(
@@ -130,11 +129,13 @@ class TextInbox:
                 F.min("line_no").alias("first_line_no"),
                 F.min_by("line", "line_no").alias("first_line"),
             )
+            .withColumn("file_path", self.relative_path(F.col("file_id")))
         )
 
     def checksums(self) -> DataFrame:
-        """A digest per ``file_id`` of the header and the multiset of lines: all that decides what
-        a file lands. Unlike a digest of the byte stream, it can be summed up split by split.
+        """Per ``file_path``, a digest of the header and the multiset of lines.
+
+        Those decide what a file lands and, unlike its byte stream, can be summed split by split.
         """
         return (
             self._text.withColumn("place", F.monotonically_increasing_id())
@@ -147,24 +148,22 @@ class TextInbox:
             )
             .groupBy("file_id")
             .agg(F.concat_ws(":", F.min_by("first", "split"), F.sum("total")).alias("checksum"))
+            .select(self.relative_path(F.col("file_id")).alias("file_path"), "checksum")
         )
 
-    def roots(self) -> list[str]:
-        """The folder, and those below it that Spark's listing would skip as hidden."""
+    @cached_property
+    def _roots(self) -> list[str]:
+        """The chosen files, or else the folder and those below it that Spark skips as hidden."""
+        if self._only is not None:
+            return [escape_glob(self.folder.join(path)) for path in self._only]
         roots, depth = [self.folder.path], ""
         while self.folder.has_match(f"{depth}*"):
             hidden = filter(self.folder.is_folder, self.folder.glob(f"{depth}[._]*"))
             roots += map(self.folder.join, hidden)
             depth += "*/"
-        return roots
-
-    @cached_property
-    def _roots(self) -> list[str]:
-        if self._only is not None:
-            return [escape_glob(self.folder.join(path)) for path in self._only]
-        return [escape_glob(root) for root in self.roots()] if self.folder.exists() else []
+        return [escape_glob(root) for root in roots] if depth else []
 
-    def _reader(self, source: str):
+    def _reader(self, source: str) -> DataFrameReader:
         reader = self.folder.spark.read.format(source)
         return reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{ROSTER_SUFFIX}")
 

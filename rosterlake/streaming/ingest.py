@@ -58,7 +58,7 @@ class InboxIngest(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         run = self.clock()
-        checked = Delivery.check(self.inbox.narrowed_to(batch), run.started_at.year)
+        checked = Delivery.check(self.inbox.narrowed_to(batch), run.started_at.year, batch)
         landed = self.read().groupBy(*FILE_KEY).agg(F.max("file_path").alias("landed_path"))
         outranked = (F.col("verdict") == OK) & (F.col("landed_path") > F.col("file_path"))
         files = checked.files.join(landed, list(FILE_KEY), "left").withColumn(

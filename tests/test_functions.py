@@ -102,13 +102,6 @@ def test_check_digit_matches_the_textbook_rule(spark, numeric, mixed):
     assert apply(spark, identity.expected_check_digit("value"), expected) == expected
 
 
-@few_large_batches
-@given(texts("aAbñ \0🏥\N{FULLWIDTH TILDE}", 4))
-def test_descending_key_reverses_code_point_order(spark, values):
-    keys = apply(spark, text.descending_key(F.col("value")), values)
-    assert sorted(keys, key=keys.get) == sorted(keys, reverse=True)
-
-
 @few_large_batches
 @given(texts('a,," ñ\\$', 9))
 def test_lines_split_as_the_csv_module_splits_them(spark, lines):

@@ -43,7 +43,8 @@ def test_a_narrowed_inbox_opens_exactly_the_named_files(spark, inbox_dir):
     chosen = inbox.listing().where("file_path RLIKE '[*%]|_old|empty'")
     narrowed = inbox.narrowed_to(chosen)
     assert rows_of(narrowed.listing()) == rows_of(chosen)
-    assert rows_of(narrowed.lines()) == rows_of(inbox.lines().join(chosen, "file_id", "left_semi"))
+    expected = inbox.checksums().join(chosen, "file_path", "left_semi")
+    assert rows_of(narrowed.checksums()) == rows_of(expected)
 
 
 def test_unknown_headers_keep_their_values_in_any_encoding(spark, tmp_path):
