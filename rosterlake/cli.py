@@ -86,7 +86,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     query.set_defaults(action=_query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    names = sorted(ready_made_queries())
+    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
     query.add_argument("tables", help="folder of <table>.parquet")
     query.add_argument("--output", help="new folder for the result; default: print the first rows")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.demographics import age_at_cutoff
 from rosterlake.functions.identity import has_valid_check_digit, person_id
-from rosterlake.functions.general import total_if
+from rosterlake.functions.text import look_up
 from rosterlake.operators.conform import conform, has_id
 from rosterlake.operators.deliveries import Delivery
 from rosterlake.rules import DEFAULT_RULES, FEMALE, Rules
@@ -24,40 +24,52 @@ MAX_INDEPENDENT_ROWS = 200
 
 
 def _signals(rules: Rules) -> dict[str, Column]:
-    age, cutoff = age_at_cutoff("fecha_nacimiento", "fecha_corte"), F.col("fecha_corte")
-    female_words = [word for word, label in rules.genders.items() if label == FEMALE]
+    """Each signal is null for a row that lacks the value, so a missing column shows only once."""
+    birth, cutoff = F.col("fecha_nacimiento"), F.col("fecha_corte")
+    name, code, status, gender, tier = (
+        F.nullif(field, F.lit(""))
+        for field in ("nombre_centro", "cod_centro", "aceptado_rechazado", "genero", "tramo")
+    )
+    age, known_tier = age_at_cutoff(birth, cutoff), F.when(tier.isin(*TIERS), tier)
     return {
         "blank_id": ~has_id(),
-        "wrong_check_digit": has_id() & ~has_valid_check_digit("id_pcte"),
-        "no_birth_date": F.col("fecha_nacimiento").isNull(),
+        "wrong_check_digit": F.when(has_id(), ~has_valid_check_digit("id_pcte")),
+        "no_birth_date": birth.isNull(),
         "no_cutoff": cutoff.isNull(),
+        "no_centre_name": name.isNull(),
+        "no_gender": gender.isNull(),
+        "no_tier": tier.isNull(),
         "cutoff_not_at_month_end": cutoff.cast("date") != F.last_day(cutoff),
-        "born_after_cutoff": F.col("fecha_nacimiento") > cutoff,
-        "centre_name_without_letters": ~F.col("nombre_centro").rlike(r"\p{L}"),
-        "centre_code_not_a_number": ~F.col("cod_centro").rlike(r"\A\d+\z"),
-        "unknown_status": ~F.col("aceptado_rechazado").isin(ACCEPTED, REJECTED),
-        "unknown_gender": ~F.col("genero").isin(list(rules.genders)),
-        "unknown_tier": ~F.col("tramo").isin(*TIERS),
-        "rejected": F.col("aceptado_rechazado") == REJECTED,
-        "female": F.col("genero").isin(female_words),
+        "born_after_cutoff": birth > cutoff,
+        "centre_name_without_letters": ~name.rlike(r"\p{L}"),
+        "centre_code_not_a_number": ~code.rlike(r"\A\d+\z"),
+        "unknown_status": ~status.isin(ACCEPTED, REJECTED),
+        "unknown_gender": ~gender.isin(list(rules.genders)),
+        "unknown_tier": ~tier.isin(*TIERS),
+        "rejected": status == REJECTED,
+        "female": look_up(rules.genders, gender) == FEMALE,
         "under_20": age.between(0, 19),
         "from_65": age >= 65,
-        **{f"tier_{tier.lower()}": F.col("tramo") == tier for tier in TIERS},
+        **{f"tier_{letter.lower()}": known_tier == letter for letter in TIERS},
     }
 
 
 def signal_shares(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per file and ``signal``: the file's ``rows`` and the ``share`` of them that show it."""
+    """Per file and ``signal``: the ``rows`` it applies to and the ``share`` that show it."""
     signals = _signals(rules)
+    tallies = (
+        F.struct(F.count(name).alias("rows"), F.count_if(name).alias("shown")).alias(name)
+        for name in signals
+    )
     return (
         conform(bronze, rules)
         .withColumn("id_pcte", person_id())
         .select(*FILE_KEY, *(shown.alias(name) for name, shown in signals.items()))
-        .groupBy(*FILE_KEY, *signals)
-        .count()
         .groupBy(*FILE_KEY)
-        .agg(F.sum("count").alias("rows"), *(total_if(F.col(name)).alias(name) for name in signals))
-        .unpivot([*FILE_KEY, "rows"], list(signals), "signal", "shown")
+        .agg(*tallies)
+        .unpivot(list(FILE_KEY), list(signals), "signal", "tally")
+        .select(*FILE_KEY, "signal", "tally.*")
+        .where(F.col("rows") > 0)
         .withColumn("share", F.col("shown") / F.col("rows"))
     )
 

@@ -23,7 +23,7 @@ def score_dropouts(records: DataFrame, test_months: int = TEST_MONTHS) -> DataFr
     timeline = Timeline.of(records, "aceptado_rechazado", "tramo", "edad_en_fecha_corte")
     step, months_seen = F.col("step"), F.row_number().over(over_steps())
     from_the_start = F.first(step).over(over_steps()) == 0
-    tenure = F.when(from_the_start, SETTLED_AFTER).otherwise(F.least(months_seen, F.lit(SETTLED_AFTER)))
+    tenure = F.least(F.when(~from_the_start, months_seen), F.lit(SETTLED_AFTER))
     features = {
         "rejected": F.col("aceptado_rechazado") == REJECTED,
         "tenure": tenure,

@@ -48,7 +48,8 @@ def score_reviews(silver: DataFrame, reviews: DataFrame, learn_before: datetime)
     for end in "ab":
         reviews = lookup_join(reviews, evidence.toDF(f"id_{end}", end), [f"id_{end}"], "left")
     features = _features()
-    pattern = F.concat_ws("/", "same_fecha_nacimiento", "same_genero_normalizado", "months_together")
+    same_traits = ("same_fecha_nacimiento", "same_genero_normalizado")
+    pattern = F.concat_ws("/", *same_traits, "months_together")
     pairs = reviews.withColumns(features).withColumn("pattern", pattern)
     early = F.col("opened_at") < F.lit(learn_before.isoformat()).cast("timestamp_ntz")
     labelled = early & F.col("same_person").isNotNull()

@@ -25,12 +25,14 @@ def _predictions(cells: DataFrame) -> DataFrame:
         own = (F.col("tier") == tier).cast("long")
         others = sum(sizes.get(each, 0) for each in TIERS) - (F.col("tier") != "").cast("long")
         prior = (sizes.get(tier, 0) - own + 1) / (others + len(TIERS))
-        alike = (F.sum(own * F.col("count")).over(Window.partitionBy(by)) - own for by in PREDICTORS)
+        in_tier = F.sum(own * F.col("count"))
+        alike = (in_tier.over(Window.partitionBy(predictor)) - own for predictor in PREDICTORS)
         return F.log(prior) + sum(F.log(count / prior + PRIOR_PERSONS) for count in alike)
 
     best = F.greatest(*(F.struct(log_odds(tier), F.lit(tier).alias("tier")) for tier in TIERS))
     can_learn = F.lit(any(tier in sizes for tier in TIERS))
-    return cells.select(*PREDICTORS, "tier", F.when(can_learn, best["tier"]).alias("predicted_tramo"))
+    predicted = F.when(can_learn, best["tier"])
+    return cells.select(*PREDICTORS, "tier", predicted.alias("predicted_tramo"))
 
 
 def impute_tiers(records: DataFrame) -> DataFrame:

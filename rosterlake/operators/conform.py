@@ -58,7 +58,8 @@ def resolve_aliases(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def conform(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every Bronze row in Silver's twelve columns: text cleaned, never null, and dates parsed."""
-    return resolve_aliases(bronze, rules).withColumns(_trimmed_fields()).withColumns(_typed_fields())
+    raw = resolve_aliases(bronze, rules)
+    return raw.withColumns(_trimmed_fields()).withColumns(_typed_fields())
 
 
 def has_id() -> Column:

@@ -1,4 +1,4 @@
-"""From delivered files to Bronze rows: find the rosters, judge each file, parse the good ones.
+"""From delivered files to Bronze rows: find the rosters, check each file, parse the good ones.
 
 Lines are never shuffled. Validation reduces them to a few rows per file, and parsing looks each
 line's header up in the table of files, so any mix of headers is read in the same scan.
@@ -91,7 +91,8 @@ def _layout() -> dict[str, Column]:
     def places(headers: Column) -> Column:
         return F.transform(headers, lambda header: F.array_position(names, header).cast("int") - 1)
 
-    return {"known_places": places(known), "other_places": F.map_from_arrays(others, places(others))}
+    other_places = F.map_from_arrays(others, places(others))
+    return {"known_places": places(known), "other_places": other_places}
 
 
 @reusable

@@ -5,7 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.sources.scratch import materialize
+
 BROADCAST_BYTES = 32 * 1024 * 1024
+ROWS_PER_TASK = 500_000
+HOT_KEYS = 50_000
 EXPANSION_CHUNK = 50_000
 
 
@@ -15,24 +19,50 @@ def _partitions(rows: DataFrame) -> int:
 
 
 def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many ``rows`` to a table with one row per key, such as a table of files.
+
+    The table is measured and, if small enough, broadcast; otherwise this is a :func:`salted_join`.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    if rows.isStreaming:
+        return rows.join(lookup, list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join many ``rows`` to a table with one row per key, such as a table of files.
+    """A shuffle join that spreads each key over as many tasks as its share of ``rows`` needs.
 
-    The table is measured and, if small enough, broadcast. Otherwise both sides are salted, so the
-    rows of one huge file don't meet in one task.
+    Only the lookup rows of such hot keys are copied. The table of hot keys is broadcast, so it
+    holds just the hottest; any other key has too small a share to matter, and is joined unsalted.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salts = min(_partitions(rows), 256)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    hot = materialize(
+        rows.groupBy(*on)
+        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("salts"))
+        .where(F.col("salts") > 1)
+        .orderBy(F.desc("salts"))
+        .limit(HOT_KEYS),
+        "hot-keys",
+    )
+    hot = F.broadcast(hot.select(F.struct(*on).alias("hot_key"), "salts"))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.struct(*on) == F.col("hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    scattered = salted(rows, F.spark_partition_id() % salts)
+    return scattered.join(copies, [*on, "salt"], how).drop("salt")
 
 
 def with_group_totals(

@@ -69,7 +69,8 @@ def _claimants(sightings: DataFrame) -> DataFrame:
         sightings.where(F.col("id").isNotNull())
         .groupBy("claimant", "id", "shared")
         .agg(usual.alias("usual"), F.sum("rows").alias("rows"), F.bit_or("months").alias("months"))
-        .select("id", "shared", "months", *(f"usual.{name}" for name in TRAITS), standing.alias("standing"))
+        .withColumn("standing", standing)
+        .select("id", "shared", "months", "standing", *(f"usual.{name}" for name in TRAITS))
     )
 
 

@@ -10,7 +10,7 @@ from rosterlake.sources.layer import Layer
 
 LATEST_FACTS = ("nombre_centro", "aceptado_rechazado", "tramo")
 _TRACKED = ("first_month", "last_month", *LATEST_FACTS)
-_SCHEMA = f"id_pcte string, first_month bigint, last_month bigint, {ddl(LATEST_FACTS)}, outcome string"
+_SCHEMA = f"first_month bigint, last_month bigint, {ddl(('id_pcte', *LATEST_FACTS, 'outcome'))}"
 
 
 def summarize_persons(records: DataFrame) -> DataFrame:
@@ -53,8 +53,13 @@ class PersonMaster:
 
     def read(self) -> DataFrame:
         """Each person, with the ``outcome`` of the last merge for them."""
-        span = (month_label(F.col(f"{end}_month")).alias(f"{end}_periodo") for end in ("first", "last"))
-        return self.table.read().select("id_pcte", *span, *LATEST_FACTS, "outcome")
+        return self.table.read().select(
+            "id_pcte",
+            month_label(F.col("first_month")).alias("first_periodo"),
+            month_label(F.col("last_month")).alias("last_periodo"),
+            *LATEST_FACTS,
+            "outcome",
+        )
 
     def merge(self, records: DataFrame) -> None:
         """Merge monthly records in; the first merge creates the table."""

@@ -46,15 +46,27 @@ def _chain(timeline: Timeline) -> DataFrame:
         .union(outside)
     )
     inflows = centres.select("centre", F.col("inflow").alias("value"))
-    present = centres.select("centre", F.col("present").alias("value"), F.lit(0).alias("months_ahead"))
+    now = F.lit(0).alias("months_ahead")
+    present = centres.select("centre", F.col("present").alias("value"), now)
     return rates.unionByName(inflows, True).unionByName(present, True)
 
 
+def _advance(cells: DataFrame, span: int) -> DataFrame:
+    """Multiply the whole table by its own matrix, which covers ``span`` months."""
+    matrix = cells.where(F.col("months_ahead").isNull()).select("origin", "centre", "value")
+    return (
+        cells.join(matrix.toDF("via", "target", "rate"), F.col("centre").eqNullSafe(F.col("via")))
+        .withColumns({"months_ahead": F.col("months_ahead") + span, "centre": F.col("target")})
+        .groupBy("origin", "months_ahead", "centre")
+        .agg(F.sum(F.col("value") * F.col("rate")).alias("value"))
+    )
+
+
 def project_headcounts(timeline: Timeline, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Each centre's expected persons 1 to ``horizon`` months ahead, at the pooled observed rates.
 
-    Each pass multiplies the whole table by the matrix. That squares the matrix and doubles the
-    months covered, so two years take five joins rather than twenty-four.
+    Each pass squares the matrix and doubles the months covered, so two years take five joins rather
+    than twenty-four.
     """
     if timeline.last_step < 1:
         schema = "nombre_centro string, months_ahead int, projected double"
@@ -63,13 +75,7 @@ def project_headcounts(timeline: Timeline, horizon: int = HORIZON_MONTHS) -> Dat
     cells, span = _chain(timeline), 1
     while span <= horizon:
         cells = materialize(cells, "projection")
-        matrix = cells.where(ahead.isNull()).select("origin", "centre", "value")
-        advanced = (
-            cells.join(matrix.toDF("via", "target", "rate"), F.col("centre").eqNullSafe(F.col("via")))
-            .groupBy("origin", (ahead + span).alias("months_ahead"), F.col("target").alias("centre"))
-            .agg(F.sum(F.col("value") * F.col("rate")).alias("value"))
-        )
-        cells, span = advanced.unionByName(cells.where(ahead.isNotNull())), span * 2
+        cells, span = _advance(cells, span).unionByName(cells.where(ahead.isNotNull())), span * 2
     return cells.where(ahead.between(1, horizon) & F.col("centre").isNotNull()).select(
         F.col("centre").alias("nombre_centro"), ahead, F.col("value").alias("projected")
     )

@@ -17,7 +17,8 @@ def records_of(gold: str) -> str:
             fecha_nacimiento, genero_normalizado, edad_en_fecha_corte,
             count(*) OVER (PARTITION BY id_pcte, anio, mes) AS gold_rows
         FROM {gold} WHERE id_pcte <> '' AND mes BETWEEN 1 AND 12
-        QUALIFY row_number() OVER (PARTITION BY id_pcte, anio, mes ORDER BY {SURVIVOR_ORDER}) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY id_pcte, anio, mes ORDER BY {SURVIVOR_ORDER}) = 1)"""
 
 
 RECORDS = records_of(GOLD)
@@ -120,13 +121,15 @@ SEPTEMBER_YEAR_CHANGE = f"""
     WITH cuts AS (FROM {RECORDS} WHERE mes = 9),
     pairs AS (
         FROM (SELECT id_pcte, anio + 1 AS anio, nombre_centro AS old_centre FROM cuts)
-        FULL JOIN (SELECT id_pcte, anio, nombre_centro AS new_centre FROM cuts) USING (id_pcte, anio)
+        FULL JOIN (SELECT id_pcte, anio, nombre_centro AS new_centre FROM cuts)
+            USING (id_pcte, anio)
         WHERE anio IN (SELECT anio FROM cuts INTERSECT SELECT anio + 1 FROM cuts))
     SELECT anio, nombre_centro, count(*) FILTER (NOT is_new) AS opening,
         count(*) FILTER (is_new AND old_centre = new_centre) AS kept,
         count(*) FILTER (is_new AND old_centre <> new_centre) AS moved_in,
         count(*) FILTER (NOT is_new AND old_centre <> new_centre) AS moved_out,
-        count(*) FILTER (old_centre IS NULL) AS gained, count(*) FILTER (new_centre IS NULL) AS lost,
+        count(*) FILTER (old_centre IS NULL) AS gained,
+        count(*) FILTER (new_centre IS NULL) AS lost,
         count(*) FILTER (is_new) AS closing
     FROM (SELECT *, unnest([old_centre, new_centre]) AS nombre_centro,
         unnest([false, true]) AS is_new FROM pairs)

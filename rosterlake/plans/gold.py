@@ -23,15 +23,13 @@ def yearly_cut(gold: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return gold.where(F.col("mes") == rules.cut_month)
 
 
-def set_aside(release: Release, quarantine: DataFrame) -> int:
+def set_aside(release: Release, quarantine: DataFrame) -> None:
     """Write the quarantine if there is any. Duplicates are reported, but aren't an error."""
-    count = quarantine.count()
-    if count:
-        release.write_quarantine(quarantine)
-        log.warning("Quarantined %d duplicate rows", count)
-    else:
+    if quarantine.isEmpty():
         log.info("No duplicate rows")
-    return count
+    else:
+        release.write_quarantine(quarantine)
+        log.warning("Quarantined %d duplicate rows", release.quarantine().count())
 
 
 def export_cuts(release: Release, cut: DataFrame, sheets: bool = True) -> None:

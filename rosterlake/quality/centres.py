@@ -71,7 +71,8 @@ def alias_groups(silver: DataFrame, allowed: AllowList) -> DataFrame:
 
     A code counts for a name only on one row in :data:`TIE_ONE_IN`, so stray codes join nothing.
     """
-    usage = silver.where(F.col("nombre_centro") != "").groupBy("nombre_centro", "cod_centro").count()
+    named = silver.where(F.col("nombre_centro") != "")
+    usage = named.groupBy("nombre_centro", "cod_centro").count()
     usage = materialize(
         with_group_totals(usage, ["nombre_centro"], row_count=(F.sum, F.col("count"))), "codes"
     )

@@ -53,7 +53,8 @@ def misfiled(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     dated_rows = F.when(cutoff.isNotNull(), F.col("count"))
     return (
         conform(bronze, rules)
-        .groupBy(*FILE_KEY, F.trunc(F.col("fecha_corte").cast("date"), "month").alias("cutoff_month"))
+        .withColumn("cutoff_month", F.trunc(F.col("fecha_corte").cast("date"), "month"))
+        .groupBy(*FILE_KEY, cutoff)
         .count()
         .groupBy(*FILE_KEY)
         .agg(

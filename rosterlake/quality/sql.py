@@ -60,7 +60,8 @@ def _supplied(field: str, at: int) -> str:
     return f"""SELECT anio, mes, '{field}' AS campo, '{columns[at]}' AS source_column,
             {cleaned(columns[at])} AS own, {later} AS later
         FROM bronze_roster
-        WHERE {columns[at]} IS NOT NULL AND coalesce({", ".join([*columns[:at], "NULL"])}) IS NULL"""
+        WHERE {columns[at]} IS NOT NULL
+            AND coalesce({", ".join([*columns[:at], "NULL"])}) IS NULL"""
 
 
 _SUPPLIED = " UNION ALL ".join(
@@ -110,7 +111,8 @@ INVALID_IDS = f"""
         SELECT {ID_PCTE} AS id_pcte, count(*) AS row_count, count(DISTINCT (anio, mes)) AS periods
         FROM {SILVER} GROUP BY ALL),
     summed AS (
-        SELECT *, reverse(id_pcte)[2:] AS body, len(id_pcte) < 2 OR contains(body, 'K') AS misshapen,
+        SELECT *, reverse(id_pcte)[2:] AS body,
+            len(id_pcte) < 2 OR contains(body, 'K') AS misshapen,
             11 - list_sum([try_cast(body[i + 1] AS INT) * (2 + i % 6) FOR i IN range(len(body))])
                 % 11 AS digit
         FROM ids)

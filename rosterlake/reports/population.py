@@ -108,10 +108,11 @@ def stratified_sample(cut: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     rows before the shuffle, so a large centre is never sorted in one place.
     """
     stratum = ["anio", "nombre_centro"]
+    by_fingerprint = Window.partitionBy(*stratum).orderBy("row_hash")
     sizes = cut.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return (
-        cut.withColumn("draw", F.row_number().over(Window.partitionBy(*stratum).orderBy("row_hash")))
+        cut.withColumn("draw", F.row_number().over(by_fingerprint))
         .where(F.col("draw") <= size)
         .join(sizes, stratum)
         .select(*stratum, "row_hash", "id_pcte", "source_file", "stratum_rows")

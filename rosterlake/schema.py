@@ -32,7 +32,6 @@ FILE_KEY = (*PERIOD, "source_file")
 FINGERPRINT_KEY = ("row_hash", *PERIOD)
 
 ARCHIVE_COLUMNS = (*RAW_COLUMNS, *FILE_KEY)
-BRONZE_COLUMNS = (*ARCHIVE_COLUMNS, OTHER_FIELDS)
 SILVER_COLUMNS = (*FIELDS, *FILE_KEY)
 GOLD_COLUMNS = (
     *SILVER_COLUMNS,

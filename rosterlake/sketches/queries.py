@@ -38,7 +38,7 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each new file is already archived, judged by a compact stored filter."""
+    """How much of each new file is already archived, according to a compact stored filter."""
     roster = Roster(spark, data_dir)
     archive = FingerprintFilter(Folder(spark, scratch_path(spark, "fingerprint-filter")))
     archive.build(roster.silver())

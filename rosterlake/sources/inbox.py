@@ -137,6 +137,8 @@ class TextInbox:
 
         Those decide what a file lands and, unlike its byte stream, can be summed split by split.
         """
+        halves = {"high": F.shiftright("hash", 32), "low": F.col("hash").bitwiseAND(0xFFFFFFFF)}
+        totals = (F.sum(F.col(half).cast("decimal(20)")) for half in halves)
         return (
             self._text.withColumn("place", F.monotonically_increasing_id())
             .where(F.col("line") != "")
@@ -144,10 +146,10 @@ class TextInbox:
             .groupBy("file_id", "split")
             .agg(
                 F.min_by("hash", "place").alias("first"),
-                F.sum(F.col("hash").cast("decimal(20)")).alias("total"),
+                *(F.sum(bits).alias(half) for half, bits in halves.items()),
             )
             .groupBy("file_id")
-            .agg(F.concat_ws(":", F.min_by("first", "split"), F.sum("total")).alias("checksum"))
+            .agg(F.concat_ws(":", F.min_by("first", "split"), *totals).alias("checksum"))
             .select(self.relative_path(F.col("file_id")).alias("file_path"), "checksum")
         )
 

@@ -55,7 +55,7 @@ def cluster_index(snapshot: DataFrame) -> DataFrame:
     offsets = (
         in_file.groupBy("file")
         .agg(F.max("last").alias("rows"))
-        .select("file", (F.sum("rows").over(Window.orderBy("file")) - F.col("rows")).alias("offset"))
+        .withColumn("offset", F.sum("rows").over(Window.orderBy("file")) - F.col("rows"))
     )
     return (
         in_file.join(offsets, "file")
@@ -88,7 +88,8 @@ class Release:
         duplicates.select(*QUARANTINE_COLUMNS).write.parquet(self.folder.join("quarantine"))
 
     def write_cuts(self, cut: DataFrame) -> None:
-        _by_year(cut).write.parquet(self.folder.join("cuts"), partitionBy="year", compression="zstd")
+        writer = _by_year(cut).write.option("compression", "zstd")
+        writer.partitionBy("year").parquet(self.folder.join("cuts"))
 
     def write_sheets(self, cut: DataFrame, sheet_rows: int = SHEET_ROWS) -> None:
         writer = sheet_writer(_by_year(cut), DAY_FORMAT, sheet_rows)

@@ -56,7 +56,8 @@ ROW_FINGERPRINT = f"""
     SELECT anio, mes, row_hash, count(*) AS row_count FROM {layers.RANKED} GROUP BY ALL"""
 
 CONTENT_FINGERPRINT = f"""
-    SELECT sha256(concat({NINE})) AS content_hash, count(*) AS row_count FROM {SILVER} GROUP BY ALL"""
+    SELECT sha256(concat({NINE})) AS content_hash, count(*) AS row_count
+    FROM {SILVER} GROUP BY ALL"""
 
 KEEP_SURVIVORS = f"SELECT * EXCLUDE (rn) FROM {layers.ranked_of(SILVER)} WHERE rn = 1"
 

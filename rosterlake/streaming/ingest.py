@@ -39,8 +39,8 @@ class InboxIngest(StreamJob):
     def arrivals(self, files_per_batch: int = 10_000, hidden_levels: int = 4) -> DataFrame:
         """The stream of new files to :meth:`start` on, however old their modification times.
 
-        Spark skips folders named ``_*`` or ``.*`` unless the path names them, which it does here for
-        the top ``hidden_levels`` levels. Other folders are searched to any depth.
+        Spark skips folders named ``_*`` or ``.*`` unless the path names them, which it does here
+        for the top ``hidden_levels`` levels. Other folders are searched to any depth.
         """
         roots = [".", *("*/" * level + "[._]*" for level in range(hidden_levels))]
         return (

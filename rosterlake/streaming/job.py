@@ -4,15 +4,38 @@ Rosters arrive months late and must still count, so no job sets a watermark.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.layer import Layer
 
+# Without a watermark the state only grows, so it belongs on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings it lacks. A query copies them when it starts."""
+    lent = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+    for name in lent:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
 
 def track_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream for update mode, with ``is_new`` true in the batch that first has a key.
@@ -50,14 +73,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Without a ``trigger`` the query ends once it has caught up."""
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.folder.join("progress"))
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self.take_batch)
-            .start()
         )
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch, unless it is replayed after a stop and the table already has it."""

@@ -16,8 +16,8 @@ class IngestRuns(StreamJob):
     """A run is a series of entries at most :data:`GAP_MINUTES` apart. A late one may join two.
 
     A session window would need all entries in one group. Instead they are counted per file and time
-    slot as long as the gap, so that a slot never holds two runs, and only the slots, a few dozen per
-    day at most, are put in order.
+    slot as long as the gap, so that a slot never holds two runs, and only the slots, a few dozen
+    per day at most, are put in order.
     """
 
     schema = (

@@ -20,6 +20,10 @@ def rows_of(result: DataFrame) -> Counter:
     return Counter(map(tuple, result.collect()))
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def ask(folder: str, sql: str, **results: DataFrame) -> pa.Table:
     """Run ``sql`` over the tables in ``folder`` and any Spark ``results``, each under its name."""
     with duckdb.connect() as connection:
@@ -40,7 +44,7 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in (*exact, *doubles)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     if not all(actual[name].equals(expected[name]) for name in exact):
-        for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
+        for got, wanted in zip(*(side.select(exact).to_pylist() for side in (actual, expected))):
             assert got == wanted
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null())

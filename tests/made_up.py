@@ -1,4 +1,4 @@
-"""Input for the tests. Every id, name and file here is made up, and much is corrupted on purpose."""
+"""Test input. Every id, name and file here is made up, and much is corrupted on purpose."""
 
 import csv
 import hashlib

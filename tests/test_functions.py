@@ -79,7 +79,8 @@ def test_age_band_edges(spark):
 
 def test_published_age_ignores_birthdays_and_completed_age_does_not(spark):
     birth = F.lit("2020-02-29").cast("timestamp_ntz")
-    both = F.array(demographics.age_at_cutoff(birth, F.col("value")), demographics.completed_age(birth, F.col("value")))
+    rules = (demographics.age_at_cutoff, demographics.completed_age)
+    both = F.array(*(age(birth, "value") for age in rules))
     expected = {datetime(2023, 2, 28): [3, 2], datetime(2023, 3, 1): [3, 3], None: [None, None]}
     assert apply(spark, both, expected, "timestamp_ntz") == expected
 

@@ -21,7 +21,7 @@ def inbox_dir(awkward, tmp_path_factory) -> Path:
 
 
 @pytest.mark.parametrize("split_bytes", [128 << 20, 2_000])
-def test_files_are_judged_and_parsed_alike_however_they_are_split(
+def test_files_are_checked_and_parsed_alike_however_they_are_split(
     spark, configure, awkward, inbox_dir, split_bytes
 ):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
@@ -59,5 +59,6 @@ def test_checksums_differ_exactly_when_files_would_land_other_rows(spark, tmp_pa
     different = ["RUN\n1\n2\n", "1\nRUN\n2\n", "RUN\n1\n3\n", "RUN\n1\n2\n2\n2\n"]
     texts = [*different, "RUN\r\n2\n\n1"]
     write_files(tmp_path, {f"{number}.txt": text for number, text in enumerate(texts)})
-    sums = [row.checksum for row in sorted(TextInbox(Folder(spark, tmp_path)).checksums().collect())]
+    checksums = TextInbox(Folder(spark, tmp_path)).checksums()
+    sums = [row.checksum for row in sorted(checksums.collect())]
     assert len(set(sums)) == len(different) and sums[0] == sums[-1]

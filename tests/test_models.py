@@ -40,7 +40,8 @@ def test_forecast_is_about_as_good_as_repeating_the_last_count(spark, tables):
             AND l.t = (SELECT DISTINCT t FROM counts ORDER BY t DESC LIMIT 1 OFFSET 3)"""
     rows = ask(tables, sql, result=queries.enrolment_forecast(spark, tables)).to_pandas()
     assert len(rows) == 3 * rows.nombre_centro.nunique() and (rows.actual == rows.truth).all()
-    assert (rows.forecast - rows.actual).abs().sum() <= 1.5 * (rows["last"] - rows.actual).abs().sum()
+    error, naive_error = ((rows[name] - rows.actual).abs().sum() for name in ("forecast", "last"))
+    assert error <= 1.5 * naive_error
 
 
 def test_forecast_ignores_the_tested_months(spark, awkward):
@@ -61,15 +62,17 @@ def test_dropout_risk_beats_rejection_and_the_base_rate(spark, tables, medium):
     assert rows.risk.count() == len(tested) and tested.risk.between(0, 1).all()
     assert (tested.dropped == tested.truth).all()
     if tables == medium:
-        rejected, base_rate = tested.aceptado_rechazado == "RECHAZADO", rows[rows.back > 3].truth.mean()
-        assert area_under_curve(tested.risk, tested.truth) > area_under_curve(rejected, tested.truth)
+        rejected = tested.aceptado_rechazado == "RECHAZADO"
+        base_rate, truth = rows[rows.back > 3].truth.mean(), tested.truth
+        assert area_under_curve(tested.risk, truth) > area_under_curve(rejected, truth)
         assert ((tested.risk - tested.truth) ** 2).mean() < ((base_rate - tested.truth) ** 2).mean()
 
 
 def test_imputed_tiers_beat_the_commonest_tier(spark, medium):
     result = queries.tier_imputation(spark, medium)
     latest = f"""SELECT id_pcte, if(tramo IN ('A', 'B', 'C', 'D'), tramo, NULL) AS known_tramo
-        FROM {RECORDS} QUALIFY rank() OVER (PARTITION BY id_pcte ORDER BY anio DESC, mes DESC) = 1"""
+        FROM {RECORDS}
+        QUALIFY rank() OVER (PARTITION BY id_pcte ORDER BY anio DESC, mes DESC) = 1"""
     assert_same_rows(result.drop("predicted_tramo"), ask(medium, latest))
     rows = result.toArrow().to_pandas()
     known = rows.dropna(subset="known_tramo")

@@ -6,39 +6,42 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake import AllowList, Rules
+from rosterlake.operators import skew
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.conform import to_silver
 from rosterlake.operators.dedup import rank_duplicates, to_gold
 from rosterlake.operators.reconcile import unpublished_rows
-from rosterlake.operators.skew import EXPANSION_CHUNK, lookup_join, with_group_totals
 from rosterlake.plans.roster import Roster
 from rosterlake.quality.centres import nearest_names
 from rosterlake.quality.checks import check_dates
 from rosterlake.quality.overlap import overlapping_files
 from rosterlake.sources.tables import read_archive
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.made_up import NORTH, bronze, frame, raw_row
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_joins_the_same_rows(spark, configure, how):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = spark.range(300, numPartitions=7).withColumn("key", F.nullif(F.col("id") % 5, F.lit(4)))
-    lookup = frame(spark, "key bigint, name string", [(0, "a"), (1, "b"), (9, "c")])
-    result = lookup_join(rows, lookup, ["key"], how, broadcast_bytes=0)
-    assert rows_of(result) == rows_of(rows.join(lookup, "key", how))
-    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+def test_broadcast_and_salted_lookups_join_the_same_rows(spark, monkeypatch, how):
+    key = F.nullif(F.least(F.col("id") % 12, F.lit(4)), F.lit(3))
+    rows = spark.range(300, numPartitions=7).withColumn("key", key)
+    lookup = frame(spark, "key bigint, name string", [(0, "a"), (4, "b"), (9, "c")])
+    expected = rows_of(rows.join(lookup, "key", how))
+    assert rows_of(skew.lookup_join(rows, lookup, ["key"], how)) == expected
+    assert rows_of(skew.salted_join(rows, lookup, ["key"], how, rows_per_task=20)) == expected
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    too_large = skew.lookup_join(rows, lookup, ["key"], how)
+    assert rows_of(too_large) == expected and "salt" in plan_of(too_large)
 
 
 def test_group_totals_equal_a_window(spark):
     rows = spark.range(200).withColumn("key", F.greatest(F.col("id") % 7, F.lit(4)))
-    totals = with_group_totals(rows, ["key"], least=(F.min, F.col("id")), size=(F.sum, F.lit(1)))
+    totals = skew.with_group_totals(rows, ["key"], low=(F.min, F.col("id")), n=(F.sum, F.lit(1)))
     windows = ("min(id) OVER (PARTITION BY key)", "count(*) OVER (PARTITION BY key)")
     assert rows_of(totals) == rows_of(rows.selectExpr("key", "id", *windows))
 
 
 def test_a_huge_group_of_copies_is_numbered_without_gaps_by_several_tasks(spark):
-    copies = EXPANSION_CHUNK * 5 + 3
+    copies = skew.EXPANSION_CHUNK * 5 + 3
     silver = to_silver(bronze(spark, [raw_row(), raw_row(source_file="b.txt")]))
     ranked = rank_duplicates(silver.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))))
     numbers = ranked.withColumn("task", F.spark_partition_id()).agg(
@@ -123,14 +126,16 @@ def test_nearest_names_equal_a_search_of_all_pairs(spark):
         for count in (300, 25)
     )
     best = {name: min((edit_distance(name, other), other) for other in listed) for name in names}
-    found = nearest_names(*(frame(spark, "nombre_centro string", zip(each)) for each in (names, listed)))
+    frames = (frame(spark, "nombre_centro string", zip(each)) for each in (names, listed))
+    found = nearest_names(*frames)
     assert set(rows_of(found)) == {(name, near, d) for name, (d, near) in best.items() if d <= 3}
 
 
 def test_components_equal_union_find_on_a_long_chain_a_hub_and_noise(spark):
     dice = random.Random(2)
     chain = dice.sample(range(400), 400)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (5, 5), (5000, 5000)]
+    links = [*zip(chain, chain[1:]), (5, 5), (5000, 5000)]
+    links += [(999, leaf) for leaf in range(500, 700)]
     links += [(dice.randrange(1000, 1300), dice.randrange(1000, 1300)) for _ in range(170)]
     parent = {}
 

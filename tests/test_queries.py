@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from rosterlake.cli import ready_made_queries
-from tests.compare import ask, assert_same_rows, on_tables
+from tests.compare import ask, assert_same_rows, on_tables, plan_of
 
 QUERIES = ready_made_queries()
 EXACT = {
@@ -21,8 +21,7 @@ EXACT = {
 def test_matches_sql(spark, tables, name):
     result = QUERIES[name](spark, tables)
     assert_same_rows(result, ask(tables, EXACT[name]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize(
@@ -44,8 +43,7 @@ def test_empty_tables_give_no_rows(spark, empty, name):
 
 
 def test_september_filter_reaches_the_scan_and_copies_are_dropped_before_the_shuffle(spark, small):
-    plan = QUERIES["september_population"](spark, small)._jdf.queryExecution().executedPlan()
-    text = plan.toString()
+    text = plan_of(QUERIES["september_population"](spark, small))
     assert "EqualTo(mes,9)" in text
     assert re.search(r"Exchange hashpartitioning\(row_hash.*\n.*WindowGroupLimit.*Partial", text)
     assert "observacion" not in text

@@ -47,7 +47,8 @@ def test_rolling_persons(beside_exact):
 
 
 def test_month_overlap(beside_exact):
-    exact = f"""WITH sets AS (SELECT {PERIODO} AS p, list(id_pcte) AS ids FROM {RECORDS} GROUP BY ALL)
+    exact = f"""
+        WITH sets AS (SELECT {PERIODO} AS p, list(id_pcte) AS ids FROM {RECORDS} GROUP BY ALL)
         SELECT a.p AS periodo_a, b.p AS periodo_b, len(list_intersect(a.ids, b.ids)) AS in_both,
             len(a.ids) + len(b.ids) - in_both AS in_either
         FROM sets a JOIN sets b ON a.p < b.p"""
@@ -58,7 +59,8 @@ def test_month_overlap(beside_exact):
 
 
 def test_age_quantiles(beside_exact):
-    exact = f"""SELECT anio, nombre_centro, list(date_diff('day', fecha_nacimiento, fecha_corte)) ages
+    exact = f"""
+        SELECT anio, nombre_centro, list(date_diff('day', fecha_nacimiento, fecha_corte)) AS ages
         FROM {GOLD} WHERE fecha_nacimiento IS NOT NULL AND fecha_corte IS NOT NULL GROUP BY ALL"""
     for row in beside_exact(queries.approx_age_quantiles, exact, "anio nombre_centro"):
         assert row["row_count"] == len(row["ages"])
@@ -66,7 +68,8 @@ def test_age_quantiles(beside_exact):
             estimate = row[f"p{percentile}_days"]
             below = sorted(row["ages"]).index(estimate)
             assert 100 * below <= (percentile + 1) * row["row_count"]
-            assert 100 * (below + row["ages"].count(estimate)) >= (percentile - 1) * row["row_count"]
+            up_to = below + row["ages"].count(estimate)
+            assert 100 * up_to >= (percentile - 1) * row["row_count"]
 
 
 def test_frequent_ids(spark, tables):
@@ -86,6 +89,7 @@ def test_known_rows(beside_exact):
             count(*) FILTER (row_hash IN (SELECT row_hash FROM {RANKED})) AS known
         FROM {ranked_of(silver_of(LANDED))} GROUP BY ALL"""
     rows = beside_exact(queries.approx_known_rows, exact, "anio mes source_file")
-    assert all(row["known"] <= row["probably_known"] <= row["row_count"] == row["n"] for row in rows)
+    for row in rows:
+        assert row["known"] <= row["probably_known"] <= row["row_count"] == row["n"]
     mistaken = sum(row["probably_known"] - row["known"] for row in rows)
     assert mistaken <= 10 + 0.005 * sum(row["n"] - row["known"] for row in rows)

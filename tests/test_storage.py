@@ -42,7 +42,8 @@ def test_replacing_periods_spares_the_others_and_earlier_readers(spark, layer):
     layer.replace(frame(spark, SCHEMA, [(4, 2024, 9)]), {(2024, 9), (2024, 10)})
     assert set(rows_of(layer.read())) == {(4, 2024, 9), (3, 2023, 0)}
     assert earlier.count() == 3
-    assert [path.split("anio=")[1] for path in layer.retired_paths()] == ["2024/mes=10", "2024/mes=9"]
+    retired = [path.split("anio=")[1] for path in layer.retired_paths()]
+    assert retired == ["2024/mes=10", "2024/mes=9"]
 
 
 def test_one_period_is_read_from_its_own_files(layer):
