@@ -55,7 +55,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = ready_made_queries()[args.name](spark, args.tables)
+    result = ready_made_queries()[args.name](spark, args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -84,11 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rebuild", action="store_true", help="redo Silver and Gold in any case")
     run.add_argument("--audit-fingerprints", action="store_true", help="audit row by row as well")
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
+    query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(action=_query)
     names = sorted(ready_made_queries())
     query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    query.add_argument("tables", help="folder of <table>.parquet")
+    query.add_argument("folder", help="a lake, or a folder of <table>.parquet")
     query.add_argument("--output", help="new folder for the result; default: print the first rows")
 
     retired = commands.add_parser("retired", help="list the folders that a lake no longer uses")

@@ -36,27 +36,25 @@ def person_id(run: Column | str = "run", dv: Column | str = "dv") -> Column:
     return F.regexp_replace(F.concat(run, dv), "[^0-9K]+", "")
 
 
-def _weighted_digit_sum(body: Column) -> Column:
-    """Digits weighted 2 to 7 from the right, repeating.
-
-    Ordinary ids are summed arithmetically; only longer ones are split into characters.
-    """
-    number = body.try_cast("long")
-    short = sum(F.floor(number / 10**place) % 10 * (place % 6 + 2) for place in range(12))
-    terms = F.transform(
-        F.split(F.reverse(body), ""), lambda digit, place: digit.try_cast("long") * (place % 6 + 2)
-    )
-    long = F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, term: so_far + term)
-    return F.when(F.length(body) <= 12, short).otherwise(long)
-
-
 @reusable
 def expected_check_digit(column: str) -> Column:
-    """The modulo-11 digit that a :func:`person_id` should end in; null if it is misshapen."""
+    """The modulo-11 digit that a :func:`person_id` should end in; null if it is misshapen.
+
+    The digits before it are weighted 2 to 7 from the right, repeating. Ids of ordinary length are
+    summed as numbers; only longer ones are split into characters.
+    """
     person = F.col(column)
-    digit = F.pmod(-_weighted_digit_sum(F.left(person, F.length(person) - 1)), F.lit(11))
-    written = F.substr(F.lit("0123456789K"), (digit + 1).cast("int"), F.lit(1))
-    return F.when(person.rlike(r"\A\d+[\dK]\z"), written)
+    body = F.left(person, F.length(person) - 1)
+    number = F.when(person.rlike(r"\A\d{1,12}[\dK]\z"), body).try_cast("long")
+    as_number = sum(
+        F.call_function("div", number, F.lit(10**place)) % 10 * (place % 6 + 2)
+        for place in range(12)
+    )
+    digits = F.when(person.rlike(r"\A\d+[\dK]\z"), F.split(F.reverse(body), ""))
+    terms = F.transform(digits, lambda digit, place: digit.try_cast("long") * (place % 6 + 2))
+    as_text = F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, term: so_far + term)
+    remainder = F.pmod(-F.coalesce(as_number, as_text), F.lit(11))
+    return F.substr(F.lit("0123456789K"), (remainder + 1).cast("int"), F.lit(1))
 
 
 def has_valid_check_digit(column: str) -> Column:

@@ -6,16 +6,12 @@ the median monthly change. Both weights are shared by all centres and chosen by
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import period_of_month
-from rosterlake.reports.trends import (
-    TOLERATED_DEVIATION,
-    monthly_enrolments,
-    months_in,
-    with_zero_months,
-)
+from rosterlake.operators.calendar import month_array, months_in
+from rosterlake.reports.trends import TOLERATED_DEVIATION, monthly_enrolments, with_zero_months
 from rosterlake.schema import PERIOD
 from rosterlake.sources.scratch import materialize, no_rows
 
@@ -25,7 +21,7 @@ MEDIAN_WEIGHTS = (0.0, 0.5, 1.0)
 DRIFT_WEIGHTS = (0.0, 0.5, 1.0)
 
 
-def _in_time() -> Window:
+def _in_time() -> WindowSpec:
     return Window.partitionBy("nombre_centro").orderBy("month")
 
 
@@ -84,7 +80,7 @@ def backtest_forecast(gold: DataFrame, horizon: int = HORIZON) -> DataFrame:
     forecast = _forecast(*_best_weights(states, horizon), target)
     return (
         states.where(F.col("month") == past[-1])
-        .withColumn("target", F.explode(F.lit(tested).cast("array<bigint>")))
+        .withColumn("target", F.explode(month_array(tested)))
         .select("target", "nombre_centro", forecast.alias("forecast"))
         .join(counts.toDF("target", "nombre_centro", "actual"), ["target", "nombre_centro"], "left")
         .fillna(0, ["actual"])

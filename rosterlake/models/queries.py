@@ -1,4 +1,4 @@
-"""The models as queries over a folder of roster tables."""
+"""The models as queries over a lake or a folder of roster tables."""
 
 from datetime import datetime
 
@@ -12,44 +12,44 @@ from rosterlake.models.id_match import score_reviews
 from rosterlake.models.segments import segment_centres
 from rosterlake.models.tiers import impute_tiers
 from rosterlake.people.timeline import monthly_records
-from rosterlake.plans.roster import Roster
+from rosterlake.plans.roster import open_roster
 
 
 def enrolment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's enrolments forecast three months ahead, tested on the latest months."""
-    return backtest_forecast(Roster(spark, data_dir).gold())
+    return backtest_forecast(open_roster(spark, data_dir).gold())
 
 
 def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recently enrolled person's risk of being missing from the next month's roster."""
-    return score_dropouts(monthly_records(Roster(spark, data_dir).gold()))
+    return score_dropouts(monthly_records(open_roster(spark, data_dir).gold()))
 
 
 def tier_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's insurance tier as predicted from centre, age and gender."""
-    return impute_tiers(monthly_records(Roster(spark, data_dir).gold()))
+    return impute_tiers(monthly_records(open_roster(spark, data_dir).gold()))
 
 
 def id_match_model(
     spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2024, 12, 9)
 ) -> DataFrame:
     """The chance that the two ids of each later or undecided review belong to one person."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return score_reviews(roster.silver(), roster.table("id_reviews"), learn_before)
 
 
 def header_mapping_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field that each delivered column looks like, to suggest aliases for new headers."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return suggest_fields(roster.bronze(), roster.delivery)
 
 
 def centre_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres grouped, month by month, into four segments by their mix of ages and tiers."""
-    return segment_centres(Roster(spark, data_dir).gold())
+    return segment_centres(open_roster(spark, data_dir).gold())
 
 
 def suspect_delivery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike the archived files each well-formed new delivery is, and in what."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return score_deliveries(roster.bronze(), roster.delivery)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import is_calendar_month, month_number
 from rosterlake.operators.conform import conform, has_id
-from rosterlake.operators.enrich import AllowList, with_identity
-from rosterlake.people.timeline import identified, with_neighbours
+from rosterlake.operators.enrich import AllowList, identified, with_identity
+from rosterlake.people.timeline import with_neighbours
 from rosterlake.rules import DEFAULT_RULES, FEMALE, MALE, Rules
 from rosterlake.schema import ACCEPTED, PERIOD
 

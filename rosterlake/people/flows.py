@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.general import total_if
 from rosterlake.functions.periods import month_label, period_of_month
+from rosterlake.operators.calendar import month_array
 from rosterlake.people.history import change_events
 from rosterlake.people.timeline import Timeline, over_steps, with_neighbours
 from rosterlake.schema import PERIOD
@@ -105,7 +106,7 @@ def retention(timeline: Timeline) -> DataFrame:
         return F.coalesce(F.try_element_at("curve", when)[which], F.lit(0))
 
     return (
-        curves.withColumn("month", F.explode(timeline.month_list()))
+        curves.withColumn("month", F.explode(month_array(timeline.months)))
         .where(month >= cohort)
         .select(
             month_label(cohort).alias("cohort"),

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.components import connected_components
-from rosterlake.operators.enrich import with_identity
+from rosterlake.operators.enrich import identified, with_identity
 from rosterlake.operators.skew import spread, with_group_totals
-from rosterlake.people.timeline import identified
 from rosterlake.sources.scratch import materialize
 
 ID_CHARACTERS = "0123456789K"

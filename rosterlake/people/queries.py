@@ -1,4 +1,4 @@
-"""The person-level jobs as queries over a folder of roster tables."""
+"""The person-level jobs as queries over a lake or a folder of roster tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,23 +9,23 @@ from rosterlake.people.master import PersonMaster
 from rosterlake.people.projection import project_headcounts
 from rosterlake.people.timeline import Timeline, counted_records, monthly_records
 from rosterlake.plans.gold import yearly_cut
-from rosterlake.plans.roster import Roster
+from rosterlake.plans.roster import open_roster
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.scratch import scratch_path
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_records(Roster(spark, data_dir).gold())
+    return monthly_records(open_roster(spark, data_dir).gold())
 
 
 def person_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold reduced to one record per person and month."""
-    return counted_records(Roster(spark, data_dir).gold())
+    return counted_records(open_roster(spark, data_dir).gold())
 
 
 def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row-per-person master of the archive, with the inbox merged into it."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     delivered = to_gold(to_silver(roster.delivered()), roster.allowed)
     master = PersonMaster(Folder(spark, scratch_path(spark, "person-master")))
     master.merge(monthly_records(roster.gold()))
@@ -76,32 +76,32 @@ def centre_population_projection(spark: SparkSession, data_dir: str) -> DataFram
 
 def multi_centre_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons counted by more than one centre in the same period."""
-    return conflicts.at_several_centres(Roster(spark, data_dir).gold())
+    return conflicts.at_several_centres(open_roster(spark, data_dir).gold())
 
 
 def person_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids reported with several birth dates or genders, and the best-supported value."""
-    return conflicts.attribute_conflicts(Roster(spark, data_dir).gold())
+    return conflicts.attribute_conflicts(open_roster(spark, data_dir).gold())
 
 
 def blank_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who the rows dropped for a blank id probably are."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     records = monthly_records(roster.gold())
     return conflicts.suggest_missing_ids(roster.bronze(), records, roster.allowed)
 
 
 def id_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids one character apart that share a birth date and gender."""
-    return identity.typo_pairs(identity.id_traits(Roster(spark, data_dir).silver()))
+    return identity.typo_pairs(identity.id_traits(open_roster(spark, data_dir).silver()))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids linked by typos or clerks' verdicts, directly or not, grouped into identities."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return identity.cluster_ids(roster.silver(), roster.table("id_reviews"))
 
 
 def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row assigned to a person: shared ids split, blank and mistyped ones merged."""
-    return linkage.link_rows(Roster(spark, data_dir).bronze())
+    return linkage.link_rows(open_roster(spark, data_dir).bronze())

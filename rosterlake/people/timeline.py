@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import is_calendar_month, month_label, month_number
+from rosterlake.operators.calendar import month_array, months_in
 from rosterlake.operators.dedup import survivor_order
-from rosterlake.reports.trends import months_in
+from rosterlake.operators.enrich import identified
 from rosterlake.schema import PERIOD
 from rosterlake.sources.scratch import materialize
 
@@ -26,11 +27,6 @@ PERSON_FACTS = (
 _KEY = ("id_pcte", *PERIOD)
 
 
-def identified(rows: DataFrame) -> DataFrame:
-    """The rows whose id has anything left once cleaned."""
-    return rows.where(F.col("id_pcte") != "")
-
-
 def _listings(gold: DataFrame) -> DataFrame:
     return identified(gold).where(is_calendar_month())
 
@@ -101,18 +97,15 @@ class Timeline:
         rows = records.select("id_pcte", month_number().alias("month"), "nombre_centro", *facts)
         rows = materialize(rows, "timeline")
         months = months_in(rows)
-        step = F.array_position(F.lit(months).cast("array<bigint>"), F.col("month")) - 1
+        step = F.array_position(month_array(months), F.col("month")) - 1
         return cls(rows.withColumn("step", step), months)
 
     @property
     def last_step(self) -> int:
         return len(self.months) - 1
 
-    def month_list(self) -> Column:
-        return F.lit(self.months).cast("array<bigint>")
-
     def month_at(self, step: Column) -> Column:
-        return F.get(self.month_list(), step.cast("int"))
+        return F.get(month_array(self.months), step.cast("int"))
 
     def label_at(self, step: Column) -> Column:
         return month_label(self.month_at(step))

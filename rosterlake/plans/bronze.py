@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.calendar import periods_in
 from rosterlake.operators.changes import NEW_CONTENT, file_changes
 from rosterlake.operators.deliveries import OK, Delivery, inventory
 from rosterlake.operators.skew import lookup_join
@@ -13,7 +14,7 @@ from rosterlake.plans.lake import Lake
 from rosterlake.rules import RunContext
 from rosterlake.schema import FILE_KEY, LISTING_COLUMNS, PERIOD
 from rosterlake.sources.inbox import Inbox, TextInbox
-from rosterlake.sources.layer import Layer, Period
+from rosterlake.sources.layer import Layer
 from rosterlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -26,11 +27,6 @@ class RefusedFilesError(ValueError):
     """Some delivered files may not land, and the caller asked to stop on that."""
 
 
-def periods_in(rows: DataFrame) -> set[Period]:
-    """The distinct periods of ``rows``: a few per year, however many rows there are."""
-    return {(row.anio, row.mes) for row in rows.select(*PERIOD).distinct().collect()}
-
-
 def upsert_files(archive: DataFrame, rows: DataFrame, files: DataFrame) -> DataFrame:
     """``archive`` with ``rows`` in place of all its earlier rows of ``files``."""
     kept = lookup_join(archive, files.select(*FILE_KEY), FILE_KEY, "left_anti")

@@ -92,6 +92,7 @@ def refresh_gold(
         kept = earlier.snapshot().where(unchanged), earlier.quarantine().where(unchanged)
     release = lake.gold.draft(run.stamp)
     write_release(release, lake.silver.read_parts(silver.parts_of(periods)), allowed, rules, kept)
+    release.write_allow_list(allowed.names())
     lake.gold.publish(release, **wanted)
     log.info("Published %s", release.folder.path)
     return True

@@ -1,4 +1,4 @@
-"""The layer jobs as queries over a folder of roster tables.
+"""The layer jobs as queries over a lake or a folder of roster tables.
 
 Those that write do so in the session's shared working folder and return what they read back.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import in_periods, period_label
 from rosterlake.operators import lineage
+from rosterlake.operators.calendar import periods_in
 from rosterlake.operators.changes import file_changes, snapshot_changes
 from rosterlake.operators.conform import to_silver
 from rosterlake.operators.dedup import duplicates, rank_distinct_rows, rank_duplicates, to_gold
@@ -17,67 +18,64 @@ from rosterlake.operators.deliveries import inventory, validate
 from rosterlake.operators.enrich import enrich
 from rosterlake.operators.reconcile import unpublished_rows
 from rosterlake.plans.audit import write_audit
-from rosterlake.plans.bronze import periods_in
 from rosterlake.plans.gold import export_cuts, set_aside, write_release, yearly_cut
 from rosterlake.plans.lake import Lake
-from rosterlake.plans.roster import FIXED_RUN, Roster
+from rosterlake.plans.roster import FIXED_RUN, Roster, open_roster
 from rosterlake.schema import GOLD_COLUMNS, PERIOD, VERDICT_COLUMNS
 from rosterlake.sources.releases import cluster_index
 from rosterlake.sources.scratch import materialize
-from rosterlake.sources.tables import read_archive, table_path
 
 
 def _lake_with_silver(roster: Roster) -> Lake:
     lake = roster.new_lake()
-    bronze = read_archive(roster.spark, table_path(roster.folder, "bronze_roster"))
-    lake.silver.replace(to_silver(bronze))
+    lake.silver.replace(to_silver(roster.archive()))
     return lake
 
 
 def inbox_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster files in the inbox, each with the period that its folder's name gives it."""
-    files = inventory(Roster(spark, data_dir).table("inbox_files"), FIXED_RUN.started_at.year)
+    files = inventory(open_roster(spark, data_dir).table("inbox_files"), FIXED_RUN.started_at.year)
     label = period_label().alias("periodo")
     return files.select("file_path", "source_file", *PERIOD, label, "size_bytes")
 
 
 def inbox_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file may land and, if it is malformed, its first bad line."""
-    inbox = Roster(spark, data_dir).inbox()
+    inbox = open_roster(spark, data_dir).inbox()
     files = inventory(inbox.listing(), FIXED_RUN.started_at.year)
     return validate(files, inbox.shapes()).select(*VERDICT_COLUMNS)
 
 
 def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files added, modified, touched or removed since the last successful run."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return file_changes(roster.table("seen_files"), roster.table("inbox_files"))
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, stored by period: aliases resolved, text cleaned, dates parsed, blank ids dropped."""
-    return _lake_with_silver(Roster(spark, data_dir)).silver.read()
+    return _lake_with_silver(open_roster(spark, data_dir)).silver.read()
 
 
 def period_extract(spark: SparkSession, data_dir: str, anio: int = 2024, mes: int = 9) -> DataFrame:
     """One period of the stored Silver layer, read without touching the others."""
-    return _lake_with_silver(Roster(spark, data_dir)).silver.read({(anio, mes)})
+    return _lake_with_silver(open_roster(spark, data_dir)).silver.read({(anio, mes)})
 
 
 def roster_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver row with its person id, scope flag, gender, age and age band."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return enrich(roster.silver(), roster.allowed)
 
 
 def duplicate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver row with its fingerprint and its rank among the rows that share it."""
-    return rank_duplicates(Roster(spark, data_dir).silver())
+    return rank_duplicates(open_roster(spark, data_dir).silver())
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a whole Gold release, with quarantine and cuts, and return its snapshot."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     gold = roster.new_lake().gold
     release = gold.draft(FIXED_RUN.stamp)
     write_release(release, roster.silver(), roster.allowed)
@@ -87,7 +85,7 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated rows of all centres, set aside with their fingerprint and rank."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     gold = roster.new_lake().gold
     release = gold.draft(FIXED_RUN.stamp)
     ranked = rank_distinct_rows(roster.silver())
@@ -99,7 +97,7 @@ def duplicate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def september_cut_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's September roster, exported as a Parquet data set of its own."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     gold = roster.new_lake().gold
     release = gold.draft(FIXED_RUN.stamp)
     export_cuts(release, materialize(yearly_cut(roster.gold()), "cut"), sheets=False)
@@ -109,7 +107,7 @@ def september_cut_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def september_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's September roster, exported as CSV files that each fit on one sheet."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     gold = roster.new_lake().gold
     release = gold.draft(FIXED_RUN.stamp)
     release.write_sheets(yearly_cut(roster.gold()))
@@ -119,7 +117,7 @@ def september_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sort_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each cluster of centre, cut-off, gender and age band lies in the stored snapshot."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     release = roster.new_lake().gold.draft(FIXED_RUN.stamp)
     release.write_snapshot(roster.gold())
     return cluster_index(release.snapshot())
@@ -127,7 +125,7 @@ def gold_sort_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, then reconcile the layers' row counts per period in a CSV report."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     lake = _lake_with_silver(roster)
     release = lake.gold.draft(FIXED_RUN.stamp)
     release.write_snapshot(to_gold(lake.silver.read(), roster.allowed))
@@ -137,13 +135,13 @@ def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period, the in-scope rows that the published Gold lacks once the inbox has landed."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return unpublished_rows(to_silver(roster.updated_bronze()), roster.gold(), roster.allowed)
 
 
 def gold_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold rows that landing the inbox adds, removes or files under another source."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     touched = in_periods(periods_in(roster.delivery.accepted()))
     now = to_gold(to_silver(roster.updated_bronze()), roster.allowed)
     return snapshot_changes(roster.gold().where(touched), now.where(touched))
@@ -153,30 +151,30 @@ def gold_as_of(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2023, 12, 1)
 ) -> DataFrame:
     """Gold from only the files that had been ingested by ``as_of``."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     known = lineage.known_by(roster.bronze(), roster.table("ingest_log"), as_of)
     return to_gold(to_silver(known), roster.allowed).select(*GOLD_COLUMNS)
 
 
 def period_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived periods, the layers each has reached, and the months never delivered."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return lineage.catalog_periods(roster.bronze(), roster.gold())
 
 
 def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived file, its rows that were dropped, quarantined, out of scope or published."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return lineage.account_for_rows(roster.bronze(), roster.allowed)
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, whether the archive holds as many rows as the manifest says were read."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return lineage.reconcile_manifest(roster.bronze(), roster.table("ingest_log"))
 
 
 def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far late deliveries restated each centre's monthly figure."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return lineage.restatements(roster.bronze(), roster.table("ingest_log"), roster.allowed)

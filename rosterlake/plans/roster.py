@@ -1,4 +1,4 @@
-"""The layers as they follow from a folder of roster tables: the start of every ready-made query."""
+"""What the ready-made queries read: a folder of roster tables, or a lake that a run has filled."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -6,16 +6,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.functions.identity import row_fingerprint
 from rosterlake.operators.conform import to_silver
 from rosterlake.operators.dedup import to_gold
 from rosterlake.operators.deliveries import Delivery
 from rosterlake.operators.enrich import AllowList
-from rosterlake.plans.bronze import upsert_files
+from rosterlake.plans.bronze import list_inbox, upsert_files
 from rosterlake.plans.lake import Lake
 from rosterlake.rules import RunContext
-from rosterlake.sources.inbox import TableInbox
+from rosterlake.sources.folder import Folder
+from rosterlake.sources.inbox import Inbox, TableInbox, TextInbox
+from rosterlake.sources.releases import Release
 from rosterlake.sources.scratch import materialize, scratch_path
-from rosterlake.sources.tables import read_table
+from rosterlake.sources.tables import read_archive, read_table, table_path
 
 # The ready-made queries run under a fixed clock and identity, so that their results are repeatable.
 FIXED_RUN = RunContext(datetime(2024, 12, 16, 8, 30), user="auditor", host="nodo")
@@ -23,7 +26,7 @@ FIXED_RUN = RunContext(datetime(2024, 12, 16, 8, 30), user="auditor", host="nodo
 
 @dataclass(frozen=True)
 class Roster:
-    """The tables in ``folder``; see :mod:`rosterlake.sources.tables`. Nothing is cached."""
+    """The tables of :mod:`rosterlake.sources.tables`, and the layers computed from them."""
 
     spark: SparkSession
     folder: str
@@ -38,13 +41,17 @@ class Roster:
     def bronze(self) -> DataFrame:
         return self.table("bronze_roster")
 
+    def archive(self) -> DataFrame:
+        """Bronze with whatever columns its files have, rather than the declared ones."""
+        return read_archive(self.spark, table_path(self.folder, "bronze_roster"))
+
     def silver(self) -> DataFrame:
         return to_silver(self.bronze())
 
     def gold(self) -> DataFrame:
         return to_gold(self.silver(), self.allowed)
 
-    def inbox(self) -> TableInbox:
+    def inbox(self) -> Inbox:
         return TableInbox(self.table("inbox_files"), self.table("inbox_lines"))
 
     @cached_property
@@ -62,3 +69,44 @@ class Roster:
     def new_lake(self) -> Lake:
         """An empty lake in the session's shared working folder."""
         return Lake.at(self.spark, scratch_path(self.spark, "lake"))
+
+
+@dataclass(frozen=True)
+class PublishedRoster(Roster):
+    """The same from a lake, whose Silver and Gold are read as stored instead of computed again.
+
+    The inbox is the folder of the last run. Only ``id_reviews`` has to be put there as a table.
+    """
+
+    lake: Lake
+    release: Release
+
+    def table(self, name: str) -> DataFrame:
+        stored = {
+            "bronze_roster": self.lake.bronze.read,
+            "ingest_log": self.lake.manifest.read,
+            "seen_files": self.lake.listing.read,
+            "inbox_files": lambda: list_inbox(self.lake, self.inbox()),
+            "allowed_centres": self.release.allow_list,
+        }
+        return stored[name]() if name in stored else super().table(name)
+
+    def archive(self) -> DataFrame:
+        return self.bronze()
+
+    def silver(self) -> DataFrame:
+        return self.lake.silver.read()
+
+    def gold(self) -> DataFrame:
+        return self.release.snapshot().withColumn("row_hash", row_fingerprint())
+
+    def inbox(self) -> TextInbox:
+        last_run = self.lake.listing.require().notes
+        return TextInbox(Folder(self.spark, last_run["inbox"]), last_run["encoding"])
+
+
+def open_roster(spark: SparkSession, folder: str) -> Roster:
+    """The lake in ``folder`` if Gold has been published there, else the tables in it."""
+    lake = Lake.at(spark, folder)
+    release = lake.gold.current()
+    return PublishedRoster(spark, folder, lake, release) if release else Roster(spark, folder)

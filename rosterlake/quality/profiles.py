@@ -1,7 +1,6 @@
 """Profiles of the delivered data: headers, aliases, completeness and date formats."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +39,9 @@ def _supplier(columns: Sequence[str]) -> Column:
 def _overrides_blank(columns: Sequence[str]) -> Column:
     """Null unless a later column says something else; then, whether the supplied value is blank."""
     supplied = normalize_text(F.coalesce(*columns))
-    disagreements = (
-        F.coalesce(*columns[:at]).isNotNull()
-        & F.col(name).isNotNull()
-        & ~normalize_text(F.col(name)).isin(F.lit(""), supplied)
-        for at, name in enumerate(columns)
-        if at
-    )
-    return F.when(reduce(lambda a, b: a | b, disagreements, F.lit(False)), supplied == "")
+    present = sum(F.col(name).isNotNull().cast("int") for name in columns)
+    differs = F.exists(F.array(*columns), lambda value: ~normalize_text(value).isin("", supplied))
+    return F.when((present > 1) & differs, supplied == "")
 
 
 def alias_supply(bronze: DataFrame) -> DataFrame:

@@ -1,75 +1,75 @@
-"""The quality checks as queries over a folder of roster tables."""
+"""The quality checks as queries over a lake or a folder of roster tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.plans.roster import Roster
+from rosterlake.plans.roster import open_roster
 from rosterlake.quality import centres, checks, files, overlap, profiles
 from rosterlake.sources.scratch import scratch_path
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that new deliveries use per period, including those Silver would ignore."""
-    return profiles.header_usage(Roster(spark, data_dir).delivery)
+    return profiles.header_usage(open_roster(spark, data_dir).delivery)
 
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines that keep delivered files from landing, and what is wrong with each."""
-    return files.bad_lines(Roster(spark, data_dir).delivery)
+    return files.bad_lines(open_roster(spark, data_dir).delivery)
 
 
 def misfiled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived files whose cut-off dates point to another period than their folder's."""
-    return files.misfiled(Roster(spark, data_dir).bronze())
+    return files.misfiled(open_roster(spark, data_dir).bronze())
 
 
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alias supplies each field per period, and how often it hides or contradicts another."""
-    return profiles.alias_supply(Roster(spark, data_dir).bronze())
+    return profiles.alias_supply(open_roster(spark, data_dir).bronze())
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete and how varied each Silver field is in every period."""
-    return profiles.completeness(Roster(spark, data_dir).silver())
+    return profiles.completeness(open_roster(spark, data_dir).silver())
 
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which date formats each file uses, and how many of its dates are lost in parsing."""
-    return profiles.date_formats(Roster(spark, data_dir).bronze())
+    return profiles.date_formats(open_roster(spark, data_dir).bronze())
 
 
 def date_checks(spark: SparkSession, data_dir: str, failures_path: str | None = None) -> DataFrame:
     """Gold's missing and contradictory dates per period; the failing rows are written out."""
     path = failures_path or scratch_path(spark, "date-failures")
-    return checks.check_dates(Roster(spark, data_dir).gold(), path)
+    return checks.check_dates(open_roster(spark, data_dir).gold(), path)
 
 
 def invalid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person ids whose modulo-11 check digit is wrong."""
-    return checks.wrong_check_digits(Roster(spark, data_dir).silver())
+    return checks.wrong_check_digits(open_roster(spark, data_dir).silver())
 
 
 def business_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows that share the business key but survived because another value differs."""
-    return checks.key_conflicts(Roster(spark, data_dir).gold())
+    return checks.key_conflicts(open_roster(spark, data_dir).gold())
 
 
 def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows treated as duplicates although their fields differ."""
-    return checks.collisions(Roster(spark, data_dir).silver())
+    return checks.collisions(open_roster(spark, data_dir).silver())
 
 
 def file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat each other's rows within a period, and how much of each is covered."""
-    return overlap.overlapping_files(Roster(spark, data_dir).silver())
+    return overlap.overlapping_files(open_roster(spark, data_dir).silver())
 
 
 def out_of_scope_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows lost to an unlisted centre name, with the allowed name probably meant."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return centres.unlisted_centres(roster.silver(), roster.allowed)
 
 
 def centre_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings and successive names of each centre, grouped through shared codes."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return centres.alias_groups(roster.silver(), roster.allowed)

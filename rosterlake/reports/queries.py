@@ -1,47 +1,47 @@
-"""The reports as queries over a folder of roster tables."""
+"""The reports as queries over a lake or a folder of roster tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.plans.gold import yearly_cut
-from rosterlake.plans.roster import Roster
+from rosterlake.plans.roster import open_roster
 from rosterlake.reports import population, trends
 
 
 def september_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's deduplicated enrolments at every September cut, by gender and age band."""
-    return population.yearly_population(yearly_cut(Roster(spark, data_dir).gold()))
+    return population.yearly_population(yearly_cut(open_roster(spark, data_dir).gold()))
 
 
 def validated_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's September persons who have a right id and are accepted there alone."""
-    return population.validated_persons(yearly_cut(Roster(spark, data_dir).gold()))
+    return population.validated_persons(yearly_cut(open_roster(spark, data_dir).gold()))
 
 
 def population_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments and persons per period, with every subtotal over centre, gender and age band."""
-    return population.subtotals(Roster(spark, data_dir).gold())
+    return population.subtotals(open_roster(spark, data_dir).gold())
 
 
 def tier_and_rejection_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's enrolments per period by insurance tier and by acceptance."""
-    return population.tiers_and_rejections(Roster(spark, data_dir).gold())
+    return population.tiers_and_rejections(open_roster(spark, data_dir).gold())
 
 
 def age_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many September enrolments would change band if age were counted in completed years."""
-    return population.band_shifts(yearly_cut(Roster(spark, data_dir).gold()))
+    return population.band_shifts(yearly_cut(open_roster(spark, data_dir).gold()))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of each centre's September roster, for checking by hand."""
-    return population.stratified_sample(yearly_cut(Roster(spark, data_dir).gold()))
+    return population.stratified_sample(yearly_cut(open_roster(spark, data_dir).gold()))
 
 
 def centre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's enrolments month by month, with change, share and rank."""
-    return trends.monthly_trend(Roster(spark, data_dir).gold())
+    return trends.monthly_trend(open_roster(spark, data_dir).gold())
 
 
 def centre_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a centre's roster is far smaller or larger than usual."""
-    return trends.volume_anomalies(Roster(spark, data_dir).gold())
+    return trends.volume_anomalies(open_roster(spark, data_dir).gold())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import is_calendar_month, month_number, period_of_month
+from rosterlake.operators.calendar import month_array, months_in
 from rosterlake.schema import PERIOD
 from rosterlake.sources.scratch import materialize
 
@@ -21,17 +22,12 @@ def monthly_enrolments(gold: DataFrame) -> DataFrame:
     )
 
 
-def months_in(rows: DataFrame) -> list[int]:
-    """The distinct values of ``month`` in time order: at most twelve per year."""
-    return sorted(row.month for row in rows.select("month").distinct().collect())
-
-
 def with_zero_months(counts: DataFrame, months: list[int]) -> DataFrame:
     """:func:`monthly_enrolments` with a row for each of its centres in each of ``months``."""
     return (
         counts.select("nombre_centro")
         .distinct()
-        .withColumn("month", F.explode(F.lit(months).cast("array<bigint>")))
+        .withColumn("month", F.explode(month_array(months)))
         .join(counts, ["month", "nombre_centro"], "left")
         .fillna(0, ["enrolments"])
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.identity import person_id
 from rosterlake.functions.periods import is_calendar_month, month_label, month_number
-from rosterlake.people.timeline import identified
-from rosterlake.reports.trends import months_in
+from rosterlake.operators.calendar import month_array, months_in
+from rosterlake.operators.enrich import identified
 from rosterlake.schema import PERIOD
 from rosterlake.sources.folder import escape_glob
 from rosterlake.sources.scratch import materialize
@@ -65,7 +65,7 @@ def month_overlaps(gold: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("id_pcte", LOG_SIZE).alias("sketch")),
         "month-sketches",
     )
-    months = F.lit(months_in(sketches)).cast("array<bigint>")
+    months = month_array(months_in(sketches))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch", "later_sketch"))
     either = F.theta_sketch_estimate(F.theta_union("sketch", "later_sketch", LOG_SIZE))
     return (

@@ -1,9 +1,9 @@
-"""The estimates as queries over a folder of roster tables."""
+"""The estimates as queries over a lake or a folder of roster tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.operators.conform import to_silver
-from rosterlake.plans.roster import Roster
+from rosterlake.plans.roster import open_roster
 from rosterlake.sketches import ages, persons
 from rosterlake.sketches.known_rows import FingerprintFilter
 from rosterlake.sources.folder import Folder
@@ -12,34 +12,34 @@ from rosterlake.sources.scratch import scratch_path
 
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different persons each centre, and all together, served in each year."""
-    return persons.yearly_persons(Roster(spark, data_dir).gold())
+    return persons.yearly_persons(open_roster(spark, data_dir).gold())
 
 
 def approx_rolling_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's persons over the trailing twelve months, from stored monthly summaries."""
     path = scratch_path(spark, "monthly-summaries")
-    persons.store_monthly_summaries(Roster(spark, data_dir).gold(), path)
+    persons.store_monthly_summaries(open_roster(spark, data_dir).gold(), path)
     return persons.rolling_persons(spark, path)
 
 
 def approx_month_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many persons any two monthly rosters share, to gauge turnover and misfiling."""
-    return persons.month_overlaps(Roster(spark, data_dir).gold())
+    return persons.month_overlaps(open_roster(spark, data_dir).gold())
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in ids that far too many rows share, found without counting every id."""
-    return persons.frequent_ids(Roster(spark, data_dir).silver())
+    return persons.frequent_ids(open_roster(spark, data_dir).silver())
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated age distribution of each centre's enrolments per year."""
-    return ages.age_quantiles(Roster(spark, data_dir).gold())
+    return ages.age_quantiles(open_roster(spark, data_dir).gold())
 
 
 def approx_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each new file is already archived, according to a compact stored filter."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     archive = FingerprintFilter(Folder(spark, scratch_path(spark, "fingerprint-filter")))
     archive.build(roster.silver())
     return archive.screen(to_silver(roster.delivered()))

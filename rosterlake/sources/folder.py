@@ -9,6 +9,9 @@ from os import PathLike
 
 from pyspark.sql import SparkSession
 
+# Matches the number that tells a name from its earlier uses.
+RETRY_SUFFIX = "_[0-9][0-9][0-9][0-9]"
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers, which expand wildcards, take ``path`` literally."""
@@ -56,7 +59,7 @@ class Folder:
 
     def unused_name(self, name: str) -> str:
         """``name`` if nothing here has had it, else a numbered name that sorts after those."""
-        numbered = self.glob(f"{escape_glob(name)}_[0-9][0-9][0-9][0-9]")
+        numbered = self.glob(f"{escape_glob(name)}{RETRY_SUFFIX}")
         if not numbered and not self.exists(name):
             return name
         return f"{name}_{int(numbered[-1][-4:]) + 1 if numbered else 2:04d}"

@@ -64,6 +64,7 @@ class TextInbox:
 
     Files are split at line ends like any text input, so a huge one is read by many tasks.
     ``encoding`` may be any that Spark's ``decode`` knows and that writes a line feed as one byte.
+    Where UTF-8 is expected, a line in another encoding is a bad line, rather than a garbled record.
     """
 
     def __init__(
@@ -106,7 +107,8 @@ class TextInbox:
 
     def shapes(self) -> DataFrame:
         """Lines are counted per file split, and numbered afterwards from the splits' totals."""
-        width = F.when(F.col("line") == "", 0).otherwise(field_count(F.col("line")))
+        line = F.col("line")
+        width = F.when(line == "", 0).when(F.is_valid_utf8(line), field_count(line))
         in_split = (
             self._text.withColumn("place", F.monotonically_increasing_id())
             .groupBy("file_id", "split", width.alias("width"))

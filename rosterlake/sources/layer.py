@@ -9,6 +9,7 @@ has one writer at a time and any number of readers.
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -21,12 +22,20 @@ from rosterlake.sources.scratch import no_rows
 
 Period = tuple[int, int]
 
+# A period, or an unpartitioned table, is gathered into one folder once it has this many.
+MAX_PARTS = 64
+
 
 def period_of(part: str) -> Period:
     year, month = re.search(r"anio=(-?\d+)/mes=(-?\d+)", part).groups()
     return int(year), int(month)
 
 
+def _crowded(parts: Collection[str]) -> set[str]:
+    loads = Counter(part.partition("/")[2] for part in parts)
+    return {part for part in parts if loads[part.partition("/")[2]] >= MAX_PARTS}
+
+
 @dataclass(frozen=True)
 class Version:
     """The folders that make up a table, and the writer's notes on what they were built from."""
@@ -88,6 +97,10 @@ class Layer:
 
     def swap(self, base: Version, old: Iterable[str], rows: DataFrame, notes: Mapping) -> None:
         """Commit the version after ``base``, with ``rows`` in place of the ``old`` folders."""
+        kept = {*base.parts} - {*old}
+        if crowded := _crowded(kept):
+            gathered = self.read_parts(crowded).drop("part")
+            rows = rows.unionByName(gathered.hint("rebalance", *(PERIOD if self.by_period else ())))
         load = f"load=v{base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         if self.by_period:
             rows.write.partitionBy(*PERIOD).parquet(self.folder.join(load))
@@ -95,8 +108,7 @@ class Layer:
         else:
             rows.write.parquet(self.folder.join(load))
             written = [load]
-        parts = sorted({*base.parts} - {*old} | {*written})
-        version = Version(base.number + 1, parts, dict(notes))
+        version = Version(base.number + 1, sorted(kept - crowded | {*written}), dict(notes))
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def retired_paths(self) -> list[str]:

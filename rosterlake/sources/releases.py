@@ -7,6 +7,7 @@ visible together, and the earlier snapshot, quarantine and cuts are retired toge
                            /quarantine/part-*.parquet
                            /cuts/year=2024/part-*.parquet
                            /sheets/year=2024/part-*.csv
+                           /allow_list/part-*.parquet
                            /_PUBLISHED
 """
 
@@ -95,6 +96,9 @@ class Release:
         writer = sheet_writer(_by_year(cut), DAY_FORMAT, sheet_rows)
         writer.partitionBy("year").save(self.folder.join("sheets"))
 
+    def write_allow_list(self, names: DataFrame) -> None:
+        names.write.parquet(self.folder.join("allow_list"))
+
     def finish(self, **notes) -> None:
         self.folder.create_text(_PUBLISHED, json.dumps(notes))
 
@@ -110,6 +114,9 @@ class Release:
     def cuts(self) -> DataFrame:
         return self._parquet("cuts", GOLD_COLUMNS)
 
+    def allow_list(self) -> DataFrame:
+        return self._parquet("allow_list", ["nombre_centro"])
+
     def cut_years(self) -> list[int]:
         return sorted(int(name.split("=")[1]) for name in self.folder.glob("cuts/year=*"))
 

@@ -1,12 +1,11 @@
 """CSV that spreadsheet programs open correctly: a header and a UTF-8 byte-order mark per file."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rosterlake.schema import ddl
-from rosterlake.sources.folder import Folder, escape_glob
+from rosterlake.sources.folder import RETRY_SUFFIX, Folder, escape_glob
 from rosterlake.sources.scratch import no_rows
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -60,7 +59,7 @@ class ReportFolder:
 
     def has(self, name: str) -> bool:
         """Whether some attempt to add a report as ``name`` finished."""
-        return any(re.fullmatch(rf"{re.escape(name)}(_\d{{4}})?", done) for done in self.names())
+        return self.folder.has_match(f"{escape_glob(name)}{{,{RETRY_SUFFIX}}}/_SUCCESS")
 
     def add(self, name: str, rows: DataFrame) -> str:
         """Write a report next to the earlier ones and return the name it got."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions import dates, demographics, identity, periods, text
 from rosterlake.operators import conform, dedup, reconcile
 from rosterlake.plans.gold import yearly_cut
-from rosterlake.plans.roster import Roster
+from rosterlake.plans.roster import Roster, open_roster
 from rosterlake.schema import ARCHIVE_COLUMNS, DATE_FIELDS, FIELDS, FILE_KEY, OTHER_FIELDS, PERIOD
 
 
@@ -24,123 +24,123 @@ def _raw_values(roster: Roster, fields: list[str]) -> DataFrame:
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the inbox would land, each read by its own file's header."""
-    return Roster(spark, data_dir).delivered().select(*ARCHIVE_COLUMNS)
+    return open_roster(spark, data_dir).delivered().select(*ARCHIVE_COLUMNS)
 
 
 def union_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values under unknown headers, which Bronze keeps beside the columns all files share."""
-    rows = Roster(spark, data_dir).delivery.bronze_rows()
+    rows = open_roster(spark, data_dir).delivery.bronze_rows()
     return rows.select(*FILE_KEY, F.explode(OTHER_FIELDS).alias("header_name", "raw_value"))
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row with its nine fields chosen, but not yet cleaned."""
-    return conform.resolve_aliases(Roster(spark, data_dir).bronze())
+    return conform.resolve_aliases(open_roster(spark, data_dir).bronze())
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row cleaned and typed, before those without an id are dropped."""
-    return conform.conform(Roster(spark, data_dir).bronze())
+    return conform.conform(open_roster(spark, data_dir).bronze())
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw text value and its cleaned form."""
-    values = _raw_values(Roster(spark, data_dir), [f for f in FIELDS if f not in DATE_FIELDS])
+    values = _raw_values(open_roster(spark, data_dir), [f for f in FIELDS if f not in DATE_FIELDS])
     cleaned = text.normalize_text(text.safe_text(F.col("raw_value"), default=""))
     return values.withColumn("cleaned", cleaned)
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw date text and the date read from it, if any."""
-    values = _raw_values(Roster(spark, data_dir), list(DATE_FIELDS))
+    values = _raw_values(open_roster(spark, data_dir), list(DATE_FIELDS))
     return values.withColumn("parsed", dates.parse_date(text.trim_spaces(F.col("raw_value"))))
 
 
 def person_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way an id and check digit are written in Silver, and the person id they give."""
-    written = _tally(Roster(spark, data_dir).silver(), "run", "dv")
+    written = _tally(open_roster(spark, data_dir).silver(), "run", "dv")
     return written.withColumn("id_pcte", identity.person_id())
 
 
 def normalize_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender word in Silver and its label."""
-    words = _tally(Roster(spark, data_dir).silver(), "genero")
+    words = _tally(open_roster(spark, data_dir).silver(), "genero")
     return words.withColumn("genero_normalizado", demographics.normalize_gender(F.col("genero")))
 
 
 def age_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each combination of birth and cut-off date in Silver, and the age it gives."""
-    pairs = _tally(Roster(spark, data_dir).silver(), *DATE_FIELDS)
+    pairs = _tally(open_roster(spark, data_dir).silver(), *DATE_FIELDS)
     return pairs.withColumn("edad_en_fecha_corte", demographics.age_at_cutoff(*DATE_FIELDS))
 
 
 def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each age in Silver and its band."""
     age = demographics.age_at_cutoff(*DATE_FIELDS).alias("edad_en_fecha_corte")
-    ages = _tally(Roster(spark, data_dir).silver(), age)
+    ages = _tally(open_roster(spark, data_dir).silver(), age)
     return ages.withColumn("grupo_etario", demographics.age_band(F.col("edad_en_fecha_corte")))
 
 
 def flag_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre name in Silver and whether the allow-list has it."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return roster.allowed.flag(_tally(roster.silver(), "nombre_centro"))
 
 
 def filter_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows of allowed centres, repeats included: what the audit expects of Gold."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return roster.allowed.keep(roster.silver())
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fingerprint in Silver and the number of rows that share it."""
     fingerprint = identity.row_fingerprint().alias("row_hash")
-    return _tally(Roster(spark, data_dir).silver(), *PERIOD, fingerprint)
+    return _tally(open_roster(spark, data_dir).silver(), *PERIOD, fingerprint)
 
 
 def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fingerprint of the fields alone, which also matches rows filed under other periods."""
     fingerprint = identity.content_fingerprint().alias("content_hash")
-    return _tally(Roster(spark, data_dir).silver(), fingerprint)
+    return _tally(open_roster(spark, data_dir).silver(), fingerprint)
 
 
 def keep_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-ranked row of every fingerprint, before the scope filter."""
-    return dedup.survivors(Roster(spark, data_dir).silver())
+    return dedup.survivors(open_roster(spark, data_dir).silver())
 
 
 def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that the quarantine would take."""
     repeats = F.count("*") - F.count_distinct(F.unhex(identity.row_fingerprint()), *PERIOD)
-    return Roster(spark, data_dir).silver().agg(repeats.alias("duplicates"))
+    return open_roster(spark, data_dir).silver().agg(repeats.alias("duplicates"))
 
 
 def list_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that Silver has, with their labels."""
-    found = _tally(Roster(spark, data_dir).silver(), *PERIOD)
+    found = _tally(open_roster(spark, data_dir).silver(), *PERIOD)
     return found.withColumn("periodo", periods.period_label())
 
 
 def cut_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that get a September cut, in order."""
-    return yearly_cut(Roster(spark, data_dir).gold()).select("anio").distinct().orderBy("anio")
+    return yearly_cut(open_roster(spark, data_dir).gold()).select("anio").distinct().orderBy("anio")
 
 
 def align_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of all layers side by side, per audited period."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return reconcile.align_periods(roster.bronze(), roster.silver(), roster.gold(), roster.allowed)
 
 
 def reconcile_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit as it stands before any Gold is published."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     return reconcile.reconcile(roster.bronze(), roster.silver(), None, roster.allowed)
 
 
 def reconcile_silver_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-scope rows that deduplication removes per period."""
-    roster = Roster(spark, data_dir)
+    roster = open_roster(spark, data_dir)
     stages = reconcile.reconcile(roster.bronze(), roster.silver(), roster.gold(), roster.allowed)
     return stages.where(F.col("etapa") == reconcile.GOLD_STAGE)

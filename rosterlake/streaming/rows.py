@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.identity import person_id, row_fingerprint
+from rosterlake.operators.calendar import periods_in
 from rosterlake.operators.conform import conform, has_id, to_silver
 from rosterlake.operators.dedup import duplicates, first_ranked, rank_distinct_rows
-from rosterlake.operators.enrich import AllowList, enrich, is_in_scope
-from rosterlake.people.timeline import identified
-from rosterlake.plans.bronze import periods_in
+from rosterlake.operators.enrich import AllowList, enrich, identified, is_in_scope
 from rosterlake.rules import DEFAULT_RULES, Rules
 from rosterlake.schema import (
     ACCEPTED,
+    FINGERPRINT_KEY,
     GOLD_COLUMNS,
     PERIOD,
     QUARANTINE_COLUMNS,
-    SILVER_COLUMNS,
     ddl,
 )
 from rosterlake.sources.folder import Folder
@@ -39,22 +38,26 @@ class LiveGold(RowStreamJob):
     """Gold and the quarantine, with a survivor replaced when a better-ranked duplicate arrives.
 
     Both are selections from one ranked table, so a displaced row leaves Gold and enters the
-    quarantine in the same commit. A batch rewrites only the periods that it has rows of.
+    quarantine in the same commit. A batch is ranked with just the stored rows that it repeats, and
+    only the folders that hold those are rewritten.
     """
 
     schema = f"{ddl(QUARANTINE_COLUMNS)}, copies bigint"
     by_period = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+        return to_silver(stream, self.rules).withColumn("row_hash", row_fingerprint())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        periods = periods_in(batch)
-        stored = self.table.read(periods).select(*SILVER_COLUMNS, "copies")
-        arrived = to_silver(batch, self.rules).withColumn("copies", F.lit(1))
-        ranked = rank_distinct_rows(stored.unionByName(arrived), "copies")
-        rows = enrich(ranked.hint("rebalance", *PERIOD), self.allowed, self.rules)
-        self.table.replace(rows, periods, batch_id=batch_id)
+        base, key = self.table.version(), list(FINGERPRINT_KEY)
+        arrived = materialize(batch, "arrived").withColumn("copies", F.lit(1))
+        stored = self.table.read_parts(base.parts_of(periods_in(arrived)))
+        rivals = materialize(stored.join(arrived.select(key).distinct(), key, "semi"), "rivals")
+        stale = [row.part for row in rivals.select("part").distinct().collect()]
+        kept = self.table.read_parts(stale).join(rivals, key, "anti").drop("part")
+        ranked = rank_distinct_rows(arrived.unionByName(rivals.select(arrived.columns)), "copies")
+        changed = enrich(ranked.hint("rebalance", *PERIOD), self.allowed, self.rules)
+        self.table.swap(base, stale, changed.unionByName(kept), {"batch_id": batch_id})
 
     def read(self) -> DataFrame:
         return first_ranked(self.table.read()).where(is_in_scope()).select(*GOLD_COLUMNS)

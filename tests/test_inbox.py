@@ -53,6 +53,8 @@ def test_unknown_headers_keep_their_values_in_any_encoding(spark, tmp_path):
     row = delivery.bronze_rows().first()
     assert (row.nombre_centro, row.tramo) == (SOUTH, None)
     assert row.other_fields == {"Tramo": "b", "AÑO": None}
+    as_utf8 = Delivery.check(TextInbox(Folder(spark, tmp_path)), 2024)
+    assert as_utf8.files.first().verdict == "malformed"
 
 
 def test_checksums_differ_exactly_when_files_would_land_other_rows(spark, tmp_path):

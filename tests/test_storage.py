@@ -46,6 +46,14 @@ def test_replacing_periods_spares_the_others_and_earlier_readers(spark, layer):
     assert retired == ["2024/mes=10", "2024/mes=9"]
 
 
+def test_many_appends_to_a_period_are_gathered(spark, layer, monkeypatch):
+    monkeypatch.setattr("rosterlake.sources.layer.MAX_PARTS", 3)
+    for _ in range(3):
+        layer.append(frame(spark, SCHEMA, [(1, 2024, 9)]))
+    assert rows_of(layer.read()) == {(1, 2024, 9): 4, (2, 2024, 10): 1, (3, 2023, 0): 1}
+    assert len(layer.version().parts) == 3
+
+
 def test_one_period_is_read_from_its_own_files(layer):
     assert all("anio=2024/mes=9/" in path for path in layer.read({(2024, 9)}).inputFiles())
     assert layer.read({(1999, 1)}).collect() == []
