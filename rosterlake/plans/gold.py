@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.identity import row_fingerprint
 from rosterlake.functions.periods import in_periods
 from rosterlake.operators.dedup import duplicates, first_ranked, rank_distinct_rows
 from rosterlake.operators.enrich import AllowList, enrich, is_in_scope
@@ -14,6 +14,7 @@ from rosterlake.rules import DEFAULT_RULES, Rules, RunContext
 from rosterlake.schema import GOLD_COLUMNS, QUARANTINE_COLUMNS
 from rosterlake.sources.layer import period_of
 from rosterlake.sources.releases import Release
+from rosterlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -53,18 +54,17 @@ def write_release(
 
     ``kept`` are the Gold and quarantine rows of other periods, to be published again as they are.
     """
-    ranked = rank_distinct_rows(silver).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        gold = enrich(first_ranked(ranked), allowed, rules).where(is_in_scope())
-        quarantine = enrich(duplicates(ranked), allowed, rules)
-        if kept:
-            gold = gold.select(*GOLD_COLUMNS).unionByName(kept[0])
-            quarantine = quarantine.select(*QUARANTINE_COLUMNS).unionByName(kept[1])
-        set_aside(release, quarantine)
-        release.write_snapshot(gold)
-        export_cuts(release, yearly_cut(gold, rules))
-    finally:
-        ranked.unpersist()
+    # The hash doesn't compress and only the quarantine needs it, so it is computed again there.
+    ranked = materialize(rank_distinct_rows(silver).drop("row_hash"), "ranked")
+    gold = enrich(first_ranked(ranked), allowed, rules).where(is_in_scope())
+    repeats = duplicates(ranked.withColumn("row_hash", row_fingerprint()))
+    quarantine = enrich(repeats, allowed, rules)
+    if kept:
+        gold = gold.select(*GOLD_COLUMNS).unionByName(kept[0])
+        quarantine = quarantine.select(*QUARANTINE_COLUMNS).unionByName(kept[1])
+    set_aside(release, quarantine)
+    release.write_snapshot(gold)
+    export_cuts(release, yearly_cut(release.snapshot(), rules))
 
 
 def refresh_gold(

@@ -1,6 +1,7 @@
-"""A Spark session for the command line and for local work."""
+"""Spark sessions and their settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,16 @@ def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSessi
             **settings,
         }
     )
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those ``settings`` that it lacks. A stream keeps the ones it starts with."""
+    lent = settings.keys() - spark.conf.getAll.keys()
+    for name in lent:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

@@ -86,7 +86,8 @@ class Release:
         ordered.write.options(**_SNAPSHOT_OPTIONS).parquet(self.folder.join("snapshot"))
 
     def write_quarantine(self, duplicates: DataFrame) -> None:
-        duplicates.select(*QUARANTINE_COLUMNS).write.parquet(self.folder.join("quarantine"))
+        rows = duplicates.select(*QUARANTINE_COLUMNS).hint("rebalance")
+        rows.write.parquet(self.folder.join("quarantine"))
 
     def write_cuts(self, cut: DataFrame) -> None:
         writer = _by_year(cut).write.option("compression", "zstd")

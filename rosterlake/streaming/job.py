@@ -4,13 +4,13 @@ Rosters arrive months late and must still count, so no job sets a watermark.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlake.session import default_settings
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.layer import Layer
 
@@ -24,19 +24,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings it lacks. A query copies them when it starts."""
-    lent = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
-    for name in lent:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
-
-
 def track_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream for update mode, with ``is_new`` true in the batch that first has a key.
 
@@ -80,7 +67,7 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self.take_batch)
         )
-        with _state_on_disk(stream.sparkSession):
+        with default_settings(stream.sparkSession, _STATE_SETTINGS):
             return writer.start()
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
