@@ -107,24 +107,25 @@ def list_inbox(lake: Lake, inbox: TextInbox, rehash: bool = False) -> DataFrame:
 def ingest_changes(
     lake: Lake, inbox: TextInbox, listing: DataFrame, run: RunContext, stop_on_refused: bool = False
 ) -> bool:
-    """Land the files that were added or modified since the saved listing; False if that is done.
+    """Land the files that were added or modified since the last ingest; False if there are none.
 
+    That is the ingest of the last successful run, or of a later one that failed in another stage.
     Unchanged files are opened only if they share a period and name with a changed one, which they
     may supersede.
     """
-    year, saved = run.started_at.year, lake.listing.version().number
-    changes = file_changes(lake.listing.read(), listing)
+    year, saved, ingested = run.started_at.year, lake.listing.version(), lake.ingested.version()
+    before = lake.ingested if ingested.notes.get("after") == saved.number else lake.listing
+    changes = file_changes(before.read(), listing).where(F.col("change_kind").isin(*NEW_CONTENT))
     rosters = inventory(listing.select("file_path", "checksum"), year)
-    new_content = changes.where(F.col("change_kind").isin(*NEW_CONTENT))
-    changed = materialize(rosters.join(new_content, "file_path", "left_semi"), "changed-files")
+    changed = materialize(rosters.join(changes, "file_path", "left_semi"), "changed-files")
     digest = changed.agg(F.hex(F.bit_xor(F.xxhash64("file_path", "checksum")))).first()[0]
-    batch = f"changes-{saved + 1:06d}-{digest or 'none'}"
-    if lake.manifest.has(batch) or (digest is None and lake.bronze.version().number):
+    if digest is None and lake.bronze.version().number:
         return False
-    if saved:
+    if before.version().number:
         rivals = rosters.join(changed, list(FILE_KEY), "left_semi")
         delivery = Delivery.check(inbox.narrowed_to(rivals), year, rivals).only(changed)
     else:
         delivery = Delivery.check(inbox, year, changed)
-    land(lake, delivery, run, batch, stop_on_refused)
+    land(lake, delivery, run, f"changes-{ingested.number + 1:06d}-{digest or 0}", stop_on_refused)
+    lake.ingested.replace(listing.select(*LISTING_COLUMNS), after=saved.number)
     return True

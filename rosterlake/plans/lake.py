@@ -14,10 +14,13 @@ from rosterlake.sources.sheets import ReportFolder
 
 @dataclass(frozen=True)
 class Lake:
+    """``listing`` is the inbox as of the last successful run, ``ingested`` as last landed."""
+
     bronze: Layer
     silver: Layer
     gold: GoldFolder
     listing: Layer
+    ingested: Layer
     manifest: ReportFolder
     refusals: ReportFolder
     audits: ReportFolder
@@ -26,12 +29,13 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Lake":
-        root = Folder(spark, path)
+        root, listed = Folder(spark, path), schema.ddl(schema.LISTING_COLUMNS)
         return cls(
             bronze=Layer(root / "bronze", schema.BRONZE_SCHEMA),
             silver=Layer(root / "silver", schema.ddl(schema.SILVER_COLUMNS)),
             gold=GoldFolder(root / "gold"),
-            listing=Layer(root / "listing", schema.ddl(schema.LISTING_COLUMNS), by_period=False),
+            listing=Layer(root / "listing", listed, by_period=False),
+            ingested=Layer(root / "ingested", listed, by_period=False),
             manifest=ReportFolder(root / "evidence/manifest", schema.MANIFEST_COLUMNS),
             refusals=ReportFolder(root / "evidence/refusals", schema.VERDICT_COLUMNS),
             audits=ReportFolder(root / "evidence/audit", schema.AUDIT_COLUMNS),
@@ -51,8 +55,9 @@ class Lake:
         }
 
     def retired_paths(self) -> list[str]:
-        """Folders that no reader uses any more. The jobs never delete; that is left to whoever
-        owns the storage, at a time when no job is running.
+        """Folders that no reader uses any more.
+
+        The jobs never delete. That is left to the storage's owner, at a time when no job runs.
         """
-        stores = (self.bronze, self.silver, self.listing, self.gold)
+        stores = (self.bronze, self.silver, self.listing, self.ingested, self.gold)
         return [path for store in stores for path in store.retired_paths()]

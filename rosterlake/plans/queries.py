@@ -20,7 +20,7 @@ from rosterlake.operators.reconcile import unpublished_rows
 from rosterlake.plans.audit import write_audit
 from rosterlake.plans.gold import export_cuts, set_aside, write_release, yearly_cut
 from rosterlake.plans.lake import Lake
-from rosterlake.plans.roster import FIXED_RUN, Roster, open_roster
+from rosterlake.plans.roster import Roster, open_roster
 from rosterlake.schema import GOLD_COLUMNS, PERIOD, VERDICT_COLUMNS
 from rosterlake.sources.releases import cluster_index
 from rosterlake.sources.scratch import materialize
@@ -34,15 +34,17 @@ def _lake_with_silver(roster: Roster) -> Lake:
 
 def inbox_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster files in the inbox, each with the period that its folder's name gives it."""
-    files = inventory(open_roster(spark, data_dir).table("inbox_files"), FIXED_RUN.started_at.year)
+    roster = open_roster(spark, data_dir)
+    files = inventory(roster.table("inbox_files"), roster.run.started_at.year)
     label = period_label().alias("periodo")
     return files.select("file_path", "source_file", *PERIOD, label, "size_bytes")
 
 
 def inbox_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file may land and, if it is malformed, its first bad line."""
-    inbox = open_roster(spark, data_dir).inbox()
-    files = inventory(inbox.listing(), FIXED_RUN.started_at.year)
+    roster = open_roster(spark, data_dir)
+    inbox = roster.inbox()
+    files = inventory(inbox.listing(), roster.run.started_at.year)
     return validate(files, inbox.shapes()).select(*VERDICT_COLUMNS)
 
 
@@ -77,7 +79,7 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a whole Gold release, with quarantine and cuts, and return its snapshot."""
     roster = open_roster(spark, data_dir)
     gold = roster.new_lake().gold
-    release = gold.draft(FIXED_RUN.stamp)
+    release = gold.draft(roster.run.stamp)
     write_release(release, roster.silver(), roster.allowed)
     gold.publish(release)
     return gold.current().snapshot()
@@ -87,7 +89,7 @@ def duplicate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated rows of all centres, set aside with their fingerprint and rank."""
     roster = open_roster(spark, data_dir)
     gold = roster.new_lake().gold
-    release = gold.draft(FIXED_RUN.stamp)
+    release = gold.draft(roster.run.stamp)
     ranked = rank_distinct_rows(roster.silver())
     repeated = materialize(ranked.where(F.col("rn") + F.col("copies") > 2), "repeated")
     set_aside(release, enrich(duplicates(repeated), roster.allowed))
@@ -99,7 +101,7 @@ def september_cut_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's September roster, exported as a Parquet data set of its own."""
     roster = open_roster(spark, data_dir)
     gold = roster.new_lake().gold
-    release = gold.draft(FIXED_RUN.stamp)
+    release = gold.draft(roster.run.stamp)
     export_cuts(release, materialize(yearly_cut(roster.gold()), "cut"), sheets=False)
     gold.publish(release)
     return gold.current().cuts()
@@ -109,7 +111,7 @@ def september_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's September roster, exported as CSV files that each fit on one sheet."""
     roster = open_roster(spark, data_dir)
     gold = roster.new_lake().gold
-    release = gold.draft(FIXED_RUN.stamp)
+    release = gold.draft(roster.run.stamp)
     release.write_sheets(yearly_cut(roster.gold()))
     gold.publish(release)
     return gold.current().sheets()
@@ -118,7 +120,7 @@ def september_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_sort_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each cluster of centre, cut-off, gender and age band lies in the stored snapshot."""
     roster = open_roster(spark, data_dir)
-    release = roster.new_lake().gold.draft(FIXED_RUN.stamp)
+    release = roster.new_lake().gold.draft(roster.run.stamp)
     release.write_snapshot(roster.gold())
     return cluster_index(release.snapshot())
 
@@ -127,10 +129,10 @@ def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, then reconcile the layers' row counts per period in a CSV report."""
     roster = open_roster(spark, data_dir)
     lake = _lake_with_silver(roster)
-    release = lake.gold.draft(FIXED_RUN.stamp)
+    release = lake.gold.draft(roster.run.stamp)
     release.write_snapshot(to_gold(lake.silver.read(), roster.allowed))
     lake.gold.publish(release)
-    return lake.audits.read(write_audit(lake, roster.bronze(), roster.allowed, FIXED_RUN))
+    return lake.audits.read(write_audit(lake, roster.bronze(), roster.allowed, roster.run))
 
 
 def missing_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

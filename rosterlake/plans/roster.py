@@ -20,7 +20,7 @@ from rosterlake.sources.releases import Release
 from rosterlake.sources.scratch import materialize, scratch_path
 from rosterlake.sources.tables import read_archive, read_table, table_path
 
-# The ready-made queries run under a fixed clock and identity, so that their results are repeatable.
+# Queries on a folder of tables run under a fixed clock and identity, so that they are repeatable.
 FIXED_RUN = RunContext(datetime(2024, 12, 16, 8, 30), user="auditor", host="nodo")
 
 
@@ -30,6 +30,7 @@ class Roster:
 
     spark: SparkSession
     folder: str
+    run: RunContext = FIXED_RUN
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -56,7 +57,7 @@ class Roster:
 
     @cached_property
     def delivery(self) -> Delivery:
-        return Delivery.check(self.inbox(), FIXED_RUN.started_at.year)
+        return Delivery.check(self.inbox(), self.run.started_at.year)
 
     def delivered(self) -> DataFrame:
         """The Bronze rows of the inbox alone."""
@@ -71,7 +72,7 @@ class Roster:
         return Lake.at(self.spark, scratch_path(self.spark, "lake"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class PublishedRoster(Roster):
     """The same from a lake, whose Silver and Gold are read as stored instead of computed again.
 
@@ -109,4 +110,6 @@ def open_roster(spark: SparkSession, folder: str) -> Roster:
     """The lake in ``folder`` if Gold has been published there, else the tables in it."""
     lake = Lake.at(spark, folder)
     release = lake.gold.current()
-    return PublishedRoster(spark, folder, lake, release) if release else Roster(spark, folder)
+    if release is None:
+        return Roster(spark, folder)
+    return PublishedRoster(spark, folder, RunContext(), lake=lake, release=release)
