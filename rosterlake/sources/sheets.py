@@ -13,7 +13,8 @@ SHEET_ROWS = 1_048_575
 DAY_FORMAT = "yyyy-MM-dd"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# RFC 4180 quoting. Left to its defaults, Spark's reader would alter line breaks and NUL in values.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def sheet_writer(
