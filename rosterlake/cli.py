@@ -1,4 +1,4 @@
-"""The command line: ``python -m rosterlake run | query | retired``."""
+"""The command line: ``python -m rosterlake run | query | list | retired``."""
 
 import argparse
 import inspect
@@ -37,13 +37,13 @@ def _alias(text: str) -> tuple[str, str]:
     return field, header
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run(args: argparse.Namespace) -> None:
     names = [name for name in args.allow_list.read_text("utf-8-sig").splitlines() if name]
     aliases = dict(HEADER_ALIASES)
     for field, header in args.alias:
         aliases[field] += (header,)
     summary = update_lake(
-        spark,
+        build_session(),
         args.inbox,
         args.lake,
         names,
@@ -54,16 +54,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(summary)))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = ready_made_queries()[args.name](spark, args.folder)
+def _query(args: argparse.Namespace) -> None:
+    result = ready_made_queries()[args.name](build_session(), args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
-def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
-    for path in Lake.at(spark, args.lake).retired_paths():
+def _list(_: argparse.Namespace) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _retired(args: argparse.Namespace) -> None:
+    for path in Lake.at(build_session(), args.lake).retired_paths():
         print(path)
 
 
@@ -86,11 +91,12 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(action=_query)
-    names = sorted(ready_made_queries())
-    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see: list")
     query.add_argument("folder", help="a lake, or a folder of <table>.parquet")
     query.add_argument("--output", help="new folder for the result; default: print the first rows")
 
+    commands.add_parser("list", help="describe the ready-made queries").set_defaults(action=_list)
+
     retired = commands.add_parser("retired", help="list the folders that a lake no longer uses")
     retired.set_defaults(action=_retired)
     retired.add_argument("lake")
@@ -101,4 +107,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
-    args.action(build_session(), args)
+    args.action(args)

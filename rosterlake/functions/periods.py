@@ -46,7 +46,7 @@ def in_periods(periods: Iterable[tuple[int, int]]) -> Column:
 
 def is_calendar_month() -> Column:
     """False for the periods that misnamed folders produce."""
-    return F.col("mes").between(1, 12)
+    return F.col("anio").isNotNull() & F.col("mes").between(1, 12)
 
 
 def month_number(anio: Column | str = "anio", mes: Column | str = "mes") -> Column:

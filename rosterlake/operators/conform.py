@@ -51,7 +51,7 @@ def resolve_aliases(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     file_name = [F.col("source_file")] if "source_file" in columns else []
     return bronze.select(
         *(_raw_field(name, tuple(rules.aliases[name]), columns) for name in FIELDS),
-        *(F.col(name).cast("int") for name in PERIOD),
+        *PERIOD,
         safe_text(*file_name, default=UNKNOWN_FILE).alias("source_file"),
     )
 

@@ -142,7 +142,8 @@ def link_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "shared-ids",
     )
     sightings = _with_claimant(sightings, shared_ids)
-    merged = connected_components(_links(_claimants(sightings))).select(
+    claimants = materialize(_claimants(sightings), "claimants")
+    merged = connected_components(_links(claimants)).select(
         "node.claimant", F.col("root.claimant").alias("merged_into")
     )
     placed = sightings.join(merged, "claimant", "left").withColumn(

@@ -90,9 +90,9 @@ def refresh_gold(
         periods = {period_of(part) for part in set(built_from["parts"]) ^ set(silver.parts)}
         unchanged = ~in_periods(periods)
         kept = earlier.snapshot().where(unchanged), earlier.quarantine().where(unchanged)
-    release = lake.gold.draft(run.stamp)
-    write_release(release, lake.silver.read_parts(silver.parts_of(periods)), allowed, rules, kept)
-    release.write_allow_list(allowed.names())
-    lake.gold.publish(release, **wanted)
+    rows = lake.silver.read_parts(silver.parts_of(periods))
+    with lake.gold.publishing(run.stamp, **wanted) as release:
+        write_release(release, rows, allowed, rules, kept)
+        release.write_allow_list(allowed.names())
     log.info("Published %s", release.folder.path)
     return True

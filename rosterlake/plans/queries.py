@@ -18,7 +18,7 @@ from rosterlake.operators.deliveries import inventory, validate
 from rosterlake.operators.enrich import enrich
 from rosterlake.operators.reconcile import unpublished_rows
 from rosterlake.plans.audit import write_audit
-from rosterlake.plans.gold import export_cuts, set_aside, write_release, yearly_cut
+from rosterlake.plans.gold import export_cuts, refresh_gold, set_aside, yearly_cut
 from rosterlake.plans.lake import Lake
 from rosterlake.plans.roster import Roster, open_roster
 from rosterlake.schema import GOLD_COLUMNS, PERIOD, VERDICT_COLUMNS
@@ -76,52 +76,44 @@ def duplicate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a whole Gold release, with quarantine and cuts, and return its snapshot."""
+    """Publish a Gold release, with quarantine and cuts, from stored Silver; return its snapshot."""
     roster = open_roster(spark, data_dir)
-    gold = roster.new_lake().gold
-    release = gold.draft(roster.run.stamp)
-    write_release(release, roster.silver(), roster.allowed)
-    gold.publish(release)
-    return gold.current().snapshot()
+    lake = _lake_with_silver(roster)
+    refresh_gold(lake, roster.allowed, roster.run)
+    return lake.gold.current().snapshot()
 
 
 def duplicate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated rows of all centres, set aside with their fingerprint and rank."""
     roster = open_roster(spark, data_dir)
-    gold = roster.new_lake().gold
-    release = gold.draft(roster.run.stamp)
     ranked = rank_distinct_rows(roster.silver())
-    repeated = materialize(ranked.where(F.col("rn") + F.col("copies") > 2), "repeated")
-    set_aside(release, enrich(duplicates(repeated), roster.allowed))
-    gold.publish(release)
-    return gold.current().quarantine()
+    repeated = materialize(ranked.where((F.col("rn") > 1) | (F.col("copies") > 1)), "repeated")
+    with roster.new_lake().gold.publishing(roster.run.stamp) as release:
+        set_aside(release, enrich(duplicates(repeated), roster.allowed))
+    return release.quarantine()
 
 
 def september_cut_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's September roster, exported as a Parquet data set of its own."""
     roster = open_roster(spark, data_dir)
-    gold = roster.new_lake().gold
-    release = gold.draft(roster.run.stamp)
-    export_cuts(release, materialize(yearly_cut(roster.gold()), "cut"), sheets=False)
-    gold.publish(release)
-    return gold.current().cuts()
+    with roster.new_lake().gold.publishing(roster.run.stamp) as release:
+        export_cuts(release, materialize(yearly_cut(roster.gold()), "cut"), sheets=False)
+    return release.cuts()
 
 
 def september_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's September roster, exported as CSV files that each fit on one sheet."""
     roster = open_roster(spark, data_dir)
-    gold = roster.new_lake().gold
-    release = gold.draft(roster.run.stamp)
-    release.write_sheets(yearly_cut(roster.gold()))
-    gold.publish(release)
-    return gold.current().sheets()
+    with roster.new_lake().gold.publishing(roster.run.stamp) as release:
+        release.write_sheets(yearly_cut(roster.gold()))
+    return release.sheets()
 
 
 def gold_sort_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each cluster of centre, cut-off, gender and age band lies in the stored snapshot."""
     roster = open_roster(spark, data_dir)
-    release = roster.new_lake().gold.draft(roster.run.stamp)
-    release.write_snapshot(roster.gold())
+    with roster.new_lake().gold.publishing(roster.run.stamp) as release:
+        release.write_snapshot(roster.gold())
     return cluster_index(release.snapshot())
 
 
@@ -129,9 +121,8 @@ def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, then reconcile the layers' row counts per period in a CSV report."""
     roster = open_roster(spark, data_dir)
     lake = _lake_with_silver(roster)
-    release = lake.gold.draft(roster.run.stamp)
-    release.write_snapshot(to_gold(lake.silver.read(), roster.allowed))
-    lake.gold.publish(release)
+    with lake.gold.publishing(roster.run.stamp) as release:
+        release.write_snapshot(to_gold(lake.silver.read(), roster.allowed))
     return lake.audits.read(write_audit(lake, roster.bronze(), roster.allowed, roster.run))
 
 

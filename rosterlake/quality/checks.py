@@ -1,5 +1,7 @@
 """Checks that the layers don't make themselves: dates, check digits, keys and fingerprints."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from rosterlake.operators.dedup import rank_distinct_rows
 from rosterlake.schema import FIELDS, FINGERPRINT_KEY, GOLD_COLUMNS, PERIOD
 from rosterlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BUSINESS_KEY = ("run", "dv", "fecha_corte", "cod_centro", "aceptado_rechazado")
 
 
@@ -39,6 +43,7 @@ def check_dates(gold: DataFrame, failures_path: str) -> DataFrame:
         "date-checks",
     )
     outcomes.dropna(subset="row").select("row.*", "failed_checks").write.parquet(failures_path)
+    log.info("The rows that fail a date check are in %s", failures_path)
     fails = F.array_contains("failed_checks", F.col("check_name"))
     return (
         outcomes.withColumn("check_name", F.explode(F.lit(list(checks))))

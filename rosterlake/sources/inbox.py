@@ -76,7 +76,7 @@ class TextInbox:
 
     def narrowed_to(self, files: DataFrame) -> "TextInbox":
         """An inbox that opens just ``files``. Spark plans a scan from a list of their names."""
-        paths = [row.file_path for row in files.select("file_path").toLocalIterator(True)]
+        paths = [row.file_path for row in files.select("file_path").collect()]
         return TextInbox(self.folder, self.encoding, paths)
 
     def relative_path(self, uri: Column) -> Column:

@@ -13,7 +13,8 @@ visible together, and the earlier snapshot, quarantine and cuts are retired toge
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,11 +140,14 @@ class GoldFolder:
         self.folder = folder
 
     def draft(self, stamp: str) -> Release:
-        """A new release that no reader sees until it is published."""
+        """A new release that no reader sees until it is finished."""
         return Release(self.folder, self.folder.unused_name(f"roster_{stamp}"))
 
-    def publish(self, release: Release, **notes) -> None:
-        """Make ``release`` current and retire every earlier one."""
+    @contextmanager
+    def publishing(self, stamp: str, **notes) -> Iterator[Release]:
+        """Yield a draft to fill. If that succeeds, make it current and retire the earlier ones."""
+        release = self.draft(stamp)
+        yield release
         release.finish(**notes)
         for name in self._live():
             if name != release.name:

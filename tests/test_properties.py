@@ -47,11 +47,11 @@ def test_every_row_is_ranked_and_gold_is_the_first_ranked_in_scope(spark, rows):
 
 
 texts = st.text(f'a,"\\\r\n\t #\0ñ🏥{BOM}', max_size=5)
-counts = st.none() | st.integers(0, 2**62)
+entries = st.tuples(texts, texts, st.none() | st.integers(0, 2**62), texts, st.datetimes())
 
 
 @few_large_batches
-@given(st.lists(st.tuples(texts, texts, counts, texts, st.datetimes()), min_size=80, max_size=120))
+@given(st.lists(entries, min_size=80, max_size=120))
 def test_any_report_survives_the_trip_through_csv(spark, rows):
     reports = ReportFolder(Folder(spark, scratch_path(spark, "reports")), MANIFEST_COLUMNS)
     reports.add("report", frame(spark, ddl(MANIFEST_COLUMNS), rows))

@@ -47,3 +47,10 @@ def test_september_filter_reaches_the_scan_and_copies_are_dropped_before_the_shu
     assert "EqualTo(mes,9)" in text
     assert re.search(r"Exchange hashpartitioning\(row_hash.*\n.*WindowGroupLimit.*Partial", text)
     assert "observacion" not in text
+
+
+@pytest.mark.parametrize("name", ["duplicate_ranks", "person_months", "audit_sample"])
+def test_two_uses_of_the_ranking_share_one_scan_and_shuffle(spark, small, name):
+    result = QUERIES[name](spark, small)
+    result.collect()
+    assert plan_of(result).split("== Initial Plan")[0].count("FileScan") == 1

@@ -103,8 +103,8 @@ def test_the_greatest_finished_name_is_current(releases, tmp_path):
 
 def test_publishing_retires_earlier_releases_whatever_their_stamps(releases):
     for stamp in ("241216_0830", "241216_0830", "231215_0900"):
-        release = releases.draft(stamp)
-        releases.publish(release)
+        with releases.publishing(stamp) as release:
+            assert releases.current() is None or releases.current().name != release.name
         assert releases.current().name == release.name
     retired = [Path(path).name for path in releases.retired_paths()]
     assert retired == ["roster_241216_0830", "roster_241216_0830_0002"]
