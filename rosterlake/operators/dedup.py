@@ -63,7 +63,8 @@ def rank_distinct_rows(silver: DataFrame, copies: str | None = None) -> DataFram
 
 
 def _later_copies(ranked: DataFrame) -> DataFrame:
-    numbered = expand_range(ranked, "copy_rn", F.col("rn") + 1, F.col("rn") + F.col("copies") - 1)
+    first, copies = F.col("rn"), F.col("copies")
+    numbered = expand_range(ranked.where(copies > 1), "copy_rn", first + 1, first + copies - 1)
     return numbered.withColumn("rn", F.col("copy_rn")).drop("copy_rn")
 
 

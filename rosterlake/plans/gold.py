@@ -55,10 +55,10 @@ def write_release(
     ``kept`` are the Gold and quarantine rows of other periods, to be published again as they are.
     """
     # The hash doesn't compress and only the quarantine needs it, so it is computed again there.
-    ranked = materialize(rank_distinct_rows(silver).drop("row_hash"), "ranked")
-    gold = enrich(first_ranked(ranked), allowed, rules).where(is_in_scope())
-    repeats = duplicates(ranked.withColumn("row_hash", row_fingerprint()))
-    quarantine = enrich(repeats, allowed, rules)
+    ranked = enrich(rank_distinct_rows(silver).drop("row_hash"), allowed, rules)
+    ranked = materialize(ranked, "ranked")
+    gold = first_ranked(ranked).where(is_in_scope())
+    quarantine = duplicates(ranked.withColumn("row_hash", row_fingerprint()))
     if kept:
         gold = gold.select(*GOLD_COLUMNS).unionByName(kept[0])
         quarantine = quarantine.select(*QUARANTINE_COLUMNS).unionByName(kept[1])

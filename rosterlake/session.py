@@ -29,6 +29,8 @@ def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSessi
             "spark.sql.shuffle.partitions": str(cores),
             # Rosters compress well, so even a few megabytes are worth spreading over the cores.
             "spark.sql.files.openCostInBytes": "256k",
+            # On one machine, a job to list folders is slower than listing them directly.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
             "spark.sql.codegen.cache.maxEntries": "2000",
             **settings,
         }

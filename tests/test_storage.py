@@ -92,6 +92,14 @@ def test_the_snapshot_is_zstd_and_sorted_through_its_files(configure, gold, rele
     assert stored.equals(stored.sort_by([(name, "ascending") for name in CLUSTER_KEY]))
 
 
+def test_row_groups_hold_a_million_rows_at_most(spark, configure, gold, releases, tmp_path):
+    configure("spark.sql.shuffle.partitions", 1)
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in gold.schema)
+    releases.draft("241216_0830").write_snapshot(spark.range(1_000_100).select(*blanks))
+    stored = pq.read_metadata(next(tmp_path.rglob("*.parquet")))
+    assert [stored.row_group(at).num_rows for at in range(2)] == [1_000_000, 100]
+
+
 def test_the_greatest_finished_name_is_current(releases, tmp_path):
     assert releases.current() is None and releases.snapshot().collect() == []
     releases.draft("241216_0830").finish()
