@@ -84,17 +84,23 @@ def _links(claimants: DataFrame) -> DataFrame:
     members = spread(claimants.where(F.col("fecha_nacimiento").isNotNull())).select(
         *TRAITS, F.explode(_blocking_keys()).alias("key"), "standing", "months"
     )
-    blocks = with_group_totals(
-        members,
-        [*TRAITS, "key"],
-        best=(F.min, F.col("standing")),
-        listings=(F.sum, F.bit_count(months)),
-        all_months=(F.bit_or, months),
-        sound_ids=(F.sum, (~doubtful).cast("int")),
-    )
-    never_together = F.col("listings") == F.bit_count("all_months")
+    blocks = materialize(
+        members.groupBy(*TRAITS, "key")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("standing").alias("best"),
+            (F.sum(F.bit_count(months)) == F.bit_count(F.bit_or(months))).alias("never_together"),
+            F.count_if(~doubtful).alias("sound_ids"),
+        )
+        .where(F.col("size") > 1),
+        "blocks",
+    )
     mistyped = doubtful & (F.col("sound_ids") == 1)
-    return blocks.where(never_together | mistyped).select("standing", "best")
+    return (
+        lookup_join(members, blocks, [*TRAITS, "key"])
+        .where(F.col("never_together") | mistyped)
+        .select("standing", "best")
+    )
 
 
 def _absentees(sightings: DataFrame) -> DataFrame:
