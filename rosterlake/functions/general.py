@@ -35,3 +35,8 @@ def computed_once(value: Column) -> Column:
     column is named. It doesn't move one below a generator, which this one-element explode is.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once however often ``body`` or its lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,36 +1,69 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.general import total
 from rosterlake.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_TASK = 500_000
 HOT_KEYS = 50_000
+STREAM_SALTS = 16
 EXPANSION_CHUNK = 50_000
 
 
-def _partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
     setting = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     return int(setting) if setting.isdigit() else rows.sparkSession.sparkContext.defaultParallelism
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with one row per key, whose size was measured while it was written."""
+
+    table: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, purpose: str = "lookup") -> "Lookup":
+        seen = Observation()
+        size = total(F.octet_length(F.to_json(F.struct("*")))).alias("size")
+        table = materialize(rows.observe(seen, F.count("*").alias("count"), size), purpose)
+        return cls(table, **seen.get)
+
+    def view(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """The same table renamed, or with fewer rows or columns, which can't make it larger."""
+        return replace(self, table=narrow(self.table))
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join many ``rows`` to the table: by broadcast if it is small enough, else salted."""
+        if self.size <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        if rows.isStreaming:
+            return _evenly_salted_join(rows, self.table, on, how)
+        return salted_join(rows, self.table, on, how)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` to a table with one row per key, such as a table of files.
+    """Join many ``rows`` to a table with one row per key, such as a table of files."""
+    return Lookup.of(lookup).join(rows, on, how)
 
-    The table is measured and, if small enough, broadcast; otherwise this is a :func:`salted_join`.
-    """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(on), how)
-    return salted_join(rows, lookup, on, how)
+
+def _evenly_salted_join(
+    stream: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
+) -> DataFrame:
+    """A stream's hot keys can't be counted beforehand, so every key is spread alike."""
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    salt = F.pmod(F.hash(F.to_json(F.struct("*"))), F.lit(STREAM_SALTS))
+    return stream.withColumn("salt", salt).join(copies, [*on, "salt"], how).drop("salt")
 
 
 def salted_join(
@@ -73,7 +106,8 @@ def with_group_totals(
     Each total is a function that can combine its own results, such as ``F.sum`` or ``F.min``, and
     the value to combine. Rows are spread by their own hash, so they should be distinct.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_partitions(rows))))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn("salt", salt)
     group = Window.partitionBy(*keys)
     combined = (
         salted.groupBy(*keys, "salt")
@@ -89,7 +123,7 @@ def spread(rows: DataFrame) -> DataFrame:
     The partition count is explicit: adaptive execution sizes partitions by their bytes before the
     multiplication, and would merge them again.
     """
-    return rows.repartition(_partitions(rows), F.xxhash64(*rows.columns))
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*rows.columns))
 
 
 def expand_range(

@@ -4,6 +4,9 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +32,51 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkingTables:
+    """The tables that :func:`materialize` has written within one :func:`working_tables` block."""
+
+    def __init__(self, enclosing: "WorkingTables | None") -> None:
+        self._enclosing = enclosing
+        self._tables: dict[str, DataFrame] = {}
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive this block. An enclosing block frees it in its turn."""
+        for path in [path for path, made in self._tables.items() if made is table]:
+            del self._tables[path]
+            if self._enclosing:
+                self._enclosing._tables[path] = table
+        return table
+
+    def _free(self) -> None:
+        for path, table in self._tables.items():
+            spark = table.sparkSession
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+_open_block: ContextVar[WorkingTables | None] = ContextVar("working_tables", default=None)
+
+
+@contextmanager
+def working_tables() -> Iterator[WorkingTables]:
+    """Free, on the way out, the tables that were materialized within the block, and nothing else."""
+    block = WorkingTables(_open_block.get())
+    token = _open_block.set(block)
+    try:
+        yield block
+    finally:
+        _open_block.reset(token)
+        block._free()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, cutting their lineage, and read them back."""
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    table = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    if block := _open_block.get():
+        block._tables[path] = table
+    return table
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
