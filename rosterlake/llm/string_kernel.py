@@ -1,4 +1,4 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., JMLR 2002), and a support vector machine on it.
+"""The gap-weighted subsequence kernel (Lodhi et al., JMLR 2002), and a support vector machine.
 
 Two words are alike as far as they hold the same three characters in the same order, adjacent or
 not; each character skipped costs a factor. The normalised kernel is raised to a power, so that
@@ -63,7 +63,7 @@ def _spelling(word: bytes) -> str:
 class SubsequenceKernel:
     """A skipped character weighs ``decay``; subsequences that skip over ``max_gaps`` weigh 0."""
 
-    decay: float = 0.6
+    decay: float = 0.7
     max_gaps: int = 3
     power: int = 3
 
@@ -125,15 +125,15 @@ class Landmarks:
         step = min(_WORDS_PER_STEP, _CELLS_PER_STEP // max(len(self.words), 1))
         return map(self._block, itertools.batched(words, step))
 
-    def of_sentences(self, given: Sequence[Sentence]) -> np.ndarray:
-        """The kernel of sentences (rows) with the landmarks. A repeated word counts once."""
-        table = np.empty((len(given), len(self.words)), np.float32)
+    def features(self, given: Sequence[Sentence], projection: np.ndarray) -> np.ndarray:
+        """The projected kernel of each sentence with the landmarks. A repeated word counts once."""
+        table = np.empty((len(given), projection.shape[1]), np.float32)
         for start in range(0, len(given), 256):
             batch = [sorted(set(sentence)) for sentence in given[start : start + 256]]
             numbers = {word: i for i, word in enumerate(dict.fromkeys(itertools.chain(*batch)))}
             values = np.vstack(list(self.blocks(list(numbers))))
-            for row, sentence in enumerate(batch, start):
-                table[row] = values[[numbers[word] for word in sentence]].sum(axis=0)
+            sums = [values[[numbers[word] for word in sentence]].sum(axis=0) for sentence in batch]
+            table[start : start + len(batch)] = np.array(sums) @ projection
         return table
 
     def nystroem_map(self) -> np.ndarray:
@@ -173,13 +173,15 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple
     return solution[:-1], float(solution[-1])
 
 
-def fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn margins into log-odds (Platt, 1999)."""
+def fit_sigmoid(evidence: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """The slopes, and lastly the intercept, that turn evidence into log-odds (Platt, 1999)."""
     hits, misses = positive.sum(), (~positive).sum()
     targets = np.where(positive, (hits + 1) / (hits + 2), 1 / (misses + 2))
-    inputs, solution = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    inputs = np.column_stack([evidence, np.ones(len(evidence))])
+    penalty = np.diag([0.3] * evidence.shape[1] + [1e-6])
+    solution = np.zeros(len(penalty))
     for _ in range(30):
         chances = (1 + np.tanh(inputs @ solution / 2)) / 2
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + 1e-6 * np.eye(2)
-        solution += np.linalg.solve(curvature, inputs.T @ (targets - chances))
-    return float(solution[0]), float(solution[1])
+        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + penalty
+        solution += np.linalg.solve(curvature, inputs.T @ (targets - chances) - penalty @ solution)
+    return solution

@@ -1,11 +1,11 @@
 """Toxicity scores from a string-kernel support vector machine with Nyström landmarks.
 
-The machine judges sentences, and a text is as toxic as its worst sentence. Labels may be given to
-single sentences or to longer texts: no sentence of a clean text is toxic, and a toxic text is
-represented by the sentence that scores highest so far (Andrews, Tsochantaridis and Hofmann, 2002).
+The machine judges sentences. A text's score follows from its worst sentence and from how many are
+toxic. Labels may be given to single sentences or to longer texts: no sentence of a clean text is
+toxic, and of a toxic text those are that score highest so far (Andrews et al., NIPS 2002).
 
-Spark counts the words and picks those sentences. The driver sees a fixed number of words and one
-sentence of bounded length per text and pass. Scoring shuffles nothing.
+Spark counts the words and picks those sentences. The driver sees a fixed number of words, and a few
+sentences of bounded length per sampled text and pass. Scoring shuffles nothing.
 """
 
 import itertools
@@ -34,6 +34,9 @@ THRESHOLD = 0.7
 _REMEMBERED_WORDS = 600_000
 _CANDIDATE_WORDS = 4096
 _COMMON_WORDS = 16_384
+_SENTENCES_PER_TEXT = 8
+# Before any fit, a word this pure makes a sentence toxic.
+_TELLING_PURITY = 0.3
 
 
 @dataclass(frozen=True)
@@ -41,16 +44,16 @@ class Training:
     """How the machine is fitted.
 
     At most ``max_texts`` toxic and as many clean texts are used, chosen by a hash of their ids.
-    Each of ``passes`` picks every text's worst sentence anew and refits. ``cost`` is the price of a
-    margin error. Each toxic sentence is also shown with a character inserted into its words, at
+    Each of ``passes`` picks every text's worst sentences anew and refits. ``cost`` is the price of
+    a margin error. Each toxic sentence is also shown with a character inserted into its words, at
     ``disguise_weight`` of that price.
     """
 
-    max_texts: int = 6000
+    max_texts: int = 4000
     landmarks: int = 256
-    passes: int = 3
-    cost: float = 10.0
-    disguise_weight: float = 0.1
+    passes: int = 2
+    cost: float = 3.0
+    disguise_weight: float = 0.5
     kernel: SubsequenceKernel = SubsequenceKernel()
     seed: int = 0
 
@@ -61,38 +64,62 @@ class ToxicityModel:
 
     landmarks: Landmarks
     weights: np.ndarray
-    bias: float = 0.0
-    slope: float = 1.0
-    intercept: float = 0.0
-
-    def _judge(self) -> Callable[[pa.Array], list[tuple[float, Sentence]]]:
-        """Finds each text's worst sentence and its margin. A word's part in it is computed once."""
-        parts: dict[bytes, float] = {}
-
-        def worst(text: list[set[bytes]]) -> tuple[float, Sentence]:
-            sums = [math.fsum(map(parts.__getitem__, sentence)) for sentence in text]
-            if not sums:
-                return self.bias, []
-            return self.bias + max(sums), sorted(text[sums.index(max(sums))])
-
-        def judge(texts: pa.Array) -> list[tuple[float, Sentence]]:
-            parsed = [list(map(set, sentences(text))) for text in texts.to_pylist()]
-            if len(parts) > _REMEMBERED_WORDS:
-                parts.clear()
-            new = list(set().union(*itertools.chain(*parsed)).difference(parts))
-            blocks = (np.einsum("ij,j->i", b, self.weights) for b in self.landmarks.blocks(new))
-            parts.update(zip(new, itertools.chain.from_iterable(b.tolist() for b in blocks)))
-            return list(map(worst, parsed))
-
-        return judge
-
-    def worst_sentence(self, text: Column | str) -> Column:
-        """The ``margin`` and the distinct ``words`` of the sentence that decides a text's score."""
-        return map_slices(utf8(text), "struct<margin: double, words: array<binary>>", self._judge)
+    bias: float = -1.0
+    sigmoid: Sequence[float] = (1.0, 0.0, 0.0, 0.0)
+
+    def _map(self, text: Column | str, result: str, report: Callable) -> Column:
+        """``report(margins, sentences)`` of each text. A word's part in them is computed once."""
+
+        def prepare() -> Callable[[pa.Array], list]:
+            parts: dict[bytes, float] = {}
+
+            def margins(text: list[set[bytes]]) -> np.ndarray:
+                return np.array([math.fsum(map(parts.get, words)) for words in text]) + self.bias
+
+            def judge(texts: pa.Array) -> list:
+                parsed = [list(map(set, sentences(text))) for text in texts.to_pylist()]
+                if len(parts) > _REMEMBERED_WORDS:
+                    parts.clear()
+                new = list(set().union(*itertools.chain(*parsed)).difference(parts))
+                sums = (np.einsum("ij,j->i", b, self.weights) for b in self.landmarks.blocks(new))
+                parts.update(zip(new, itertools.chain.from_iterable(s.tolist() for s in sums)))
+                return [report(margins(text), text) for text in parsed]
+
+            return judge
+
+        return map_slices(utf8(text), result, prepare)
+
+    def _evidence(self, margins: np.ndarray) -> list[float]:
+        """The worst margin, and how many and what share of the sentences are toxic."""
+        toxic = np.clip(margins + 0.5, 0, 1).sum()
+        worst = margins.max() if len(margins) else self.bias
+        return [worst, math.log1p(toxic), math.sqrt(toxic / (len(margins) + 2))]
+
+    def explain(self, text: Column | str) -> Column:
+        """A score's ``evidence``, and the ``worst`` sentences' ``margin`` and ``words``."""
+
+        def report(margins: np.ndarray, text: list[set[bytes]]) -> tuple:
+            worst = np.argsort(-margins, kind="stable")[:_SENTENCES_PER_TEXT]
+            listed = [(margins[at], b" ".join(sorted(text[at]))) for at in worst]
+            return self._evidence(margins), listed
+
+        sentence = "struct<margin: double, words: binary>"
+        return self._map(text, f"struct<evidence: array<double>, worst: array<{sentence}>>", report)
 
     def score(self, text: Column | str) -> Column:
         """How likely a whole text is toxic, 0 to 1. Null and empty texts score as harmless ones."""
-        return 1 / (1 + F.exp(-self.slope * self.worst_sentence(text).margin - self.intercept))
+
+        def report(margins: np.ndarray, _: list) -> float:
+            log_odds = math.sumprod([*self._evidence(margins), 1], self.sigmoid)
+            return (1 + math.tanh(log_odds / 2)) / 2
+
+        return self._map(text, "double", report)
+
+
+def _blind_model(toxic: int, clean: int, kernel: SubsequenceKernel) -> ToxicityModel:
+    """Gives every text the share of toxic labels."""
+    odds = math.log(toxic / clean) if toxic and clean else math.inf if toxic else -math.inf
+    return ToxicityModel(Landmarks([], kernel), np.zeros(0), sigmoid=(0.0, 0.0, 0.0, odds))
 
 
 def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -137,45 +164,56 @@ def _cover(holdings: list[np.ndarray], purity: np.ndarray, count: int) -> list[i
     return chosen
 
 
-def _first_model(sample: DataFrame, toxic: int, clean: int, training: Training) -> ToxicityModel:
-    """Landmarks: the words that best explain the toxic texts, and common words that look like them."""
-    listed = map_texts("text", "array<binary>", _distinct_words)
-    held = materialize(sample.select("key", "toxic", F.explode(listed).alias("word")), "words")
+def _vocabulary(held: DataFrame) -> tuple[list[bytes], list[bytes], np.ndarray]:
+    """The words that lean most to toxic texts; those and the commonest clean ones; and for each of
+    the latter list, how many toxic and clean texts hold it."""
     hits, misses = F.count_if("toxic"), F.count_if(~F.col("toxic"))
     counts = held.groupBy("word").agg(hits.alias("hits"), misses.alias("misses"))
     counts = materialize(counts, "word-counts")
-    odds = (F.col("hits") / toxic) / ((F.col("misses") + 1) / clean)
+    odds = F.col("hits") / (F.col("misses") + 1)
     leaning = counts.where("hits > 0").orderBy(odds.desc(), F.xxhash64("word"))
-    suspects = leaning.limit(_CANDIDATE_WORDS).collect()
     common = counts.where("misses > 0").orderBy(F.desc("misses"), F.xxhash64("word"))
-    vocabulary = sorted({*suspects, *common.limit(_COMMON_WORDS).collect()})
-    if not suspects:
-        return ToxicityModel(Landmarks([], training.kernel), np.zeros(0))
-
-    # A rare word borrows evidence from the words that are spelled like it.
-    candidates = Landmarks([row.word for row in suspects], training.kernel)
-    words, seen = [row.word for row in vocabulary], np.array([row[1:] for row in vocabulary], float)
-    evidence, done = np.zeros((len(suspects), 2)), 0
-    for block in candidates.blocks(words):
-        evidence += (block * block).T @ seen[done : done + len(block)]
+    suspects = leaning.limit(_CANDIDATE_WORDS).collect()
+    both = sorted({*suspects, *common.limit(_COMMON_WORDS).collect()})
+    seen = np.array([(row.hits, row.misses) for row in both], float)
+    return [row.word for row in suspects], [row.word for row in both], seen
+
+
+def _purity(suspects: Landmarks, words: list[bytes], seen: np.ndarray) -> np.ndarray:
+    """How surely each suspect marks a toxic text. A rare one borrows from words spelled like it."""
+    texts, done = np.zeros((len(suspects.words), 2)), 0
+    for block in suspects.blocks(words):
+        texts += (block * block).T @ seen[done : done + len(block)]
         done += len(block)
-    purity = (evidence[:, 0] / (evidence.sum(axis=1) + 1)) ** 4
+    return (texts[:, 0] / (texts.sum(axis=1) + 1)) ** 4
+
 
-    numbers = pa.table({"word": candidates.words, "number": np.arange(len(suspects), dtype=np.int16)})
-    holdings = (
+def _holdings(held: DataFrame, suspects: list[bytes]) -> list[np.ndarray]:
+    """For each toxic text, the numbers of the suspects in it."""
+    numbers = pa.table({"word": suspects, "number": np.arange(len(suspects), dtype=np.int16)})
+    listed = (
         held.where("toxic")
-        .join(F.broadcast(sample.sparkSession.createDataFrame(numbers)), "word")
+        .join(F.broadcast(held.sparkSession.createDataFrame(numbers)), "word")
         .groupBy("key")
         .agg(F.collect_list("number").alias("numbers"))
-        .toArrow()
-        .sort_by("key")
     )
-    chosen = _cover(list(holdings["numbers"].to_numpy()), purity, training.landmarks * 3 // 4)
-    insults = Landmarks([candidates.words[i] for i in chosen], training.kernel)
+    return list(listed.toArrow().sort_by("key")["numbers"].to_numpy())
+
+
+def _first_model(sample: DataFrame, training: Training) -> ToxicityModel | None:
+    """Its landmarks are the words that best explain the toxic texts, and their look-alikes."""
+    listed = map_texts("text", "array<binary>", _distinct_words)
+    held = materialize(sample.select("key", "toxic", F.explode(listed).alias("word")), "words")
+    suspects, words, seen = _vocabulary(held)
+    if not suspects or not seen[:, 1].any():
+        return None
+    purity = _purity(Landmarks(suspects, training.kernel), words, seen)
+    chosen = _cover(_holdings(held, suspects), purity, training.landmarks * 3 // 4)
+    insults = Landmarks([suspects[i] for i in chosen], training.kernel)
     likeness = np.concatenate([block @ purity[chosen] for block in insults.blocks(words)])
-    ranked = np.argsort(-likeness * np.log1p(seen[:, 1]), kind="stable")
-    marks = list(dict.fromkeys([*insults.words, *(words[i] for i in ranked)]))[: training.landmarks]
-    weights = np.pad(purity[chosen], (0, len(marks) - len(chosen)))
+    alike = (words[i] for i in np.argsort(-likeness * np.log1p(seen[:, 1]), kind="stable"))
+    marks = list(dict.fromkeys([*insults.words, *alike]))[: training.landmarks]
+    weights = np.pad(purity[chosen] / _TELLING_PURITY, (0, len(marks) - len(chosen)))
     return ToxicityModel(Landmarks(marks, training.kernel), weights)
 
 
@@ -194,20 +232,27 @@ def _refit(
     disguised = [_disguised(sentence, random) for sentence in toxic]
     sizes = [len(toxic), len(disguised), len(clean)]
     projection = landmarks.nystroem_map()
-    features = landmarks.of_sentences([*toxic, *disguised, *clean]) @ projection.astype(np.float32)
+    features = landmarks.features([*toxic, *disguised, *clean], projection)
     costs = training.cost * np.repeat([1, training.disguise_weight, 1], sizes)
     weights, bias = fit_svm(features, np.repeat([1, 1, -1], sizes), costs)
     return ToxicityModel(landmarks, projection @ weights, bias)
 
 
-def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> pa.Table:
-    worst = sample.select("key", "toxic", model.worst_sentence("text").alias("worst"))
-    return worst.select("key", "toxic", "worst.*").toArrow().sort_by("key")
+def _examples(sample: DataFrame, model: ToxicityModel) -> pa.Table:
+    """Each text's ``evidence``, and the ``sentences`` to learn from under its label.
 
+    They are its worst one, and further ones that seem toxic or, in a clean text, not safely clean.
+    """
+    least = F.when(F.col("toxic"), 0.0).otherwise(-0.9)
+    telling = F.filter("found.worst", lambda each, rank: (rank == 0) | (each.margin > least))
+    found = sample.select("key", "toxic", model.explain("text").alias("found"))
+    chosen = found.select("key", "toxic", "found.evidence", telling.words.alias("sentences"))
+    return chosen.toArrow().sort_by("key")
 
-def _sentences_labelled(worst: pa.Table, label: bool) -> set[tuple[bytes, ...]]:
-    pairs = zip(worst["words"].to_pylist(), worst["toxic"].to_pylist())
-    return {tuple(words) for words, toxic in pairs if words and toxic == label}
+
+def _labelled(examples: pa.Table, label: bool) -> set[bytes]:
+    listed = examples["sentences"].filter(examples["toxic"].to_numpy() == label)
+    return set().union(*listed.to_pylist())
 
 
 def train_toxicity(
@@ -222,21 +267,23 @@ def train_toxicity(
     with working_tables():
         sample = materialize(_sample(texts, labels, training), "labelled")
         toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        odds = math.log(toxic) - math.log(clean) if toxic and clean else (-1, 1)[toxic > 0] * math.inf
-        blind = ToxicityModel(Landmarks([], training.kernel), np.zeros(0), intercept=odds)
-        model = _first_model(sample, toxic, clean, training) if toxic and clean else blind
-        worst, harmless = _worst_sentences(sample, model), set()
+        model = _first_model(sample, training)
+        if model is None:
+            toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+            return _blind_model(toxic, clean, training.kernel)
+        examples, harmless = _examples(sample, model), set()
         for _ in range(training.passes):
-            harmless |= _sentences_labelled(worst, False)
-            if not (model.landmarks.words and harmless):
-                return blind
-            harmful = _sentences_labelled(worst, True)
-            model = _refit(model.landmarks, sorted(harmful), sorted(harmless), training)
-            worst = _worst_sentences(sample, model)
-    slope, intercept = fit_sigmoid(worst["margin"].to_numpy(), worst["toxic"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
-
-
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+            harmless |= _labelled(examples, False)
+            toxic = list(map(bytes.split, sorted(_labelled(examples, True))))
+            clean = list(map(bytes.split, sorted(harmless)))
+            model = _refit(model.landmarks, toxic, clean, training)
+            examples = _examples(sample, model)
+    evidence = np.array(examples["evidence"].to_pylist())
+    return replace(model, sigmoid=fit_sigmoid(evidence, examples["toxic"].to_numpy()).tolist())
+
+
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents that score below ``threshold``."""
     return documents.where(model.score("text") < threshold)
