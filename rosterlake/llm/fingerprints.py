@@ -1,9 +1,9 @@
 """Document fingerprints by one-permutation MinHash, in built-in functions alone.
 
-Each shingle is hashed once; the hash's top bits name its bin, and each bin keeps its least hash (Li,
-Owen and Zhang, 2012). An empty bin borrows from the first filled one in a random order of its own
-(Shrivastava, "Optimal Densification", 2017). Only the lowest bits of each bin are stored, and the
-estimate is corrected for their agreeing by chance (Li and König, "b-Bit Minwise Hashing", 2010).
+Each shingle is hashed once; the hash's top bits name its bin, and each bin keeps its least hash
+(Li, Owen and Zhang, 2012). An empty bin borrows from the first filled one in a random order of its
+own (Shrivastava, "Optimal Densification", 2017). Only the lowest bits of each bin are stored, and
+the estimate is corrected for their agreeing by chance (Li and König, 2010).
 """
 
 from dataclasses import dataclass

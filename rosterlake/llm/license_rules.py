@@ -92,12 +92,12 @@ _GRANT = (
 GRANTS = {name: f"{_GRANT}(?:{pattern})" for name, _, pattern in _NAMES}
 
 # A sentence that denies a grant is not one.
-DENIAL = r"\b(?:not|never|no longer|isn t) (?:be )?(?:licensed|released|distributed|available) under"
+DENIAL = r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|available) under"
 
 # The opening words of the sentences of the standard licence texts.
 CLAUSES = {
-    "all-rights-reserved": "all rights reserved|alle rechte vorbehalten|tous droits r[eé]serv[eé]s"
-    "|todos los derechos reservados",
+    "all-rights-reserved": "all rights reserved|alle rechte vorbehalten"
+    "|tous droits r[eé]serv[eé]s|todos los derechos reservados",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
     "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any"

@@ -1,4 +1,4 @@
-"""Licence scans by sentence rules (German, Manabe and Inoue, ASE 2010), in built-in functions alone.
+"""Licence scans by sentence rules (German, Manabe and Inoue, 2010), in built-in functions alone.
 
 A text is cut into sentences. Those with a legal term are normalised and mapped to the identifiers
 of known licence sentences, and the sequence of identifiers is matched against ordered rules. So a
@@ -25,7 +25,7 @@ from rosterlake.llm.license_rules import (
     Rule,
 )
 
-# A stop before white space, unless it shortens "version"; or a line with no more than comment marks.
+# A stop before white space, unless it shortens "version"; or a line of comment marks at most.
 _SENTENCE_END = r"[.!?\n](?:(?<=[.!?])(?<! v\.)\s|(?<=\n)[ \t\r*#/;-]*+\n)"
 
 

@@ -181,7 +181,7 @@ def find_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataF
 
 
 def remove_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
-    """The documents without what :func:`find_repeated_runs` finds. One that loses all words goes."""
+    """The documents less what :func:`find_repeated_runs` finds. One that loses all words goes."""
     return (
         _deduplicated(documents, rule)
         .where((F.size("removed_runs") == 0) | F.col("text").rlike(WORD))

@@ -50,7 +50,8 @@ def _components(edges: DataFrame, edges_per_task: int) -> DataFrame:
     tasks = math.ceil(edges.count() / edges_per_task)
     if tasks <= 1:
         return materialize(edges.coalesce(1).mapInArrow(_contract, _EDGES), "components")
-    return connected_components(edges.repartition(tasks, "node", "root").mapInArrow(_contract, _EDGES))
+    stars = edges.repartition(tasks, "node", "root").mapInArrow(_contract, _EDGES)
+    return connected_components(stars)
 
 
 def _forests(tiles: DataFrame, link: TileLinker) -> DataFrame:
@@ -67,8 +68,8 @@ def _forests(tiles: DataFrame, link: TileLinker) -> DataFrame:
             yield _edge_batch(np.array(sorted(found), np.int64))
 
     # The number of tasks is explicit, since tiles cost more than their few bytes suggest.
-    dealt = tiles.repartition(shuffle_partitions(tiles), *keys).sortWithinPartitions(*keys, "doc_id")
-    return materialize(dealt.mapInArrow(run, _EDGES), "links")
+    dealt = tiles.repartition(shuffle_partitions(tiles), *keys)
+    return materialize(dealt.sortWithinPartitions(*keys, "doc_id").mapInArrow(run, _EDGES), "links")
 
 
 def _block(count: Column, deal: Column) -> Column:

@@ -82,7 +82,7 @@ def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.nda
 
 
 class _Mix:
-    """The fitted numbers of every source, from which each document's copies follow by themselves."""
+    """The fitted numbers of every source, from which each document's copies follow."""
 
     def __init__(self, sizes: DataFrame, recipe: Recipe) -> None:
         self.recipe = recipe
@@ -171,7 +171,11 @@ class _Mix:
                 .where(ticket.between(first, last))
                 .withColumn("range", F.floor((ticket - first) / (last - first + 1) * _RANGES))
                 .groupBy("index", "room", "range")
-                .agg(F.min(ticket).alias("low"), F.max(ticket).alias("high"), F.sum("size").alias("words"))
+                .agg(
+                    F.min(ticket).alias("low"),
+                    F.max(ticket).alias("high"),
+                    F.sum("size").alias("words"),
+                )
                 .withColumn("room", F.col("room") - F.sum("words").over(in_order) + F.col("words"))
                 .where(F.col("room") > 0)
                 .groupBy("index")

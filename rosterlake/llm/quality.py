@@ -90,7 +90,8 @@ def _judge(counts: DataFrame, rules: QualityRules) -> DataFrame:
     models = fit_models(vectors, least_spread, rules.support)
 
     placed = chosen.join(rows.withColumn("group", _scopes()[0]), ["group"], "left")
-    distance = F.sqrt(squared_distance(len(features)) * F.try_divide(words, words + rules.noisy_words))
+    certainty = F.try_divide(words, words + rules.noisy_words)
+    distance = F.sqrt(squared_distance(len(features)) * certainty)
     limit = chi_square_quantile(rules.confidence, len(features)) ** 0.5
     return (
         models.join(placed, ["scope"], "left")

@@ -36,7 +36,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def standard_recipe(documents: DataFrame) -> Recipe:
-    """One and a half times the corpus, no document more than twice, the sources weighing 3, 1, 2."""
+    """150% of the corpus, no document more than twice, the sources weighing 3, 1, 2 in turn."""
     return Recipe(cycled_weights(documents, (3, 1, 2)), volume=1.5, max_copies=2)
 
 

@@ -105,7 +105,7 @@ def write_shards(
 ) -> DataFrame:
     """Write the documents in random order to ``path/shard=<n>/``, and read them back.
 
-    Each row gains its ``shard`` and its ``slot`` there, from 0; columns of those names are replaced.
+    Each row gains its ``shard`` and its ``slot`` there, from 0, in place of columns so named.
     The shards' lengths differ by one row at most, and a shard's files in the order of their names
     hold its slots in order. The same rows and settings give the same shards, however the input is
     partitioned. Every row is written, whatever is null in it, and repeated rows are scattered

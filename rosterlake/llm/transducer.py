@@ -196,7 +196,7 @@ class StreamDecoder:
 
     def __init__(self, tokens: Sequence[bytes]) -> None:
         self._tokens = np.array([*tokens, _REPLACEMENT], object)
-        self._partial = np.array([token.decode(errors="ignore").encode() != token for token in self._tokens])
+        self._partial = np.array([t.decode(errors="ignore").encode() != t for t in self._tokens])
         self._pending = b""
 
     def feed(self, ids: Sequence[int]) -> bytes:
