@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages. A stage's input is freed once it is stored."""
+    """Take the folder's documents through all stages, freeing each stored one after the next."""
 
     def output_of(count: int) -> DataFrame:
         if not count:
