@@ -59,7 +59,7 @@ _open_block: ContextVar[WorkingTables | None] = ContextVar("working_tables", def
 
 @contextmanager
 def working_tables() -> Iterator[WorkingTables]:
-    """Free, on the way out, the tables that were materialized within the block, and nothing else."""
+    """On the way out, free the tables that were materialized within the block, and no others."""
     block = WorkingTables(_open_block.get())
     token = _open_block.set(block)
     try:
