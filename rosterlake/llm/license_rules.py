@@ -63,7 +63,7 @@ _NAMES = (
     ("EPL-2.0", "weak_copyleft", "(?:eclipse public|epl)" + _version("2.0")),
     ("EPL-1.0", "weak_copyleft", "(?:eclipse public|epl)" + _version("1.0")),
     ("Apache-2.0", "permissive", "apache(?: software)?" + _version("2.0")),
-    ("MIT", "permissive", "mit(?= license| or | and |$)|expat license"),
+    ("MIT", "permissive", "mit|expat license"),
     ("BSD-3-Clause", "permissive", "bsd 3 clause|(?:3 clause|new|modified|revised) bsd"),
     ("BSD-2-Clause", "permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
     ("ISC", "permissive", "isc"),

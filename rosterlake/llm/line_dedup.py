@@ -39,7 +39,8 @@ _HASH_BYTES = 12
 class RunRule:
     """A repeated run is removed if it has ``min_lines`` lines or ``min_words`` words.
 
-    Lines are compared without the white space around them, and blank lines are passed over.
+    Lines are compared without the white space around them. Blank lines are passed over, and go only
+    with a run that surrounds them.
     """
 
     min_lines: int = 3
