@@ -19,8 +19,7 @@ MAX_WORD_BYTES = 32
 
 _PUNCTUATION = string.punctuation.encode()
 _SPELLED_OUT = re.compile(rb" \S \S \S(?: \S)*(?!\S)")
-_WORDS_PER_STEP = 1 << 11
-_CELLS_PER_STEP = 1 << 20
+_WORDS_PER_STEP = 512
 _KEY_BITS, _GAP_BITS = 48, 4
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -122,8 +121,7 @@ class Landmarks:
 
     def blocks(self, words: Sequence[bytes]) -> Iterator[np.ndarray]:
         """The kernel of ``words`` (rows) with the landmarks (columns), some rows at a time."""
-        step = min(_WORDS_PER_STEP, _CELLS_PER_STEP // max(len(self.words), 1))
-        return map(self._block, itertools.batched(words, step))
+        return map(self._block, itertools.batched(words, _WORDS_PER_STEP))
 
     def features(self, given: Sequence[Sentence], projection: np.ndarray) -> np.ndarray:
         """The projected kernel of each sentence with the landmarks. A repeated word counts once."""

@@ -90,10 +90,10 @@ class ToxicityModel:
         return map_slices(utf8(text), result, prepare)
 
     def _evidence(self, margins: np.ndarray) -> list[float]:
-        """The worst margin, and how many and what share of the sentences are toxic."""
+        """How sure the worst sentence is, and how many and what share of them are toxic."""
         toxic = np.clip(margins + 0.5, 0, 1).sum()
         worst = margins.max() if len(margins) else self.bias
-        return [worst, math.log1p(toxic), math.sqrt(toxic / (len(margins) + 2))]
+        return [math.tanh(worst), math.log1p(toxic), math.sqrt(toxic / (len(margins) + 2))]
 
     def explain(self, text: Column | str) -> Column:
         """A score's ``evidence``, and the ``worst`` sentences' ``margin`` and ``words``."""
