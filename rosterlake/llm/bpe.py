@@ -6,17 +6,16 @@ from os import PathLike
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from rosterlake.llm.pieces import character_classes, split_pieces
 from rosterlake.llm.tasks import map_slices, utf8
 from rosterlake.llm.transducer import StreamDecoder, Transducer, compile_merges, read_ranks
 
-# The pieces that are encoded separately: contractions, words, numbers, punctuation, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 340_000
 _REMEMBERED_LENGTH = 32
 
 
@@ -26,50 +25,49 @@ class _PieceEncodings(dict):
     def __init__(self, transducer: Transducer) -> None:
         self._encode = transducer.encode
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece.encode())
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self._encode(piece)
         if len(piece) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_PIECES:
                 self.clear()
             self[piece] = ids
         return ids
 
+    def of_texts(self, pieces: pa.Array, firsts: np.ndarray) -> pa.ListArray:
+        """The ids of texts whose ``pieces`` begin at ``firsts``."""
+        distinct = pieces.dictionary_encode()
+        wanted = distinct.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self.__getitem__, wanted)), pa.binary())
+        _, offsets, ids = packed.take(distinct.indices).buffers()
+        starts = np.frombuffer(offsets, np.int32)[firsts] // 4
+        return pa.ListArray.from_arrays(starts, np.frombuffer(ids, np.int32, starts[-1]))
+
 
 class Tokenizer:
-    """A vocabulary of ranked byte strings, and the pattern that cuts a text into pieces.
+    """A vocabulary of ranked byte strings, applied to the pieces of :mod:`rosterlake.llm.pieces`.
 
     ``ranks_path`` is a file on the machine that submits the job; by default ``DEFAULT_RANKS`` in
     the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        ranks_path: str | PathLike | None = None,
-        pattern: str = SPLIT_PATTERN,
-    ) -> None:
+    def __init__(self, spark: SparkSession, ranks_path: str | PathLike | None = None) -> None:
         tokens = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
-        self._vocabulary = spark.sparkContext.broadcast((tokens, compile_merges(tokens)))
-        self._pattern = pattern
+        tables = tokens, compile_merges(tokens), character_classes()
+        self._vocabulary = spark.sparkContext.broadcast(tables)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, as an array of integers; none for a null or empty text.
 
         There are no special tokens: their spellings are ordinary text.
         """
-        vocabulary, pattern = self._vocabulary, self._pattern
-
-        def prepare() -> Callable[[pa.Array], list]:
-            split = regex.compile(pattern).findall
-            ids_of = _PieceEncodings(Transducer(*vocabulary.value)).__getitem__
-
-            def ids(text: bytes) -> np.ndarray:
-                pieces = split(text.decode(errors="replace"), concurrent=False)
-                return np.frombuffer(b"".join(map(ids_of, pieces)), np.int32)
+        vocabulary = self._vocabulary
 
-            return lambda texts: list(map(ids, texts.to_pylist()))
+        def prepare() -> Callable[[pa.Array], pa.Array]:
+            tokens, merges, classes = vocabulary.value
+            encodings = _PieceEncodings(Transducer(tokens, merges))
+            return lambda texts: encodings.of_texts(*split_pieces(texts.to_pylist(), classes))
 
-        return map_slices(utf8(text), "array<int>", prepare)
+        return map_slices(utf8(F.make_valid_utf8(text)), "array<int>", prepare)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for null.

@@ -9,6 +9,7 @@ reaches are ever built.
 """
 
 import base64
+import sys
 from array import array
 from collections.abc import Sequence
 from os import PathLike
@@ -16,11 +17,10 @@ from os import PathLike
 import numpy as np
 
 _BYTES = 256
+_SINGLE = [bytes([byte]) for byte in range(_BYTES)]
 _NO_TOKEN = -1
-_END = _BYTES
-_SYMBOLS = _BYTES + 1
 
-MAX_TRANSITIONS = 300_000
+MAX_TRANSITIONS = 340_000
 
 
 def read_ranks(path: str | PathLike) -> list[bytes]:
@@ -30,7 +30,7 @@ def read_ranks(path: str | PathLike) -> list[bytes]:
     tokens = [base64.b64decode(text) for _, text in entries]
     if [rank for rank, _ in entries] != list(range(len(entries))):
         raise ValueError(f"The ranks in {path} must count up from 0")
-    if sorted(tokens[:_BYTES]) != [bytes([byte]) for byte in range(_BYTES)]:
+    if sorted(tokens[:_BYTES]) != _SINGLE:
         raise ValueError(f"The first ranks in {path} must be the single bytes")
     return tokens
 
@@ -40,7 +40,7 @@ def compile_merges(tokens: Sequence[bytes]) -> tuple[array, array]:
     ranks = {token: rank for rank, token in enumerate(tokens)}
     lefts, rights = array("i", range(_BYTES)), array("i", range(_BYTES))
     for rank, token in enumerate(tokens[_BYTES:], _BYTES):
-        parts = [bytes([byte]) for byte in token]
+        parts = [_SINGLE[byte] for byte in token]
         while len(parts) > 2:
             merges = (ranks.get(a + b, rank) for a, b in zip(parts, parts[1:]))
             best, at = min(zip(merges, range(len(parts))))
@@ -55,9 +55,9 @@ def compile_merges(tokens: Sequence[bytes]) -> tuple[array, array]:
 class Transducer:
     """Reads a piece of text byte by byte, and emits each token as soon as it is certain.
 
-    A state is a tuple: the token last emitted, and for each byte read since, the last token that
-    the encoding would have if the piece ended there. The table of transitions is dropped whenever
-    it reaches ``max_transitions``, which bounds its memory and changes no result.
+    A state holds the bytes read but not yet emitted and, for each border among them that may still
+    matter, the token that would end there. The table of transitions is dropped whenever it reaches
+    ``max_transitions``, which bounds its memory and changes no result.
     """
 
     def __init__(
@@ -68,24 +68,27 @@ class Transducer:
     ) -> None:
         self._tokens, (self._lefts, self._rights) = tokens, merges
         self._ranks = {token: rank for rank, token in enumerate(tokens)}
-        self._beginnings = {token[:length] for token in tokens for length in range(len(token))}
+        self._lengths = array("i", map(len, tokens))
+        self._packed = [rank.to_bytes(4, sys.byteorder) for rank in range(len(tokens))]
+        # For each beginning of a token: twice its rank or ``_NO_TOKEN``, plus 1 if a token goes on.
+        self._trie = {token: 2 * rank for rank, token in enumerate(tokens)}
+        for beginning in {token[:length] for token in tokens for length in range(len(token))}:
+            self._trie[beginning] = self._trie.get(beginning, 2 * _NO_TOKEN) + 1
         self._max_transitions = max_transitions
         self._transitions: dict[int, tuple[int, bytes]] = {}
         self._forget()
 
     def _forget(self) -> None:
         self._transitions.clear()
-        self._states: list[tuple[int, ...]] = []
-        self._unread: list[bytes] = []
-        self._offsets: dict[tuple[int, ...], int] = {}
-        self._offset((_NO_TOKEN,), b"")
+        self._states: list[tuple] = []
+        self._offsets: dict[tuple, int] = {}
+        self._offset((_NO_TOKEN, b""))
 
-    def _offset(self, state: tuple[int, ...], lookahead: bytes) -> int:
+    def _offset(self, state: tuple) -> int:
         """Where a state's row of the table begins."""
-        offset = self._offsets.setdefault(state, len(self._states) * _SYMBOLS)
-        if len(self._offsets) > len(self._states):
+        offset = self._offsets.setdefault(state, unused := len(self._states) * _BYTES)
+        if offset == unused:
             self._states.append(state)
-            self._unread.append(lookahead)
         return offset
 
     def _may_follow(self, left: int, right: int) -> bool:
@@ -95,8 +98,8 @@ class Transducer:
         """
         if left == _NO_TOKEN:
             return True
-        tokens, before = self._tokens, len(self._tokens)
-        while self._ranks.get(tokens[left] + tokens[right], before) >= before:
+        tokens, rank, before = self._tokens, self._ranks.get, len(self._tokens)
+        while rank(tokens[left] + tokens[right], before) >= before:
             if left < _BYTES and right < _BYTES:
                 return True
             if left > right:
@@ -105,50 +108,51 @@ class Transducer:
                 before, right = right + 1, self._lefts[right]
         return False
 
-    def _last_token(self, state: tuple[int, ...], lookahead: bytes) -> int:
-        """The one token that ends ``lookahead`` and may follow the encoding of what precedes it."""
-        for start, before in enumerate(state):
-            token = self._ranks.get(lookahead[start:])
-            if token is not None and self._may_follow(before, token):
-                return token
-        raise ValueError(f"The merges give no encoding of {lookahead!r}")
-
-    def _certain_bytes(self, state: tuple[int, ...], lookahead: bytes) -> int:
-        """The last border between tokens that every continuation of the piece keeps."""
-        borders = {at for at in range(len(state)) if lookahead[at:] in self._beginnings}
-        while len(borders) > 1:
-            borders.remove(last := max(borders))
-            borders.add(last - len(self._tokens[state[last]]))
-        return borders.pop()
-
-    def _determinise(self, offset: int, symbol: int) -> tuple[int, bytes]:
-        """Build the transition from a state on a byte, or on the end of the piece."""
-        state, lookahead = self._states[offset // _SYMBOLS], self._unread[offset // _SYMBOLS]
+    def _emit(self, ends: Sequence, border: int) -> bytes:
+        """The packed ids of the tokens that lead up to a border."""
+        ids = b""
+        while border:
+            ids = self._packed[ends[border]] + ids
+            border -= self._lengths[ends[border]]
+        return ids
+
+    def _determinise(self, offset: int, byte: int) -> tuple[int, bytes]:
+        """Build the transition from a state on a byte."""
+        state = self._states[offset // _BYTES]
         if len(self._transitions) >= self._max_transitions:
             self._forget()
-            offset = self._offset(state, lookahead)
-        if symbol == _END:
-            certain, target = len(lookahead), 0
-        else:
-            lookahead += symbol.to_bytes()
-            state += (self._last_token(state, lookahead),)
-            certain = self._certain_bytes(state, lookahead)
-            target = self._offset(state[certain:], lookahead[certain:])
-        emitted = array("i")
-        while certain:
-            emitted.append(state[certain])
-            certain -= len(self._tokens[state[certain]])
-        transition = self._transitions[offset + symbol] = target, emitted[::-1].tobytes()
+            offset = self._offset(state)
+        *ends, unread = state
+        unread += _SINGLE[byte]
+        last, needed = _NO_TOKEN, 0
+        for border, before in enumerate(ends):
+            if before is not None and (token := self._trie.get(unread[border:])) is not None:
+                # A longer token may still begin at this border; and just one token ends here.
+                needed |= (token & 1) << border
+                if last == _NO_TOKEN and token >= 0 and self._may_follow(before, token >> 1):
+                    last = token >> 1
+        ends.append(last)
+        # Follow all guesses back, the latest first, to the border that they have in common.
+        certain, kept = len(unread), [None] * len(ends)
+        while needed:
+            kept[certain] = ends[certain]
+            needed |= 1 << certain - self._lengths[ends[certain]]
+            certain = needed.bit_length() - 1
+            needed ^= 1 << certain
+        if self._trie.get(unread[certain:], 0) & 1:
+            kept[certain] = ends[certain]
+        target = self._offset((*kept[certain:], unread[certain:]))
+        transition = self._transitions[offset + byte] = target, self._emit(ends, certain)
         return transition
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of a piece's tokens, packed as 32-bit integers. The time is linear."""
-        known, offset, ids = self._transitions.get, 0, bytearray()
+        known, offset, ids = self._transitions.get, 0, []
         for byte in piece:
             offset, emitted = known(offset + byte) or self._determinise(offset, byte)
-            ids += emitted
-        ids += (known(offset + _END) or self._determinise(offset, _END))[1]
-        return bytes(ids)
+            ids.append(emitted)
+        final = self._states[offset // _BYTES]
+        return b"".join(ids) + self._emit(final, len(final) - 2)
 
 
 # Well-formed UTF-8 (RFC 3629): the first and last lead byte, the length of the character, and the
