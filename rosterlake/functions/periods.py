@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def period_of_path(path: Column, fallback_year: int) -> dict[str, Column]:
+def period_of_path(path: Column, fallback_year: Column | int) -> dict[str, Column]:
     """``anio`` and ``mes`` from a file's parent folder, named ``MMYYYY`` or ``YYYY-MM``.
 
     The numbers aren't range-checked, so a misnamed folder stays visible as an odd period. Any
@@ -55,12 +55,9 @@ def month_number(anio: Column | str = "anio", mes: Column | str = "mes") -> Colu
     return year.cast("long") * 12 + month - 1
 
 
-def month_bit() -> Column:
-    """The period as one of 64 bits. Combined with ``bit_or``, these make a fixed-size set of months
-    that is exact within any span of five years.
-    """
-    place = F.pmod(month_number(), F.lit(64)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+def calendar_month() -> Column:
+    """A row's :func:`month_number`; null if its period is no month, and so next to none."""
+    return F.when(is_calendar_month(), month_number())
 
 
 def period_of_month(number: Column) -> dict[str, Column]:

@@ -1,16 +1,16 @@
 """Whether two ids belong to one person, learned from clerks' verdicts."""
 
 from datetime import datetime
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.identity import has_valid_check_digit
-from rosterlake.functions.periods import month_bit
+from rosterlake.functions.periods import calendar_month
 from rosterlake.models.logistic import learn_and_score
 from rosterlake.operators.enrich import with_identity
-from rosterlake.operators.skew import lookup_join
-from rosterlake.sources.scratch import materialize
+from rosterlake.operators.skew import Lookup
 
 _COMPARED = ("fecha_nacimiento", "genero_normalizado", "cod_centro")
 
@@ -19,13 +19,15 @@ def _evidence(silver: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per reviewed id, its commonest birth date, gender and centre, and the months it is listed."""
     reviewed = reviews.select(F.explode(F.array("id_a", "id_b")).alias("id_pcte")).distinct()
     usual = F.max(F.struct(F.col("fecha_nacimiento").isNotNull(), "rows", *_COMPARED))
+    months = F.sort_array(F.collect_set(calendar_month()))
+    all_months = F.array_distinct(F.flatten(F.collect_set("months")))
     return (
         with_identity(silver)
         .groupBy("id_pcte", *_COMPARED)
-        .agg(F.count("*").alias("rows"), F.bit_or(month_bit()).alias("months"))
+        .agg(F.count("*").alias("rows"), months.alias("months"))
         .join(reviewed, "id_pcte", "left_semi")
         .groupBy("id_pcte")
-        .agg(usual.withField("months", F.bit_or("months")).alias("evidence"))
+        .agg(usual.withField("months", all_months).alias("evidence"))
     )
 
 
@@ -35,7 +37,7 @@ def _features() -> dict[str, Column]:
     sound_ids = sum(has_valid_check_digit(end).cast("int") for end in ("id_a", "id_b"))
     features = {
         **{f"same_{name}": a[name] == b[name] for name in _COMPARED},
-        "months_together": F.least(F.bit_count(a["months"].bitwiseAND(b["months"])), F.lit(2)),
+        "months_together": F.least(F.size(F.array_intersect(a["months"], b["months"])), F.lit(2)),
         "edits": F.levenshtein("id_a", "id_b", 2),
         "sound_ids": sound_ids,
     }
@@ -44,9 +46,10 @@ def _features() -> dict[str, Column]:
 
 def score_reviews(silver: DataFrame, reviews: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the reviews decided and opened before ``learn_before``, and score all others."""
-    evidence = materialize(_evidence(silver, reviews), "id-evidence")
+    evidence = Lookup.of(_evidence(silver, reviews), "id-evidence")
     for end in "ab":
-        reviews = lookup_join(reviews, evidence.toDF(f"id_{end}", end), [f"id_{end}"], "left")
+        renamed = evidence.view(methodcaller("toDF", f"id_{end}", end))
+        reviews = renamed.join(reviews, [f"id_{end}"], "left")
     features = _features()
     same_traits = ("same_fecha_nacimiento", "same_genero_normalizado")
     pattern = F.concat_ws("/", *same_traits, "months_together")

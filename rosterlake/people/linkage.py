@@ -12,30 +12,56 @@ Every block is settled from its totals, so no step compares claimants pair by pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.identity import has_valid_check_digit
-from rosterlake.functions.periods import month_bit
+from rosterlake.functions.identity import has_valid_check_digit, person_id
+from rosterlake.functions.periods import calendar_month
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.conform import conform
 from rosterlake.operators.enrich import with_identity
-from rosterlake.operators.skew import lookup_join, spread, with_group_totals
+from rosterlake.operators.skew import Lookup, lookup_join, spread
 from rosterlake.people.identity import TRAITS
 from rosterlake.rules import DEFAULT_RULES, Rules
 from rosterlake.schema import FILE_KEY
 from rosterlake.sources.scratch import materialize
 
-# Anything shorter is a leftover, such as the check digit of a blank id.
-MIN_ID_LENGTH = 5
-# Slips of the pen give one person a few birth dates; an id with more is a stand-in.
-MAX_BIRTH_DATES = 5
-
 PROFILE = (*TRAITS, "nombre_centro")
 
 
-def _with_claimant(rows: DataFrame, shared_ids: DataFrame) -> DataFrame:
+def _significant_id() -> Column:
+    """The id without leading zeros; null if nothing is left of it but, perhaps, a check digit."""
+    body, whole = (F.ltrim(each, F.lit("0")) for each in (person_id("run", F.lit("")), "id_pcte"))
+    return F.when(body.rlike(r"\d") & (F.length(whole) > 1), whole)
+
+
+def _all_months() -> Column:
+    """The union of sets of ``months``. Equal sets are reduced to one before they are shuffled."""
+    return F.array_distinct(F.flatten(F.collect_set("months")))
+
+
+def _shared_ids(sightings: DataFrame) -> DataFrame:
+    """The ids that several persons use, going by the months in which an id has rival birth dates.
+
+    A slip of the pen does that now and then, a stand-in at least half of the time. For an id whose
+    check digit is wrong, and which thus is nobody's own, once is enough.
+    """
+    rivals = F.count_if(F.col("earliest") < F.col("latest"))
+    return (
+        sightings.where(F.col("id").isNotNull())
+        .select("id", "fecha_nacimiento", F.explode("months").alias("month"))
+        .groupBy("id", "month")
+        .agg(F.min("fecha_nacimiento").alias("earliest"), F.max("fecha_nacimiento").alias("latest"))
+        .groupBy("id")
+        .agg(rivals.alias("contested"), F.count("*").alias("months"))
+        .where(F.col("contested") > 0)
+        .where((2 * F.col("contested") >= F.col("months")) | ~has_valid_check_digit("id"))
+        .select("id", F.lit(True).alias("shared"))
+    )
+
+
+def _with_claimant(rows: DataFrame, shared_ids: Lookup) -> DataFrame:
     """Add the ``claimant``: the id itself if it is personal, else the id and the profile."""
     parts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("id", *PROFILE))
     personal = F.col("id").isNotNull() & F.col("shared").isNull()
-    return lookup_join(rows, shared_ids, ["id"], "left").withColumn(
+    return shared_ids.join(rows, ["id"], "left").withColumn(
         "claimant", F.when(personal, F.col("id")).otherwise(F.concat_ws("|", *parts))
     )
 
@@ -68,7 +94,7 @@ def _claimants(sightings: DataFrame) -> DataFrame:
     return (
         sightings.where(F.col("id").isNotNull())
         .groupBy("claimant", "id", "shared")
-        .agg(usual.alias("usual"), F.sum("rows").alias("rows"), F.bit_or("months").alias("months"))
+        .agg(usual.alias("usual"), F.sum("rows").alias("rows"), _all_months().alias("months"))
         .withColumn("standing", standing)
         .select("id", "shared", "months", "standing", *(f"usual.{name}" for name in TRAITS))
     )
@@ -80,45 +106,41 @@ def _links(claimants: DataFrame) -> DataFrame:
     All are linked if no two share a month. Otherwise only those with a wrong check digit are, and
     only if exactly one id of the block has a right one.
     """
-    months, doubtful = F.col("months"), F.col("standing.doubtful")
+    doubtful = F.col("standing.doubtful")
     members = spread(claimants.where(F.col("fecha_nacimiento").isNotNull())).select(
         *TRAITS, F.explode(_blocking_keys()).alias("key"), "standing", "months"
     )
-    blocks = materialize(
-        members.groupBy(*TRAITS, "key")
+    key = [*TRAITS, "key"]
+    blocks = (
+        members.groupBy(key)
         .agg(
             F.count("*").alias("size"),
             F.min("standing").alias("best"),
-            (F.sum(F.bit_count(months)) == F.bit_count(F.bit_or(months))).alias("never_together"),
             F.count_if(~doubtful).alias("sound_ids"),
         )
-        .where(F.col("size") > 1),
-        "blocks",
+        .where(F.col("size") > 1)
     )
+    met = materialize(lookup_join(members, blocks, key), "blocks")
+    listed = met.select(*key, F.explode("months").alias("month")).groupBy(*key, "month").count()
+    clashes = listed.where("count > 1").select(*key, F.lit(True).alias("together")).distinct()
     mistyped = doubtful & (F.col("sound_ids") == 1)
     return (
-        lookup_join(members, blocks, [*TRAITS, "key"])
-        .where(F.col("never_together") | mistyped)
+        lookup_join(met, clashes, key, "left")
+        .where(F.col("together").isNull() | mistyped)
         .select("standing", "best")
     )
 
 
 def _absentees(sightings: DataFrame) -> DataFrame:
     """Per profile and ``month``, the person missing then but listed next to it, if only one is."""
-    here = F.col("here")
-    later = F.shiftleft(here, 1).bitwiseOR(F.shiftrightunsigned(here, 63))
-    earlier = F.shiftrightunsigned(here, 1).bitwiseOR(F.shiftleft(here, 63))
-    profiles = (
-        sightings.where(F.col("id").isNotNull())
-        .groupBy("person_key", *PROFILE)
-        .agg(F.bit_or("months").alias("here"))
-    )
-    every_month = F.lit([1 << place for place in range(63)] + [-(1 << 63)])
+    known = sightings.where(F.col("id").isNotNull())
+    adjacent = F.flatten(F.transform("months", lambda month: F.array(month - 1, month + 1)))
+    gaps = F.explode(F.array_except(adjacent, "months")).alias("month")
+    listed = known.select("person_key", F.explode("months").alias("month")).distinct()
     return (
-        with_group_totals(profiles, ["person_key"], anywhere=(F.bit_or, here))
-        .withColumn("gaps", later.bitwiseOR(earlier).bitwiseAND(F.bitwise_not("anywhere")))
-        .withColumn("month", F.explode(every_month))
-        .where(F.col("gaps").bitwiseAND(F.col("month")) != 0)
+        known.select("person_key", *PROFILE, gaps)
+        .distinct()
+        .join(listed, ["person_key", "month"], "left_anti")
         .groupBy(*PROFILE, "month")
         .agg(F.count("*").alias("candidates"), F.min("person_key").alias("absentee"))
         .where(F.col("candidates") == 1)
@@ -130,23 +152,18 @@ def link_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     The basis is ``own_id``, ``similar_id`` (merged into another id), ``shared_id`` (split off a
     stand-in), ``absence`` (no id, matched to a missing person) or ``profile`` (no id, no match).
+    A period that is no calendar month is neither the same month as any other nor next to one.
     """
-    significant = F.ltrim("id_pcte", F.lit("0"))
     rows = with_identity(conform(bronze, rules), rules).withColumns(
-        {"id": F.when(F.length(significant) >= MIN_ID_LENGTH, significant), "month": month_bit()}
+        {"id": _significant_id(), "month": calendar_month()}
     )
     sightings = materialize(
         rows.groupBy("id", *PROFILE).agg(
-            F.count("*").alias("rows"), F.bit_or("month").alias("months")
+            F.count("*").alias("rows"), F.sort_array(F.collect_set("month")).alias("months")
         ),
         "sightings",
     )
-    shared_ids = materialize(
-        sightings.groupBy("id")
-        .agg((F.count_distinct("fecha_nacimiento") > MAX_BIRTH_DATES).alias("shared"))
-        .where(F.col("id").isNotNull() & F.col("shared")),
-        "shared-ids",
-    )
+    shared_ids = Lookup.of(_shared_ids(sightings), "shared-ids")
     sightings = _with_claimant(sightings, shared_ids)
     claimants = materialize(_claimants(sightings), "claimants")
     merged = connected_components(_links(claimants)).select(
@@ -155,12 +172,11 @@ def link_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     placed = sightings.join(merged, "claimant", "left").withColumn(
         "person_key", F.coalesce("merged_into", "claimant")
     )
-    recovered = materialize(
+    recovered = (
         sightings.where(F.col("id").isNull())
-        .join(_absentees(placed), list(PROFILE))
-        .where(F.col("months").bitwiseAND(F.col("month")) != 0)
-        .select("claimant", "month", "absentee"),
-        "recovered",
+        .withColumn("month", F.explode("months"))
+        .join(_absentees(placed), [*PROFILE, "month"])
+        .select("claimant", "month", "absentee")
     )
     basis = (
         F.when(F.col("absentee").isNotNull(), "absence")

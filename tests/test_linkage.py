@@ -36,6 +36,25 @@ def test_rows_are_split_and_merged_into_the_true_persons(spark):
     assert bases == {"own_id", "similar_id", "absence"}
 
 
+def test_identity_rests_on_real_months_and_conflicts_rather_than_on_fixed_limits(spark):
+    rows = [
+        *listed("long ago", "5550100", [1], anio=2019),
+        *listed("65 months later", "", [6]),
+        *listed("november", "6660100", [11], anio=2023, genero="M"),
+        *listed("no month", "", [0], genero="M"),
+        *listed("short id", "12", [1], fecha_nacimiento="1/1/1930"),
+        *listed("other short id", "345", [1], fecha_nacimiento="1/1/1930"),
+        *listed("guest", "99999999", [1], fecha_nacimiento="1/1/2001"),
+        *listed("other guest", "99999999", [1], fecha_nacimiento="2/2/2002"),
+        *listed("mistyped 64 months on", "7770100", [1, 1], anio=2019, fecha_nacimiento="3/3/2003"),
+        *listed("mistyped 64 months on", "7770200", [5], fecha_nacimiento="3/3/2003"),
+        *listed("one slip", "8880100", range(1, 7), fecha_nacimiento="4/5/1970"),
+        *listed("one slip", "8880100", [3], fecha_nacimiento="5/4/1970"),
+    ]
+    matches = set(link_rows(bronze(spark, rows)).select("source_file", "person_key").collect())
+    assert len(matches) == len(dict(matches)) == len({key for _, key in matches})
+
+
 def test_linked_ids_agree_with_the_clerks(spark, medium):
     sql = """WITH keys AS (SELECT id_pcte, mode(person_key) AS person FROM result GROUP BY ALL)
         SELECT avg(((a.person = b.person) = same_person)::INT) AS agreement,
