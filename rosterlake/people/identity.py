@@ -56,7 +56,7 @@ def cluster_ids(silver: DataFrame, reviews: DataFrame) -> DataFrame:
     ids = traits.select("id_pcte").distinct()
     confirmed = reviews.where("same_person").select("id_a", "id_b").distinct()
     for end in ("id_a", "id_b"):
-        confirmed = confirmed.join(traits.select(F.col("id_pcte").alias(end)), end, "left_semi")
+        confirmed = confirmed.join(ids.toDF(end), end, "left_semi")
     stars = connected_components(typo_pairs(traits).drop("differs_at").unionByName(confirmed))
     members = stars.select(
         F.explode(F.array("node", "root")).alias("id_pcte"), F.col("root").alias("cluster_id")

@@ -43,10 +43,12 @@ def nearest_names(names: DataFrame, listed: DataFrame, max_edits: int = MAX_EDIT
     )
     return (
         probes.join(pieces, ["length", "piece", "text"])
-        .withColumn("distance", F.levenshtein("nombre_centro", "nearest_name"))
+        .select("nombre_centro", "nearest_name")
+        .distinct()
+        .withColumn("distance", F.levenshtein("nombre_centro", "nearest_name", max_edits))
+        .where(F.col("distance") >= 0)
         .groupBy("nombre_centro")
         .agg(F.min(F.struct("distance", "nearest_name")).alias("best"))
-        .where(F.col("best.distance") <= max_edits)
         .select("nombre_centro", "best.nearest_name", "best.distance")
     )
 
