@@ -1,20 +1,27 @@
-"""The command line: ``python -m rosterlake run | query | list | retired``."""
+"""The command line: ``python -m rosterlake --help``."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake import Lake, Rules, RunContext, RunOptions, update_lake
+from rosterlake import AllowList, Lake, Rules, RunContext, RunOptions, update_lake
+from rosterlake.plans.audit import refresh_audit
+from rosterlake.plans.bronze import refresh_bronze
+from rosterlake.plans.gold import refresh_gold
+from rosterlake.plans.silver import refresh_silver
+from rosterlake.plans.upkeep import erase_persons, refile_strays
 from rosterlake.schema import HEADER_ALIASES
 from rosterlake.session import build_session
+from rosterlake.sources.folder import Folder, escape_glob
+from rosterlake.sources.inbox import TextInbox
 
 QUERY_PACKAGES = ("plans", "steps", "quality", "reports", "people", "sketches", "models")
 
@@ -37,23 +44,72 @@ def _alias(text: str) -> tuple[str, str]:
     return field, header
 
 
+def _lake(args: argparse.Namespace) -> Lake:
+    return Lake.at(build_session(), args.lake)
+
+
+def _allowed(args: argparse.Namespace) -> AllowList:
+    names = args.allow_list.read_text("utf-8-sig").splitlines()
+    return AllowList.of(build_session(), filter(None, names))
+
+
+def _context(args: argparse.Namespace) -> RunContext:
+    return RunContext(args.at) if args.at else RunContext()
+
+
+def _rules(lake: Lake, aliases: Sequence[tuple[str, str]], cut_month: int | None) -> Rules:
+    """The lake's rules with further aliases and, if one is given, another cut month."""
+    rules = lake.rules().accepting(aliases)
+    return replace(rules, cut_month=cut_month or rules.cut_month)
+
+
 def _run(args: argparse.Namespace) -> None:
-    names = [name for name in args.allow_list.read_text("utf-8-sig").splitlines() if name]
-    aliases = dict(HEADER_ALIASES)
-    for field, header in args.alias:
-        aliases[field] += (header,)
+    lake = _lake(args)
     summary = update_lake(
-        build_session(),
+        lake.spark,
         args.inbox,
-        args.lake,
-        names,
-        RunContext(args.at) if args.at else None,
-        Rules(aliases=aliases, cut_month=args.cut_month),
-        RunOptions(args.encoding, args.stop_on_refused, args.rebuild, args.audit_fingerprints),
+        lake,
+        _allowed(args),
+        _context(args),
+        _rules(lake, args.alias, args.cut_month),
+        RunOptions(args.encoding, args.stop_on_refused, args.rebuild, not args.counts_only),
     )
     print(json.dumps(asdict(summary)))
 
 
+def _say(worked: bool) -> None:
+    print("done" if worked else "up to date")
+
+
+def _bronze(args: argparse.Namespace) -> None:
+    inbox = TextInbox(Folder(build_session(), args.inbox), args.encoding)
+    _say(refresh_bronze(_lake(args), inbox, _context(args), args.stop_on_refused))
+
+
+def _silver(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    _say(refresh_silver(lake, _rules(lake, args.alias, None), args.rebuild))
+
+
+def _gold(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    rules = _rules(lake, (), args.cut_month)
+    _say(refresh_gold(lake, _allowed(args), _context(args), rules, args.rebuild))
+
+
+def _audit(args: argparse.Namespace) -> None:
+    _say(refresh_audit(_lake(args), _allowed(args), _context(args), not args.counts_only))
+
+
+def _refile(args: argparse.Namespace) -> None:
+    refile_strays(_lake(args), _allowed(args), _context(args)).groupBy("outcome").count().show()
+
+
+def _erase(args: argparse.Namespace) -> None:
+    requests = build_session().read.text(escape_glob(args.ids)).toDF("id_pcte")
+    erase_persons(_lake(args), requests, _allowed(args), _context(args)).show()
+
+
 def _query(args: argparse.Namespace) -> None:
     result = ready_made_queries()[args.name](build_session(), args.folder)
     if args.output:
@@ -68,26 +124,50 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _retired(args: argparse.Namespace) -> None:
-    for path in Lake.at(build_session(), args.lake).retired_paths():
+    for path in _lake(args).retired_paths():
         print(path)
 
 
+_ARGUMENTS = {
+    "inbox": {"help": "folder of delivered *.txt files"},
+    "lake": {"help": "folder that holds the layers"},
+    "ids": {"help": "text file of person ids, one per line, with check digit and without dots"},
+    "--allow-list": {"type": Path, "required": True, "help": "file of centre names in scope"},
+    "--alias": {"type": _alias, "action": "append", "default": [], "metavar": "FIELD=HEADER"},
+    "--cut-month": {"type": int, "choices": range(1, 13), "metavar": "MONTH"},
+    "--encoding": {"default": "UTF-8", "help": "of the delivered files"},
+    "--at": {"type": datetime.fromisoformat, "help": "the run's time; default now"},
+    "--stop-on-refused": {"action": "store_true", "help": "fail if a file is refused"},
+    "--rebuild": {"action": "store_true", "help": "redo Silver and Gold in any case"},
+    "--counts-only": {"action": "store_true", "help": "audit without looking rows up in Gold"},
+}
+
+_LAKE_COMMANDS = (
+    (
+        _run,
+        "bring a lake up to date with an input folder",
+        "inbox lake --allow-list --alias --cut-month --encoding --at --stop-on-refused --rebuild"
+        " --counts-only",
+    ),
+    (_bronze, "only land the changed files", "inbox lake --encoding --at --stop-on-refused"),
+    (_silver, "only bring Silver up to date with Bronze", "lake --alias --rebuild"),
+    (_gold, "only publish Gold from Silver", "lake --allow-list --cut-month --at --rebuild"),
+    (_audit, "only audit the layers as they stand", "lake --allow-list --at --counts-only"),
+    (_refile, "move files of misnamed folders to their month", "lake --allow-list --at"),
+    (_erase, "erase persons, and keep them out from now on", "lake ids --allow-list --at"),
+    (_retired, "list the folders that a lake no longer uses", "lake"),
+)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterlake")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", help="bring a lake up to date with an input folder")
-    run.set_defaults(action=_run)
-    run.add_argument("inbox", help="folder of delivered *.txt files")
-    run.add_argument("lake", help="folder that holds the layers")
-    run.add_argument("--allow-list", type=Path, required=True, help="file of centre names in scope")
-    run.add_argument("--alias", type=_alias, action="append", default=[], metavar="FIELD=HEADER")
-    run.add_argument("--cut-month", type=int, choices=range(1, 13), default=9, metavar="MONTH")
-    run.add_argument("--encoding", default="UTF-8", help="of the delivered files")
-    run.add_argument("--at", type=datetime.fromisoformat, help="the run's time; default now")
-    run.add_argument("--stop-on-refused", action="store_true", help="fail if a file is refused")
-    run.add_argument("--rebuild", action="store_true", help="redo Silver and Gold in any case")
-    run.add_argument("--audit-fingerprints", action="store_true", help="audit row by row as well")
+    for action, purpose, arguments in _LAKE_COMMANDS:
+        command = commands.add_parser(action.__name__.lstrip("_"), help=purpose)
+        command.set_defaults(action=action)
+        for name in arguments.split():
+            command.add_argument(name, **_ARGUMENTS[name])
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(action=_query)
@@ -96,10 +176,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result; default: print the first rows")
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(action=_list)
-
-    retired = commands.add_parser("retired", help="list the folders that a lake no longer uses")
-    retired.set_defaults(action=_retired)
-    retired.add_argument("lake")
     return parser
 
 

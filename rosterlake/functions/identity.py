@@ -8,14 +8,14 @@ from rosterlake.schema import DATE_FIELDS, FIELDS, PERIOD
 
 
 @reusable
-def _digest(*columns: str) -> Column:
+def _joined(*columns: str) -> Column:
     parts = (
         F.concat(F.col(name).cast("date").cast("string"), F.lit(" 00:00:00"))
         if name in DATE_FIELDS
         else F.col(name).cast("string")
         for name in columns
     )
-    return F.sha2(F.concat_ws("", *parts), 256)
+    return F.concat_ws("", *parts)
 
 
 def row_fingerprint() -> Column:
@@ -23,12 +23,17 @@ def row_fingerprint() -> Column:
 
     So an id with its check digit attached repeats the same id delivered in two fields.
     """
-    return _digest(*FIELDS, *PERIOD)
+    return F.sha2(_joined(*FIELDS, *PERIOD), 256)
+
+
+def content_text() -> Column:
+    """The text that :func:`content_fingerprint` digests."""
+    return _joined(*FIELDS)
 
 
 def content_fingerprint() -> Column:
     """:func:`row_fingerprint` without the period."""
-    return _digest(*FIELDS)
+    return F.sha2(content_text(), 256)
 
 
 def person_id(run: Column | str = "run", dv: Column | str = "dv") -> Column:

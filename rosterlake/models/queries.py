@@ -52,4 +52,4 @@ def centre_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_delivery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike the archived files each well-formed new delivery is, and in what."""
     roster = open_roster(spark, data_dir)
-    return score_deliveries(roster.bronze(), roster.delivery)
+    return score_deliveries(roster.bronze(), roster.delivery, roster.rules)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import parse_date
 from rosterlake.functions.general import reusable
-from rosterlake.functions.text import safe_text, trim_spaces
+from rosterlake.functions.identity import person_id
+from rosterlake.functions.text import normalize_text, safe_text, trim_spaces
 from rosterlake.rules import DEFAULT_RULES, Rules
 from rosterlake.schema import DATE_FIELDS, FIELDS, KNOWN_HEADERS, OTHER_FIELDS, PERIOD
 
@@ -32,14 +33,20 @@ def _raw_field(name: str, headers: tuple[str, ...], columns: frozenset[str]) ->
 
 
 @reusable
-def _trimmed_fields() -> dict[str, Column]:
-    return {name: trim_spaces(F.col(name)) for name in FIELDS}
+def _cleaned_fields() -> dict[str, Column]:
+    dates = {name: trim_spaces(F.col(name)) for name in DATE_FIELDS}
+    return {name: F.coalesce(normalize_text(F.col(name)), F.lit("")) for name in FIELDS} | dates
 
 
 @reusable
-def _typed_fields() -> dict[str, Column]:
-    texts = {name: F.coalesce(F.upper(name), F.lit("")) for name in FIELDS}
-    return texts | {name: parse_date(F.col(name)) for name in DATE_FIELDS}
+def _parsed_dates() -> dict[str, Column]:
+    return {name: parse_date(F.col(name)) for name in DATE_FIELDS}
+
+
+def raw_person_id(columns: Collection[str], rules: Rules = DEFAULT_RULES) -> Column:
+    """The person id that a Bronze row with these columns would get in Gold."""
+    parts = (safe_text(*_sources(columns, rules.aliases[f]), default="") for f in ("run", "dv"))
+    return person_id(*map(normalize_text, parts))
 
 
 def resolve_aliases(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,7 +66,7 @@ def resolve_aliases(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def conform(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every Bronze row in Silver's twelve columns: text cleaned, never null, and dates parsed."""
     raw = resolve_aliases(bronze, rules)
-    return raw.withColumns(_trimmed_fields()).withColumns(_typed_fields())
+    return raw.withColumns(_cleaned_fields()).withColumns(_parsed_dates())
 
 
 def has_id() -> Column:

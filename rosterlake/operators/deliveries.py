@@ -1,11 +1,14 @@
 """From delivered files to Bronze rows: find the rosters, check each file, parse the good ones.
 
 Lines are never shuffled. Validation reduces them to a few rows per file, and parsing looks each
-line's header up in the table of files, so any mix of headers is read in the same scan.
+line's header up in the table of files, so any mix of headers is read in the same scan. That makes
+two passes over the text in all.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,18 +18,24 @@ from rosterlake.functions.general import computed_once, reusable
 from rosterlake.functions.periods import period_label, period_of_path
 from rosterlake.operators.skew import expand_range, lookup_join
 from rosterlake.schema import FILE_KEY, KNOWN_HEADERS, OTHER_FIELDS, RAW_COLUMNS
-from rosterlake.sources.inbox import ROSTER_SUFFIX, Inbox
+from rosterlake.sources.inbox import ROSTER_SUFFIX, Inbox, is_unreadable
 from rosterlake.sources.scratch import materialize
 
 OK, EMPTY, MALFORMED, SUPERSEDED = "ok", "empty", "malformed", "superseded"
+UNREADABLE = "unreadable"
 
 
 def inventory(listing: DataFrame, fallback_year: int) -> DataFrame:
-    """The listed files that are rosters, with their ``source_file`` name and period."""
+    """The listed files that are rosters, with their ``source_file`` name and period.
+
+    A file whose folder names no period keeps the ``first_year`` that the listing may give it.
+    """
+    given = ["first_year"] if "first_year" in listing.columns else []
+    year = F.coalesce(*given, F.lit(fallback_year))
     name = F.substring_index("file_path", "/", -1)
     is_roster = name.endswith(ROSTER_SUFFIX) & ~name.startswith("_") & ~name.startswith(".")
     return listing.where(is_roster).withColumns(
-        {"source_file": name, **period_of_path(F.col("file_path"), fallback_year)}
+        {"source_file": name, **period_of_path(F.col("file_path"), year)}
     )
 
 
@@ -49,8 +58,7 @@ def _headers(shapes: DataFrame) -> DataFrame:
         .where(F.col("place") == 1)
         .withColumn("header_names", split_fields(F.col("first_line")))
         .select(
-            "file_path",
-            "file_id",
+            *(name for name in ("file_path", "file_id", "checksum") if name in shapes.columns),
             F.col("first_line").alias("header"),
             "header_names",
             "records",
@@ -66,17 +74,20 @@ def validate(files: DataFrame, shapes: DataFrame) -> DataFrame:
 
     A file is ``empty`` without a header, and ``malformed`` if any line is badly quoted or has
     another number of fields than the header. Of well-formed files that share a period and name,
-    the one with the greatest path is ``ok`` and the others are ``superseded``.
+    the one with the greatest path is ``ok`` and the others are ``superseded``. One that Spark
+    can't open for its name is ``unreadable``. A checksum is taken from ``files`` if they have one.
     """
     sound = F.col("header").isNotNull() & F.col("first_bad_line").isNull()
     winner = F.max(F.when(sound, F.col("file_path"))).over(Window.partitionBy(*FILE_KEY))
     verdict = (
-        F.when(F.col("header").isNull(), EMPTY)
+        F.when(F.col("header").isNull() & is_unreadable(F.col("file_path")), UNREADABLE)
+        .when(F.col("header").isNull(), EMPTY)
         .when(~sound, MALFORMED)
         .when(F.col("file_path") < winner, SUPERSEDED)
         .otherwise(OK)
     )
-    return files.join(_headers(shapes), "file_path", "left").withColumns(
+    headers = _headers(shapes.drop("checksum") if "checksum" in files.columns else shapes)
+    return files.join(headers, "file_path", "left").withColumns(
         {"verdict": verdict, "records": F.coalesce("records", F.lit(0))}
     )
 
@@ -125,23 +136,35 @@ class Delivery:
         files = inventory(inbox.listing() if listing is None else listing, fallback_year)
         return cls(inbox, materialize(validate(files, inbox.shapes()), "verdicts"))
 
-    def only(self, files: DataFrame) -> "Delivery":
-        """The same delivery without the files whose paths aren't among ``files``."""
-        return Delivery(self.inbox, self.files.join(files, "file_path", "left_semi"))
-
     def accepted(self) -> DataFrame:
         return self.files.where(F.col("verdict") == OK)
 
     def refused(self) -> DataFrame:
         return self.files.where(F.col("verdict") != OK)
 
+    def plain_rows(self) -> DataFrame:
+        """Bronze's rows from one scan of the accepted files, each read by its own header.
+
+        A scan can't tell which line comes first in its file, so all lines equal to the header are
+        left out here. :meth:`header_rows` gives those of them that are records.
+        """
+        return self._records(self._plain_lines, **_layout()).select(*_bronze_columns())
+
+    def header_rows(self, stored: DataFrame) -> DataFrame:
+        """The headers repeated in mid-file: all that ``stored`` :meth:`plain_rows` fall short."""
+        repeats = partial(self._header_lines, stored)
+        return self._records(repeats, **_layout()).select(*_bronze_columns())
+
     def bronze_rows(self) -> DataFrame:
-        """One row per record of the accepted files, each read by its own file's header."""
-        return self._records(**_layout()).select(*_bronze_columns())
+        """One row per record of the accepted files, parsed once into the shared folder."""
+        stored = materialize(self.plain_rows(), "delivered")
+        return stored.unionByName(materialize(self.header_rows(stored), "delivered"))
 
     def cells(self) -> DataFrame:
         """One row per non-null ``value`` of the accepted files, with its ``header_name``."""
-        records = self._records(header_names=F.col("header_names"))
+        names = {"header_names": F.col("header_names")}
+        plain = self._records(self._plain_lines, **names)
+        records = plain.unionByName(self._records(partial(self._header_lines, plain), **names))
         cell = F.explode(F.arrays_zip("header_names", "fields")).alias("cell")
         return (
             records.select("file_id", cell)
@@ -162,18 +185,23 @@ class Delivery:
             F.lit(read_at.isoformat()).cast("timestamp_ntz").alias("logged_at"),
         )
 
-    def _records(self, **file_columns: Column) -> DataFrame:
-        """The ``fields`` of every record, with the lineage and ``file_columns`` of its file.
-
-        A scan can't tell which line comes first in its file. So all lines equal to the header are
-        taken out, and all but one are put back: a header repeated in mid-file is a record.
-        """
-        files = self.accepted().withColumns(file_columns)
-        files = files.select("file_id", "header", *FILE_KEY, *file_columns)
+    def _plain_lines(self, files: DataFrame) -> DataFrame:
         lines = lookup_join(self.inbox.lines(), files, ["file_id"])
-        is_header = F.col("line") == F.col("header")
-        seen = lines.where(is_header).groupBy("file_id").count()
-        repeats = expand_range(seen, "copy", F.lit(2), F.col("count")).join(files, "file_id")
-        repeats = repeats.withColumn("line", F.col("header")).select(*lines.columns)
-        records = lines.where(~is_header).unionByName(repeats)
-        return records.withColumn("fields", computed_once(split_fields(F.col("line"))))
+        return lines.where(F.col("line") != F.col("header"))
+
+    @staticmethod
+    def _header_lines(others: DataFrame, files: DataFrame) -> DataFrame:
+        counted = files.join(others.groupBy(*FILE_KEY).count(), list(FILE_KEY), "left")
+        first = F.coalesce("count", F.lit(0)) + 1
+        return expand_range(counted, "copy", first, F.col("records")).withColumn(
+            "line", F.col("header")
+        )
+
+    def _records(
+        self, lines_of: Callable[[DataFrame], DataFrame], **file_columns: Column
+    ) -> DataFrame:
+        """The ``fields`` of some lines, with the lineage and ``file_columns`` of their file."""
+        described = ("file_id", *FILE_KEY, *file_columns)
+        files = self.accepted().withColumns(file_columns).select(*described, "header", "records")
+        fields = computed_once(split_fields(F.col("line")))
+        return lines_of(files).select(*described, fields.alias("fields"))

@@ -123,7 +123,8 @@ def spread(rows: DataFrame) -> DataFrame:
     The partition count is explicit: adaptive execution sizes partitions by their bytes before the
     multiplication, and would merge them again.
     """
-    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*rows.columns))
+    hashable = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*hashable))
 
 
 def expand_range(

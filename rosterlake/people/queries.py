@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.operators.conform import to_silver
-from rosterlake.operators.dedup import to_gold
 from rosterlake.people import conflicts, flows, history, identity, linkage
 from rosterlake.people.master import PersonMaster
 from rosterlake.people.projection import project_headcounts
@@ -26,7 +24,7 @@ def person_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row-per-person master of the archive, with the inbox merged into it."""
     roster = open_roster(spark, data_dir)
-    delivered = to_gold(to_silver(roster.delivered()), roster.allowed)
+    delivered = roster.gold_of(roster.delivered())
     master = PersonMaster(Folder(spark, scratch_path(spark, "person-master")))
     master.merge(monthly_records(roster.gold()))
     master.merge(monthly_records(delivered))
@@ -66,7 +64,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def september_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's change between September cuts, by persons kept, moved, gained and lost."""
-    return flows.yearly_flows(yearly_cut(_records(spark, data_dir)))
+    roster = open_roster(spark, data_dir)
+    return flows.yearly_flows(yearly_cut(monthly_records(roster.gold()), roster.rules))
 
 
 def centre_population_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def blank_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who the rows dropped for a blank id probably are."""
     roster = open_roster(spark, data_dir)
     records = monthly_records(roster.gold())
-    return conflicts.suggest_missing_ids(roster.bronze(), records, roster.allowed)
+    return conflicts.suggest_missing_ids(roster.bronze(), records, roster.allowed, roster.rules)
 
 
 def id_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +103,5 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row assigned to a person: shared ids split, blank and mistyped ones merged."""
-    return linkage.link_rows(open_roster(spark, data_dir).bronze())
+    roster = open_roster(spark, data_dir)
+    return linkage.link_rows(roster.bronze(), roster.rules)

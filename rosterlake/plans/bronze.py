@@ -10,12 +10,14 @@ from rosterlake.operators.calendar import periods_in
 from rosterlake.operators.changes import NEW_CONTENT, file_changes
 from rosterlake.operators.deliveries import OK, Delivery, inventory
 from rosterlake.operators.skew import lookup_join
+from rosterlake.plans.erasure import without_erased
 from rosterlake.plans.lake import Lake
 from rosterlake.rules import RunContext
 from rosterlake.schema import FILE_KEY, LISTING_COLUMNS, PERIOD
-from rosterlake.sources.inbox import Inbox, TextInbox
-from rosterlake.sources.layer import Layer
-from rosterlake.sources.scratch import materialize
+from rosterlake.session import together
+from rosterlake.sources.inbox import TextInbox
+from rosterlake.sources.layer import Layer, Step
+from rosterlake.sources.scratch import materialize, working_tables
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +35,9 @@ def upsert_files(archive: DataFrame, rows: DataFrame, files: DataFrame) -> DataF
     return rows.unionByName(kept, allowMissingColumns=True)
 
 
-def replace_files(layer: Layer, rows: DataFrame, files: DataFrame, batch: str) -> None:
+def replace_files(
+    layer: Layer, rows: DataFrame, files: DataFrame, batch: str, further_rows: Step | None = None
+) -> None:
     """:func:`upsert_files` on a stored layer, unless it already holds ``batch``.
 
     Only folders with rows of a replaced file are rewritten. A file that is new costs its own size.
@@ -48,7 +52,29 @@ def replace_files(layer: Layer, rows: DataFrame, files: DataFrame, batch: str) -
         stale = [row.part for row in hit.collect()]
     if stale:
         rows = upsert_files(layer.read_parts(stale).drop("part"), rows, files)
-    layer.swap(base, stale, rows, {"batch": batch})
+    layer.swap(base, stale, rows, {"batch": batch}, further_rows)
+
+
+def _report_refused(
+    lake: Lake, delivery: Delivery, counts: dict[str, int], batch: str, stop: bool
+) -> None:
+    if counts:
+        lake.refusals.add_once(batch, delivery.refused())
+        summary = ", ".join(f"{count} {verdict}" for verdict, count in sorted(counts.items()))
+        message = f"Refused files: {summary}; see {lake.refusals.folder.join(batch)}"
+        if stop:
+            raise RefusedFilesError(message)
+        log.warning(message)
+
+
+def _store(lake: Lake, delivery: Delivery, batch: str, small_files: bool) -> None:
+    if lake.erased.version().number:
+        rows, further_rows = without_erased(delivery.bronze_rows(), lake), None
+    else:
+        rows, further_rows = delivery.plain_rows(), delivery.header_rows
+    if small_files:
+        rows = rows.hint("rebalance", *PERIOD)
+    replace_files(lake.bronze, rows, delivery.accepted(), batch, further_rows)
 
 
 def land(
@@ -56,76 +82,101 @@ def land(
 ) -> None:
     """Report the refused files, put the accepted ones into Bronze, and log them.
 
-    Each step is skipped if it was already done for ``batch``, so a restart doubles nothing.
+    Each step is skipped if it was already done for ``batch``, so a restart doubles nothing. Records
+    of erased persons are counted as read, but don't land.
     """
     verdicts = delivery.files.groupBy("verdict").agg(F.count("*"), F.sum("records")).collect()
     counts = {verdict: files for verdict, files, _ in verdicts}
     records = sum(records for verdict, _, records in verdicts if verdict == OK)
     accepted = counts.pop(OK, 0)
-    if counts:
-        lake.refusals.add_once(batch, delivery.refused())
-        summary = ", ".join(f"{count} {verdict}" for verdict, count in sorted(counts.items()))
-        message = f"Refused files: {summary}; see {lake.refusals.folder.join(batch)}"
-        if stop_on_refused:
-            raise RefusedFilesError(message)
-        log.warning(message)
-    elif not accepted:
+    if not verdicts:
         log.warning("No roster files were found; nothing is landed")
-    rows = delivery.bronze_rows()
-    if records < accepted * SMALL_FILE_RECORDS:
-        rows = rows.hint("rebalance", *PERIOD)
-    replace_files(lake.bronze, rows, delivery.accepted(), batch)
+    if stop_on_refused:
+        _report_refused(lake, delivery, counts, batch, stop=True)
+    together(
+        lake.spark,
+        lambda: _report_refused(lake, delivery, counts, batch, stop=False),
+        lambda: _store(lake, delivery, batch, records < accepted * SMALL_FILE_RECORDS),
+    )
     lake.manifest.add_once(batch, delivery.manifest_entries(run.started_at))
     log.info("Landed %d files", accepted)
 
 
-def ingest(lake: Lake, inbox: Inbox, run: RunContext, stop_on_refused: bool = False) -> None:
+@working_tables()
+def ingest(lake: Lake, inbox: TextInbox, run: RunContext, stop_on_refused: bool = False) -> None:
     """Land the whole inbox, changed or not. Doing so again changes no row, but is logged again."""
     batch = f"{run.long_stamp}-{uuid.uuid4().hex[:8]}"
-    land(lake, Delivery.check(inbox, run.started_at.year), run, batch, stop_on_refused)
+    land(lake, survey(lake, inbox.afresh(), run), run, batch, stop_on_refused)
 
 
-def list_inbox(lake: Lake, inbox: TextInbox, rehash: bool = False) -> DataFrame:
-    """The inbox's listing with checksums.
+def _with_first_years(lake: Lake, listing: DataFrame) -> DataFrame:
+    years = lake.ingested.read().select("file_path", "first_year").dropna()
+    return listing.join(years, "file_path", "left")
 
-    A file whose size and time are as in the saved listing keeps its checksum without being opened,
-    unless ``rehash`` is set.
-    """
-    files = inbox.listing()
-    if rehash or not lake.listing.version().number:
-        files = files.withColumn("saved", F.lit(None).cast("string"))
-    else:
-        saved = lake.listing.read().withColumnRenamed("checksum", "saved")
-        files = files.join(saved, ["file_path", "size_bytes", "modified_at"], "left")
-        inbox = inbox.narrowed_to(files.where(F.col("saved").isNull() & (F.col("size_bytes") > 0)))
-    listing = files.join(inbox.checksums(), "file_path", "left").withColumn(
-        "checksum", F.coalesce("saved", "checksum", F.lit(""))
-    )
-    return materialize(listing.select(*LISTING_COLUMNS), "listing")
 
+def survey(lake: Lake, inbox: TextInbox, run: RunContext) -> Delivery:
+    """Read every file of the inbox once, for its checksum and its verdict."""
+    return Delivery.check(inbox, run.started_at.year, _with_first_years(lake, inbox.listing()))
 
-def ingest_changes(
-    lake: Lake, inbox: TextInbox, listing: DataFrame, run: RunContext, stop_on_refused: bool = False
-) -> bool:
-    """Land the files that were added or modified since the last ingest; False if there are none.
 
-    That is the ingest of the last successful run, or of a later one that failed in another stage.
-    Unchanged files are opened only if they share a period and name with a changed one, which they
-    may supersede.
+def listing_of(delivery: Delivery) -> DataFrame:
+    """The listing of a :func:`survey`. A file without lines has the empty checksum."""
+    return delivery.files.select(*LISTING_COLUMNS).fillna("", ["checksum"])
+
+
+def _check_rivals(inbox: TextInbox, rosters: DataFrame, changes: DataFrame, year: int) -> Delivery:
+    """Open only changed files, and those of the same period and name, which may supersede them."""
+    changed = rosters.join(changes, "file_path", "left_semi")
+    rivals = materialize(rosters.join(changed, list(FILE_KEY), "left_semi"), "rivals")
+    return Delivery.check(inbox.narrowed_to(rivals), year, rivals)
+
+
+def _note_ingested(lake: Lake, rosters: DataFrame, after: int) -> None:
+    """Save what was seen. A year given for want of a period is kept after the file has left."""
+    year = F.when(F.col("mes") == 0, F.col("anio")).alias("first_year")
+    earlier = lake.ingested.read().select("file_path", "first_year").dropna()
+    departed = earlier.join(rosters, "file_path", "left_anti")
+    seen = rosters.select(*LISTING_COLUMNS, year).unionByName(departed, allowMissingColumns=True)
+    lake.ingested.replace(seen, after=after)
+
+
+def ingest_changes(
+    lake: Lake,
+    inbox: TextInbox,
+    run: RunContext,
+    stop_on_refused: bool = False,
+    listing: DataFrame | None = None,
+) -> tuple[bool, DataFrame]:
+    """Land the files added or modified since the last ingest; return if any were, and the listing.
+
+    That is the ingest of the last successful run, or a later one. Content decides what is modified,
+    so every file is read, unless a ``listing`` brings the checksums.
     """
+    if not inbox.folder.exists():
+        raise FileNotFoundError(f"There is no inbox at {inbox.folder.path}")
     year, saved, ingested = run.started_at.year, lake.listing.version(), lake.ingested.version()
     before = lake.ingested if ingested.notes.get("after") == saved.number else lake.listing
-    changes = file_changes(before.read(), listing).where(F.col("change_kind").isin(*NEW_CONTENT))
-    rosters = inventory(listing.select("file_path", "checksum"), year)
-    changed = materialize(rosters.join(changes, "file_path", "left_semi"), "changed-files")
-    digest = changed.agg(F.hex(F.bit_xor(F.xxhash64("file_path", "checksum")))).first()[0]
-    if digest is None and lake.bronze.version().number:
-        return False
+    inbox = inbox.afresh()
+    delivery = survey(lake, inbox, run) if listing is None else None
+    listing = listing_of(delivery) if delivery else listing.select(*LISTING_COLUMNS)
+    rosters = inventory(_with_first_years(lake, listing), year)
+    changes = file_changes(before.read().dropna(subset="checksum"), listing)
+    changes = changes.where(F.col("change_kind").isin(*NEW_CONTENT))
+    delivery = delivery or _check_rivals(inbox, rosters, changes, year)
     if before.version().number:
-        rivals = rosters.join(changed, list(FILE_KEY), "left_semi")
-        delivery = Delivery.check(inbox.narrowed_to(rivals), year, rivals).only(changed)
-    else:
-        delivery = Delivery.check(inbox, year, changed)
+        changed = materialize(delivery.files.join(changes, "file_path", "left_semi"), "changed")
+        delivery = Delivery(inbox.narrowed_to(changed), changed)
+    digest = delivery.files.agg(F.hex(F.bit_xor(F.xxhash64("file_path", "checksum")))).first()[0]
+    if digest is None and lake.bronze.version().number:
+        return False, listing
     land(lake, delivery, run, f"changes-{ingested.number + 1:06d}-{digest or 0}", stop_on_refused)
-    lake.ingested.replace(listing.select(*LISTING_COLUMNS), after=saved.number)
-    return True
+    _note_ingested(lake, rosters, saved.number)
+    return True, listing
+
+
+@working_tables()
+def refresh_bronze(
+    lake: Lake, inbox: TextInbox, run: RunContext, stop_on_refused: bool = False
+) -> bool:
+    """The Bronze stage on its own: land what has changed; False if nothing has."""
+    return ingest_changes(lake, inbox, run, stop_on_refused)[0]

@@ -1,6 +1,7 @@
 """The Gold job: deduplicate Silver, and publish snapshot, quarantine and yearly cuts together."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from rosterlake.operators.enrich import AllowList, enrich, is_in_scope
 from rosterlake.plans.lake import Lake
 from rosterlake.rules import DEFAULT_RULES, Rules, RunContext
 from rosterlake.schema import GOLD_COLUMNS, QUARANTINE_COLUMNS
+from rosterlake.session import together
 from rosterlake.sources.layer import period_of
 from rosterlake.sources.releases import Release
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources.scratch import materialize, working_tables
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +40,8 @@ def export_cuts(release: Release, cut: DataFrame, sheets: bool = True) -> None:
     if cut.isEmpty():
         log.warning("No year has rows in the cut month; no cut is written")
         return
-    release.write_cuts(cut)
-    if sheets:
-        release.write_sheets(release.cuts())
+    writers = [release.write_cuts, release.write_sheets] if sheets else [release.write_cuts]
+    together(cut.sparkSession, *(partial(write, cut) for write in writers))
 
 
 def write_release(
@@ -62,28 +63,34 @@ def write_release(
     if kept:
         gold = gold.select(*GOLD_COLUMNS).unionByName(kept[0])
         quarantine = quarantine.select(*QUARANTINE_COLUMNS).unionByName(kept[1])
-    set_aside(release, quarantine)
-    release.write_snapshot(gold)
-    export_cuts(release, yearly_cut(release.snapshot(), rules))
+    together(
+        silver.sparkSession,
+        lambda: release.write_snapshot(gold),
+        lambda: set_aside(release, quarantine),
+        lambda: export_cuts(release, yearly_cut(gold, rules)),
+        lambda: release.write_allow_list(allowed.names()),
+    )
 
 
+@working_tables()
 def refresh_gold(
     lake: Lake,
     allowed: AllowList,
     run: RunContext,
-    rules: Rules = DEFAULT_RULES,
+    rules: Rules | None = None,
     rebuild: bool = False,
 ) -> bool:
     """Publish a new release if Silver, the allow-list or the rules changed; else return False.
 
     Duplicates never cross periods, so under the same rules only changed periods are ranked again.
     """
-    silver = lake.silver.require()
+    silver, rules = lake.silver.require(), rules or lake.rules()
     settings = {"allowed": allowed.digest, "genders": dict(rules.genders), "cut": rules.cut_month}
     wanted = {"parts": silver.parts, "rules": settings}
     earlier = None if rebuild else lake.gold.current()
     built_from = earlier.notes() if earlier else {}
     if built_from == wanted:
+        lake.gold.point_at(earlier)
         return False
     periods = kept = None
     if built_from.get("rules") == settings:
@@ -93,6 +100,5 @@ def refresh_gold(
     rows = lake.silver.read_parts(silver.parts_of(periods))
     with lake.gold.publishing(run.stamp, **wanted) as release:
         write_release(release, rows, allowed, rules, kept)
-        release.write_allow_list(allowed.names())
     log.info("Published %s", release.folder.path)
     return True

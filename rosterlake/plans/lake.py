@@ -1,30 +1,39 @@
 """Everything that the jobs store, under one root folder."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import schema
+from rosterlake.rules import DEFAULT_RULES, Rules
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.layer import Layer
 from rosterlake.sources.releases import GoldFolder
 from rosterlake.sources.scratch import no_rows
 from rosterlake.sources.sheets import ReportFolder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Lake:
-    """``listing`` is the inbox as of the last successful run, ``ingested`` as last landed."""
+    """``listing`` is the inbox as of the last successful run, ``ingested`` as last landed.
+
+    ``erased`` holds the ids of the persons whose rows must stay out.
+    """
 
     bronze: Layer
     silver: Layer
     gold: GoldFolder
     listing: Layer
     ingested: Layer
+    erased: Layer
     manifest: ReportFolder
     refusals: ReportFolder
     audits: ReportFolder
     completeness: ReportFolder
+    refilings: ReportFolder
     logs: Folder
 
     @classmethod
@@ -35,18 +44,34 @@ class Lake:
             silver=Layer(root / "silver", schema.ddl(schema.SILVER_COLUMNS)),
             gold=GoldFolder(root / "gold"),
             listing=Layer(root / "listing", listed, by_period=False),
-            ingested=Layer(root / "ingested", listed, by_period=False),
+            ingested=Layer(root / "ingested", f"{listed}, first_year int", by_period=False),
+            erased=Layer(root / "erased", "id_pcte string", by_period=False),
             manifest=ReportFolder(root / "evidence/manifest", schema.MANIFEST_COLUMNS),
             refusals=ReportFolder(root / "evidence/refusals", schema.VERDICT_COLUMNS),
             audits=ReportFolder(root / "evidence/audit", schema.AUDIT_COLUMNS),
             completeness=ReportFolder(root / "evidence/completeness", schema.COMPLETENESS_COLUMNS),
+            refilings=ReportFolder(root / "evidence/refilings", schema.REFILING_COLUMNS),
             logs=root / "logs",
         )
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.logs.spark
+
+    def rules(self) -> Rules:
+        """The rules that the stored Silver and Gold were made under; at first the default ones."""
+        rules = DEFAULT_RULES
+        if aliases := self.silver.version().notes.get("aliases"):
+            rules = replace(rules, aliases={name: tuple(aliases[name]) for name in aliases})
+        release = self.gold.current()
+        if noted := release and release.notes().get("rules"):
+            rules = replace(rules, genders=noted["genders"], cut_month=noted["cut"])
+        return rules
+
     def layers(self) -> dict[str, DataFrame]:
         """Bronze, Silver, the current snapshot and its quarantine; an absent one is empty."""
         release = self.gold.current()
-        nothing = no_rows(self.logs.spark, schema.ddl(schema.QUARANTINE_COLUMNS))
+        nothing = no_rows(self.spark, schema.ddl(schema.QUARANTINE_COLUMNS))
         return {
             "bronze": self.bronze.read(),
             "silver": self.silver.read(),
@@ -57,7 +82,19 @@ class Lake:
     def retired_paths(self) -> list[str]:
         """Folders that no reader uses any more.
 
-        The jobs never delete. That is left to the storage's owner, at a time when no job runs.
+        Those of earlier jobs are for the storage's owner to delete, at a time when no job runs.
         """
-        stores = (self.bronze, self.silver, self.listing, self.ingested, self.gold)
-        return [path for store in stores for path in store.retired_paths()]
+        return [path for store in self._stores() for path in store.retired_paths()]
+
+    def reclaim(self) -> int:
+        """Remove the retired folders that were written through this object; return their bytes.
+
+        Current tables and the current release are untouched, but a frame that was read from an
+        earlier version can't be computed afterwards.
+        """
+        freed = sum(store.reclaim() for store in self._stores())
+        log.info("Freed %d bytes", freed)
+        return freed
+
+    def _stores(self) -> tuple[Layer | GoldFolder, ...]:
+        return self.bronze, self.silver, self.listing, self.ingested, self.erased, self.gold

@@ -18,18 +18,11 @@ from rosterlake.operators.deliveries import inventory, validate
 from rosterlake.operators.enrich import enrich
 from rosterlake.operators.reconcile import unpublished_rows
 from rosterlake.plans.audit import write_audit
-from rosterlake.plans.gold import export_cuts, refresh_gold, set_aside, yearly_cut
-from rosterlake.plans.lake import Lake
-from rosterlake.plans.roster import Roster, open_roster
+from rosterlake.plans.gold import refresh_gold, set_aside, yearly_cut
+from rosterlake.plans.roster import open_roster
 from rosterlake.schema import GOLD_COLUMNS, PERIOD, VERDICT_COLUMNS
 from rosterlake.sources.releases import cluster_index
-from rosterlake.sources.scratch import materialize
-
-
-def _lake_with_silver(roster: Roster) -> Lake:
-    lake = roster.new_lake()
-    lake.silver.replace(to_silver(roster.archive()))
-    return lake
+from rosterlake.sources.scratch import materialize, working_tables
 
 
 def inbox_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +49,18 @@ def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, stored by period: aliases resolved, text cleaned, dates parsed, blank ids dropped."""
-    return _lake_with_silver(open_roster(spark, data_dir)).silver.read()
+    return open_roster(spark, data_dir).lake_with_silver().silver.read()
 
 
 def period_extract(spark: SparkSession, data_dir: str, anio: int = 2024, mes: int = 9) -> DataFrame:
     """One period of the stored Silver layer, read without touching the others."""
-    return _lake_with_silver(open_roster(spark, data_dir)).silver.read({(anio, mes)})
+    return open_roster(spark, data_dir).lake_with_silver().silver.read({(anio, mes)})
 
 
 def roster_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver row with its person id, scope flag, gender, age and age band."""
     roster = open_roster(spark, data_dir)
-    return enrich(roster.silver(), roster.allowed)
+    return enrich(roster.silver(), roster.allowed, roster.rules)
 
 
 def duplicate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +71,8 @@ def duplicate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a Gold release, with quarantine and cuts, from stored Silver; return its snapshot."""
     roster = open_roster(spark, data_dir)
-    lake = _lake_with_silver(roster)
-    refresh_gold(lake, roster.allowed, roster.run)
+    lake = roster.lake_with_silver()
+    refresh_gold(lake, roster.allowed, roster.run, roster.rules)
     return lake.gold.current().snapshot()
 
 
@@ -89,23 +82,20 @@ def duplicate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = rank_distinct_rows(roster.silver())
     repeated = materialize(ranked.where((F.col("rn") > 1) | (F.col("copies") > 1)), "repeated")
     with roster.new_lake().gold.publishing(roster.run.stamp) as release:
-        set_aside(release, enrich(duplicates(repeated), roster.allowed))
+        set_aside(release, enrich(duplicates(repeated), roster.allowed, roster.rules))
     return release.quarantine()
 
 
 def september_cut_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's September roster, exported as a Parquet data set of its own."""
-    roster = open_roster(spark, data_dir)
-    with roster.new_lake().gold.publishing(roster.run.stamp) as release:
-        export_cuts(release, materialize(yearly_cut(roster.gold()), "cut"), sheets=False)
-    return release.cuts()
+    return open_roster(spark, data_dir).release_with_cuts().cuts()
 
 
 def september_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's September roster, exported as CSV files that each fit on one sheet."""
     roster = open_roster(spark, data_dir)
     with roster.new_lake().gold.publishing(roster.run.stamp) as release:
-        release.write_sheets(yearly_cut(roster.gold()))
+        release.write_sheets(yearly_cut(roster.gold(), roster.rules))
     return release.sheets()
 
 
@@ -120,23 +110,25 @@ def gold_sort_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, then reconcile the layers' row counts per period in a CSV report."""
     roster = open_roster(spark, data_dir)
-    lake = _lake_with_silver(roster)
-    with lake.gold.publishing(roster.run.stamp) as release:
-        release.write_snapshot(to_gold(lake.silver.read(), roster.allowed))
+    lake = roster.lake_with_silver()
+    gold = to_gold(lake.silver.read(), roster.allowed, roster.rules)
+    with working_tables(), lake.gold.publishing(roster.run.stamp) as release:
+        release.write_snapshot(materialize(gold, "gold"))
     return lake.audits.read(write_audit(lake, roster.bronze(), roster.allowed, roster.run))
 
 
 def missing_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period, the in-scope rows that the published Gold lacks once the inbox has landed."""
     roster = open_roster(spark, data_dir)
-    return unpublished_rows(to_silver(roster.updated_bronze()), roster.gold(), roster.allowed)
+    silver = to_silver(roster.updated_bronze(), roster.rules)
+    return unpublished_rows(silver, roster.gold(), roster.allowed)
 
 
 def gold_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold rows that landing the inbox adds, removes or files under another source."""
     roster = open_roster(spark, data_dir)
     touched = in_periods(periods_in(roster.delivery.accepted()))
-    now = to_gold(to_silver(roster.updated_bronze()), roster.allowed)
+    now = roster.gold_of(roster.updated_bronze())
     return snapshot_changes(roster.gold().where(touched), now.where(touched))
 
 
@@ -146,19 +138,19 @@ def gold_as_of(
     """Gold from only the files that had been ingested by ``as_of``."""
     roster = open_roster(spark, data_dir)
     known = lineage.known_by(roster.bronze(), roster.table("ingest_log"), as_of)
-    return to_gold(to_silver(known), roster.allowed).select(*GOLD_COLUMNS)
+    return roster.gold_of(known).select(*GOLD_COLUMNS)
 
 
 def period_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived periods, the layers each has reached, and the months never delivered."""
     roster = open_roster(spark, data_dir)
-    return lineage.catalog_periods(roster.bronze(), roster.gold())
+    return lineage.catalog_periods(roster.bronze(), roster.gold(), roster.rules)
 
 
 def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived file, its rows that were dropped, quarantined, out of scope or published."""
     roster = open_roster(spark, data_dir)
-    return lineage.account_for_rows(roster.bronze(), roster.allowed)
+    return lineage.account_for_rows(roster.bronze(), roster.allowed, roster.rules)
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,4 +162,5 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far late deliveries restated each centre's monthly figure."""
     roster = open_roster(spark, data_dir)
-    return lineage.restatements(roster.bronze(), roster.table("ingest_log"), roster.allowed)
+    manifest = roster.table("ingest_log")
+    return lineage.restatements(roster.bronze(), manifest, roster.allowed, roster.rules)

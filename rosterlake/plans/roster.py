@@ -11,13 +11,14 @@ from rosterlake.operators.conform import to_silver
 from rosterlake.operators.dedup import to_gold
 from rosterlake.operators.deliveries import Delivery
 from rosterlake.operators.enrich import AllowList
-from rosterlake.plans.bronze import list_inbox, upsert_files
+from rosterlake.plans.bronze import listing_of, survey, upsert_files
+from rosterlake.plans.gold import export_cuts, yearly_cut
 from rosterlake.plans.lake import Lake
-from rosterlake.rules import RunContext
+from rosterlake.rules import DEFAULT_RULES, Rules, RunContext
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.inbox import Inbox, TableInbox, TextInbox
 from rosterlake.sources.releases import Release
-from rosterlake.sources.scratch import materialize, scratch_path
+from rosterlake.sources.scratch import materialize, scratch_path, working_tables
 from rosterlake.sources.tables import read_archive, read_table, table_path
 
 # Queries on a folder of tables run under a fixed clock and identity, so that they are repeatable.
@@ -31,6 +32,7 @@ class Roster:
     spark: SparkSession
     folder: str
     run: RunContext = FIXED_RUN
+    rules: Rules = DEFAULT_RULES
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -47,10 +49,14 @@ class Roster:
         return read_archive(self.spark, table_path(self.folder, "bronze_roster"))
 
     def silver(self) -> DataFrame:
-        return to_silver(self.bronze())
+        return to_silver(self.bronze(), self.rules)
 
     def gold(self) -> DataFrame:
-        return to_gold(self.silver(), self.allowed)
+        return self.gold_of(self.bronze())
+
+    def gold_of(self, bronze: DataFrame) -> DataFrame:
+        """The Gold that other raw rows give under the same rules and allow-list."""
+        return to_gold(to_silver(bronze, self.rules), self.allowed, self.rules)
 
     def inbox(self) -> Inbox:
         return TableInbox(self.table("inbox_files"), self.table("inbox_lines"))
@@ -61,7 +67,7 @@ class Roster:
 
     def delivered(self) -> DataFrame:
         """The Bronze rows of the inbox alone."""
-        return materialize(self.delivery.bronze_rows(), "delivered")
+        return self.delivery.bronze_rows()
 
     def updated_bronze(self) -> DataFrame:
         """The archive as it will be once the inbox has landed."""
@@ -71,12 +77,24 @@ class Roster:
         """An empty lake in the session's shared working folder."""
         return Lake.at(self.spark, scratch_path(self.spark, "lake"))
 
+    def lake_with_silver(self) -> Lake:
+        lake = self.new_lake()
+        lake.silver.replace(to_silver(self.archive(), self.rules))
+        return lake
+
+    def release_with_cuts(self) -> Release:
+        with working_tables(), self.new_lake().gold.publishing(self.run.stamp) as release:
+            cut = materialize(yearly_cut(self.gold(), self.rules), "cut")
+            export_cuts(release, cut, sheets=False)
+        return release
+
 
 @dataclass(frozen=True, kw_only=True)
 class PublishedRoster(Roster):
     """The same from a lake, whose Silver and Gold are read as stored instead of computed again.
 
-    The inbox is the folder of the last run. Only ``id_reviews`` has to be put there as a table.
+    The rules are the lake's own, and the inbox is the folder of the last run. Only ``id_reviews``
+    has to be put there as a table.
     """
 
     lake: Lake
@@ -87,7 +105,7 @@ class PublishedRoster(Roster):
             "bronze_roster": self.lake.bronze.read,
             "ingest_log": self.lake.manifest.read,
             "seen_files": self.lake.listing.read,
-            "inbox_files": lambda: list_inbox(self.lake, self.inbox()),
+            "inbox_files": lambda: listing_of(self.delivery),
             "allowed_centres": self.release.allow_list,
         }
         return stored[name]() if name in stored else super().table(name)
@@ -105,6 +123,10 @@ class PublishedRoster(Roster):
         last_run = self.lake.listing.require().notes
         return TextInbox(Folder(self.spark, last_run["inbox"]), last_run["encoding"])
 
+    @cached_property
+    def delivery(self) -> Delivery:
+        return survey(self.lake, self.inbox(), self.run)
+
 
 def open_roster(spark: SparkSession, folder: str) -> Roster:
     """The lake in ``folder`` if Gold has been published there, else the tables in it."""
@@ -112,4 +134,4 @@ def open_roster(spark: SparkSession, folder: str) -> Roster:
     release = lake.gold.current()
     if release is None:
         return Roster(spark, folder)
-    return PublishedRoster(spark, folder, RunContext(), lake=lake, release=release)
+    return PublishedRoster(spark, folder, RunContext(), lake.rules(), lake=lake, release=release)

@@ -9,7 +9,8 @@ from rosterlake.sources.scratch import scratch_path
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that new deliveries use per period, including those Silver would ignore."""
-    return profiles.header_usage(open_roster(spark, data_dir).delivery)
+    roster = open_roster(spark, data_dir)
+    return profiles.header_usage(roster.delivery, roster.rules)
 
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misfiled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived files whose cut-off dates point to another period than their folder's."""
-    return files.misfiled(open_roster(spark, data_dir).bronze())
+    roster = open_roster(spark, data_dir)
+    return files.misfiled(roster.bronze(), roster.rules)
 
 
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which date formats each file uses, and how many of its dates are lost in parsing."""
-    return profiles.date_formats(open_roster(spark, data_dir).bronze())
+    roster = open_roster(spark, data_dir)
+    return profiles.date_formats(roster.bronze(), roster.rules)
 
 
 def date_checks(spark: SparkSession, data_dir: str, failures_path: str | None = None) -> DataFrame:

@@ -9,12 +9,14 @@ from rosterlake.reports import population, trends
 
 def september_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's deduplicated enrolments at every September cut, by gender and age band."""
-    return population.yearly_population(yearly_cut(open_roster(spark, data_dir).gold()))
+    roster = open_roster(spark, data_dir)
+    return population.yearly_population(yearly_cut(roster.gold(), roster.rules))
 
 
 def validated_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's September persons who have a right id and are accepted there alone."""
-    return population.validated_persons(yearly_cut(open_roster(spark, data_dir).gold()))
+    roster = open_roster(spark, data_dir)
+    return population.validated_persons(yearly_cut(roster.gold(), roster.rules))
 
 
 def population_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +31,14 @@ def tier_and_rejection_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many September enrolments would change band if age were counted in completed years."""
-    return population.band_shifts(yearly_cut(open_roster(spark, data_dir).gold()))
+    roster = open_roster(spark, data_dir)
+    return population.band_shifts(yearly_cut(roster.gold(), roster.rules))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of each centre's September roster, for checking by hand."""
-    return population.stratified_sample(yearly_cut(open_roster(spark, data_dir).gold()))
+    roster = open_roster(spark, data_dir)
+    return population.stratified_sample(yearly_cut(roster.gold(), roster.rules))
 
 
 def centre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import getpass
 import socket
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from rosterlake.schema import FIELDS, HEADER_ALIASES
@@ -31,6 +31,13 @@ class Rules:
         if not 1 <= self.cut_month <= 12:
             raise ValueError(f"cut_month must be 1 to 12, not {self.cut_month}")
 
+    def accepting(self, aliases: Iterable[tuple[str, str]]) -> "Rules":
+        """These rules with further pairs of field and header, ranked after the earlier ones."""
+        headers = dict(self.aliases)
+        for name, header in aliases:
+            headers[name] = tuple(dict.fromkeys((*headers[name], header)))
+        return replace(self, aliases=headers)
+
     @property
     def field_of_header(self) -> dict[str, str]:
         return {header: name for name, headers in self.aliases.items() for header in headers}

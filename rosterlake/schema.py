@@ -57,6 +57,7 @@ AUDIT_COLUMNS = (
     "pct",
 )
 COMPLETENESS_COLUMNS = (*PERIOD, "in_scope_rows", "missing_rows")
+REFILING_COLUMNS = (*FILE_KEY, "target", "outcome")
 
 # Values that reports count by.
 ACCEPTED, REJECTED = "ACEPTADO", "RECHAZADO"

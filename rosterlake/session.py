@@ -1,8 +1,11 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -48,3 +51,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in lent:
             spark.conf.unset(name)
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that one's idle cores serve the others.
+
+    All of them have ended when this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(16) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]

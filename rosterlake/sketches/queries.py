@@ -42,4 +42,4 @@ def approx_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     roster = open_roster(spark, data_dir)
     archive = FingerprintFilter(Folder(spark, scratch_path(spark, "fingerprint-filter")))
     archive.build(roster.silver())
-    return archive.screen(to_silver(roster.delivered()))
+    return archive.screen(to_silver(roster.delivered(), roster.rules))

@@ -3,7 +3,7 @@
 import copy
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from os import PathLike
 
@@ -50,8 +50,15 @@ class Folder:
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
 
-    def is_folder(self, name: str) -> bool:
-        return self._fs.getFileStatus(self._hadoop_path(self.join(name))).isDirectory()
+    def size(self, name: str) -> int:
+        """The bytes in all files below ``name``."""
+        return self._fs.getContentSummary(self._hadoop_path(self.join(name))).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that nothing has yet."""
+        source, target = (self._hadoop_path(self.join(each)) for each in (name, new_name))
+        if self.exists(new_name) or not self._fs.rename(source, target):
+            raise FileExistsError(self.join(new_name))
 
     def marked(self, marker: str) -> list[str]:
         """The names of the subfolders that hold a file called ``marker``, sorted."""
@@ -72,9 +79,9 @@ class Folder:
             stream.close()
 
     @contextmanager
-    def text_writer(self, name: str) -> Iterator[Callable[[str], None]]:
-        """Create a file and yield a function that adds text to it."""
-        stream = self._fs.create(self._hadoop_path(self.join(name)), False)
+    def text_writer(self, name: str, anew: bool = False) -> Iterator[Callable[[str], None]]:
+        """Create a file, or with ``anew`` start it again; yield a function that adds text to it."""
+        stream = self._fs.create(self._hadoop_path(self.join(name)), anew)
 
         def write(text: str) -> None:
             stream.write(text.encode())
@@ -90,6 +97,29 @@ class Folder:
         draft = f"_draft-{uuid.uuid4().hex}"
         with self.text_writer(draft) as write:
             write(text)
-        source, target = self._hadoop_path(self.join(draft)), self._hadoop_path(self.join(name))
-        if self.exists(name) or not self._fs.rename(source, target):
-            raise FileExistsError(self.join(name))
+        self.rename(draft, name)
+
+
+class OwnFolders:
+    """The subfolders that a running job has itself created in a folder: all that it may remove."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        self._names: set[str] = set()
+
+    def claim(self, name: str) -> str:
+        """Note a subfolder that is about to be created."""
+        if self._folder.exists(name):
+            raise FileExistsError(self._folder.join(name))
+        self._names.add(name)
+        return name
+
+    def free(self, unused: Iterable[str]) -> int:
+        """Remove those ``unused`` relative paths that are the job's own; return their bytes."""
+        folder, freed = self._folder, 0
+        for name in unused:
+            if name.partition("/")[0] in self._names:
+                freed += folder.size(name)
+                if not folder._fs.delete(folder._hadoop_path(folder.join(name)), True):
+                    raise OSError(f"{folder.join(name)} could not be removed")
+        return freed

@@ -6,25 +6,74 @@ Both give the same three frames:
 - the *lines* by ``file_id``, without line ends and without the empty ones;
 - the *shapes*, one row per file (``file_path`` and ``file_id``) and number of fields (``width``,
   null for broken quoting), with the count of such ``lines`` and the number and text of the first.
+  A folder's shapes also carry the file's ``checksum``, from the same pass over the text.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.delimited import field_count, without_carriage_return
-from rosterlake.schema import ddl
 from rosterlake.sources.folder import Folder, escape_glob
-from rosterlake.sources.scratch import no_rows
+from rosterlake.sources.scratch import materialize, no_rows
 from rosterlake.sources.sheets import BYTE_ORDER_MARK
 
 ROSTER_SUFFIX = ".txt"
 
+# A scan of more files than this is planned from the folder, rather than from a list of names.
+MAX_NAMED_FILES = 10_000
+
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+_ENTRIES = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
+
+
+def is_unreadable(path: Column) -> Column:
+    """Hadoop can't open a file with a colon in its name."""
+    return F.substring_index(path, "/", -1).contains(":")
+
+
+def in_hidden_folder(path: Column) -> Column:
+    """Spark's file sources pass over folders named ``_*`` or ``.*`` unless a path names them."""
+    return path.rlike(r"(\A|/)[._][^/]*/")
+
+
+def arrow_location(folder: Folder) -> tuple[str, str]:
+    """The URI of a folder's store as PyArrow knows it, and the folder's path there."""
+    store = re.match(_SCHEME_AND_HOST, folder.path)[0]
+    return re.sub("^s3a:", "s3:", store) + "/", folder.path.removeprefix(store)
+
+
+def _walk(folder: Folder) -> DataFrame:
+    """All files and folders below ``folder``, listed by the executors, a subfolder at a time."""
+    store, root = arrow_location(folder)
+
+    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, prefix = fs.FileSystem.from_uri(store)
+            base = f"{prefix.rstrip('/')}{root}/"
+            for batch in batches:
+                yield batch
+                for name in batch.filter(batch["is_folder"])["file_path"].to_pylist():
+                    found = system.get_file_info(fs.FileSelector(base + name, True, recursive))
+                    columns = [
+                        [entry.path[len(base) :] for entry in found],
+                        [entry.type == fs.FileType.Directory for entry in found],
+                        [entry.size for entry in found],
+                        [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found],
+                    ]
+                    yield pa.record_batch(columns, batch.schema)
+
+        return entries.mapInArrow(run, _ENTRIES)
+
+    start = F.struct(F.lit(""), F.lit(True), F.lit(None), F.lit(None)).cast(f"struct<{_ENTRIES}>")
+    top = descend(folder.spark.range(0, 1, 1, 1).select(F.inline(F.array(start))), False)
+    tasks = folder.spark.sparkContext.defaultParallelism
+    return descend(top.where(F.col("file_path") != "").repartition(tasks, "file_path"), True)
 
 
 class TableInbox:
@@ -62,7 +111,8 @@ class TableInbox:
 class TextInbox:
     """The ``*.txt`` files at any depth of a folder, or ``only`` some of them.
 
-    Files are split at line ends like any text input, so a huge one is read by many tasks.
+    The folder is listed once, when first needed, so a later look takes a new object. Files are
+    split at line ends like any text input, so a huge one is read by many tasks.
     ``encoding`` may be any that Spark's ``decode`` knows and that writes a line feed as one byte.
     Where UTF-8 is expected, a line in another encoding is a bad line, rather than a garbled record.
     """
@@ -74,10 +124,15 @@ class TextInbox:
         self.encoding = encoding
         self._only = only
 
+    def afresh(self) -> "TextInbox":
+        return TextInbox(self.folder, self.encoding, self._only)
+
     def narrowed_to(self, files: DataFrame) -> "TextInbox":
-        """An inbox that opens just ``files``. Spark plans a scan from a list of their names."""
-        paths = [row.file_path for row in files.select("file_path").collect()]
-        return TextInbox(self.folder, self.encoding, paths)
+        """An inbox that opens just ``files`` if they are few, else this one with all its files."""
+        named = files.select("file_path").limit(MAX_NAMED_FILES + 1).collect()
+        if len(named) > MAX_NAMED_FILES:
+            return self
+        return TextInbox(self.folder, self.encoding, [row.file_path for row in named])
 
     def relative_path(self, uri: Column) -> Column:
         """The path within the folder of a file that Spark reports by its encoded URI."""
@@ -87,27 +142,21 @@ class TextInbox:
 
     def listing(self) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_at`` in UTC; no file is opened."""
-        spark = self.folder.spark
-        if not self._roots:
-            return no_rows(spark, ddl(("file_path", "size_bytes", "modified_at")))
-        scan = self._reader("binaryFile").load(self._roots)
-        local_time = F.col("modificationTime").cast("timestamp_ntz")
-        sized = scan.select(
-            self.relative_path(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
-        )
-        # A scan has no row for a zero-byte file, but its index has the name.
-        names = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        paths = names.select(self.relative_path(F.col("uri")).alias("file_path"))
-        return paths.join(sized, "file_path", "left").fillna(0, ["size_bytes"])
+        files = self._entries.where(~F.col("is_folder")).drop("is_folder")
+        return files if self._only is None else files.where(F.col("file_path").isin(self._only))
 
     def lines(self) -> DataFrame:
         return self._text.where(F.col("line") != "").select("file_id", "line")
 
     def shapes(self) -> DataFrame:
-        """Lines are counted per file split, and numbered afterwards from the splits' totals."""
+        """Lines are counted per file split, and numbered afterwards from the splits' totals.
+
+        The checksum is a digest of the header and the multiset of lines. Those decide what a file
+        lands and, unlike its byte stream, can be summed split by split.
+        """
         line = F.col("line")
+        hashed = F.xxhash64(line)
+        halves = {"high": F.shiftright(hashed, 32), "low": hashed.bitwiseAND(0xFFFFFFFF)}
         width = F.when(line == "", 0).when(F.is_valid_utf8(line), field_count(line))
         in_split = (
             self._text.withColumn("place", F.monotonically_increasing_id())
@@ -116,16 +165,20 @@ class TextInbox:
                 F.count("*").alias("lines"),
                 F.min("place").alias("place"),
                 F.min_by("line", "place").alias("line"),
+                *(F.sum(bits).cast("decimal(20)").alias(half) for half, bits in halves.items()),
             )
         )
         by_split = Window.partitionBy("file_id").orderBy("split")
         before = F.sum("lines").over(by_split.rangeBetween(Window.unboundedPreceding, -1))
         start = F.min("place").over(by_split.rangeBetween(0, 0))
         line_no = F.coalesce(before, F.lit(0)) + F.col("place") - start + 1
+        digest = (F.min_by(hashed, "line_no"), *map(F.sum, halves))
+        checksum = F.concat_ws(":", *(part.over(Window.partitionBy("file_id")) for part in digest))
         return (
             in_split.withColumn("line_no", line_no)
             .where(~F.col("width").eqNullSafe(0))
-            .groupBy("file_id", "width")
+            .withColumn("checksum", checksum)
+            .groupBy("file_id", "checksum", "width")
             .agg(
                 F.sum("lines").alias("lines"),
                 F.min("line_no").alias("first_line_no"),
@@ -134,42 +187,25 @@ class TextInbox:
             .withColumn("file_path", self.relative_path(F.col("file_id")))
         )
 
-    def checksums(self) -> DataFrame:
-        """Per ``file_path``, a digest of the header and the multiset of lines.
-
-        Those decide what a file lands and, unlike its byte stream, can be summed split by split.
-        """
-        halves = {"high": F.shiftright("hash", 32), "low": F.col("hash").bitwiseAND(0xFFFFFFFF)}
-        totals = (F.sum(F.col(half).cast("decimal(20)")) for half in halves)
-        return (
-            self._text.withColumn("place", F.monotonically_increasing_id())
-            .where(F.col("line") != "")
-            .withColumn("hash", F.xxhash64("line"))
-            .groupBy("file_id", "split")
-            .agg(
-                F.min_by("hash", "place").alias("first"),
-                *(F.sum(bits).alias(half) for half, bits in halves.items()),
-            )
-            .groupBy("file_id")
-            .agg(F.concat_ws(":", F.min_by("first", "split"), *totals).alias("checksum"))
-            .select(self.relative_path(F.col("file_id")).alias("file_path"), "checksum")
-        )
+    @cached_property
+    def _entries(self) -> DataFrame:
+        """The text files that aren't hidden, and the folders that are."""
+        path = F.col("file_path")
+        hidden = F.substring_index(path, "/", -1).rlike(r"\A[._]")
+        is_text = path.endswith(ROSTER_SUFFIX)
+        wanted = F.when(F.col("is_folder"), hidden).otherwise(is_text & ~hidden)
+        return materialize(_walk(self.folder).where(wanted), "inbox-entries")
 
     @cached_property
     def _roots(self) -> list[str]:
         """The chosen files, or else the folder and those below it that Spark skips as hidden."""
         if self._only is not None:
-            return [escape_glob(self.folder.join(path)) for path in self._only]
-        roots, depth = [self.folder.path], ""
-        while self.folder.has_match(f"{depth}*"):
-            hidden = filter(self.folder.is_folder, self.folder.glob(f"{depth}[._]*"))
-            roots += map(self.folder.join, hidden)
-            depth += "*/"
-        return [escape_glob(root) for root in roots] if depth else []
-
-    def _reader(self, source: str) -> DataFrameReader:
-        reader = self.folder.spark.read.format(source)
-        return reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{ROSTER_SUFFIX}")
+            names = self._only
+        elif self.folder.exists():
+            names = ["", *(row.file_path for row in self._entries.where("is_folder").collect())]
+        else:
+            names = []
+        return [escape_glob(self.folder.join(name)) for name in names]
 
     @cached_property
     def _text(self) -> DataFrame:
@@ -180,8 +216,9 @@ class TextInbox:
         if self.encoding.upper() != "UTF-8":
             value = F.decode(value.cast("binary"), self.encoding)
         return (
-            self._reader("text")
-            .load(self._roots, lineSep="\n")
+            self.folder.spark.read.options(recursiveFileLookup=True)
+            .text(self._roots, lineSep="\n", pathGlobFilter=f"*{ROSTER_SUFFIX}")
+            .where(~is_unreadable(F.col("_metadata.file_name")))
             .select(
                 F.col("_metadata.file_path").alias("file_id"),
                 F.col("_metadata.file_block_start").alias("split"),

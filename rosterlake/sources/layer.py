@@ -9,20 +9,21 @@ has one writer at a time and any number of readers.
 import json
 import re
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.schema import PERIOD
-from rosterlake.sources.folder import Folder, escape_glob
+from rosterlake.sources.folder import Folder, OwnFolders, escape_glob
 from rosterlake.sources.scratch import no_rows
 
 Period = tuple[int, int]
+Step = Callable[[DataFrame], DataFrame]
 
-# A period, or an unpartitioned table, is gathered into one folder once it has this many.
+# The smaller folders of a period, or of an unpartitioned table, are gathered once it has this many.
 MAX_PARTS = 64
 
 
@@ -31,11 +32,6 @@ def period_of(part: str) -> Period:
     return int(year), int(month)
 
 
-def _crowded(parts: Collection[str]) -> set[str]:
-    loads = Counter(part.partition("/")[2] for part in parts)
-    return {part for part in parts if loads[part.partition("/")[2]] >= MAX_PARTS}
-
-
 @dataclass(frozen=True)
 class Version:
     """The folders that make up a table, and the writer's notes on what they were built from."""
@@ -44,18 +40,29 @@ class Version:
     parts: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def periods(self) -> set[Period]:
+        return set(map(period_of, self.parts))
+
     def parts_of(self, periods: Collection[Period] | None) -> list[str]:
         return [part for part in self.parts if periods is None or period_of(part) in periods]
 
 
 class Layer:
-    """A stored table, partitioned by period unless ``by_period`` is false."""
+    """A stored table, partitioned by period unless ``by_period`` is false.
 
-    def __init__(self, folder: Folder, schema: str, by_period: bool = True) -> None:
+    ``tidy`` may drop outdated rows from the folders that are being gathered.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: str, by_period: bool = True, tidy: Step = lambda rows: rows
+    ) -> None:
         self.folder = folder
         self.schema = schema
         self.by_period = by_period
+        self._tidy = tidy
         self._versions = folder / "_versions"
+        self._own = OwnFolders(folder)
 
     def version(self) -> Version:
         """The current version; number 0 if the table was never written."""
@@ -95,30 +102,63 @@ class Layer:
         base = self.version()
         self.swap(base, base.parts_of(periods), rows, notes)
 
-    def swap(self, base: Version, old: Iterable[str], rows: DataFrame, notes: Mapping) -> None:
-        """Commit the version after ``base``, with ``rows`` in place of the ``old`` folders."""
+    def _crowded(self, parts: Collection[str]) -> set[str]:
+        """The folders to gather. One that outweighs all smaller ones together is left alone, so a
+        row is rewritten only when its folder at least doubles."""
+        by_period, crowded = defaultdict(list), set()
+        for part in parts:
+            by_period[part.partition("/")[2]].append(part)
+        for folders in by_period.values():
+            if len(folders) >= MAX_PARTS:
+                sizes = sorted((self.folder.size(part), part) for part in folders)
+                while len(sizes) > 2 and 2 * sizes[-1][0] > sum(size for size, _ in sizes):
+                    sizes.pop()
+                crowded.update(part for _, part in sizes)
+        return crowded
+
+    def _write(self, load: str, rows: DataFrame) -> list[str]:
+        """Add rows to a load that isn't committed yet, and return all of its folders."""
+        levels = PERIOD if self.by_period else None
+        rows.write.parquet(self.folder.join(load), mode="append", partitionBy=levels)
+        return self.folder.glob(f"{load}/anio=*/mes=*") if self.by_period else [load]
+
+    def swap(
+        self,
+        base: Version,
+        old: Iterable[str],
+        rows: DataFrame,
+        notes: Mapping,
+        further_rows: Step | None = None,
+    ) -> None:
+        """Commit the version after ``base``, with ``rows`` in place of the ``old`` folders.
+
+        ``further_rows`` is shown what has been written, and gives rows for the same commit.
+        """
         kept = {*base.parts} - {*old}
-        if crowded := _crowded(kept):
-            gathered = self.read_parts(crowded).drop("part")
+        if crowded := self._crowded(kept):
+            gathered = self._tidy(self.read_parts(crowded).drop("part"))
             rows = rows.unionByName(gathered.hint("rebalance", *(PERIOD if self.by_period else ())))
-        load = f"load=v{base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        if self.by_period:
-            rows.write.partitionBy(*PERIOD).parquet(self.folder.join(load))
-            written = self.folder.glob(f"{load}/anio=*/mes=*")
-        else:
-            rows.write.parquet(self.folder.join(load))
-            written = [load]
+        load = self._own.claim(f"load=v{base.number + 1:06d}-{uuid.uuid4().hex[:8]}")
+        written = self._write(load, rows)
+        if further_rows:
+            written = self._write(load, further_rows(self.read_parts(written)))
         version = Version(base.number + 1, sorted(kept - crowded | {*written}), dict(notes))
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
-    def retired_paths(self) -> list[str]:
-        """Folders that the current version doesn't use: replaced ones and unfinished writes."""
+    def _unused(self) -> list[str]:
         live = set(self.version().parts)
         live_loads = {part.split("/")[0] for part in live}
-        retired = [load for load in self.folder.glob("load=*") if load not in live_loads]
-        retired += [
+        loads = [load for load in self.folder.glob("load=*") if load not in live_loads]
+        return loads + [
             part
             for part in self.folder.glob("load=*/anio=*/mes=*")
             if part not in live and part.split("/")[0] in live_loads
         ]
-        return [self.folder.join(name) for name in retired]
+
+    def retired_paths(self) -> list[str]:
+        """Folders that the current version doesn't use: replaced ones and unfinished writes."""
+        return list(map(self.folder.join, self._unused()))
+
+    def reclaim(self) -> int:
+        """Remove the retired folders that this very object wrote; return the bytes freed."""
+        return self._own.free(self._unused())

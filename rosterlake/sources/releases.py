@@ -3,24 +3,28 @@
 A release holds the snapshot, the duplicate quarantine and the yearly cuts of one run. They become
 visible together, and the earlier snapshot, quarantine and cuts are retired together::
 
+    gold/CURRENT
     gold/roster_241216_0830/snapshot/part-*.parquet
                            /quarantine/part-*.parquet
-                           /cuts/year=2024/part-*.parquet
-                           /sheets/year=2024/part-*.csv
+                           /cuts/year=2024/cut_2024_00001.parquet
+                           /sheets/year=2024/cut_2024_00001.csv
                            /allow_list/part-*.parquet
                            /_PUBLISHED
 """
 
+import itertools
 import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.schema import FIELDS, GOLD_COLUMNS, PERIOD, QUARANTINE_COLUMNS, ddl
-from rosterlake.sources.folder import Folder, escape_glob
+from rosterlake.session import together
+from rosterlake.sources.folder import Folder, OwnFolders, escape_glob
 from rosterlake.sources.scratch import no_rows
 from rosterlake.sources.sheets import DAY_FORMAT, SHEET_ROWS, read_sheets, sheet_writer
 
@@ -33,6 +37,7 @@ _SNAPSHOT_OPTIONS = {
 }
 _RELEASE_NAME = re.compile(r"roster_(\d{6}_\d{4})(_\d{4})?")
 _PUBLISHED, _RETIRED = "_PUBLISHED", "_RETIRED"
+_POINTER = "CURRENT"
 
 
 def cluster_sort(gold: DataFrame) -> DataFrame:
@@ -93,10 +98,22 @@ class Release:
     def write_cuts(self, cut: DataFrame) -> None:
         writer = _by_year(cut).write.option("compression", "zstd")
         writer.partitionBy("year").parquet(self.folder.join("cuts"))
+        self._name_by_year("cuts", "parquet")
 
     def write_sheets(self, cut: DataFrame, sheet_rows: int = SHEET_ROWS) -> None:
         writer = sheet_writer(_by_year(cut), DAY_FORMAT, sheet_rows)
         writer.partitionBy("year").save(self.folder.join("sheets"))
+        self._name_by_year("sheets", "csv")
+
+    def _name_by_year(self, output: str, suffix: str) -> None:
+        """Put the year into the names of the files just written, for when they are handed on."""
+        files = self.folder.glob(f"{output}/year=*/part-*.{suffix}")
+        renames = []
+        for year, of_year in itertools.groupby(files, lambda file: re.split("[=/]", file)[2]):
+            for number, file in enumerate(of_year, 1):
+                name = f"{output}/year={year}/cut_{year}_{number:05d}.{suffix}"
+                renames.append(partial(self.folder.rename, file, name))
+        together(self.folder.spark, *renames)
 
     def write_allow_list(self, names: DataFrame) -> None:
         names.write.parquet(self.folder.join("allow_list"))
@@ -138,20 +155,31 @@ class GoldFolder:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
+        self._own = OwnFolders(folder)
 
     def draft(self, stamp: str) -> Release:
         """A new release that no reader sees until it is finished."""
-        return Release(self.folder, self.folder.unused_name(f"roster_{stamp}"))
+        return Release(self.folder, self._own.claim(self.folder.unused_name(f"roster_{stamp}")))
 
     @contextmanager
     def publishing(self, stamp: str, **notes) -> Iterator[Release]:
-        """Yield a draft to fill. If that succeeds, make it current and retire the earlier ones."""
+        """Yield a draft to fill. If that succeeds, make it current and retire the earlier ones.
+
+        The file ``CURRENT`` then holds its name, for people and programs that browse the folder.
+        """
         release = self.draft(stamp)
         yield release
         release.finish(**notes)
         for name in self._live():
             if name != release.name:
                 (self.folder / name).create_text(_RETIRED, release.name)
+        self.point_at(release)
+
+    def point_at(self, release: Release) -> None:
+        text = f"{release.name}\n"
+        if not self.folder.exists(_POINTER) or self.folder.read_text(_POINTER) != text:
+            with self.folder.text_writer(_POINTER, anew=True) as write:
+                write(text)
 
     def current(self) -> Release | None:
         """The finished release with the greatest name, whatever its files' times."""
@@ -167,8 +195,19 @@ class GoldFolder:
 
     def retired_paths(self) -> list[str]:
         """Releases that were retired or never finished."""
-        names = set(filter(_RELEASE_NAME.fullmatch, self.folder.glob("roster_*")))
-        return [self.folder.join(name) for name in sorted(names - self._live())]
+        return list(map(self.folder.join, self._unused()))
+
+    def reclaim(self) -> int:
+        """Remove the retired releases that this very object wrote; return the bytes freed."""
+        return self._own.free(self._unused())
+
+    def releases(self) -> list[Release]:
+        """All that take up space: current, retired and unfinished ones."""
+        names = filter(_RELEASE_NAME.fullmatch, self.folder.glob("roster_*"))
+        return [Release(self.folder, name) for name in names]
+
+    def _unused(self) -> list[str]:
+        return sorted({release.name for release in self.releases()} - self._live())
 
     def _live(self) -> set[str]:
         finished = set(filter(_RELEASE_NAME.fullmatch, self.folder.marked(_PUBLISHED)))

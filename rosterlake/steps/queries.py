@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions import dates, demographics, identity, periods, text
 from rosterlake.operators import conform, dedup, reconcile
-from rosterlake.plans.gold import yearly_cut
 from rosterlake.plans.roster import Roster, open_roster
 from rosterlake.schema import ARCHIVE_COLUMNS, DATE_FIELDS, FIELDS, FILE_KEY, OTHER_FIELDS, PERIOD
 
@@ -18,8 +17,8 @@ def _tally(rows: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def _raw_values(roster: Roster, fields: list[str]) -> DataFrame:
-    values = conform.resolve_aliases(roster.bronze()).unpivot([], fields, "campo", "raw_value")
-    return _tally(values, "campo", "raw_value")
+    raw = conform.resolve_aliases(roster.bronze(), roster.rules)
+    return _tally(raw.unpivot([], fields, "campo", "raw_value"), "campo", "raw_value")
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +34,14 @@ def union_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row with its nine fields chosen, but not yet cleaned."""
-    return conform.resolve_aliases(open_roster(spark, data_dir).bronze())
+    roster = open_roster(spark, data_dir)
+    return conform.resolve_aliases(roster.bronze(), roster.rules)
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row cleaned and typed, before those without an id are dropped."""
-    return conform.conform(open_roster(spark, data_dir).bronze())
+    roster = open_roster(spark, data_dir)
+    return conform.conform(roster.bronze(), roster.rules)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,9 @@ def person_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender word in Silver and its label."""
-    words = _tally(open_roster(spark, data_dir).silver(), "genero")
-    return words.withColumn("genero_normalizado", demographics.normalize_gender(F.col("genero")))
+    roster = open_roster(spark, data_dir)
+    label = demographics.normalize_gender(F.col("genero"), roster.rules.genders)
+    return _tally(roster.silver(), "genero").withColumn("genero_normalizado", label)
 
 
 def age_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,19 +114,21 @@ def keep_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that the quarantine would take."""
-    repeats = F.count("*") - F.count_distinct(F.unhex(identity.row_fingerprint()), *PERIOD)
-    return open_roster(spark, data_dir).silver().agg(repeats.alias("duplicates"))
+    ranked = dedup.rank_distinct_rows(open_roster(spark, data_dir).silver())
+    return dedup.duplicates(ranked).agg(F.count("*").alias("duplicates"))
 
 
 def list_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods that Silver has, with their labels."""
-    found = _tally(open_roster(spark, data_dir).silver(), *PERIOD)
+    """The periods that the stored Silver has, with their labels."""
+    silver = open_roster(spark, data_dir).lake_with_silver().silver
+    found = _tally(silver.read(silver.version().periods), *PERIOD)
     return found.withColumn("periodo", periods.period_label())
 
 
 def cut_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that get a September cut, in order."""
-    return yearly_cut(open_roster(spark, data_dir).gold()).select("anio").distinct().orderBy("anio")
+    years = open_roster(spark, data_dir).release_with_cuts().cut_years()
+    return spark.range(1).select(F.explode(F.lit(years).cast("array<int>")).alias("anio"))
 
 
 def align_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from rosterlake.plans import sql
 from rosterlake.schema import ARCHIVE_COLUMNS, VERDICT_COLUMNS
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.inbox import TextInbox
-from tests.compare import ask, assert_same_rows, file_texts, rows_of
+from rosterlake.sources.scratch import materialize
+from tests.compare import ask, assert_same_rows, file_texts, plan_of, rows_of
 from tests.made_up import SOUTH, write_files
 
 
@@ -31,6 +32,13 @@ def test_files_are_checked_and_parsed_alike_however_they_are_split(
     assert_same_rows(landed, ask(awkward, f"FROM {sql.LANDED}"))
 
 
+def test_checking_and_landing_scan_the_text_once_each(spark, inbox_dir):
+    delivery = Delivery.check(TextInbox(Folder(spark, inbox_dir)), 2024)
+    rows = delivery.plain_rows()
+    steps = delivery.inbox.shapes(), rows, delivery.header_rows(materialize(rows, "rows"))
+    assert [plan_of(step).count("FileScan text") for step in steps] == [1, 1, 0]
+
+
 def test_a_bad_line_deep_in_a_split_file_gets_its_true_number(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 1_000)
     write_files(tmp_path, {"a.txt": "\n" * 1_500 + "RUN,DV\n" + "1,2\n\n" * 900 + "3\n1,2\n4\n"})
@@ -43,8 +51,9 @@ def test_a_narrowed_inbox_opens_exactly_the_named_files(spark, inbox_dir):
     chosen = inbox.listing().where("file_path RLIKE '[*%]|_old|empty'")
     narrowed = inbox.narrowed_to(chosen)
     assert rows_of(narrowed.listing()) == rows_of(chosen)
-    expected = inbox.checksums().join(chosen, "file_path", "left_semi")
-    assert rows_of(narrowed.checksums()) == rows_of(expected)
+    shapes = narrowed.shapes()
+    expected = inbox.shapes().join(chosen, "file_path", "left_semi").select(shapes.columns)
+    assert rows_of(shapes) == rows_of(expected)
 
 
 def test_unknown_headers_keep_their_values_in_any_encoding(spark, tmp_path):
@@ -61,6 +70,6 @@ def test_checksums_differ_exactly_when_files_would_land_other_rows(spark, tmp_pa
     different = ["RUN\n1\n2\n", "1\nRUN\n2\n", "RUN\n1\n3\n", "RUN\n1\n2\n2\n2\n"]
     texts = [*different, "RUN\r\n2\n\n1"]
     write_files(tmp_path, {f"{number}.txt": text for number, text in enumerate(texts)})
-    checksums = TextInbox(Folder(spark, tmp_path)).checksums()
+    checksums = TextInbox(Folder(spark, tmp_path)).shapes().select("file_path", "checksum")
     sums = [row.checksum for row in sorted(checksums.collect())]
     assert len(set(sums)) == len(different) and sums[0] == sums[-1]
