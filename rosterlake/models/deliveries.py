@@ -16,11 +16,8 @@ from rosterlake.operators.conform import conform, has_id
 from rosterlake.operators.deliveries import Delivery
 from rosterlake.rules import DEFAULT_RULES, FEMALE, Rules
 from rosterlake.schema import ACCEPTED, FILE_KEY, REJECTED, TIERS
-from rosterlake.sources.scratch import materialize
 
 SUSPECT_SCORE = 5.0
-# Even a huge file counts as at most this many independent rows: centres differ a little for real.
-MAX_INDEPENDENT_ROWS = 200
 
 
 def _signals(rules: Rules) -> dict[str, Column]:
@@ -77,12 +74,20 @@ def signal_shares(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def learn_norms(archived: DataFrame) -> DataFrame:
     """Per signal, its ``usual`` share and the ``correlation`` between rows of one file.
 
-    This is the beta-binomial model, fitted by its moments.
+    This is the beta-binomial model, fitted by its moments. Weighing files by their rows tells how
+    the large ones differ. Weighing them alike also hears the small ones, but so noisily that only
+    what exceeds three standard errors is believed. The greater of the two spreads counts.
     """
-    usual = (F.sum("shown") + 0.5) / (F.sum("rows") + 1)
-    spread = F.avg(F.col("share") ** 2) - 2 * usual * F.avg("share") + usual**2
-    correlation = spread / (usual * (1 - usual)) - F.avg(1 / F.col("rows"))
-    bounded = F.least(F.greatest(correlation, F.lit(1 / MAX_INDEPENDENT_ROWS)), F.lit(1.0))
+    rows, share, files = F.col("rows").cast("double"), F.col("share"), F.count("*")
+    usual = (F.sum("shown") + 0.5) / (F.sum(rows) + 1)
+
+    def scatter(weight: Column) -> Column:
+        squares = F.sum(weight * share**2) - 2 * usual * F.sum(weight * share)
+        return (squares + usual**2 * F.sum(weight)) / (usual * (1 - usual))
+
+    by_rows = F.try_divide(scatter(rows) - files + 1, F.sum(rows) - F.sum(rows**2) / F.sum(rows))
+    by_files = (scatter(F.lit(1.0)) - F.sum(1 / rows) - 3 * F.sqrt(F.sum(2 / rows**2))) / files
+    bounded = F.least(F.greatest(by_rows, by_files, F.lit(0.0)), F.lit(1.0))
     return archived.groupBy("signal").agg(usual.alias("usual"), bounded.alias("correlation"))
 
 
@@ -100,7 +105,7 @@ def score_deliveries(
     score = F.coalesce(F.sqrt(2 * independent_rows * divergence), F.lit(0.0))
     one_row_per_signal = F.broadcast(learn_norms(signal_shares(bronze, rules)))
     return (
-        signal_shares(materialize(delivery.bronze_rows(), "delivered"), rules)
+        signal_shares(delivery.bronze_rows(), rules)
         .join(one_row_per_signal, "signal", "left")
         .groupBy(*FILE_KEY)
         .agg(F.max(F.struct(score.alias("score"), "signal", "share", "usual")).alias("worst"))

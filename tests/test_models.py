@@ -23,7 +23,7 @@ from rosterlake.sources.folder import Folder
 from rosterlake.sources.inbox import TextInbox
 from rosterlake.sources.scratch import materialize
 from tests.compare import ask, assert_same_rows, on_tables, rows_of
-from tests.made_up import NORTH, check_digit, frame, write_files
+from tests.made_up import NORTH, bronze, check_digit, frame, write_files
 
 
 def area_under_curve(score: pd.Series, outcome: pd.Series) -> float:
@@ -162,3 +162,23 @@ def test_swapped_columns_and_shifted_populations_are_suspect(spark, medium, tmp_
     suspects = {row.file_path: row.signal for row in scores if row.is_suspect}
     assert suspects.pop("112024/swapped.txt") in ("unknown_gender", "unknown_tier")
     assert suspects == {"112024/elderly.txt": "from_65"} and len(scores) == 3
+
+
+def test_a_large_file_is_suspect_for_a_shift_of_ten_points(spark, tmp_path):
+    dice = random.Random(4)
+
+    def genders(count: int, female: float) -> list[str]:
+        return dice.choices("FM", (female, 1 - female), k=count)
+
+    sizes = [4000] * 8 + [5] * 100
+    archive = [
+        {"run": "1", "genero": gender, "anio": 2024, "mes": 1, "source_file": f"{number}.txt"}
+        for number, size in enumerate(sizes)
+        for gender in genders(size, 0.5)
+    ]
+    delivered = {"usual": (20_000, 0.5), "shifted": (4000, 0.6), "small": (30, 0.6)}
+    texts = {name: "\n1,".join(["RUN,GENERO", *genders(*mix)]) for name, mix in delivered.items()}
+    write_files(tmp_path, {f"{name}.txt": text for name, text in texts.items()})
+    delivery = Delivery.check(TextInbox(Folder(spark, tmp_path)), 2024)
+    suspects = score_deliveries(bronze(spark, archive), delivery).where("is_suspect")
+    assert suspects.select("file_path", "signal").collect() == [("shifted.txt", "female")]
