@@ -1,5 +1,6 @@
 """Landing roster files in Bronze and Silver as they arrive."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,62 +10,92 @@ from rosterlake.operators.deliveries import OK, SUPERSEDED, Delivery
 from rosterlake.plans.bronze import land
 from rosterlake.plans.lake import Lake
 from rosterlake.plans.silver import refresh_silver
-from rosterlake.rules import DEFAULT_RULES, Rules, RunContext
+from rosterlake.rules import Rules, RunContext
 from rosterlake.schema import FILE_KEY, ddl
 from rosterlake.sources.folder import Folder, escape_glob
-from rosterlake.sources.inbox import ROSTER_SUFFIX, TextInbox
+from rosterlake.sources.inbox import ROSTER_SUFFIX, TextInbox, in_hidden_folder
+from rosterlake.sources.layer import Layer
+from rosterlake.sources.scratch import materialize
 from rosterlake.streaming.job import StreamJob
 
+_JOB_ID = "job_id"
+
 
 class InboxIngest(StreamJob):
-    """Lands each new file of a watched folder once; its table is the list of landed files.
+    """Lands each new file of a watched folder once; its result is the list of landed files.
 
     Files must appear whole, and one that is edited in place isn't noticed; the batch run is for
-    that. Zero-byte files, which land nothing, never show in Spark's file stream and go unreported.
+    that. Several jobs may take turns on one lake.
     """
 
-    schema = ddl(("file_path", *FILE_KEY))
+    schema = ddl(("file_path", *FILE_KEY, "verdict"))
 
     def __init__(
         self,
         folder: Folder,
         inbox: TextInbox,
         lake: Lake,
-        rules: Rules = DEFAULT_RULES,
+        rules: Rules | None = None,
         clock: Callable[[], RunContext] = RunContext,
     ) -> None:
         super().__init__(folder)
         self.inbox, self.lake, self.rules, self.clock = inbox, lake, rules, clock
+        self._claims = Layer(folder / "claims", "file_path string", by_period=False)
+        if not folder.exists(_JOB_ID):
+            folder.create_text(_JOB_ID, uuid.uuid4().hex)
+        self._job_id = folder.read_text(_JOB_ID)
 
-    def arrivals(self, files_per_batch: int = 10_000, hidden_levels: int = 4) -> DataFrame:
+    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
         """The stream of new files to :meth:`start` on, however old their modification times.
 
-        Spark skips folders named ``_*`` or ``.*`` unless the path names them, which it does here
-        for the top ``hidden_levels`` levels. Other folders are searched to any depth.
+        Only names are streamed. The files are then read in splits, like any other delivery. Spark's
+        file stream shows neither zero-byte files nor those in hidden folders, so every batch also
+        lists the inbox, and a null name at each trigger sees to it that there is a batch.
         """
-        roots = [".", *("*/" * level + "[._]*" for level in range(hidden_levels))]
-        return (
-            self.folder.spark.readStream.format("binaryFile")
+        spark = self.folder.spark
+        files = (
+            spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length long, content binary")
             .options(recursiveFileLookup=True, pathGlobFilter=f"*{ROSTER_SUFFIX}")
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
-            .load(f"{escape_glob(self.inbox.folder.path)}/{{{','.join(roots)}}}")
+            .load(escape_glob(self.inbox.folder.path))
+            .select(self.inbox.relative_path(F.col("_metadata.file_path")).alias("file_path"))
         )
+        triggers = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return files.union(triggers.select(F.lit(None).cast("string")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Only names are streamed. The files are then read in splits, like any other delivery."""
-        path = self.inbox.relative_path(F.col("_metadata.file_path"))
-        return stream.select(path.alias("file_path"))
+        return stream
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("verdict") == OK).drop("verdict")
+
+    def _claim(self, batch: DataFrame, batch_id: int, inbox: TextInbox) -> bool:
+        """Settle which files a batch takes, so that a replay takes the same. False if none."""
+        if self._claims.version().notes.get("batch_id") == batch_id:
+            return True
+        unseen = (F.col("size_bytes") == 0) | in_hidden_folder(F.col("file_path"))
+        found = batch.dropna().union(inbox.listing().where(unseen).select("file_path")).distinct()
+        new = materialize(found.join(self.table.read(), "file_path", "left_anti"), "arrived")
+        if new.isEmpty():
+            return False
+        self._claims.replace(new, batch_id=batch_id)
+        self._claims.reclaim()
+        return True
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        run = self.clock()
-        checked = Delivery.check(self.inbox.narrowed_to(batch), run.started_at.year, batch)
+        run, inbox = self.clock(), self.inbox.afresh()
+        if not self._claim(batch, batch_id, inbox):
+            return
+        claimed = self._claims.read()
+        checked = Delivery.check(inbox.narrowed_to(claimed), run.started_at.year, claimed)
         landed = self.read().groupBy(*FILE_KEY).agg(F.max("file_path").alias("landed_path"))
         outranked = (F.col("verdict") == OK) & (F.col("landed_path") > F.col("file_path"))
         files = checked.files.join(landed, list(FILE_KEY), "left").withColumn(
             "verdict", F.when(outranked, SUPERSEDED).otherwise(F.col("verdict"))
         )
-        delivery = Delivery(checked.inbox, files)
-        land(self.lake, delivery, run, f"stream-{batch_id:08d}")
+        delivery = Delivery(checked.inbox, materialize(files, "verdicts"))
+        land(self.lake, delivery, run, f"stream-{self._job_id}-{batch_id:08d}")
         refresh_silver(self.lake, self.rules)
-        self.table.append(delivery.accepted().select("file_path", *FILE_KEY), batch_id=batch_id)
+        seen = delivery.files.select("file_path", *FILE_KEY, "verdict")
+        self.table.append(seen, batch_id=batch_id)

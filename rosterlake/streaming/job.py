@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlake.session import default_settings
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.layer import Layer
+from rosterlake.sources.scratch import working_tables
 
 # Without a watermark the state only grows, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -44,7 +45,11 @@ class StreamJob(ABC):
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self.table = Layer(folder / "table", self.schema, self.by_period)
+        self.table = Layer(folder / "table", self.schema, self.by_period, self.current)
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """Those of some stored rows that no other among them has made obsolete."""
+        return stored
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -73,7 +78,8 @@ class StreamJob(ABC):
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch, unless it is replayed after a stop and the table already has it."""
         if batch_id > self.table.version().notes.get("batch_id", -1):
-            self.merge(batch, batch_id)
+            with working_tables():
+                self.merge(batch, batch_id)
         else:
             # Spark saves a batch's state only if its rows are computed.
             batch.write.format("noop").mode("append").save()

@@ -39,31 +39,40 @@ class LiveGold(RowStreamJob):
 
     Both are selections from one ranked table, so a displaced row leaves Gold and enters the
     quarantine in the same commit. A batch is ranked with just the stored rows that it repeats, and
-    only the folders that hold those are rewritten.
+    appends just the fingerprints that it brought. They revise the earlier rows of those, which
+    readers pass over until the table gathers their folders.
     """
 
-    schema = f"{ddl(QUARANTINE_COLUMNS)}, copies bigint"
+    schema = f"{ddl(QUARANTINE_COLUMNS)}, copies bigint, batch bigint, revises boolean"
     by_period = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return to_silver(stream, self.rules).withColumn("row_hash", row_fingerprint())
 
+    def current(self, stored: DataFrame) -> DataFrame:
+        key = list(FINGERPRINT_KEY)
+        revised = stored.where("revises").groupBy(key).agg(F.max("batch").alias("latest"))
+        latest = F.col("batch") >= F.coalesce("latest", "batch")
+        return stored.join(revised, key, "left").where(latest).select(stored.columns)
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        base, key = self.table.version(), list(FINGERPRINT_KEY)
+        key = list(FINGERPRINT_KEY)
         arrived = materialize(batch, "arrived").withColumn("copies", F.lit(1))
-        stored = self.table.read_parts(base.parts_of(periods_in(arrived)))
+        stored = self.table.read(periods_in(arrived))
         rivals = materialize(stored.join(arrived.select(key).distinct(), key, "semi"), "rivals")
-        stale = [row.part for row in rivals.select("part").distinct().collect()]
-        kept = self.table.read_parts(stale).join(rivals, key, "anti").drop("part")
-        ranked = rank_distinct_rows(arrived.unionByName(rivals.select(arrived.columns)), "copies")
-        changed = enrich(ranked.hint("rebalance", *PERIOD), self.allowed, self.rules)
-        self.table.swap(base, stale, changed.unionByName(kept), {"batch_id": batch_id})
+        contenders = arrived.unionByName(self.current(rivals).select(arrived.columns))
+        ranked = rank_distinct_rows(contenders, "copies").hint("rebalance", *PERIOD)
+        repeated = (F.col("rn") > 1) | (F.col("copies") > 1)
+        marks = {"batch": F.lit(batch_id).cast("long"), "revises": repeated}
+        changed = enrich(ranked, self.allowed, self.rules).withColumns(marks)
+        self.table.append(changed, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return first_ranked(self.table.read()).where(is_in_scope()).select(*GOLD_COLUMNS)
+        survivors = first_ranked(self.current(self.table.read()))
+        return survivors.where(is_in_scope()).select(*GOLD_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return duplicates(self.table.read()).select(*QUARANTINE_COLUMNS)
+        return duplicates(self.current(self.table.read())).select(*QUARANTINE_COLUMNS)
 
 
 class RunningAudit(RowStreamJob):
@@ -144,6 +153,7 @@ class SecondCentreAlerts(RowStreamJob):
     """One alert per person and period, appended in the batch that brings their second centre."""
 
     schema = "id_pcte string, anio int, mes int, centre_a string, centre_b string"
+    by_period = True
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -155,5 +165,6 @@ class SecondCentreAlerts(RowStreamJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = materialize(batch, "alerts").join(self.read(), ["id_pcte", *PERIOD], "left_anti")
-        self.table.append(alerts, batch_id=batch_id)
+        alerts = materialize(batch, "alerts")
+        new = alerts.join(self.table.read(periods_in(alerts)), ["id_pcte", *PERIOD], "left_anti")
+        self.table.append(new.hint("rebalance", *PERIOD), batch_id=batch_id)

@@ -1,61 +1,107 @@
 """Watching the ingest manifest, and grouping its entries into the runs that wrote them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.general import total
+from rosterlake.operators.calendar import periods_in
 from rosterlake.operators.manifest import LOGGED_FILE
-from rosterlake.operators.skew import lookup_join
+from rosterlake.operators.skew import Lookup, lookup_join
+from rosterlake.schema import PERIOD, ddl
+from rosterlake.sources.folder import Folder
+from rosterlake.sources.layer import Layer
 from rosterlake.sources.scratch import materialize
 from rosterlake.streaming.job import StreamJob
 
 GAP_MINUTES = 30
 
+_TALLY = "struct<entries: bigint, first: timestamp_ntz, last: timestamp_ntz, rows_read: bigint>"
+_TALLIES = f"slot bigint, {ddl(LOGGED_FILE)}, tally {_TALLY}, {ddl(PERIOD)}"
+
+
+def _slot(time: str) -> Column:
+    hours = F.unix_date(F.col(time).cast("date")).cast("long") * 24 + F.hour(time)
+    return F.floor((hours * 60 + F.minute(time)) / GAP_MINUTES)
+
+
+def _month_of(slot: Column) -> dict[str, Column]:
+    day = F.date_from_unix_date(F.floor(slot * GAP_MINUTES / (24 * 60)).cast("int"))
+    return {"anio": F.year(day), "mes": F.month(day)}
+
+
+def _newest(tallies: DataFrame) -> DataFrame:
+    """A tally only grows, so that with the most entries is the current one."""
+    return tallies.groupBy("slot", *LOGGED_FILE, *PERIOD).agg(F.max("tally").alias("tally"))
+
+
+def _runs_of(tallies: DataFrame) -> DataFrame:
+    in_time = Window.orderBy("slot")
+    deadline = F.lag("last").over(in_time) + F.make_dt_interval(mins=F.lit(GAP_MINUTES))
+    slots = (
+        tallies.groupBy("slot")
+        .agg(F.min("tally.first").alias("first"), F.max("tally.last").alias("last"))
+        .withColumn("starts_run", F.col("first") > deadline)
+        .select("slot", F.count_if("starts_run").over(in_time).alias("run"))
+    )
+    return (
+        lookup_join(tallies, slots, ["slot"])
+        .groupBy("run")
+        .agg(
+            F.min("tally.first").alias("run_start"),
+            F.max("tally.last").alias("run_end"),
+            F.sum("tally.entries").alias("entries"),
+            F.count_distinct(*LOGGED_FILE).alias("files"),
+            total("tally.rows_read").alias("rows_read"),
+        )
+        .drop("run")
+        .withColumns(_month_of(_slot("run_start")))
+    )
+
 
 class IngestRuns(StreamJob):
     """A run is a series of entries at most :data:`GAP_MINUTES` apart. A late one may join two.
 
-    A session window would need all entries in one group. Instead they are counted per file and time
-    slot as long as the gap, so that a slot never holds two runs, and only the slots, a few dozen
-    per day at most, are put in order.
+    A session window would need all entries in one group. Instead they are tallied per file and time
+    slot as long as the gap, so that a slot never holds two runs. A batch brings just the tallies
+    that it changed, and only the runs in or next to their slots are put together again. Tallies and
+    runs are stored by month, so other months are neither rewritten nor are their tallies read.
     """
 
     schema = (
         "run_start timestamp_ntz, run_end timestamp_ntz, entries bigint, files bigint, "
-        "rows_read bigint"
+        f"rows_read bigint, {ddl(PERIOD)}"
     )
-    output_mode = "complete"
+    by_period = True
+    output_mode = "update"
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self.tallies = Layer(folder / "tallies", _TALLIES, tidy=_newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        time = F.col("logged_at")
-        hours = F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
-        slot = F.floor((hours * 60 + F.minute(time)) / GAP_MINUTES)
-        return stream.groupBy(slot.alias("slot"), *LOGGED_FILE).agg(
-            F.min(time).alias("first"),
-            F.max(time).alias("last"),
-            F.count("*").alias("entries"),
-            F.sum("filas_leidas").alias("rows_read"),
-        )
+        times = F.min("logged_at"), F.max("logged_at")
+        tally = F.struct(F.count("*"), *times, F.sum("filas_leidas"))
+        per_slot = stream.groupBy(_slot("logged_at").alias("slot"), *LOGGED_FILE)
+        return per_slot.agg(tally.cast(_TALLY).alias("tally")).withColumns(_month_of(F.col("slot")))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*PERIOD)
+
+    def _runs_touched_by(self, tallies: DataFrame) -> DataFrame:
+        reach = F.explode(F.sequence(_slot("run_start") - 1, _slot("run_end") + 1))
+        near = self.table.read().withColumn("slot", reach)
+        touched = near.join(tallies.select("slot").distinct(), "slot", "left_semi")
+        return touched.select("run_start", "run_end", *PERIOD).distinct()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(batch, "slots")
-        in_time = Window.orderBy("slot")
-        deadline = F.lag("last").over(in_time) + F.make_dt_interval(mins=F.lit(GAP_MINUTES))
-        slots = (
-            counts.groupBy("slot")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .withColumn("starts_run", F.col("first") > deadline)
-            .select("slot", F.count_if("starts_run").over(in_time).alias("run"))
-        )
-        runs = (
-            lookup_join(counts, slots, ["slot"])
-            .groupBy("run")
-            .agg(
-                F.min("first").alias("run_start"),
-                F.max("last").alias("run_end"),
-                F.sum("entries").alias("entries"),
-                F.count_distinct(*LOGGED_FILE).alias("files"),
-                total("rows_read").alias("rows_read"),
-            )
-        )
-        self.table.replace(runs.drop("run"), batch_id=batch_id)
+        changed = materialize(batch, "tallies")
+        touched = materialize(self._runs_touched_by(changed), "touched-runs")
+        span = F.explode(F.sequence(_slot("run_start"), _slot("run_end"))).alias("slot")
+        slots = Lookup.of(touched.select(span), "touched-slots")
+        stored = self.tallies.read(periods_in(slots.table.withColumns(_month_of(F.col("slot")))))
+        tallies = _newest(changed.unionByName(slots.join(stored, ["slot"], "left_semi")))
+        runs = materialize(_runs_of(tallies), "runs")
+        months = periods_in(runs.unionByName(touched, allowMissingColumns=True))
+        others = self.table.read(months).join(touched, "run_start", "left_anti")
+        self.tallies.append(changed.hint("rebalance", *PERIOD))
+        self.table.replace(runs.unionByName(others), months, batch_id=batch_id)

@@ -13,6 +13,7 @@ from rosterlake.plans import sql
 from rosterlake.plans.roster import FIXED_RUN, Roster
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.inbox import TextInbox
+from rosterlake.sources.layer import Layer
 from rosterlake.sources.tables import TABLE_SCHEMAS
 from rosterlake.streaming.ingest import InboxIngest
 from rosterlake.streaming.job import StreamJob
@@ -73,6 +74,21 @@ def test_live_gold_and_quarantine_end_as_the_batch_ones(spark, awkward, home, fe
     assert_same_rows(job.quarantine(), ask(awkward, sql.DUPLICATE_QUARANTINE))
 
 
+def newly_stored(table: Layer) -> DataFrame:
+    """The rows that the table's last commit wrote."""
+    version = table.version()
+    return table.read_parts([part for part in version.parts if f"v{version.number:06d}" in part])
+
+
+def test_a_repeated_row_rewrites_only_its_own_fingerprint(spark, home, allowed, feed):
+    job, shared = LiveGold(home, allowed), Path(spark.conf.get("spark.checkpoint.dir"))
+    working_tables = set(shared.iterdir())
+    feed(job, bronze(spark, [raw_row(run=str(number)) for number in range(500)]))
+    assert len(feed(job, bronze(spark, [raw_row(run="7", source_file="b.txt")]))) == 500
+    assert newly_stored(job.table).count() == 2 and set(shared.iterdir()) == working_tables
+    assert job.quarantine().select("run", "source_file").collect() == [("7", "a.txt")]
+
+
 def test_running_audit_sees_repeats_across_batches(spark, home, allowed, feed):
     job = RunningAudit(home, allowed)
     first = [raw_row(), raw_row(), raw_row(run=" ", mes=1)]
@@ -111,6 +127,10 @@ def test_a_late_entry_merges_two_ingest_runs(spark, home, feed):
     assert len(feed(job, entries((start, 5), (end, 2), (apart, None)))) == 3
     expected = {(start, end, 3, 1, 8), (apart, apart, 1, 1, 0)}
     assert feed(job, entries((middle, 1)), crash=True) == expected
+    new_year, eve = datetime(2025, 1, 1, 0, 10), datetime(2024, 12, 31, 23, 50)
+    feed(job, entries((new_year, 1)))
+    assert feed(job, entries((eve, 1))) == {*expected, (eve, new_year, 2, 1, 2)}
+    assert newly_stored(job.table).count() == newly_stored(job.tallies).count() == 1
 
 
 @pytest.mark.parametrize("direction", [1, -1])
@@ -129,3 +149,20 @@ def test_streamed_files_land_alike_in_any_order(spark, awkward, home, tmp_path:
     assert_same_rows(lake.silver.read(), ask(awkward, f"FROM {sql.silver_of(sql.LANDED)}"))
     assert lake.manifest.read().count() == job.read().count()
     assert lake.refusals.read().where("file_path = '102024/twice.txt'").count() == 1
+
+
+def test_jobs_take_turns_on_a_lake_and_miss_no_hidden_or_empty_file(spark, tmp_path: Path):
+    lake, deep = Lake.at(spark, tmp_path / "lake"), "a/b/c/d/e/_old/092024/deep.txt"
+
+    def deliver(job_name: str, files: dict[str, str]) -> None:
+        home = Folder(spark, tmp_path / job_name)
+        write_files(tmp_path / job_name / "inbox", files)
+        job = InboxIngest(home, TextInbox(home / "inbox"), lake, clock=lambda: FIXED_RUN)
+        job.start(job.arrivals()).awaitTermination()
+
+    deliver("first", {"092024/a.txt": "RUN\n1\n", "092024/10:30.txt": "RUN\n0\n"})
+    deliver("second", {"102024/new.txt": "RUN\n2\n"})
+    deliver("first", {deep: "RUN\n3\n", "092024/nothing.txt": ""})
+    assert sorted(lake.silver.read().select("run").collect()) == [("1",), ("2",), ("3",)]
+    assert lake.manifest.read().count() == 3
+    assert sorted(lake.refusals.read().select("verdict").collect()) == [("empty",), ("unreadable",)]
