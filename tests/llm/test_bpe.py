@@ -41,12 +41,14 @@ def test_texts_get_the_ids_of_tiktoken_and_come_back(spark, tokens):
         assert (ids, decoded) == (expected.encode_ordinary(text or ""), text or "")
     assert documents(spark, []).select(tokenizer.encode("text")).collect() == []
     broken = F.lit([tokens.index(b"a"), None, -1, 10**6, tokens.index(b"\xe2")])
-    decoded = spark.range(1).select(*map(tokenizer.decode, (broken, F.lit(None).cast("array<int>"))))
+    missing = F.lit(None).cast("array<int>")
+    decoded = spark.range(1).select(tokenizer.decode(broken), tokenizer.decode(missing))
     assert tuple(decoded.first()) == ("a" + "\N{REPLACEMENT CHARACTER}" * 4, "")
 
 
 def test_pieces_are_the_matches_of_the_pattern():
-    dice, parts = random.Random(7), [*"'' \n\t\x85\x1cstmdrevlSé1½!🏥", "  ", "'re", "'ll", "'ve"]
+    dice = random.Random(7)
+    parts = [*"'' \n\t\x85\x1cstmdrevlSé1½!🏥", "  ", "'re", "'ll", "'ve"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(9))) for _ in range(20_000)]
     pieces, firsts = split_pieces([text.encode() for text in texts], character_classes())
     found = [piece.decode() for piece in pieces.to_pylist()]

@@ -26,7 +26,7 @@ GNU = """; This program is free software; you can redistribute it and/or modify
 
 CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
-    ("junk | junk |\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
+    ("junk |\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Available under a Creative Commons Attribution-ShareAlike Licence", ["CC-BY-SA"], "copyleft"),

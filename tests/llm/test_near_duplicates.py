@@ -68,7 +68,8 @@ def test_links_between_blocks_are_found_and_joined_across_tasks(spark):
         return [(node + 1, node) for node in ids if node + 1 in ids and node != 5]
 
     members = frame(spark, "group bigint, doc_id bigint", [(0, node) for node in range(12)])
-    roots = link_within_groups(members.withColumn("load", F.lit(0.25)), neighbours, edges_per_task=9)
+    members = members.withColumn("load", F.lit(0.25))
+    roots = link_within_groups(members, neighbours, edges_per_task=9)
     assert dict(roots.collect()) == {node: node // 6 * 6 for node in range(12) if node % 6}
 
 
@@ -81,7 +82,8 @@ def test_sketches_pass_pairs_at_the_threshold_and_stop_those_well_below(union):
         common = union * percent // 100
         split = dice.integers(common, union + 1)
         a, b = np.sort(hashes[:split]), np.sort(np.delete(hashes, slice(common, split)))
-        apart = np.bitwise_count(np.bitwise_xor(*similarity.unpack([*map(similarity.fold, (a, b))])))
+        sketches = similarity.unpack([similarity.fold(a), similarity.fold(b)])
+        apart = np.bitwise_count(sketches[0] ^ sketches[1])
         meet = (similarity.band_keys(a) == similarity.band_keys(b)).any()
         return meet and apart.sum() <= similarity.most_bits_apart(len(a), np.array([len(b)]))[0]
 

@@ -60,7 +60,8 @@ def test_documents_without_peers_are_kept(spark, count):
 
 def test_the_estimate_is_a_fixed_point_of_exact_concentration_and_ignores_outliers(spark):
     dice, truth = np.random.default_rng(12), np.array([[1, 0.8], [0.8, 1]])
-    points = np.vstack([dice.multivariate_normal([0, 0], truth, 4000), dice.normal(6, 0.2, (900, 2))])
+    outliers = dice.normal(6, 0.2, (900, 2))
+    points = np.vstack([dice.multivariate_normal([0, 0], truth, 4000), outliers])
     rows = spark.createDataFrame(pa.table({"scope": ["a"] * len(points), "vector": list(points)}))
     model = fit_models(rows, [1e-3, 1e-3], 0.75).table.first()
     whitening = np.reshape(model.whitening, (2, 2))

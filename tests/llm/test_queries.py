@@ -5,13 +5,16 @@ import os
 import zlib
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from rosterlake.llm import queries
 from rosterlake.llm.bpe import DEFAULT_RANKS
+from rosterlake.llm.sql import NEAR_DUPLICATE_CLASSES
 from rosterlake.llm.transducer import read_ranks
+from tests.compare import assert_same_rows
 from tests.llm.corpus import words_of
 from tests.llm.test_bpe import encoding_of
 
@@ -21,6 +24,13 @@ def column(folder: str, table: str, name: str) -> dict:
     return dict(zip(*rows.to_pydict().values()))
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, medium):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{medium}/documents.parquet'")
+        expected = connection.sql(NEAR_DUPLICATE_CLASSES).to_arrow_table()
+    assert_same_rows(queries.near_duplicates(spark, medium), expected)
+
+
 def test_token_digests(spark, small):
     encoding = encoding_of(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)))
     expected = []
@@ -38,7 +48,8 @@ def test_shards_hold_every_text(spark, small):
 
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, medium):
-    labels, rows = column(medium, "labels", "toxic"), queries.toxicity_scores(spark, medium).collect()
+    labels = column(medium, "labels", "toxic")
+    rows = queries.toxicity_scores(spark, medium).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     tested = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]
     hits, misses, false_alarms = map(tested.count, [(1, 1), (1, 0), (0, 1)])
@@ -52,7 +63,7 @@ def test_quality_rules_keep_good_documents_and_reject_junk(spark, medium):
     assert sum(wrong) <= 0.02 * len(wrong)
 
 
-def test_each_pipeline_stage_takes_effect_and_only_the_result_stays_stored(spark, small, monkeypatch):
+def test_each_stage_takes_effect_and_only_the_result_stays_stored(spark, small, monkeypatch):
     seen = {}
 
     def watched(name, stage):
