@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.general import total
@@ -24,7 +24,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, whose size was measured while it was written."""
+    """A stored table with one row per key, and its measured rows and bytes."""
 
     table: DataFrame
     count: int
@@ -32,10 +32,9 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, purpose: str = "lookup") -> "Lookup":
-        seen = Observation()
-        size = total(F.octet_length(F.to_json(F.struct("*")))).alias("size")
-        table = materialize(rows.observe(seen, F.count("*").alias("count"), size), purpose)
-        return cls(table, **seen.get)
+        table = materialize(rows, purpose)
+        size = total(F.octet_length(F.to_json(F.struct("*"))))
+        return cls(table, *table.agg(F.count("*"), size).first())
 
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The same table renamed, or with fewer rows or columns, which can't make it larger."""
