@@ -19,11 +19,11 @@ _REMEMBERED_PIECES = 340_000
 _REMEMBERED_LENGTH = 32
 
 
-class _PieceEncodings(dict):
-    """The packed ids of the pieces asked for, with a bounded memory of the short ones."""
+class _Encoder(dict):
+    """Maps pieces to their packed ids, with a bounded memory of the short ones."""
 
-    def __init__(self, transducer: Transducer) -> None:
-        self._encode = transducer.encode
+    def __init__(self, tokens: list[bytes], merges: tuple, classes: np.ndarray) -> None:
+        self._encode, self._classes = Transducer(tokens, merges).encode, classes
 
     def __missing__(self, piece: bytes) -> bytes:
         ids = self._encode(piece)
@@ -33,8 +33,8 @@ class _PieceEncodings(dict):
             self[piece] = ids
         return ids
 
-    def of_texts(self, pieces: pa.Array, firsts: np.ndarray) -> pa.ListArray:
-        """The ids of texts whose ``pieces`` begin at ``firsts``."""
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        pieces, firsts = split_pieces(texts.to_pylist(), self._classes)
         distinct = pieces.dictionary_encode()
         wanted = distinct.dictionary.to_numpy(zero_copy_only=False)
         packed = pa.array(list(map(self.__getitem__, wanted)), pa.binary())
@@ -43,6 +43,20 @@ class _PieceEncodings(dict):
         return pa.ListArray.from_arrays(starts, np.frombuffer(ids, np.int32, starts[-1]))
 
 
+def _decoder(tokens: list[bytes]) -> Callable[[pa.ListArray], pa.Array]:
+    stream = StreamDecoder(tokens)
+
+    def text(ids: pa.ListScalar) -> bytes:
+        values = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else ()
+        return stream.feed(values) + stream.finish()
+
+    return lambda rows: pa.array(list(map(text, rows)), pa.string())
+
+
+def _well_formed(text: Column | str) -> Column:
+    return utf8(F.make_valid_utf8(text))
+
+
 class Tokenizer:
     """A vocabulary of ranked byte strings, applied to the pieces of :mod:`rosterlake.llm.pieces`.
 
@@ -61,13 +75,7 @@ class Tokenizer:
         There are no special tokens: their spellings are ordinary text.
         """
         vocabulary = self._vocabulary
-
-        def prepare() -> Callable[[pa.Array], pa.Array]:
-            tokens, merges, classes = vocabulary.value
-            encodings = _PieceEncodings(Transducer(tokens, merges))
-            return lambda texts: encodings.of_texts(*split_pieces(texts.to_pylist(), classes))
-
-        return map_slices(utf8(F.make_valid_utf8(text)), "array<int>", prepare)
+        return map_slices(_well_formed(text), "array<int>", lambda: _Encoder(*vocabulary.value))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; empty for null.
@@ -75,14 +83,19 @@ class Tokenizer:
         An id that is null or unknown, and bytes that form no character, become U+FFFD.
         """
         vocabulary = self._vocabulary
+        return map_slices(ids, "string", lambda: _decoder(vocabulary.value[0]))
 
-        def prepare() -> Callable[[pa.Array], list]:
-            decoder = StreamDecoder(vocabulary.value[0])
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and the text ``decoded`` from them, with one worker for both steps."""
+        vocabulary = self._vocabulary
+
+        def prepare() -> Callable[[pa.Array], pa.Array]:
+            encode, decode = _Encoder(*vocabulary.value), _decoder(vocabulary.value[0])
 
-            def text(row: pa.ListScalar) -> bytes:
-                values = row.values.to_numpy(zero_copy_only=False) if row.is_valid else ()
-                return decoder.feed(values) + decoder.finish()
+            def both(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
 
-            return lambda rows: list(map(text, rows))
+            return both
 
-        return map_slices(ids, "string", prepare)
+        return map_slices(_well_formed(text), "struct<ids: array<int>, decoded: string>", prepare)

@@ -57,13 +57,13 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
-    tokenizer = Tokenizer(spark)
-    encoded = read_corpus(spark, sf_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    both = Tokenizer(spark).round_trip("text").alias("both")
+    encoded = read_corpus(spark, sf_dir).select("doc_id", both).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

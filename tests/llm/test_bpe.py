@@ -35,10 +35,11 @@ def test_texts_get_the_ids_of_tiktoken_and_come_back(spark, tokens):
     texts.append("<|endoftext|> it's  WE'LL 12345 \n\n  end  ")
     tokenizer = Tokenizer(spark)
     encoded = documents(spark, enumerate(texts * 2)).withColumn("ids", tokenizer.encode("text"))
-    rows = encoded.select("text", "ids", tokenizer.decode("ids")).collect()
+    result = encoded.select("text", "ids", tokenizer.decode("ids"), tokenizer.round_trip("text"))
+    rows = result.collect()
     assert len(rows) == 2 * len(texts)
-    for text, ids, decoded in rows:
-        assert (ids, decoded) == (expected.encode_ordinary(text or ""), text or "")
+    for text, ids, decoded, both in rows:
+        assert (ids, decoded) == both == (expected.encode_ordinary(text or ""), text or "")
     assert documents(spark, []).select(tokenizer.encode("text")).collect() == []
     broken = F.lit([tokens.index(b"a"), None, -1, 10**6, tokens.index(b"\xe2")])
     missing = F.lit(None).cast("array<int>")
