@@ -38,17 +38,13 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back; null is empty."""
-    tokenizer = Tokenizer(spark)
-    text = F.coalesce("text", F.lit(""))
-    described = ("doc_id", "lang", "source")
-    encoded = docs.select(
-        *described, F.xxhash64(text).alias("digest"), tokenizer.encode(text).alias("token_ids")
-    )
-    return encoded.select(
+    text, described = F.coalesce("text", F.lit("")), ("doc_id", "lang", "source")
+    both = Tokenizer(spark).round_trip(text).alias("both")
+    return docs.select(*described, "text", both).select(
         *described,
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(tokenizer.decode("token_ids")) == F.col("digest")).alias("round_trip"),
+        F.col("both.ids").alias("token_ids"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        (F.col("both.decoded") == text).alias("round_trip"),
     )
 
 
