@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.models import queries
 from rosterlake.models.deliveries import score_deliveries
+from rosterlake.models.dropout import score_dropouts
 from rosterlake.models.forecast import backtest_forecast
 from rosterlake.models.id_match import score_reviews
 from rosterlake.models.segments import centre_profiles, segment_centres
@@ -182,3 +183,15 @@ def test_a_large_file_is_suspect_for_a_shift_of_ten_points(spark, tmp_path):
     delivery = Delivery.check(TextInbox(Folder(spark, tmp_path)), 2024)
     suspects = score_deliveries(bronze(spark, archive), delivery).where("is_suspect")
     assert suspects.select("file_path", "signal").collect() == [("shifted.txt", "female")]
+
+
+def test_dropout_risk_is_blind_to_later_periods(spark, small):
+    records = materialize(person_months(spark, small), "records")
+    later = F.expr("anio = 2024 AND mes > 7")
+    status = F.when(later, "RECHAZADO").otherwise(F.col("aceptado_rechazado"))
+    altered = records.where(~later | (F.crc32("id_pcte") % 2 == 0))
+    before, after = (
+        dict(score_dropouts(rows).where("mes = 7").select("id_pcte", "risk").collect())
+        for rows in (records, altered.withColumn("aceptado_rechazado", status))
+    )
+    assert before and after == pytest.approx(before, abs=1e-9)
