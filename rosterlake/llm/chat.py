@@ -1,7 +1,8 @@
 """Chat formatting: rebuild conversations from their event logs and render them for training.
 
-An event has ``conv_id``, ``seq`` (its place in the conversation's log), ``turn`` (the place of the
-message that it concerns), ``kind``, ``role`` and ``text``. The kinds are:
+An event has ``conv_id``, ``seq`` (its place in the conversation's log), the ``turn`` and
+``message_id`` of the message that it concerns, ``kind``, ``role`` and ``text``. The id may be null
+where a turn has one message. The kinds are:
 
 ``message``     begins a message with its text
 ``delta``       appends a streamed piece to it
@@ -25,6 +26,7 @@ _REGENERATE, _DELTA, _DELETE = (KINDS.index(kind) + 1 for kind in ("regenerate",
 
 TURNS_PER_PART = 1024
 _PART = ("conv_id", "part")
+_LAST_TURN = 1 << 60
 
 
 def _literal(text: str) -> str:
@@ -87,24 +89,25 @@ class ChatTemplate:
 def _standing_events(events: DataFrame) -> DataFrame:
     """The events that no regeneration of an earlier turn has voided, partitioned by part."""
     rewind = F.when(F.col("kind") == _REGENERATE, F.col("seq"))
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part")
-    inherited = (
+    conversation = Window.partitionBy("conv_id")
+    earlier_parts = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    long_ones = (
         events.groupBy(*_PART)
         .agg(F.max(rewind).alias("rewind"))
         .select(
             F.struct(*_PART).alias("place"),
-            F.max("rewind")
-            .over(earlier_parts.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("inherited"),
+            F.max("rewind").over(earlier_parts).alias("inherited"),
+            F.count("*").over(conversation).alias("parts"),
         )
-        .where(F.col("inherited").isNotNull())
+        .where(F.col("parts") > 1)
     )
     earlier_turns = (
         Window.partitionBy("place").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
         events.withColumn("place", F.struct(*_PART))
-        .join(inherited, "place", "left")
+        .join(long_ones, "place", "left")
+        .withColumn("whole", F.col("parts").isNull())
         .withColumn("rewound", F.greatest("inherited", F.max(rewind).over(earlier_turns)))
         .where(F.col("rewound").isNull() | (F.col("seq") >= F.col("rewound")))
     )
@@ -117,12 +120,13 @@ def _final_text(log: Column) -> Column:
 
 
 def _messages(events: DataFrame, turns_per_part: int) -> DataFrame:
-    """Fold the log of each turn into its final ``role`` and ``text``."""
-    turn = F.col("turn").cast("long")
+    """Fold the log of each message into its final ``role`` and ``text``."""
+    turn = F.coalesce("turn", F.lit(_LAST_TURN))
     known = events.select(
         "conv_id",
-        F.coalesce(F.floor(turn / turns_per_part), F.lit(0)).alias("part"),
+        F.floor(turn / turns_per_part).alias("part"),
         turn.alias("turn"),
+        "message_id",
         "seq",
         F.array_position(F.lit(list(KINDS)), F.coalesce("kind", F.lit("message"))).alias("kind"),
         "role",
@@ -133,11 +137,12 @@ def _messages(events: DataFrame, turns_per_part: int) -> DataFrame:
     last_role = F.try_element_at(F.array_compact(log.role), F.lit(-1))
     return (
         _standing_events(known)
-        .groupBy("place", "turn")
+        .groupBy("place", "turn", "message_id", "whole")
         .agg(F.sort_array(F.collect_set(F.struct("seq", "kind", "role", "text"))).alias("log"))
         .where(~last_change.eqNullSafe(_DELETE))
         .select(
             "place",
+            "whole",
             "turn",
             F.coalesce(last_role, F.lit("")).alias("role"),
             let(log, _final_text).alias("text"),
@@ -146,30 +151,25 @@ def _messages(events: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
-    role, closing = F.col("role"), len(template.closing)
-    turns = messages.select(
-        "place",
-        "turn",
-        role.isin(*template.learned_roles).alias("learned"),
-        F.concat(F.lit(template.opening), template.escape(role), F.lit(template.divider)).alias(
-            "head"
-        ),
-        F.concat(template.escape(F.col("text")), F.lit(template.closing)).alias("body"),
-    )
-    so_far = Window.partitionBy("place").orderBy("turn")
-    body = F.length("body").cast("long")
+    role, pieces = F.col("role"), F.col("pieces")
+    head = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.divider))
+    body = F.concat(template.escape(F.col("text")), F.lit(template.closing))
+    in_order = Window.partitionBy("place").orderBy("turn", "head", "body")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    length = F.length("body").cast("long")
     span = F.struct(
-        (F.sum(F.length("head") + body).over(so_far) - body).alias("start"),
-        (body if template.learn_closing else body - closing).alias("length"),
+        (F.sum(F.length("head") + length).over(so_far) - length).alias("start"),
+        (length if template.learn_closing else length - len(template.closing)).alias("length"),
     )
     piece = F.struct("turn", F.concat("head", "body").alias("text"), "span")
-    pieces = F.col("pieces")
     return (
-        turns.withColumn("span", F.when(F.col("learned"), span))
-        .groupBy("place")
+        messages.withColumns({"head": head, "body": body})
+        .withColumn("span", F.when(role.isin(*template.learned_roles), span))
+        .groupBy("place", "whole")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
             "place.*",
+            "whole",
             F.array_join(pieces.text, "").alias("formatted"),
             F.array_compact(pieces.span).alias("loss_spans"),
         )
@@ -179,16 +179,17 @@ def _render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
 def format_conversations(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
+    """``conv_id``, ``part``, if that is the ``whole`` log, ``formatted`` and ``loss_spans``.
 
     A span has a ``start``, from 0, and a ``length``, both in code points. Each part holds a range
     of ``turns_per_part`` turn numbers, so that an endless conversation is spread over many tasks;
     its parts in order are its whole text. The texts are shuffled once.
 
     An event that was delivered twice counts once. Events that tie in ``seq`` are ordered by kind,
-    role and text. A null text or role is empty, a null kind is ``message``, and other kinds than
-    the known ones are ignored. A null ``seq`` or ``turn`` comes before 0, and null is a ``conv_id``
-    like any other. A conversation with no message left gives no row.
+    role and text, and messages that tie in ``turn`` by role and text. A null text or role is empty,
+    a null kind is ``message``, and other kinds than the known ones are ignored. A null ``seq`` is
+    first and a null ``turn`` last; null is a ``conv_id`` like any other. A part with no message
+    left gives no row.
     """
     return _render(_messages(events, turns_per_part), template)
 
@@ -196,24 +197,13 @@ def format_conversations(
 def events_of_turns(turns: DataFrame) -> DataFrame:
     """The log of a table of finished messages: ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Every row becomes a message, a repeated row too. They are numbered by turn, null last, then by
-    role and text. The numbering sorts one range of a conversation's turns at a time.
+    Every row becomes a message of its own, a repeated row too. No result depends on their ids.
     """
-    block = F.struct("conv_id", F.floor(F.col("turn") / TURNS_PER_PART).alias("number"))
-    rows = turns.select(block.alias("block"), "turn", "role", "text")
-    earlier = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
-    offsets = (
-        rows.groupBy("block")
-        .count()
-        .select("block", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
-        .where(F.col("offset") > 0)
-    )
-    in_order = Window.partitionBy("block").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    place = F.coalesce("offset", F.lit(0)) + F.row_number().over(in_order) - 1
-    return rows.join(offsets, "block", "left").select(
-        "block.conv_id",
-        place.alias("seq"),
-        place.alias("turn"),
+    return turns.select(
+        "conv_id",
+        F.coalesce("turn", F.lit(_LAST_TURN)).alias("seq"),
+        "turn",
+        F.monotonically_increasing_id().alias("message_id"),
         F.lit("message").alias("kind"),
         "role",
         "text",

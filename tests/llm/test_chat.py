@@ -13,6 +13,10 @@ EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, tex
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
+def log_of(spark, events: list[tuple]):
+    return frame(spark, f"{EVENTS}, message_id bigint", events)
+
+
 def read_back(events, template=ChatTemplate(), **options) -> dict:
     """Per conversation, its turns and its learned text, as the rendering gives them."""
     parts = format_conversations(events, template, **options).select(
@@ -43,9 +47,9 @@ def test_deltas_edits_and_regenerations_fold_into_the_final_text(spark):
         (2, 0, 0, "message", "user", "oops"),
         (2, 1, 0, "delete", None, None),
     ]
-    result = format_conversations(frame(spark, EVENTS, log[::-1]).withColumn("part", F.lit("x")))
+    result = format_conversations(log_of(spark, log[::-1]).withColumn("part", F.lit("x")))
     formatted = "<|turn|>user<|text|>Hello<|end|><|turn|>assistant<|text|>Hi 🏥<|end|>"
-    assert result.collect() == [(1, 0, formatted, [(formatted.index("Hi"), 4)])]
+    assert result.collect() == [(1, 0, True, formatted, [(formatted.index("Hi"), 4)])]
     assert "Python" not in plan_of(result)
 
 
@@ -68,7 +72,7 @@ def test_random_logs_end_as_when_replayed_one_by_one_however_they_are_split(spar
             turns = [(("user", "assistant")[at % 2], texts[at]) for at in left]
             expected[conv_id] = (turns, "".join(texts[at] for at in left if at % 2))
     dice.shuffle(log)
-    assert read_back(frame(spark, EVENTS, log), turns_per_part=2) == expected
+    assert read_back(log_of(spark, log), turns_per_part=2) == expected
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
@@ -102,8 +106,8 @@ def test_every_row_of_a_table_of_turns_counts_even_if_null_tied_or_repeated(spar
 
 def test_an_event_of_nulls_and_no_events(spark):
     log = [(None,) * 6, (None, 1, 0, None, "user", "hi")]
-    assert read_back(frame(spark, EVENTS, log)) == {None: ([("", ""), ("user", "hi")], "")}
-    assert read_back(frame(spark, EVENTS, [])) == {}
+    assert read_back(log_of(spark, log)) == {None: ([("user", "hi"), ("", "")], "")}
+    assert read_back(log_of(spark, [])) == {}
 
 
 def test_markers_that_a_text_could_extend_are_refused():
