@@ -1,7 +1,5 @@
 """The columns that Gold adds to Silver, and the allow-list behind the scope flag."""
 
-import hashlib
-import json
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -55,8 +53,6 @@ class AllowList:
     @cached_property
     def digest(self) -> str:
         """Changes when the set of names does."""
-        if self.short_list is not None:
-            return hashlib.sha256(json.dumps(self.short_list).encode()).hexdigest()
         total = F.sum(F.xxhash64("nombre_centro").cast("decimal(20)"))
         return str(self.names().agg(total).first()[0])
 
