@@ -4,13 +4,25 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few slices at a time, unless the session says otherwise.
+
+    A default batch of texts is tens of megabytes. The executor and the worker each hold several
+    copies of it outside the heap, and neither gives that memory back.
+    """
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, 3 * SLICE_BYTES)
+
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive pieces of ``values``, each one row or at most ``SLICE_BYTES`` large."""
@@ -28,6 +40,7 @@ def map_slices(
 
     ``prepare`` runs once per task and returns the function that gives a value for each row.
     """
+    use_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
