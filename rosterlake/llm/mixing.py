@@ -6,7 +6,7 @@ multiplier per source. The multipliers minimise a convex dual, and each Newton s
 aggregation of gradient and curvature. Rates then become whole copies by Pareto order sampling
 (Rosén, 1997), which stops at the document that brings its source nearest to the target.
 
-The driver holds a few numbers per source. Texts are never shuffled, nor are a source's documents
+Only a few numbers per source are collected. Texts are never shuffled, nor are a source's documents
 ever gathered or sorted.
 """
 

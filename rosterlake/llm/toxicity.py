@@ -4,8 +4,8 @@ The machine judges sentences. A text's score follows from its worst sentence and
 toxic. Labels may be given to single sentences or to longer texts: no sentence of a clean text is
 toxic, and of a toxic text those are that score highest so far (Andrews et al., NIPS 2002).
 
-Spark counts the words and picks those sentences. The driver sees a fixed number of words, and a few
-sentences of bounded length per sampled text and pass. Scoring shuffles nothing.
+Spark counts the words and picks those sentences. Only a fixed number of words is collected, and a
+few sentences of bounded length per sampled text and pass. Scoring shuffles nothing.
 """
 
 import itertools
