@@ -106,7 +106,7 @@ def land(
 def ingest(lake: Lake, inbox: TextInbox, run: RunContext, stop_on_refused: bool = False) -> None:
     """Land the whole inbox, changed or not. Doing so again changes no row, but is logged again."""
     batch = f"{run.long_stamp}-{uuid.uuid4().hex[:8]}"
-    land(lake, survey(lake, inbox.afresh(), run), run, batch, stop_on_refused)
+    land(lake, check_inbox(lake, inbox.afresh(), run), run, batch, stop_on_refused)
 
 
 def _with_first_years(lake: Lake, listing: DataFrame) -> DataFrame:
@@ -114,13 +114,13 @@ def _with_first_years(lake: Lake, listing: DataFrame) -> DataFrame:
     return listing.join(years, "file_path", "left")
 
 
-def survey(lake: Lake, inbox: TextInbox, run: RunContext) -> Delivery:
+def check_inbox(lake: Lake, inbox: TextInbox, run: RunContext) -> Delivery:
     """Read every file of the inbox once, for its checksum and its verdict."""
     return Delivery.check(inbox, run.started_at.year, _with_first_years(lake, inbox.listing()))
 
 
 def listing_of(delivery: Delivery) -> DataFrame:
-    """The listing of a :func:`survey`. A file without lines has the empty checksum."""
+    """The listing of a :func:`check_inbox`. A file without lines has the empty checksum."""
     return delivery.files.select(*LISTING_COLUMNS).fillna("", ["checksum"])
 
 
@@ -157,7 +157,7 @@ def ingest_changes(
     year, saved, ingested = run.started_at.year, lake.listing.version(), lake.ingested.version()
     before = lake.ingested if ingested.notes.get("after") == saved.number else lake.listing
     inbox = inbox.afresh()
-    delivery = survey(lake, inbox, run) if listing is None else None
+    delivery = check_inbox(lake, inbox, run) if listing is None else None
     listing = listing_of(delivery) if delivery else listing.select(*LISTING_COLUMNS)
     rosters = inventory(_with_first_years(lake, listing), year)
     changes = file_changes(before.read().dropna(subset="checksum"), listing)

@@ -11,7 +11,7 @@ from rosterlake.operators.conform import to_silver
 from rosterlake.operators.dedup import to_gold
 from rosterlake.operators.deliveries import Delivery
 from rosterlake.operators.enrich import AllowList
-from rosterlake.plans.bronze import listing_of, survey, upsert_files
+from rosterlake.plans.bronze import check_inbox, listing_of, upsert_files
 from rosterlake.plans.gold import export_cuts, yearly_cut
 from rosterlake.plans.lake import Lake
 from rosterlake.rules import DEFAULT_RULES, Rules, RunContext
@@ -125,7 +125,7 @@ class PublishedRoster(Roster):
 
     @cached_property
     def delivery(self) -> Delivery:
-        return survey(self.lake, self.inbox(), self.run)
+        return check_inbox(self.lake, self.inbox(), self.run)
 
 
 def open_roster(spark: SparkSession, folder: str) -> Roster:
