@@ -15,8 +15,9 @@ from rosterlake.llm.bpe import DEFAULT_RANKS
 from rosterlake.llm.sql import NEAR_DUPLICATE_CLASSES
 from rosterlake.llm.transducer import read_ranks
 from tests.compare import assert_same_rows
-from tests.llm.corpus import words_of
+from tests.llm.corpus import ODD_TEXTS, documents, words_of
 from tests.llm.test_bpe import encoding_of
+from tests.made_up import frame
 
 
 def column(folder: str, table: str, name: str) -> dict:
@@ -90,3 +91,13 @@ def test_each_stage_takes_effect_and_only_the_result_stays_stored(spark, small,
     assert words(mixed) == pytest.approx(1.5 * words(distinct), rel=0.03)
     assert sorted(row.doc_id for row in result) == sorted(row.doc_id for row in mixed)
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in result)
+
+
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
+def test_the_pipeline_takes_nulls_repeats_clashing_columns_and_no_rows(spark, tmp_path, texts):
+    rows = [*enumerate(texts), *enumerate(texts), *((None, "no id") for _ in texts[:1])]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in result} == {doc_id for doc_id, text in rows if words_of(text)}
+    assert all(row.round_trip for row in result)
