@@ -2,6 +2,11 @@
 
 Each stage is stored in the shared folder before the next reads it, so that a lost executor costs
 no more than the tasks of the stage at hand.
+
+Null and empty texts pass the first three stages and get no copy in the mix. Of repeated rows one
+stays after near dedup. A row without an id is treated like the others, except that it is no one's
+near duplicate; null is a source like any other. Further columns, whatever their names, are handed
+on up to tokenization. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
