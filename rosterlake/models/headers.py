@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from rosterlake.functions.dates import parse_date
 from rosterlake.functions.general import total_if
 from rosterlake.functions.text import look_up, normalize_text
+from rosterlake.operators.conform import raw_value
 from rosterlake.operators.deliveries import Delivery
 from rosterlake.operators.skew import spread
-from rosterlake.rules import DEFAULT_RULES
-from rosterlake.schema import FIELDS, RAW_COLUMNS
+from rosterlake.rules import DEFAULT_RULES, Rules
+from rosterlake.schema import FIELDS
 from rosterlake.sources.scratch import materialize
 
 LABELS = (*FIELDS, "observacion")
-LABEL_OF_HEADER = {**DEFAULT_RULES.field_of_header, "OBSERVACION": "observacion"}
 
 # Tokens are hashed into this many buckets, which bounds the model at about 6 MB.
 BUCKETS = 2**16
@@ -21,6 +21,10 @@ BUCKETS = 2**16
 FLOOR = 1e-7
 
 
+def _label_of_header(rules: Rules) -> dict[str, str]:
+    return {"OBSERVACION": "observacion", **rules.field_of_header}
+
+
 def _with_tokens(values: DataFrame) -> DataFrame:
     """One row per ``token`` of each ``value``: its shape, its words, and a date's year and day."""
     text, date = F.col("text"), F.col("date")
@@ -39,14 +43,18 @@ def _with_tokens(values: DataFrame) -> DataFrame:
     )
 
 
-def learn_tokens(bronze: DataFrame) -> DataFrame:
-    """Per token, its log-probability under each label."""
+def learn_tokens(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per token, its log-probability under each label, from the values of the accepted headers."""
+    labelled = _label_of_header(rules)
+    labels = {f"column_{at}": label for at, label in enumerate(labelled.values())}
     values = (
-        bronze.unpivot([], list(RAW_COLUMNS), "column", "value")
+        bronze.select(*(raw_value(bronze.columns, header) for header in labelled))
+        .toDF(*labels)
+        .unpivot([], list(labels), "column", "value")
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
         .count()
-        .withColumn("label", look_up(LABEL_OF_HEADER, F.upper("column")))
+        .withColumn("label", look_up(labels, F.col("column")))
     )
     counts = materialize(
         _with_tokens(values)
@@ -60,7 +68,9 @@ def learn_tokens(bronze: DataFrame) -> DataFrame:
     )
 
 
-def suggest_fields(bronze: DataFrame, delivery: Delivery) -> DataFrame:
+def suggest_fields(
+    bronze: DataFrame, delivery: Delivery, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For each filled column of the accepted files, the field that its values look like.
 
     Each different value counts once, so a much repeated placeholder can't outvote the rest.
@@ -74,7 +84,7 @@ def suggest_fields(bronze: DataFrame, delivery: Delivery) -> DataFrame:
     best = F.greatest(*map(evidence, LABELS))["label"]
     predictions = (
         _with_tokens(values)
-        .join(F.broadcast(learn_tokens(bronze)), "token", "left")
+        .join(F.broadcast(learn_tokens(bronze, rules)), "token", "left")
         .groupBy(*column)
         .agg(total_if(F.col("place") == 0).alias("filled"), best.alias("predicted_campo"))
     )
@@ -82,6 +92,6 @@ def suggest_fields(bronze: DataFrame, delivery: Delivery) -> DataFrame:
         "file_path",
         "header_name",
         "filled",
-        look_up(LABEL_OF_HEADER, F.col("header_name")).alias("known_campo"),
+        look_up(_label_of_header(rules), F.col("header_name")).alias("known_campo"),
         "predicted_campo",
     )

@@ -11,18 +11,19 @@ from rosterlake.functions.periods import calendar_month
 from rosterlake.models.logistic import learn_and_score
 from rosterlake.operators.enrich import with_identity
 from rosterlake.operators.skew import Lookup
+from rosterlake.rules import DEFAULT_RULES, Rules
 
 _COMPARED = ("fecha_nacimiento", "genero_normalizado", "cod_centro")
 
 
-def _evidence(silver: DataFrame, reviews: DataFrame) -> DataFrame:
+def _evidence(silver: DataFrame, reviews: DataFrame, rules: Rules) -> DataFrame:
     """Per reviewed id, its commonest birth date, gender and centre, and the months it is listed."""
     reviewed = reviews.select(F.explode(F.array("id_a", "id_b")).alias("id_pcte")).distinct()
     usual = F.max(F.struct(F.col("fecha_nacimiento").isNotNull(), "rows", *_COMPARED))
     months = F.sort_array(F.collect_set(calendar_month()))
     all_months = F.array_distinct(F.flatten(F.collect_set("months")))
     return (
-        with_identity(silver)
+        with_identity(silver, rules)
         .groupBy("id_pcte", *_COMPARED)
         .agg(F.count("*").alias("rows"), months.alias("months"))
         .join(reviewed, "id_pcte", "left_semi")
@@ -44,9 +45,11 @@ def _features() -> dict[str, Column]:
     return {name: F.coalesce(value.cast("string"), F.lit("?")) for name, value in features.items()}
 
 
-def score_reviews(silver: DataFrame, reviews: DataFrame, learn_before: datetime) -> DataFrame:
+def score_reviews(
+    silver: DataFrame, reviews: DataFrame, learn_before: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Learn from the reviews decided and opened before ``learn_before``, and score all others."""
-    evidence = Lookup.of(_evidence(silver, reviews), "id-evidence")
+    evidence = Lookup.of(_evidence(silver, reviews, rules), "id-evidence")
     for end in "ab":
         renamed = evidence.view(methodcaller("toDF", f"id_{end}", end))
         reviews = renamed.join(reviews, [f"id_{end}"], "left")

@@ -35,13 +35,13 @@ def id_match_model(
 ) -> DataFrame:
     """The chance that the two ids of each later or undecided review belong to one person."""
     roster = open_roster(spark, data_dir)
-    return score_reviews(roster.silver(), roster.table("id_reviews"), learn_before)
+    return score_reviews(roster.silver(), roster.table("id_reviews"), learn_before, roster.rules)
 
 
 def header_mapping_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field that each delivered column looks like, to suggest aliases for new headers."""
     roster = open_roster(spark, data_dir)
-    return suggest_fields(roster.bronze(), roster.delivery)
+    return suggest_fields(roster.bronze(), roster.delivery, roster.rules)
 
 
 def centre_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def _sources(columns: Collection[str], headers: Sequence[str]) -> list[Column]:
     return found
 
 
+def raw_value(columns: Collection[str], header: str) -> Column:
+    """What a Bronze row with these columns holds under ``header``; null if it has no such field."""
+    return safe_text(*_sources(columns, [header]))
+
+
 @reusable
 def _raw_field(name: str, headers: tuple[str, ...], columns: frozenset[str]) -> Column:
     return safe_text(*_sources(columns, headers)).alias(name)

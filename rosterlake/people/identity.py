@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.enrich import identified, with_identity
 from rosterlake.operators.skew import spread, with_group_totals
+from rosterlake.rules import DEFAULT_RULES, Rules
 from rosterlake.sources.scratch import materialize
 
 ID_CHARACTERS = "0123456789K"
 TRAITS = ("fecha_nacimiento", "genero_normalizado")
 
 
-def id_traits(silver: DataFrame) -> DataFrame:
+def id_traits(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each distinct combination of a non-empty id, a birth date and a gender."""
-    return identified(with_identity(silver).select("id_pcte", *TRAITS).distinct())
+    return identified(with_identity(silver, rules).select("id_pcte", *TRAITS).distinct())
 
 
 def typo_pairs(traits: DataFrame) -> DataFrame:
@@ -50,9 +51,9 @@ def typo_pairs(traits: DataFrame) -> DataFrame:
     )
 
 
-def cluster_ids(silver: DataFrame, reviews: DataFrame) -> DataFrame:
+def cluster_ids(silver: DataFrame, reviews: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every id the least id it reaches through typo pairs and confirming reviews."""
-    traits = materialize(id_traits(silver), "id-traits")
+    traits = materialize(id_traits(silver, rules), "id-traits")
     ids = traits.select("id_pcte").distinct()
     confirmed = reviews.where("same_person").select("id_a", "id_b").distinct()
     for end in ("id_a", "id_b"):

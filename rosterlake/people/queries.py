@@ -92,13 +92,14 @@ def blank_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids one character apart that share a birth date and gender."""
-    return identity.typo_pairs(identity.id_traits(open_roster(spark, data_dir).silver()))
+    roster = open_roster(spark, data_dir)
+    return identity.typo_pairs(identity.id_traits(roster.silver(), roster.rules))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids linked by typos or clerks' verdicts, directly or not, grouped into identities."""
     roster = open_roster(spark, data_dir)
-    return identity.cluster_ids(roster.silver(), roster.table("id_reviews"))
+    return identity.cluster_ids(roster.silver(), roster.table("id_reviews"), roster.rules)
 
 
 def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

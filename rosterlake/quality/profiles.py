@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rosterlake.functions.dates import date_outcome
 from rosterlake.functions.general import total, total_if
 from rosterlake.functions.text import look_up, normalize_text, trim_spaces
-from rosterlake.operators.conform import resolve_aliases
+from rosterlake.operators.conform import raw_value, resolve_aliases
 from rosterlake.operators.deliveries import Delivery
 from rosterlake.rules import DEFAULT_RULES, Rules
-from rosterlake.schema import DATE_FIELDS, FIELDS, FILE_KEY, HEADER_ALIASES, PERIOD
+from rosterlake.schema import DATE_FIELDS, FIELDS, FILE_KEY, KNOWN_HEADERS, PERIOD
 
 
 def header_usage(delivery: Delivery, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,14 +44,23 @@ def _overrides_blank(columns: Sequence[str]) -> Column:
     return F.when((present > 1) & differs, supplied == "")
 
 
-def alias_supply(bronze: DataFrame) -> DataFrame:
+def alias_supply(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per period and raw column: the rows it supplies, and those where it masks another alias.
 
     Rows are first counted by their pattern of suppliers, of which there are few, and only those
-    counts are split by field.
+    counts are split by field. An alias without a Bronze column is named by its exact header.
     """
-    columns = {name: [header.lower() for header in HEADER_ALIASES[name]] for name in FIELDS}
-    patterns = bronze.groupBy(
+    columns = {name: [f"{name}_{at}" for at in range(len(rules.aliases[name]))] for name in FIELDS}
+    labels = {
+        name: [header.lower() if header in KNOWN_HEADERS else header for header in headers]
+        for name, headers in rules.aliases.items()
+    }
+    values = (
+        raw_value(bronze.columns, header).alias(column)
+        for name in FIELDS
+        for header, column in zip(rules.aliases[name], columns[name])
+    )
+    patterns = bronze.select(*PERIOD, *values).groupBy(
         *PERIOD,
         *(_supplier(columns[name]).alias(f"{name}_supplier") for name in FIELDS),
         *(_overrides_blank(columns[name]).alias(f"{name}_blank") for name in FIELDS),
@@ -59,7 +68,7 @@ def alias_supply(bronze: DataFrame) -> DataFrame:
     per_field = (
         F.struct(
             F.lit(name).alias("campo"),
-            F.get(F.lit(columns[name]), F.col(f"{name}_supplier")).alias("source_column"),
+            F.get(F.lit(labels[name]), F.col(f"{name}_supplier")).alias("source_column"),
             F.col(f"{name}_blank").alias("blank"),
         )
         for name in FIELDS

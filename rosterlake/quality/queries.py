@@ -26,7 +26,8 @@ def misfiled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alias supplies each field per period, and how often it hides or contradicts another."""
-    return profiles.alias_supply(open_roster(spark, data_dir).bronze())
+    roster = open_roster(spark, data_dir)
+    return profiles.alias_supply(roster.bronze(), roster.rules)
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
