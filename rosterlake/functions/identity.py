@@ -26,6 +26,11 @@ def row_fingerprint() -> Column:
     return F.sha2(_joined(*FIELDS, *PERIOD), 256)
 
 
+def short_fingerprint() -> Column:
+    """64 bits that agree wherever :func:`row_fingerprint` does, and almost nowhere else."""
+    return F.xxhash64(_joined(*FIELDS, *PERIOD))
+
+
 def content_text() -> Column:
     """The text that :func:`content_fingerprint` digests."""
     return _joined(*FIELDS)

@@ -36,13 +36,17 @@ class Lookup:
         size = total(F.octet_length(F.to_json(F.struct("*"))))
         return cls(table, *table.agg(F.count("*"), size).first())
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
+
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The same table renamed, or with fewer rows or columns, which can't make it larger."""
         return replace(self, table=narrow(self.table))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join many ``rows`` to the table: by broadcast if it is small enough, else salted."""
-        if self.size <= BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         if rows.isStreaming:
             return _evenly_salted_join(rows, self.table, on, how)

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.identity import row_fingerprint
 from rosterlake.functions.periods import in_periods
-from rosterlake.operators.dedup import duplicates, first_ranked, rank_distinct_rows
+from rosterlake.operators.dedup import duplicates, first_ranked, rank_distinct_rows, split_contested
 from rosterlake.operators.enrich import AllowList, enrich, is_in_scope
 from rosterlake.plans.lake import Lake
 from rosterlake.rules import DEFAULT_RULES, Rules, RunContext
-from rosterlake.schema import GOLD_COLUMNS, QUARANTINE_COLUMNS
+from rosterlake.schema import GOLD_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
 from rosterlake.session import together
 from rosterlake.sources.layer import period_of
 from rosterlake.sources.releases import Release
@@ -51,15 +50,15 @@ def write_release(
     rules: Rules = DEFAULT_RULES,
     kept: tuple[DataFrame, DataFrame] | None = None,
 ) -> None:
-    """Rank ``silver`` once and write all of a release's outputs from that.
+    """Rank the repeated rows of ``silver`` once, and write all of a release's outputs.
 
     ``kept`` are the Gold and quarantine rows of other periods, to be published again as they are.
     """
-    # The hash doesn't compress and only the quarantine needs it, so it is computed again there.
-    ranked = enrich(rank_distinct_rows(silver).drop("row_hash"), allowed, rules)
-    ranked = materialize(ranked, "ranked")
-    gold = first_ranked(ranked).where(is_in_scope())
-    quarantine = duplicates(ranked.withColumn("row_hash", row_fingerprint()))
+    alone, contested = split_contested(silver)
+    ranked = materialize(rank_distinct_rows(contested), "ranked")
+    surviving = alone.select(*SILVER_COLUMNS).union(first_ranked(ranked).select(*SILVER_COLUMNS))
+    gold = enrich(surviving, allowed, rules).where(is_in_scope())
+    quarantine = enrich(duplicates(ranked), allowed, rules)
     if kept:
         gold = gold.select(*GOLD_COLUMNS).unionByName(kept[0])
         quarantine = quarantine.select(*QUARANTINE_COLUMNS).unionByName(kept[1])

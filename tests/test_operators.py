@@ -9,7 +9,7 @@ from rosterlake import AllowList, Rules
 from rosterlake.operators import skew
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.conform import to_silver
-from rosterlake.operators.dedup import rank_duplicates, to_gold
+from rosterlake.operators.dedup import rank_duplicates, split_contested, to_gold
 from rosterlake.operators.reconcile import unpublished_rows
 from rosterlake.plans.roster import Roster
 from rosterlake.quality.centres import nearest_names
@@ -50,6 +50,17 @@ def test_a_huge_group_of_copies_is_numbered_without_gaps_by_several_tasks(spark)
     assert tuple(numbers.first()) == (2 * copies, 2 * copies, 2 * copies, True)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_only_rows_that_share_a_fingerprint_are_contested(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    singles = [raw_row(mes=10), raw_row(tramo=None), raw_row(fecha_nacimiento=None)]
+    twins = [raw_row(), raw_row(), raw_row(source_file="b.txt"), raw_row(run="10014", dv=None)]
+    alone, contested = split_contested(to_silver(bronze(spark, singles + twins)))
+    assert rows_of(alone) == rows_of(to_silver(bronze(spark, singles)))
+    assert rows_of(contested) == rows_of(to_silver(bronze(spark, twins)))
+    assert "Exchange hashpartitioning" not in plan_of(alone)
+
+
 def test_gold_ignores_row_order_and_repeated_input(spark, awkward):
     roster = Roster(spark, awkward)
     shuffled = roster.bronze().union(roster.bronze()).repartition(5).sortWithinPartitions(F.rand(1))
