@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.llm.broken_words import WordMender
 from rosterlake.llm.string_kernel import (
     Landmarks,
     Sentence,
@@ -60,24 +61,29 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with the landmarks, weighted."""
+    """A sentence's margin is ``bias`` plus its kernel with the landmarks, weighted.
+
+    The kernel looks within words, so the ``mender`` first joins insults that spaces have cut.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float = -1.0
     sigmoid: Sequence[float] = (1.0, 0.0, 0.0, 0.0)
+    mender: WordMender = WordMender()
 
     def _map(self, text: Column | str, result: str, report: Callable) -> Column:
         """``report(margins, sentences)`` of each text. A word's part in them is computed once."""
 
         def prepare() -> Callable[[pa.Array], list]:
             parts: dict[bytes, float] = {}
+            words_of = self.mender.distinct_words
 
             def margins(text: list[set[bytes]]) -> np.ndarray:
                 return np.array([math.fsum(map(parts.get, words)) for words in text]) + self.bias
 
             def judge(texts: pa.Array) -> list:
-                parsed = [list(map(set, sentences(text))) for text in texts.to_pylist()]
+                parsed = [list(map(words_of, sentences(text))) for text in texts.to_pylist()]
                 if len(parts) > _REMEMBERED_WORDS:
                     parts.clear()
                 new = list(set().union(*itertools.chain(*parsed)).difference(parts))
@@ -214,7 +220,8 @@ def _first_model(sample: DataFrame, training: Training) -> ToxicityModel | None:
     alike = (words[i] for i in np.argsort(-likeness * np.log1p(seen[:, 1]), kind="stable"))
     marks = list(dict.fromkeys([*insults.words, *alike]))[: training.landmarks]
     weights = np.pad(purity[chosen] / _TELLING_PURITY, (0, len(marks) - len(chosen)))
-    return ToxicityModel(Landmarks(marks, training.kernel), weights)
+    mender = WordMender(insults.words, ordinary=itertools.compress(words, seen[:, 1]))
+    return ToxicityModel(Landmarks(marks, training.kernel), weights, mender=mender)
 
 
 def _disguised(sentence: Sequence[bytes], random: np.random.Generator) -> Sentence:
@@ -225,17 +232,17 @@ def _disguised(sentence: Sequence[bytes], random: np.random.Generator) -> Senten
 
 
 def _refit(
-    landmarks: Landmarks, toxic: list[Sentence], clean: list[Sentence], training: Training
+    model: ToxicityModel, toxic: list[Sentence], clean: list[Sentence], training: Training
 ) -> ToxicityModel:
-    """The machine for labelled sentences."""
-    random = np.random.default_rng(training.seed)
+    """The machine for labelled sentences, on the same landmarks."""
+    landmarks, random = model.landmarks, np.random.default_rng(training.seed)
     disguised = [_disguised(sentence, random) for sentence in toxic]
     sizes = [len(toxic), len(disguised), len(clean)]
     projection = landmarks.nystroem_map()
     features = landmarks.features([*toxic, *disguised, *clean], projection)
     costs = training.cost * np.repeat([1, training.disguise_weight, 1], sizes)
     weights, bias = fit_svm(features, np.repeat([1, 1, -1], sizes), costs)
-    return ToxicityModel(landmarks, projection @ weights, bias)
+    return replace(model, weights=projection @ weights, bias=bias)
 
 
 def _examples(sample: DataFrame, model: ToxicityModel) -> pa.Table:
@@ -266,7 +273,6 @@ def train_toxicity(
     """
     with working_tables():
         sample = materialize(_sample(texts, labels, training), "labelled")
-        toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         model = _first_model(sample, training)
         if model is None:
             toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -276,7 +282,7 @@ def train_toxicity(
             harmless |= _labelled(examples, False)
             toxic = list(map(bytes.split, sorted(_labelled(examples, True))))
             clean = list(map(bytes.split, sorted(harmless)))
-            model = _refit(model.landmarks, toxic, clean, training)
+            model = _refit(model, toxic, clean, training)
             examples = _examples(sample, model)
     evidence = np.array(examples["evidence"].to_pylist())
     return replace(model, sigmoid=fit_sigmoid(evidence, examples["toxic"].to_numpy()).tolist())

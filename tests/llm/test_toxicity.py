@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from rosterlake.llm.broken_words import WordMender
 from rosterlake.llm.string_kernel import Landmarks, SubsequenceKernel, sentences
 from rosterlake.llm.toxicity import THRESHOLD, Training, drop_toxic, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose
@@ -36,6 +37,7 @@ def test_insults_are_caught_however_disguised_and_wherever_they_stand(spark, mod
     dice = random.Random(8)
     disguised = ["IDIOT!", "i.d.i.o.t", "h a l f w i t", "idiiot", "worthlxess", "nincoompoop"]
     disguised += ["half\N{ZERO WIDTH SPACE}wit", "w-o-r-t-h-l-e-s-s", "ｉｄｉｏｔ"]
+    disguised += ["id iot", "i diot", "hal fw it", "wor thl ess", "Nin-com poop"]
     texts = [f"{prose(dice, 4)} {word} {prose(dice, 4)}" for word in (*INSULTS, *disguised)]
     texts.append(prose(dice, 30_000) + " You worthless idiot")
     assert min(scores(spark, model, texts)) >= THRESHOLD
@@ -79,6 +81,22 @@ def test_the_kernel_sums_gap_weighted_common_subsequences():
     np.testing.assert_allclose(mapped @ mapped.T, expected, atol=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("sentence", "mended"),
+    [
+        (b"an id iot", b"an idiot"),
+        (b"id id iot s id", b"id idiots"),
+        (b"wor th less", b"worthless"),
+        (b"it is worth less iot", b"it is worth less iot"),
+        (b"iot id", b"iot id"),
+        (b"", b""),
+    ],
+)
+def test_cut_words_are_joined_unless_all_their_pieces_are_ordinary(sentence, mended):
+    mender = WordMender([b"idiot", b"idiots", b"worthless"], ordinary=[b"id", b"worth", b"less"])
+    assert mender.distinct_words(sentence.split()) == set(mended.split())
+
+
 def test_sentences_are_bounded_without_losing_any_text():
     found = list(sentences(b"One, two. T h r e e!\n" + b"ab" * 40 + b" word" * 100))
     assert found[:2] == [[b"one", b"two"], [b"three"]]
