@@ -6,8 +6,8 @@ multiplier per source. The multipliers minimise a convex dual, and each Newton s
 aggregation of gradient and curvature. Rates then become whole copies by Pareto order sampling
 (Rosén, 1997), which stops at the document that brings its source nearest to the target.
 
-Only a few numbers per source are collected. Texts are never shuffled, nor are a source's documents
-ever gathered or sorted.
+Only a few numbers per source are collected. A text is shuffled only if its id repeats, and a
+source's documents are never gathered or sorted.
 """
 
 import itertools
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.general import computed_once
+from rosterlake.llm.random_keys import with_random_keys
 from rosterlake.llm.words import word_count
 from rosterlake.sources.scratch import materialize, working_tables
 
@@ -150,8 +151,7 @@ class _Mix:
     def _ticket(self) -> Column:
         """A document's place in the queue for one more copy; null if its rate is whole."""
         chance = self._rate() % 1
-        drawn = F.xxhash64(F.lit(self.recipe.seed), "doc_id", "source", "size")
-        luck = (F.shiftrightunsigned(drawn, 12) + 0.5) / (1 << 52)
+        luck = (F.shiftrightunsigned("key", 12) + 0.5) / (1 << 52)
         against, in_favour = luck * (1 - chance), chance * (1 - luck)
         return F.when(chance > 0, F.floor(against / (against + in_favour) * _TICKETS))
 
@@ -201,8 +201,8 @@ class _Mix:
         ).withColumns({"rate": self._rate(), "copies": F.floor(self._rate()) + extra})
 
 
-def _sizes(documents: DataFrame, *more: Column) -> DataFrame:
-    return documents.select("doc_id", "source", word_count("text").alias("size"), *more)
+def _sizes(keyed: DataFrame, *more: str) -> DataFrame:
+    return keyed.select("key", "row.source", word_count("row.text").alias("size"), *more)
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -211,18 +211,20 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     A source's copies miss its target by at most half of one document, and the same rows give the
     same plan however they are partitioned. Null is a source like any other. A text that is null or
-    has no words gets no copy. Rows that agree in id, null included, source and size get equally
-    many. More than ``MAX_SOURCES`` sources are an error.
+    has no words gets no copy. Every row is drawn by itself, also if it is repeated or its id is
+    shared or null. More than ``MAX_SOURCES`` sources are an error.
     """
-    sizes = materialize(_sizes(documents), "sizes")
+    with working_tables() as work:
+        keyed = with_random_keys(documents, recipe.seed)
+        sizes = work.keep(materialize(_sizes(keyed, "row.doc_id"), "sizes"))
     plan = _Mix(sizes, recipe).assign(sizes)
-    return plan.select(*sizes.columns, "source_size", "target", "rate", "copies")
+    return plan.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each document as many times as :func:`plan_mix` says."""
+    keyed = with_random_keys(documents, recipe.seed)
     with working_tables():
-        mix = _Mix(materialize(_sizes(documents), "sizes"), recipe)
-    plan = mix.assign(_sizes(documents, F.struct("*").alias("row")))
+        mix = _Mix(materialize(_sizes(keyed), "sizes"), recipe)
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return plan.select("row", repeats).select("row.*")
+    return mix.assign(_sizes(keyed, "row")).select("row", repeats).select("row.*")

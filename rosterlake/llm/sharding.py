@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.general import total
+from rosterlake.llm.random_keys import with_random_keys
 from rosterlake.llm.tasks import sorted_groups
-from rosterlake.operators.skew import Lookup, expand_range, shuffle_partitions
+from rosterlake.operators.skew import shuffle_partitions
 from rosterlake.sources.folder import escape_glob
 from rosterlake.sources.scratch import working_tables
 
@@ -36,21 +37,6 @@ def fisher_yates(count: int, seed: int, bucket: int) -> np.ndarray:
     return np.array(order)
 
 
-def _keyed(documents: DataFrame, seed: int) -> DataFrame:
-    """Each ``row`` with a random ``key`` of its own, even where ids or whole rows repeat."""
-    rows = documents.select(
-        F.xxhash64(F.lit(seed), "doc_id").alias("key"), F.struct("*").alias("row")
-    )
-    shared = Lookup.of(rows.groupBy("key").count().where("count > 1").select("key"), "shared-ids")
-    if not shared.count:
-        return rows
-    counted = shared.join(rows, ["key"], "left_semi").groupBy("key", "row").count()
-    copies = expand_range(counted, "copy", F.lit(1).cast("long"), F.col("count"))
-    return shared.join(rows, ["key"], "left_anti").unionByName(
-        copies.select(F.xxhash64("key", F.to_json("row"), "copy").alias("key"), "row")
-    )
-
-
 def _bucket_count(documents: DataFrame, shards: int, bucket_bytes: int) -> int:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_BESIDE_TEXT
     buckets = max(math.ceil(documents.agg(total(size)).first()[0] / bucket_bytes), shards)
@@ -74,7 +60,8 @@ def _quotient(dividend: Column, divisor: int) -> Column:
 def _permuted(documents: DataFrame, shards: int, seed: int, bucket_bytes: int) -> DataFrame:
     """``shard``, ``slot`` and ``row``, in that order within and across partitions."""
     buckets = _bucket_count(documents, shards, bucket_bytes)
-    scattered = _keyed(documents, seed).withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    keyed = with_random_keys(documents, seed)
+    scattered = keyed.withColumn("bucket", F.pmod("key", F.lit(buckets)))
     positions = _first_positions(scattered, buckets)
     firsts = documents.sparkSession.sparkContext.broadcast(positions)
 

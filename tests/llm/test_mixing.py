@@ -70,6 +70,14 @@ def test_the_mix_repeats_documents_as_planned_in_any_partitioning(spark, rows, p
     assert "Exchange hashpartitioning" not in plan_of(mixed)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_source_of_one_repeated_row_still_meets_its_target(spark, doc_id):
+    given = documents(spark, [(doc_id, "the same words", "en", "s")] * 1000)
+    recipe = Recipe({"s": 1}, volume=1.5, max_copies=2)
+    assert rows_of(plan_mix(given, recipe).select("copies")) == {(1,): 500, (2,): 500}
+    assert rows_of(mix_sources(given, recipe).select("doc_id")) == {(doc_id,): 1500}
+
+
 def test_without_tilt_a_source_has_one_rate(spark):
     given = documents(spark, [(1, "a", "en", "s"), (2, "a b c", "en", "s")])
     plan = plan_mix(given, Recipe({"s": 1}, volume=2.5, tilt=0)).collect()
