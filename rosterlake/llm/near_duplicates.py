@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.linking import link_within_groups
 from rosterlake.llm.odd_sketch import SKETCH_TYPE, Similarity
 from rosterlake.llm.tasks import map_texts, utf8
-from rosterlake.operators.skew import lookup_join
+from rosterlake.operators.skew import Lookup, lookup_join
 from rosterlake.sources.scratch import materialize, working_tables
 
 SKETCHES_PER_BLOCK = 512
@@ -101,10 +101,13 @@ def _clusters(documents: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFr
     )
 
 
+def _identity() -> tuple[Column, Column]:
+    """Tells apart the documents, and different texts under one id."""
+    return F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")
+
+
 def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    documents = documents.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
-    )
+    documents = documents.select(*_identity(), "text")
     summary = map_texts("text", SKETCH_TYPE, similarity.summarize).alias("summary")
     with working_tables() as work:
         summaries = materialize(
@@ -152,14 +155,20 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that :func:`near_duplicate_classes` keeps, and of a repeated row just one."""
-    classes = _classify(documents, similarity)
-    rows = documents.select(
-        F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
-    dropped = classes.where(~F.col("kept")).select(_DOCUMENT).distinct()
-    kept = lookup_join(rows, dropped, _DOCUMENT, "left_anti")
-    # The texts are shuffled only if some row does repeat.
-    if not classes.where("kept").groupBy(_DOCUMENT).count().where("count > 1").isEmpty():
-        kept = kept.groupBy(_DOCUMENT).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    """The documents that :func:`near_duplicate_classes` keeps, and of a repeated row just one.
+
+    Rows repeat if they agree in id and text, and only such rows are shuffled to choose that one.
+    """
+    document = F.struct(*_DOCUMENT).alias("document")
+    with working_tables() as work:
+        classes = _classify(documents, similarity)
+        counted = classes.groupBy(document, "kept").count()
+        affected = Lookup.of(counted.where("NOT kept OR count > 1").drop("count"), "duplicates")
+        work.keep(affected.table)
+    rows = documents.select(F.struct("*").alias("row"), *_identity()).select("row", document)
+    kept = affected.join(rows, ["document"], "left_anti")
+    repeated = affected.view(lambda table: table.where("kept"))
+    if not repeated.table.isEmpty():
+        copies = repeated.join(rows, ["document"], "left_semi").groupBy("document")
+        kept = kept.unionByName(copies.agg(F.min_by("row", F.to_json("row")).alias("row")))
     return kept.select("row.*")

@@ -9,6 +9,7 @@ from rosterlake.llm import near_duplicates
 from rosterlake.llm.linking import link_within_groups
 from rosterlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from rosterlake.llm.odd_sketch import Similarity
+from rosterlake.operators import skew
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, made_up_words, words_of
 from tests.made_up import frame
@@ -58,6 +59,14 @@ def test_one_document_of_each_group_stays_whatever_is_null_or_repeated(spark):
     assert_extras_survive(kept, given)
 
 
+def test_repeats_go_also_when_the_duplicates_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    staying = [(None, "no id"), (None, None), (1, "one"), (1, "another"), (3, None)]
+    given = documents(spark, [*staying * 3, (2, "ONE"), (2, "ONE"), (4, "alone")])
+    kept = drop_near_duplicates(given).select("doc_id", "text")
+    assert rows_of(kept) == dict.fromkeys([*staying, (4, "alone")], 1)
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
