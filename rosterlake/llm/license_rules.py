@@ -20,7 +20,10 @@ CATEGORIES = (
 
 
 class Rule(NamedTuple):
-    """``sentences`` are identifiers in the order they must have; ``?`` marks an optional one."""
+    """``sentences`` are identifiers in the order they must have.
+
+    ``?`` marks an optional one, and ``*`` one that may stand any number of times.
+    """
 
     license: str
     category: str
@@ -96,12 +99,31 @@ DENIAL = r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|avai
 
 # The opening words of the sentences of the standard licence texts.
 CLAUSES = {
+    "apache-title": r"apache license version 2\.0 january 2004",
+    "apache-definition": "license shall mean the terms and conditions for use reproduction",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "lgpl21-title": r"gnu lesser general public license version 2\.1 february 1999",
+    "lgpl2-title": "gnu library general public license version 2 june 1991",
+    "gfdl-title": r"^gnu free documentation license version 1\.\d",
+    "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "mpl-title": r"^mozilla public license version 2\.0",
+    "mpl-definition": "contributes to the creation of or owns covered software",
+    "cc0-title": r"^(?:creative commons legal code )?cc0 1\.0 universal",
     "all-rights-reserved": "all rights reserved|alle rechte vorbehalten"
     "|tous droits r[eé]serv[eé]s|todos los derechos reservados",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
     "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any"
     " purpose with or without fee",
+    "isc-notice": "the above copyright notice and this permission notice appear in all copies",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization",
+    "boost-notice": "the copyright notices in the software and this entire statement",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose",
+    "zlib-origin": "the origin of this software must not be misrepresented",
+    "zlib-altered": "altered source versions must be plainly marked as such",
     "bsd-grant": "redistribution and use in source and binary forms",
     "bsd-source": "redistributions of source code must retain",
     "bsd-binary": "redistributions in binary form must reproduce",
@@ -118,9 +140,11 @@ LEGAL_TERMS = (
     " permission redistribut software commons domain released"
 ).split() + ["cc by", "under mit"]
 
-# A legal sentence that is not known, but has these words, is an unknown notice.
+# A legal sentence that is not known, but has these words, is an unknown notice. "The License"
+# without a name only points back to one that was named.
+_UNDER = r"under(?! (?:the|this) license\b)"
 UNKNOWN_NOTICE = (
-    r"\b(?:licensed under|spdx license identifier|(?:released|distributed|available) under"
+    rf"\b(?:licensed {_UNDER}|spdx license identifier|(?:released|distributed|available) {_UNDER}"
     r"(?: [a-z0-9.]+){1,10}? license)\b"
 )
 
@@ -134,14 +158,28 @@ def _grant_rule(name: str, category: str) -> Rule:
     return Rule(name, category, f"{_RESERVED} {name}" + (f" {family}?" if family in GRANTS else ""))
 
 
-# Tried in this order; each uses up the sentences that it matches.
+# Tried in this order; each uses up the sentences that it matches. The terms of a whole licence text
+# speak of what is licensed under it, which declares no further licence.
 RULES = (
+    Rule("Apache-2.0", "permissive", f"{_RESERVED} apache-title apache-definition unknown*"),
+    Rule("AGPL-3.0", "copyleft", "agpl3-title gnu-verbatim unknown*"),
+    Rule("GPL-3.0", "copyleft", "gpl3-title gnu-verbatim unknown*"),
+    Rule("GPL-2.0", "copyleft", "gpl2-title gnu-verbatim unknown*"),
+    Rule("LGPL-3.0", "weak_copyleft", "lgpl3-title gnu-verbatim unknown*"),
+    Rule("LGPL-2.1", "weak_copyleft", "lgpl21-title gnu-verbatim unknown*"),
+    Rule("LGPL-2.0", "weak_copyleft", "lgpl2-title gnu-verbatim unknown* LGPL?"),
+    Rule("GFDL", "copyleft", "gfdl-title gnu-verbatim unknown*"),
+    Rule("MPL-2.0", "weak_copyleft", "mpl-title mpl-definition unknown*"),
+    Rule("CC0-1.0", "public_domain", "cc0-title"),
     Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement as-is?"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement as-is?"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD} as-is?"),
     Rule("MIT", "permissive", f"{_RESERVED} mit-grant mit-notice as-is?"),
     Rule("MIT-0", "permissive", f"{_RESERVED} mit-grant as-is"),
-    Rule("ISC", "permissive", f"{_RESERVED} isc-grant as-is?"),
+    Rule("ISC", "permissive", f"{_RESERVED} isc-grant isc-notice as-is?"),
+    Rule("0BSD", "permissive", f"{_RESERVED} isc-grant as-is?"),
+    Rule("BSL-1.0", "permissive", f"{_RESERVED} boost-grant boost-notice as-is?"),
+    Rule("Zlib", "permissive", f"{_RESERVED} as-is? zlib-grant zlib-origin zlib-altered"),
     Rule("Unlicense", "public_domain", "unlicense-grant"),
     *(_grant_rule(name, category) for name, category, _ in _NAMES),
     Rule("Public-Domain", "public_domain", "public-domain"),

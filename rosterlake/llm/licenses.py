@@ -26,7 +26,7 @@ from rosterlake.llm.license_rules import (
 )
 
 # A stop before white space, unless it shortens "version"; or a line of comment marks at most.
-_SENTENCE_END = r"[.!?\n](?:(?<=[.!?])(?<! v\.)\s|(?<=\n)[ \t\r*#/;-]*+\n)"
+_SENTENCE_END = r"[.!?\n](?:(?<=[.!?])(?<!\sv\.)\s|(?<=\n)[ \t\r*#/;-]*+\n)"
 
 
 def _is_legal(text: Column) -> Column:
@@ -58,14 +58,17 @@ def _sequence(lowered: Column) -> Column:
     return F.when(_is_legal(lowered), identifiers).otherwise("")
 
 
+def _step_pattern(step: str) -> str:
+    """Repeats are possessive, so that a long series of them needs no stack."""
+    times = {"?": "?", "*": "*+"}.get(step[-1], "")
+    return rf"(?: \Q{step.rstrip('?*')}\E(?!\S)){times}"
+
+
 def _matched_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
     """The numbers of the rules that match. Each replaces its sentences by its number."""
     marked = F.concat(F.lit(" "), sequence)
     for number, rule in enumerate(rules):
-        pattern = "".join(
-            rf"(?: \Q{step.rstrip('?')}\E(?!\S))" + "?" * step.endswith("?")
-            for step in rule.sentences.split()
-        )
+        pattern = "".join(map(_step_pattern, rule.sentences.split()))
         marked = F.regexp_replace(marked, pattern, f" #{number}")
     numbers = F.regexp_extract_all(marked, F.lit(r"#(\d+)")).cast("array<int>")
     return F.when(sequence != "", numbers).otherwise(F.array())
