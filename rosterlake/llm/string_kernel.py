@@ -54,7 +54,9 @@ def _spelling(word: bytes) -> str:
     """A word in plain lower-case characters, between two spaces that mark its ends."""
     text = word.decode(errors="ignore")
     if not text.isascii():
-        text = "".join(filter(str.isalnum, unicodedata.normalize("NFKC", text).casefold()))
+        text = unicodedata.normalize("NFKC", text).casefold()
+        if not text.isalnum():
+            text = "".join(filter(str.isalnum, text))
     return f" {text} "
 
 
@@ -103,10 +105,22 @@ class Landmarks:
         keys, starts, counts = np.unique(keys[order], return_index=True, return_counts=True)
         self._keys = np.append(keys, 1 << _KEY_BITS)
         self._starts, self._counts = starts, counts
+        self._shift = _KEY_BITS - len(keys).bit_length() - 2
+        prefixes = np.arange(0, 1 << _KEY_BITS, 1 << self._shift)
+        self._directory = keys.searchsorted(prefixes).astype(np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key belongs in the index. Keys are hashes, so their first bits nearly tell."""
+        slots = self._directory[keys >> self._shift].astype(np.intp)
+        behind = np.flatnonzero(self._keys[slots] < keys)
+        while len(behind):
+            slots[behind] += 1
+            behind = behind[self._keys[slots[behind]] < keys[behind]]
+        return slots
 
     def _block(self, words: Sequence[bytes]) -> np.ndarray:
         rows, keys, weights = self._kernel.embed(words)
-        slots = self._keys.searchsorted(keys)
+        slots = self._slots(keys)
         shared = np.flatnonzero(self._keys[slots] == keys)
         starts, counts = self._starts[slots[shared]], self._counts[slots[shared]]
         entries = (starts - counts.cumsum() + counts).repeat(counts) + np.arange(counts.sum())
