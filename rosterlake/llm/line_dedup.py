@@ -110,7 +110,8 @@ def _extended(outlines: DataFrame, rule: RunRule) -> DataFrame:
         return [list(rule.extensions(**row)) for row in rows.to_pylist()]
 
     extensions = map_slices(F.struct("lines", "positions"), _EXTENSIONS, lambda: extend)
-    matched = outlines.join(_recurring_positions(outlines), "document")
+    # The copies of a row are dropped before the shuffle, or they would all meet in one task.
+    matched = outlines.dropDuplicates(["document"]).join(_recurring_positions(outlines), "document")
     return matched.select("document", F.inline(extensions))
 
 
