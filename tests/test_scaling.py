@@ -1,14 +1,17 @@
 """Work that must stay small as rosters grow. The rows are made up for these tests."""
 
 import uuid
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlake import Lake
 from rosterlake.operators import skew
 from rosterlake.operators.dedup import split_contested
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
 from rosterlake.plans.roster import Roster
+from rosterlake.session import default_settings
 from tests.made_up import NORTH, raw_row, write_tables
 
 ROWS = 400
@@ -57,3 +60,21 @@ def test_a_sieve_stays_bounded_and_catches_all_its_keys(spark):
     passed, _ = sieve.split(spark.range(held + 1000), key)
     least, count = passed.agg(F.min("id"), F.count("*")).first()
     assert sieve.words.count() <= SIEVE_WORDS and least >= held and count > 980
+
+
+def test_a_layer_is_written_by_period_without_sorting(spark, roster, tmp_path):
+    layer = Lake.at(spark, tmp_path).bronze
+    stages = stages_of(spark, lambda: layer.replace(roster.bronze()))
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+    assert layer.read().count() == ROWS + 1
+
+
+def test_a_lent_setting_lasts_until_its_last_borrower_ends(spark):
+    lacking, given = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
+    before = spark.conf.getAll
+    with ExitStack() as second:
+        with default_settings(spark, {lacking: "7", given: "77"}):
+            second.enter_context(default_settings(spark, {lacking: "7"}))
+            assert spark.conf.get(given) == before[given]
+        assert spark.conf.get(lacking) == "7"
+    assert spark.conf.getAll == before
