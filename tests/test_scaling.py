@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from rosterlake import Lake
 from rosterlake.operators import skew
+from rosterlake.operators.changes import mark_recovered
 from rosterlake.operators.dedup import split_contested
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
 from rosterlake.plans.roster import Roster
+from rosterlake.schema import GOLD_COLUMNS
 from rosterlake.session import default_settings
+from rosterlake.sources.scratch import materialize
+from tests.compare import plan_of
 from tests.made_up import NORTH, raw_row, write_tables
 
 ROWS = 400
@@ -78,3 +82,10 @@ def test_a_lent_setting_lasts_until_its_last_borrower_ends(spark):
             assert spark.conf.get(given) == before[given]
         assert spark.conf.get(lacking) == "7"
     assert spark.conf.getAll == before
+
+
+def test_an_earlier_snapshot_is_not_broadcast_however_small_its_files(roster):
+    now = materialize(roster.gold().select(*GOLD_COLUMNS), "gold")
+    marked = mark_recovered(now.where("run != '5'"), now)
+    assert [row.run for row in marked.collect() if row.recovered] == ["5"]
+    assert "Broadcast" not in plan_of(marked)
