@@ -2,16 +2,18 @@
 
 import uuid
 from contextlib import ExitStack
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake import Lake
+from rosterlake import Lake, session
 from rosterlake.operators import skew
 from rosterlake.operators.changes import mark_recovered
 from rosterlake.operators.dedup import split_contested
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
-from rosterlake.plans.roster import Roster
+from rosterlake.plans.audit import write_audit
+from rosterlake.plans.roster import FIXED_RUN, Roster
 from rosterlake.schema import GOLD_COLUMNS
 from rosterlake.session import default_settings
 from rosterlake.sources.scratch import materialize
@@ -89,3 +91,17 @@ def test_an_earlier_snapshot_is_not_broadcast_however_small_its_files(roster):
     marked = mark_recovered(now.where("run != '5'"), now)
     assert [row.run for row in marked.collect() if row.recovered] == ["5"]
     assert "Broadcast" not in plan_of(marked)
+
+
+@pytest.fixture
+def tiny_splits(monkeypatch) -> None:
+    monkeypatch.setitem(session._BULK_SETTINGS, "spark.sql.files.maxPartitionBytes", "512")
+
+
+def fewest_scanning_tasks(spark, work) -> int:
+    return min(stage.numTasks() for stage in stages_of(spark, work) if stage.inputRecords() >= ROWS)
+
+
+def test_the_audit_reads_the_layers_in_bounded_splits(spark, roster, tiny_splits):
+    audit = partial(write_audit, roster.lake_with_silver(), roster.bronze(), roster.allowed)
+    assert fewest_scanning_tasks(spark, partial(audit, FIXED_RUN)) > 4
