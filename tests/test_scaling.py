@@ -16,8 +16,9 @@ from rosterlake.plans.audit import write_audit
 from rosterlake.plans.roster import FIXED_RUN, Roster
 from rosterlake.schema import GOLD_COLUMNS
 from rosterlake.session import default_settings
+from rosterlake.sources.releases import cluster_sort
 from rosterlake.sources.scratch import materialize
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_of
 from tests.made_up import NORTH, raw_row, write_tables
 
 ROWS = 400
@@ -105,3 +106,11 @@ def fewest_scanning_tasks(spark, work) -> int:
 def test_the_audit_reads_the_layers_in_bounded_splits(spark, roster, tiny_splits):
     audit = partial(write_audit, roster.lake_with_silver(), roster.bronze(), roster.allowed)
     assert fewest_scanning_tasks(spark, partial(audit, FIXED_RUN)) > 4
+
+
+def test_the_snapshot_sort_derives_id_and_age_band_after_its_shuffle(roster):
+    gold = materialize(roster.gold().select(*GOLD_COLUMNS), "gold")
+    ordered = cluster_sort(gold)
+    above_shuffle = plan_of(ordered).split("Exchange rangepartitioning")[0]
+    assert "AS id_pcte" in above_shuffle and "AS grupo_etario" in above_shuffle
+    assert rows_of(ordered) == rows_of(gold)
