@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.identity import person_id, row_fingerprint
+from rosterlake.functions.identity import person_id, row_fingerprint, short_fingerprint
 from rosterlake.operators.calendar import periods_in
 from rosterlake.operators.conform import conform, has_id, to_silver
 from rosterlake.operators.dedup import duplicates, first_ranked, rank_distinct_rows
 from rosterlake.operators.enrich import AllowList, enrich, identified, is_in_scope
+from rosterlake.operators.sieve import Sieve
 from rosterlake.rules import DEFAULT_RULES, Rules
 from rosterlake.schema import (
     ACCEPTED,
@@ -40,28 +41,53 @@ class LiveGold(RowStreamJob):
     Both are selections from one ranked table, so a displaced row leaves Gold and enters the
     quarantine in the same commit. A batch is ranked with just the stored rows that it repeats, and
     appends just the fingerprints that it brought. They revise the earlier rows of those, which
-    readers pass over until the table gathers their folders.
+    readers pass over until the table gathers their folders. A row that repeats no other is appended
+    without a shuffle, and without a ``row_hash``, which would be most of its size.
     """
 
     schema = f"{ddl(QUARANTINE_COLUMNS)}, copies bigint, batch bigint, revises boolean"
     by_period = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return to_silver(stream, self.rules).withColumn("row_hash", row_fingerprint())
+        return to_silver(stream, self.rules)
 
     def current(self, stored: DataFrame) -> DataFrame:
+        short = short_fingerprint()
+        settled, doubtful = Sieve.of(stored.where("revises"), short).split(stored, short)
+        return settled.unionByName(self._unrevised(doubtful, stored))
+
+    @staticmethod
+    def _unrevised(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Those of ``rows`` that no later batch among ``stored`` revises."""
         key = list(FINGERPRINT_KEY)
         revised = stored.where("revises").groupBy(key).agg(F.max("batch").alias("latest"))
         latest = F.col("batch") >= F.coalesce("latest", "batch")
-        return stored.join(revised, key, "left").where(latest).select(stored.columns)
+        hashed = rows.withColumn("row_hash", row_fingerprint())
+        return hashed.join(revised, key, "left").where(latest).select(rows.columns)
+
+    @staticmethod
+    def _repeats(arrived: DataFrame, stored: DataFrame) -> Sieve:
+        """The short fingerprints that have arrived more than once, or are stored already."""
+        key = short_fingerprint().alias("key")
+        new, old = arrived.select(key, F.lit(True).alias("new")), stored.select(key, F.lit(False))
+        repeats = (F.max("new") & (F.count("*") > 1)).alias("repeats")
+        repeated = new.union(old).groupBy("key").agg(repeats).where("repeats")
+        return Sieve.of(repeated, F.col("key")).stored()
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(FINGERPRINT_KEY)
-        arrived = materialize(batch, "arrived").withColumn("copies", F.lit(1))
+        key, short, one = list(FINGERPRINT_KEY), short_fingerprint(), F.lit(1).cast("long")
+        arrived = materialize(batch, "arrived").withColumn("copies", one)
         stored = self.table.read(periods_in(arrived))
-        rivals = materialize(stored.join(arrived.select(key).distinct(), key, "semi"), "rivals")
-        contenders = arrived.unionByName(self.current(rivals).select(arrived.columns))
+        repeats = self._repeats(arrived, stored)
+        alone, contested = repeats.split(arrived, short)
+        contested = materialize(contested, "contested")
+        brought = contested.select(row_fingerprint().alias("row_hash"), *PERIOD).distinct()
+        suspects = materialize(repeats.split(stored, short)[1], "suspects")
+        suspects = suspects.withColumn("row_hash", row_fingerprint())
+        rivals = materialize(suspects.join(brought.hint("merge"), key, "semi"), "rivals")
+        contenders = contested.unionByName(self._unrevised(rivals, rivals).select(arrived.columns))
         ranked = rank_distinct_rows(contenders, "copies").hint("rebalance", *PERIOD)
+        ranked = ranked.unionByName(alone.withColumn("rn", one), allowMissingColumns=True)
         repeated = (F.col("rn") > 1) | (F.col("copies") > 1)
         marks = {"batch": F.lit(batch_id).cast("long"), "revises": repeated}
         changed = enrich(ranked, self.allowed, self.rules).withColumns(marks)

@@ -16,8 +16,10 @@ from rosterlake.plans.audit import write_audit
 from rosterlake.plans.roster import FIXED_RUN, Roster
 from rosterlake.schema import GOLD_COLUMNS
 from rosterlake.session import default_settings
+from rosterlake.sources.folder import Folder
 from rosterlake.sources.releases import cluster_sort
 from rosterlake.sources.scratch import materialize
+from rosterlake.streaming.rows import LiveGold
 from tests.compare import plan_of, rows_of
 from tests.made_up import NORTH, raw_row, write_tables
 
@@ -114,3 +116,9 @@ def test_the_snapshot_sort_derives_id_and_age_band_after_its_shuffle(roster):
     above_shuffle = plan_of(ordered).split("Exchange rangepartitioning")[0]
     assert "AS id_pcte" in above_shuffle and "AS grupo_etario" in above_shuffle
     assert rows_of(ordered) == rows_of(gold)
+
+
+def test_live_gold_shuffles_only_the_hashes_of_rows_that_repeat_nothing(spark, roster, tmp_path):
+    job = LiveGold(Folder(spark, tmp_path), roster.allowed)
+    assert rows_shuffled(spark, lambda: job.take_batch(job.prepare(roster.bronze()), 0)) < ROWS + 20
+    assert rows_of(job.read()) == rows_of(roster.gold().select(*GOLD_COLUMNS))
