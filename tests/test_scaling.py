@@ -13,6 +13,7 @@ from rosterlake.operators.changes import mark_recovered
 from rosterlake.operators.dedup import split_contested
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
 from rosterlake.plans.audit import write_audit
+from rosterlake.plans.gold import export_cuts
 from rosterlake.plans.roster import FIXED_RUN, Roster
 from rosterlake.schema import GOLD_COLUMNS
 from rosterlake.session import default_settings
@@ -122,3 +123,10 @@ def test_live_gold_shuffles_only_the_hashes_of_rows_that_repeat_nothing(spark, r
     job = LiveGold(Folder(spark, tmp_path), roster.allowed)
     assert rows_shuffled(spark, lambda: job.take_batch(job.prepare(roster.bronze()), 0)) < ROWS + 20
     assert rows_of(job.read()) == rows_of(roster.gold().select(*GOLD_COLUMNS))
+
+
+def test_cuts_and_sheets_share_one_shuffle(spark, roster):
+    cut, release = materialize(roster.gold(), "cut"), roster.new_lake().gold.draft("241216_0830")
+    probed = rows_shuffled(spark, cut.isEmpty)
+    assert rows_shuffled(spark, lambda: export_cuts(release, cut)) == ROWS + probed
+    assert rows_of(release.sheets()) == rows_of(cut.select(*GOLD_COLUMNS))
