@@ -8,9 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.periods import in_periods, period_label
+from rosterlake.functions.periods import period_label
 from rosterlake.operators import lineage
-from rosterlake.operators.calendar import periods_in
 from rosterlake.operators.changes import file_changes, snapshot_changes
 from rosterlake.operators.conform import to_silver
 from rosterlake.operators.dedup import duplicates, rank_distinct_rows, rank_duplicates, to_gold
@@ -126,10 +125,7 @@ def missing_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold rows that landing the inbox adds, removes or files under another source."""
-    roster = open_roster(spark, data_dir)
-    touched = in_periods(periods_in(roster.delivery.accepted()))
-    now = roster.gold_of(roster.updated_bronze())
-    return snapshot_changes(roster.gold().where(touched), now.where(touched))
+    return snapshot_changes(*open_roster(spark, data_dir).gold_around_landing())
 
 
 def gold_as_of(

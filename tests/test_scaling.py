@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake import Lake, session
 from rosterlake.operators import skew
-from rosterlake.operators.changes import mark_recovered
+from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
 from rosterlake.plans.audit import write_audit
@@ -130,3 +130,12 @@ def test_cuts_and_sheets_share_one_shuffle(spark, roster):
     probed = rows_shuffled(spark, cut.isEmpty)
     assert rows_shuffled(spark, lambda: export_cuts(release, cut)) == ROWS + probed
     assert rows_of(release.sheets()) == rows_of(cut.select(*GOLD_COLUMNS))
+
+
+def test_a_snapshot_diff_ranks_only_the_fingerprints_that_a_landing_touches(spark, awkward):
+    roster = Roster(spark, awkward)
+    before, after = roster.gold_around_landing()
+    whole = roster.gold(), roster.gold_of(roster.updated_bronze())
+    assert rows_of(snapshot_changes(before, after)) == rows_of(snapshot_changes(*whole))
+    in_those_periods = whole[0].join(roster.delivery.accepted(), ["anio", "mes"], "semi")
+    assert before.count() < in_those_periods.count()
