@@ -12,7 +12,7 @@ from rosterlake.functions.periods import period_label
 from rosterlake.operators import lineage
 from rosterlake.operators.changes import file_changes, snapshot_changes
 from rosterlake.operators.conform import to_silver
-from rosterlake.operators.dedup import duplicates, rank_distinct_rows, rank_duplicates, to_gold
+from rosterlake.operators.dedup import duplicates, rank_distinct_rows, rank_duplicates, sifted_gold
 from rosterlake.operators.deliveries import inventory, validate
 from rosterlake.operators.enrich import enrich
 from rosterlake.operators.reconcile import unpublished_rows
@@ -110,9 +110,8 @@ def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, then reconcile the layers' row counts per period in a CSV report."""
     roster = open_roster(spark, data_dir)
     lake = roster.lake_with_silver()
-    gold = to_gold(lake.silver.read(), roster.allowed, roster.rules)
     with working_tables(), lake.gold.publishing(roster.run.stamp) as release:
-        release.write_snapshot(materialize(gold, "gold"))
+        release.write_snapshot(sifted_gold(lake.silver.read(), roster.allowed, roster.rules))
     return lake.audits.read(write_audit(lake, roster.bronze(), roster.allowed, roster.run))
 
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake import Lake, session
-from rosterlake.operators import skew
+from rosterlake.operators import dedup, skew
 from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
 from rosterlake.plans.audit import write_audit
 from rosterlake.plans.gold import export_cuts
+from rosterlake.plans.queries import audit_report
 from rosterlake.plans.roster import FIXED_RUN, Roster
 from rosterlake.schema import GOLD_COLUMNS
 from rosterlake.session import default_settings
@@ -139,3 +140,15 @@ def test_a_snapshot_diff_ranks_only_the_fingerprints_that_a_landing_touches(spar
     assert rows_of(snapshot_changes(before, after)) == rows_of(snapshot_changes(*whole))
     in_those_periods = whole[0].join(roster.delivery.accepted(), ["anio", "mes"], "semi")
     assert before.count() < in_those_periods.count()
+
+
+def test_the_audit_report_builds_gold_without_ranking_every_row(spark, roster, monkeypatch):
+    ranked, survivors = [], dedup.survivors
+
+    def counting(rows):
+        ranked.append(rows.count())
+        return survivors(rows)
+
+    monkeypatch.setattr(dedup, "survivors", counting)
+    report = audit_report(spark, roster.folder).select("rows_in", "rows_out")
+    assert set(rows_of(report)) == {(ROWS + 1, ROWS + 1), (ROWS + 1, ROWS)} and ranked == [2]
