@@ -13,7 +13,7 @@ from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
 from rosterlake.plans.audit import write_audit
-from rosterlake.plans.gold import export_cuts
+from rosterlake.plans.gold import export_cuts, refresh_gold
 from rosterlake.plans.queries import audit_report
 from rosterlake.plans.roster import FIXED_RUN, Roster
 from rosterlake.schema import GOLD_COLUMNS
@@ -152,3 +152,9 @@ def test_the_audit_report_builds_gold_without_ranking_every_row(spark, roster, m
     monkeypatch.setattr(dedup, "survivors", counting)
     report = audit_report(spark, roster.folder).select("rows_in", "rows_out")
     assert set(rows_of(report)) == {(ROWS + 1, ROWS + 1), (ROWS + 1, ROWS)} and ranked == [2]
+
+
+def test_a_release_reads_silver_in_bounded_splits(spark, roster, tiny_splits):
+    publish = partial(refresh_gold, roster.lake_with_silver(), roster.allowed, FIXED_RUN)
+    shuffling = [stage for stage in stages_of(spark, publish) if stage.shuffleWriteRecords()]
+    assert min(stage.numTasks() for stage in shuffling if stage.inputRecords() >= ROWS) > 4
