@@ -6,10 +6,9 @@ from rosterlake.people import conflicts, flows, history, identity, linkage
 from rosterlake.people.master import PersonMaster
 from rosterlake.people.projection import project_headcounts
 from rosterlake.people.timeline import Timeline, counted_records, monthly_records
-from rosterlake.plans.gold import yearly_cut
 from rosterlake.plans.roster import open_roster
 from rosterlake.sources.folder import Folder
-from rosterlake.sources.scratch import scratch_path
+from rosterlake.sources.scratch import materialize, scratch_path, working_tables
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +17,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold reduced to one record per person and month."""
-    return counted_records(open_roster(spark, data_dir).gold())
+    with working_tables() as tables:
+        records = counted_records(open_roster(spark, data_dir).gold())
+        return tables.keep(materialize(records, "person-months"))
 
 
 def person_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def september_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's change between September cuts, by persons kept, moved, gained and lost."""
-    roster = open_roster(spark, data_dir)
-    return flows.yearly_flows(yearly_cut(monthly_records(roster.gold()), roster.rules))
+    cut = materialize(open_roster(spark, data_dir).cut().drop("row_hash"), "cut")
+    return flows.yearly_flows(monthly_records(cut))
 
 
 def centre_population_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from rosterlake.functions.periods import is_calendar_month, month_label, month_n
 from rosterlake.operators.calendar import month_array, months_in
 from rosterlake.operators.dedup import survivor_order
 from rosterlake.operators.enrich import identified
+from rosterlake.operators.sieve import split_repeated
 from rosterlake.schema import PERIOD
 from rosterlake.sources.scratch import materialize
 
@@ -27,30 +28,39 @@ PERSON_FACTS = (
 _KEY = ("id_pcte", *PERIOD)
 
 
-def _listings(gold: DataFrame) -> DataFrame:
-    return identified(gold).where(is_calendar_month())
+def _listings(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely their person's only one in a month, and the few others."""
+    listings = identified(gold).where(is_calendar_month()).drop("row_hash")
+    single, others = split_repeated(listings, F.xxhash64(*_KEY))
+    return single.select(*_KEY, *PERSON_FACTS), materialize(others, "listings")
 
 
-def monthly_records(gold: DataFrame) -> DataFrame:
-    """Per person and calendar period, the facts of their first Gold row in survivor order.
+def _first_listings(listings: DataFrame) -> DataFrame:
+    """This is a group limit, applied in each task before the shuffle.
 
-    This is a group limit, applied in each task before the shuffle. The key starts with its own hash
-    because Spark sorts by a key's first eight bytes, which neighbouring ids have in common.
+    The key starts with its own hash because Spark sorts by a key's first eight bytes, which
+    neighbouring ids have in common.
     """
     order = Window.partitionBy(F.xxhash64(*_KEY), *_KEY).orderBy(*survivor_order())
     return (
-        _listings(gold)
-        .withColumn("place", F.row_number().over(order))
+        listings.withColumn("place", F.row_number().over(order))
         .where(F.col("place") == 1)
         .select(*_KEY, *PERSON_FACTS)
     )
 
 
+def monthly_records(gold: DataFrame) -> DataFrame:
+    """Per person and calendar period, the facts of their first Gold row in survivor order."""
+    single, others = _listings(gold)
+    return single.unionByName(_first_listings(others))
+
+
 def counted_records(gold: DataFrame) -> DataFrame:
     """:func:`monthly_records` with the number of ``gold_rows`` behind each."""
-    counts = _listings(gold).groupBy(*_KEY).agg(F.count("*").alias("gold_rows"))
-    several = counts.where(F.col("gold_rows") > 1)
-    return monthly_records(gold).join(several, list(_KEY), "left").fillna(1, ["gold_rows"])
+    single, others = _listings(gold)
+    counts = others.groupBy(*_KEY).agg(F.count("*").alias("gold_rows"))
+    counted = _first_listings(others).join(counts, list(_KEY))
+    return single.withColumn("gold_rows", F.lit(1).cast("long")).unionByName(counted)
 
 
 def over_steps() -> WindowSpec:

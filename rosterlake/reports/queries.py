@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.plans.gold import yearly_cut
 from rosterlake.plans.roster import open_roster
 from rosterlake.reports import population, trends
 
@@ -10,13 +9,13 @@ from rosterlake.reports import population, trends
 def september_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's deduplicated enrolments at every September cut, by gender and age band."""
     roster = open_roster(spark, data_dir)
-    return population.yearly_population(yearly_cut(roster.gold(), roster.rules))
+    return population.yearly_population(roster.cut())
 
 
 def validated_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each centre's September persons who have a right id and are accepted there alone."""
     roster = open_roster(spark, data_dir)
-    return population.validated_persons(yearly_cut(roster.gold(), roster.rules))
+    return population.validated_persons(roster.cut())
 
 
 def population_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +31,13 @@ def tier_and_rejection_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many September enrolments would change band if age were counted in completed years."""
     roster = open_roster(spark, data_dir)
-    return population.band_shifts(yearly_cut(roster.gold(), roster.rules))
+    return population.band_shifts(roster.cut())
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of each centre's September roster, for checking by hand."""
     roster = open_roster(spark, data_dir)
-    return population.stratified_sample(yearly_cut(roster.gold(), roster.rules))
+    return population.stratified_sample(roster.cut())
 
 
 def centre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

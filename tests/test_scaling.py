@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rosterlake import Lake, session
 from rosterlake.operators import dedup, skew
 from rosterlake.operators.changes import mark_recovered, snapshot_changes
-from rosterlake.operators.dedup import split_contested
+from rosterlake.operators.dedup import split_contested, to_gold
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
+from rosterlake.people.timeline import counted_records
 from rosterlake.plans.audit import write_audit
 from rosterlake.plans.gold import export_cuts, refresh_gold
 from rosterlake.plans.queries import audit_report
@@ -158,3 +159,19 @@ def test_a_release_reads_silver_in_bounded_splits(spark, roster, tiny_splits):
     publish = partial(refresh_gold, roster.lake_with_silver(), roster.allowed, FIXED_RUN)
     shuffling = [stage for stage in stages_of(spark, publish) if stage.shuffleWriteRecords()]
     assert min(stage.numTasks() for stage in shuffling if stage.inputRecords() >= ROWS) > 4
+
+
+def test_only_persons_listed_twice_in_a_month_are_ranked(spark, roster):
+    records = counted_records(roster.gold())
+    assert rows_shuffled(spark, records.collect) < 10
+    assert rows_of(records.select("gold_rows")) == {(1,): ROWS}
+
+
+def test_rows_that_a_sieve_catches_by_chance_change_no_result(spark, awkward, monkeypatch):
+    roster = Roster(spark, awkward)
+    gold = to_gold(roster.silver(), roster.allowed)
+    records = rows_of(counted_records(gold))
+    monkeypatch.setattr(Sieve, "split", lambda _, rows, key: (rows.limit(0), rows))
+    sifted = roster.gold()
+    assert rows_of(sifted.select(gold.columns)) == rows_of(gold)
+    assert rows_of(counted_records(sifted)) == records
