@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.general import computed_once
 from rosterlake.functions.identity import person_id, row_fingerprint, short_fingerprint
 from rosterlake.operators.calendar import periods_in
 from rosterlake.operators.conform import conform, has_id, to_silver
@@ -20,7 +21,7 @@ from rosterlake.schema import (
 )
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.scratch import materialize
-from rosterlake.streaming.job import StreamJob, track_keys
+from rosterlake.streaming.job import StreamJob, first_holds_now, track_keys
 
 
 class RowStreamJob(StreamJob):
@@ -151,20 +152,20 @@ class LivePopulation(RowStreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         month = F.trunc(F.col("fecha_corte").cast("date"), "month").cast("timestamp_ntz")
         accepted = F.col("aceptado_rechazado") == ACCEPTED
-        counts_as = F.when(accepted, F.lit([False, True])).otherwise(F.lit([False]))
         rows = (
             self._persons_in_scope(stream)
-            .where(F.col("fecha_corte").isNotNull())
-            .withColumns({"month_start": month, "as_accepted": F.explode(counts_as)})
+            .withColumn("month_start", computed_once(month))
+            .where(F.col("month_start").isNotNull())
         )
-        return track_keys(rows, ["month_start", "nombre_centro", "id_pcte", "as_accepted"])
+        keys = ["month_start", "nombre_centro", "id_pcte"]
+        return track_keys(rows, keys, first_holds_now(accepted).alias("newly_accepted"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        newcomers = batch.where("is_new").select(
+        newcomers = batch.where(F.col("is_new") | F.col("newly_accepted")).select(
             "month_start",
             "nombre_centro",
-            (~F.col("as_accepted")).cast("long").alias("persons"),
-            F.col("as_accepted").cast("long").alias("accepted_persons"),
+            F.col("is_new").cast("long").alias("persons"),
+            F.col("newly_accepted").cast("long").alias("accepted_persons"),
         )
         counts = (
             self.read()

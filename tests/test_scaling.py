@@ -22,7 +22,7 @@ from rosterlake.session import default_settings
 from rosterlake.sources.folder import Folder
 from rosterlake.sources.releases import cluster_sort
 from rosterlake.sources.scratch import materialize
-from rosterlake.streaming.rows import LiveGold
+from rosterlake.streaming.rows import LiveGold, LivePopulation
 from tests.compare import plan_of, rows_of
 from tests.made_up import NORTH, raw_row, write_tables
 
@@ -175,3 +175,12 @@ def test_rows_that_a_sieve_catches_by_chance_change_no_result(spark, awkward, mo
     sifted = roster.gold()
     assert rows_of(sifted.select(gold.columns)) == rows_of(gold)
     assert rows_of(counted_records(sifted)) == records
+
+
+def test_live_population_keeps_one_state_row_per_person_and_month(spark, roster, tmp_path):
+    job, rows = LivePopulation(Folder(spark, tmp_path / "job"), roster.allowed), roster.bronze()
+    rows.write.parquet(f"{tmp_path}/arrivals")
+    query = job.start(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/arrivals"))
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == ROWS
+    assert job.read().select("persons", "accepted_persons").collect() == [(ROWS, ROWS)]
