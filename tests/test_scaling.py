@@ -11,6 +11,7 @@ from rosterlake import Lake, session
 from rosterlake.operators import dedup, skew
 from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested, to_gold
+from rosterlake.operators.lineage import restatements
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
 from rosterlake.people.timeline import counted_records
 from rosterlake.plans.audit import write_audit
@@ -184,3 +185,9 @@ def test_live_population_keeps_one_state_row_per_person_and_month(spark, roster,
     query.awaitTermination()
     assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == ROWS
     assert job.read().select("persons", "accepted_persons").collect() == [(ROWS, ROWS)]
+
+
+def test_restatements_rank_only_repeated_rows(spark, roster):
+    restated = restatements(roster.bronze(), roster.table("ingest_log"), roster.allowed)
+    assert rows_shuffled(spark, restated.collect) < 10
+    assert restated.collect() == [(2024, 9, NORTH, 0, ROWS, ROWS)]
