@@ -25,9 +25,11 @@ from rosterlake.sources.releases import cluster_sort
 from rosterlake.sources.scratch import materialize
 from rosterlake.streaming.rows import LiveGold, LivePopulation
 from tests.compare import plan_of, rows_of
-from tests.made_up import NORTH, raw_row, write_tables
+from tests.made_up import NORTH, SOUTH, raw_row, write_tables
 
 ROWS = 400
+PERSONS, MONTHS = 50, 36
+RECORDS = PERSONS * MONTHS
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,18 @@ def roster(spark, tmp_path_factory) -> Roster:
     return Roster(spark, write_tables(folder, bronze_roster=rows, allowed_centres=[(NORTH, None)]))
 
 
+@pytest.fixture(scope="module")
+def steady(spark, tmp_path_factory) -> Roster:
+    """Persons who are listed in every month of 2023 to 2025, and all move in July 2025."""
+    rows = [
+        raw_row(run=str(number), anio=2023 + at // 12, mes=at % 12 + 1, nombre_centro=centre)
+        for at, centre in enumerate([NORTH] * 30 + [SOUTH] * 6)
+        for number in range(PERSONS)
+    ]
+    folder, centres = tmp_path_factory.mktemp("steady"), [(NORTH, None), (SOUTH, None)]
+    return Roster(spark, write_tables(folder, bronze_roster=rows, allowed_centres=centres))
+
+
 def stages_of(spark, work) -> list:
     """Spark's figures for each stage that ``work`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -191,3 +205,30 @@ def test_restatements_rank_only_repeated_rows(spark, roster):
     restated = restatements(roster.bronze(), roster.table("ingest_log"), roster.allowed)
     assert rows_shuffled(spark, restated.collect) < 10
     assert restated.collect() == [(2024, 9, NORTH, 0, ROWS, ROWS)]
+
+
+def test_a_refresh_takes_unchanged_cuts_without_scanning_the_snapshot(steady, monkeypatch):
+    lake, sources = steady.lake_with_silver(), []
+    refresh_gold(lake, steady.allowed, FIXED_RUN)
+    lake.silver.replace(lake.silver.read({(2024, 9)}).where("run != '7'"), {(2024, 9)})
+
+    def noting(release, cut):
+        sources.extend(cut.inputFiles())
+        export_cuts(release, cut)
+
+    monkeypatch.setattr("rosterlake.plans.gold.export_cuts", noting)
+    refresh_gold(lake, steady.allowed, FIXED_RUN)
+    release = lake.gold.current()
+    expected = rows_of(release.snapshot().where("mes = 9"))
+    assert rows_of(release.cuts()) == expected and expected.total() == 3 * PERSONS - 1
+    assert sources and not any("/snapshot/" in path for path in sources)
+
+
+def test_a_refresh_restores_a_cut_whose_file_was_taken_away(spark, steady, tmp_path):
+    lake = Lake.at(spark, tmp_path)
+    lake.silver.replace(steady.silver().where("mes >= 9"))
+    refresh_gold(lake, steady.allowed, FIXED_RUN)
+    next(tmp_path.rglob("cut_2023_*.parquet")).unlink()
+    lake.silver.replace(lake.silver.read({(2024, 10)}), {(2024, 10)})
+    assert refresh_gold(lake, steady.allowed, FIXED_RUN)
+    assert lake.gold.current().cuts().count() == 3 * PERSONS
