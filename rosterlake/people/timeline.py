@@ -15,7 +15,7 @@ from rosterlake.operators.dedup import survivor_order
 from rosterlake.operators.enrich import identified
 from rosterlake.operators.sieve import split_repeated
 from rosterlake.schema import PERIOD
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources.scratch import materialize, store_compactly
 
 PERSON_FACTS = (
     "nombre_centro",
@@ -32,7 +32,7 @@ def _listings(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that are surely their person's only one in a month, and the few others."""
     listings = identified(gold).where(is_calendar_month()).drop("row_hash")
     single, others = split_repeated(listings, F.xxhash64(*_KEY))
-    return single.select(*_KEY, *PERSON_FACTS), materialize(others, "listings")
+    return single.select(*_KEY, *PERSON_FACTS), store_compactly(others, "listings")
 
 
 def _first_listings(listings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import uuid
 from contextlib import ExitStack
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested, to_gold
 from rosterlake.operators.lineage import restatements
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
-from rosterlake.people.timeline import counted_records
+from rosterlake.people.timeline import counted_records, monthly_records
 from rosterlake.plans.audit import write_audit
 from rosterlake.plans.gold import export_cuts, refresh_gold
 from rosterlake.plans.queries import audit_report
@@ -232,3 +233,15 @@ def test_a_refresh_restores_a_cut_whose_file_was_taken_away(spark, steady, tmp_p
     lake.silver.replace(lake.silver.read({(2024, 10)}), {(2024, 10)})
     assert refresh_gold(lake, steady.allowed, FIXED_RUN)
     assert lake.gold.current().cuts().count() == 3 * PERSONS
+
+
+def test_monthly_records_come_from_bounded_splits_and_packed_tables(spark, steady, tiny_splits):
+    paths = []
+
+    def build() -> None:
+        paths.extend(monthly_records(steady.gold()).inputFiles())
+
+    writing = [stage for stage in stages_of(spark, build) if stage.outputRecords() == RECORDS]
+    assert min(stage.numTasks() for stage in writing) > 4
+    files = [pq.read_metadata(path) for path in paths if "/enriched-" in path]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
