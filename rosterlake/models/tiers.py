@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.demographics import age_band
 from rosterlake.operators.skew import lookup_join
 from rosterlake.schema import PERIOD, TIERS
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources.scratch import materialize, store_compactly
 
 PREDICTORS = ("nombre_centro", "genero_normalizado", "grupo_etario")
 # A predictor's value needs about this many persons before it outweighs the overall tier shares.
@@ -38,7 +38,7 @@ def _predictions(cells: DataFrame) -> DataFrame:
 def impute_tiers(records: DataFrame) -> DataFrame:
     """Per person of the monthly records, their latest tier if known, and the predicted one."""
     facts = ("nombre_centro", "genero_normalizado", "edad_en_fecha_corte", "tramo")
-    persons = materialize(
+    persons = store_compactly(
         records.groupBy("id_pcte")
         .agg(F.max(F.struct(*PERIOD, *facts)).alias("latest"))
         .select("id_pcte", "latest.*")

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake import Lake, session
+from rosterlake.models.tiers import impute_tiers
 from rosterlake.operators import dedup, skew
 from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested, to_gold
 from rosterlake.operators.lineage import restatements
-from rosterlake.operators.sieve import SIEVE_WORDS, Sieve
+from rosterlake.operators.sieve import SIEVE_WORDS, Sieve, split_repeated
 from rosterlake.people.timeline import counted_records, monthly_records
 from rosterlake.plans.audit import write_audit
 from rosterlake.plans.gold import export_cuts, refresh_gold
@@ -245,3 +246,18 @@ def test_monthly_records_come_from_bounded_splits_and_packed_tables(spark, stead
     assert min(stage.numTasks() for stage in writing) > 4
     files = [pq.read_metadata(path) for path in paths if "/enriched-" in path]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def bytes_shuffled(spark, work) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
+
+
+def test_repeats_are_counted_by_just_the_bits_that_a_sieve_reads(spark):
+    rows, key = spark.range(100_000), F.xxhash64("id")
+    whole = bytes_shuffled(spark, rows.groupBy(key).count().where("count > 1").collect)
+    assert bytes_shuffled(spark, lambda: split_repeated(rows, key)) < 0.95 * whole
+
+
+def test_latest_tiers_are_sorted_out_in_bounded_splits(spark, steady, tiny_splits):
+    records = materialize(monthly_records(steady.gold()).coalesce(1), "records")
+    assert fewest_scanning_tasks(spark, lambda: impute_tiers(records)) > 4
