@@ -9,38 +9,56 @@ from rosterlake.functions.periods import period_of_month
 from rosterlake.models.logistic import learn_and_score
 from rosterlake.people.timeline import Timeline, over_steps
 from rosterlake.schema import PERIOD, REJECTED, TIERS
+from rosterlake.sources.scratch import store_compactly
 
 TEST_MONTHS = 3
 SETTLED_AFTER = 3
+FEATURES = ("rejected", "tenure", "sound_id", "age_band", "tier", "standing")
 
 
-def score_dropouts(records: DataFrame, test_months: int = TEST_MONTHS) -> DataFrame:
-    """The ``risk`` and actual outcome of each record in the last months whose outcome is known.
-
-    The model learns from earlier months only, and its features look only backwards: acceptance,
-    time on the roster, whether the id is well-formed, age band and tier.
-    """
-    timeline = Timeline.of(records, "aceptado_rechazado", "tramo", "edad_en_fecha_corte")
-    step, months_seen = F.col("step"), F.row_number().over(over_steps())
-    from_the_start = F.first(step).over(over_steps()) == 0
-    tenure = F.least(F.when(~from_the_start, months_seen), F.lit(SETTLED_AFTER))
-    features = {
+def _examples(timeline: Timeline) -> DataFrame:
+    """Each monthly record's features and outcome. All but tenure are worked out once per stay."""
+    step, since, until = F.col("step"), F.col("since"), F.col("until")
+    constant = {
         "rejected": F.col("aceptado_rechazado") == REJECTED,
-        "tenure": tenure,
         "sound_id": has_valid_check_digit("id_pcte"),
         "age_band": age_band(F.col("edad_en_fecha_corte")),
         "tier": F.when(F.col("tramo").isin(*TIERS), F.col("tramo")).otherwise("other"),
     }
-    examples = (
-        timeline.rows.withColumns({name: value.cast("string") for name, value in features.items()})
-        .withColumn("dropped", ~F.lead(step).over(over_steps()).eqNullSafe(step + 1))
+    stays = timeline.stays.select(
+        "id_pcte",
+        step.alias("since"),
+        until,
+        F.sum(until - step + 1).over(over_steps()).alias("seen_by_end"),
+        (F.first(step).over(over_steps()) == 0).alias("from_the_start"),
+        F.lead(step).over(over_steps()).eqNullSafe(until + 1).alias("goes_on"),
+        *(value.cast("string").alias(name) for name, value in constant.items()),
+    )
+    months_seen = F.col("seen_by_end") - (until - step)
+    tenure = F.least(F.when(~F.col("from_the_start"), months_seen), F.lit(SETTLED_AFTER))
+    return (
+        store_compactly(stays, "stays")
+        .withColumn("step", F.explode(F.sequence(since, until)))
+        .withColumn("tenure", tenure.cast("string"))
+        .withColumn("dropped", (step == until) & ~F.col("goes_on"))
         .withColumn("standing", F.concat_ws("/", "rejected", "tenure", "sound_id"))
+        .select("id_pcte", "step", "dropped", *FEATURES)
     )
+
+
+def score_dropouts(records: DataFrame, test_months: int = TEST_MONTHS) -> DataFrame:
+    """The ``risk`` and actual outcome of each record in the last months whose outcome is known.
+
+    The model learns from earlier months only, and its features look only backwards: acceptance,
+    time on the roster, whether the id is well-formed, age band and tier.
+    """
+    timeline = Timeline.of(records, "aceptado_rechazado", "tramo", "edad_en_fecha_corte")
+    examples, step = _examples(timeline), F.col("step")
     first_tested = timeline.last_step - test_months
     training = examples.where(step < first_tested)
     tested = examples.where(step.between(first_tested, timeline.last_step - 1))
     return (
-        learn_and_score(training, "dropped", [*features, "standing"], tested, "risk")
-        .withColumns(period_of_month(F.col("month")))
+        learn_and_score(training, "dropped", FEATURES, tested, "risk")
+        .withColumns(period_of_month(timeline.month_at(step)))
         .select("id_pcte", *PERIOD, "dropped", "risk")
     )

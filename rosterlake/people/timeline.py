@@ -4,18 +4,21 @@ However many rows a stand-in id has in Gold, it has one per month here. So windo
 months are small by construction.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import is_calendar_month, month_label, month_number
-from rosterlake.operators.calendar import month_array, months_in
+from rosterlake.functions.text import look_up
+from rosterlake.operators.calendar import month_array
 from rosterlake.operators.dedup import survivor_order
 from rosterlake.operators.enrich import identified
 from rosterlake.operators.sieve import split_repeated
+from rosterlake.operators.skew import ROWS_PER_TASK
 from rosterlake.schema import PERIOD
-from rosterlake.sources.scratch import materialize, store_compactly
+from rosterlake.sources.scratch import store_compactly
 
 PERSON_FACTS = (
     "nombre_centro",
@@ -26,6 +29,7 @@ PERSON_FACTS = (
     "edad_en_fecha_corte",
 )
 _KEY = ("id_pcte", *PERIOD)
+BLOCK_MONTHS = 60
 
 
 def _listings(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,24 +95,89 @@ def with_neighbours(rows: DataFrame) -> DataFrame:
     ).withColumns({"arrival": arrival, "departure": departure})
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
+def _below_lowest(bits: Column) -> Column:
+    """All bits below the lowest one that is set; every bit if none is."""
+    return bits.bitwiseAND(-bits) - 1
+
+
+def _months(presence: DataFrame) -> DataFrame:
+    """A row for each bit that is set, with its ``place`` in the block and its ``month``."""
+    bits = F.col("bits")
+    places = F.sequence(F.bit_count(_below_lowest(bits)), F.length(F.bin(bits)) - 1)
+    return (
+        presence.withColumn("place", F.explode(places))
+        .where(F.bit_get(bits, "place") == 1)
+        .withColumn("month", F.col("block") + F.col("place"))
+    )
+
+
+def _stays(presence: DataFrame, counted: Column, step: Column) -> DataFrame:
+    """A row for each run of bits that no absence in one of the block's ``counted`` months breaks.
+
+    ``step`` numbers a run's first ``month``. A run starts where the nearest counted month before
+    is an absence, which makes the earlier absences the greater number.
+    """
+    bits, place = F.col("bits"), F.col("place")
+    absent = counted.bitwiseXOR(bits)
+    earlier, onward = _bit(place) - 1, -_bit(place)
+    run = bits.bitwiseAND(onward).bitwiseAND(_below_lowest(absent.bitwiseAND(onward)))
+    return (
+        _months(presence)
+        .where(absent.bitwiseAND(earlier) >= bits.bitwiseAND(earlier))
+        .withColumn("step", step)
+        .withColumn("until", F.col("step") + F.bit_count(run) - 1)
+        .drop("block", "bits", "place")
+    )
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Monthly records whose ``step`` numbers the *roster months*, the months that have any record.
 
     A month that nobody delivered is no step, so it doesn't make everyone leave and return.
+
+    Facts seldom change, so ``presence`` holds a person's equal records as one row per ``block`` of
+    months, with one of its ``bits`` for each. It is unpacked only after the shuffle by person.
     """
 
-    rows: DataFrame
+    presence: DataFrame
     months: list[int]
 
     @classmethod
     def of(cls, records: DataFrame, *facts: str) -> "Timeline":
         """Keep the centre and the given ``facts`` of :func:`monthly_records`."""
-        rows = records.select("id_pcte", month_number().alias("month"), "nombre_centro", *facts)
-        rows = materialize(rows, "timeline")
-        months = months_in(rows)
-        step = F.array_position(month_array(months), F.col("month")) - 1
-        return cls(rows.withColumn("step", step), months)
+        place = F.pmod(month_number(), F.lit(BLOCK_MONTHS))
+        key = "id_pcte", "nombre_centro", *facts, (month_number() - place).alias("block")
+        packed = records.groupBy(*key).agg(F.bit_or(_bit(place)).alias("bits"))
+        presence = store_compactly(packed, "timeline")
+        sizes = dict(_months(presence).groupBy("month").count().collect())
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, sum(sizes.values()) // ROWS_PER_TASK + 1)
+        return cls(presence.repartition(tasks, "id_pcte"), sorted(sizes))
+
+    @property
+    def rows(self) -> DataFrame:
+        """One row per person and ``month``, with its ``step``."""
+        return _months(self.presence).withColumn("step", self._step).drop("block", "bits", "place")
+
+    @property
+    def stays(self) -> DataFrame:
+        """One row per stretch of roster months with equal facts, from ``step`` to ``until``.
+
+        A stretch that crosses into another block comes in pieces, one right after the other.
+        """
+        rostered = Counter()
+        for month in self.months:
+            rostered[month - month % BLOCK_MONTHS] += 1 << month % BLOCK_MONTHS
+        return _stays(self.presence, look_up(rostered, F.col("block")).cast("long"), self._step)
+
+    @property
+    def _step(self) -> Column:
+        return F.array_position(month_array(self.months), F.col("month")) - 1
 
     @property
     def last_step(self) -> int:

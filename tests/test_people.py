@@ -1,5 +1,8 @@
 """Person-level jobs on a few made-up rows whose outcome can be worked out by hand."""
 
+from collections import Counter
+from itertools import product
+
 from rosterlake import AllowList
 from rosterlake.operators.conform import to_silver
 from rosterlake.operators.dedup import to_gold
@@ -9,7 +12,7 @@ from rosterlake.people.projection import project_headcounts
 from rosterlake.people.timeline import Timeline, monthly_records
 from rosterlake.sources.folder import Folder
 from tests.compare import rows_of
-from tests.made_up import NORTH, SOUTH, bronze, raw_row
+from tests.made_up import NORTH, SOUTH, bronze, frame, raw_row
 
 
 def records(spark, *listings: tuple[str, int, str]):
@@ -52,3 +55,19 @@ def test_a_centre_that_halves_each_month_is_projected_to_go_on_halving(spark):
         *((NORTH, ahead, 0.5**ahead) for ahead in range(1, 5)),
         *((SOUTH, ahead, 1.0) for ahead in range(1, 5)),
     }
+
+
+def test_stays_cover_exactly_the_months_of_every_pattern_of_presence(spark):
+    periods = [(2019, 11), (2019, 12), (2020, 1), (2020, 3), (2024, 12), (2031, 1)]
+    listed = {
+        (str(person), step, centre)
+        for person, centres in enumerate(product((None, NORTH, SOUTH), repeat=len(periods)))
+        for step, centre in enumerate(centres)
+        if centre
+    }
+    schema = "id_pcte string, anio int, mes int, nombre_centro string"
+    rows = [(person, *periods[step], centre) for person, step, centre in listed]
+    timeline = Timeline.of(frame(spark, schema, rows))
+    assert rows_of(timeline.rows.select("id_pcte", "step", "nombre_centro")) == Counter(listed)
+    covered = "id_pcte", "explode(sequence(step, until))", "nombre_centro"
+    assert rows_of(timeline.stays.selectExpr(*covered)) == Counter(listed)

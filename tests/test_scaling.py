@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake import Lake, session
+from rosterlake.models.dropout import score_dropouts
 from rosterlake.models.tiers import impute_tiers
 from rosterlake.operators import dedup, skew
 from rosterlake.operators.changes import mark_recovered, snapshot_changes
@@ -261,3 +262,20 @@ def test_repeats_are_counted_by_just_the_bits_that_a_sieve_reads(spark):
 def test_latest_tiers_are_sorted_out_in_bounded_splits(spark, steady, tiny_splits):
     records = materialize(monthly_records(steady.gold()).coalesce(1), "records")
     assert fewest_scanning_tasks(spark, lambda: impute_tiers(records)) > 4
+
+
+@pytest.fixture(scope="module")
+def steady_records(steady):
+    return materialize(monthly_records(steady.gold()), "records")
+
+
+def lightly_shuffled(spark, job) -> list[tuple]:
+    """The rows of ``job``, which has to shuffle far fewer rows than there are monthly records."""
+    rows = []
+    assert rows_shuffled(spark, lambda: rows.extend(job().collect())) < RECORDS / 3
+    return sorted(map(tuple, rows))
+
+
+def test_dropouts_are_scored_without_shuffling_each_month(spark, steady_records):
+    scored = lightly_shuffled(spark, lambda: score_dropouts(steady_records))
+    assert [row[1:4] for row in scored] == [(2025, mes, False) for mes in (9, 10, 11)] * PERSONS
