@@ -279,3 +279,16 @@ def lightly_shuffled(spark, job) -> list[tuple]:
 def test_dropouts_are_scored_without_shuffling_each_month(spark, steady_records):
     scored = lightly_shuffled(spark, lambda: score_dropouts(steady_records))
     assert [row[1:4] for row in scored] == [(2025, mes, False) for mes in (9, 10, 11)] * PERSONS
+
+
+def test_the_snapshot_sort_shuffles_neither_ages_nor_times_of_birth(spark, awkward):
+    gold = materialize(Roster(spark, awkward).gold().select(*GOLD_COLUMNS), "gold")
+    ordered = cluster_sort(gold)
+    above_shuffle, _ = plan_of(ordered).split("Exchange rangepartitioning")
+    assert "AS edad_en_fecha_corte" in above_shuffle and "AS fecha_nacimiento" in above_shuffle
+    assert ordered.dtypes == gold.dtypes and rows_of(ordered) == rows_of(gold)
+
+
+def test_a_snapshot_on_its_own_is_written_from_bounded_splits(spark, roster, tiny_splits):
+    gold, release = materialize(roster.gold(), "gold"), roster.new_lake().gold.draft("241216_0830")
+    assert fewest_scanning_tasks(spark, lambda: release.write_snapshot(gold)) > 4
