@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from rosterlake.functions.periods import is_calendar_month, month_number
 from rosterlake.operators.conform import conform, has_id
 from rosterlake.operators.enrich import AllowList, identified, with_identity
-from rosterlake.people.timeline import with_neighbours
+from rosterlake.operators.sieve import Sieve
+from rosterlake.people.timeline import Timeline, with_neighbours
 from rosterlake.rules import DEFAULT_RULES, FEMALE, MALE, Rules
 from rosterlake.schema import ACCEPTED, PERIOD
+from rosterlake.sources.scratch import store_compactly
 
 PROFILE = ("nombre_centro", "fecha_nacimiento", "genero_normalizado")
 
@@ -65,25 +67,32 @@ def suggest_missing_ids(
     """Match the rows dropped for a blank id to persons missing from that month's roster.
 
     A candidate has the same centre, birth date and gender in the month before or after. Both sides
-    are reduced to one row per month and profile before they meet.
+    are reduced to one row per month and profile before they meet, and absences that no dropped row
+    asks for are sieved out before that.
     """
     blank = allowed.keep(conform(bronze, rules).where(~has_id() & is_calendar_month()))
-    dropped = (
+    dropped = store_compactly(
         with_identity(blank, rules)
         .where(F.col("fecha_nacimiento").isNotNull())
         .groupBy(*PERIOD, *PROFILE)
         .agg(F.count("*").alias("dropped_rows"))
-        .withColumn("month", month_number())
+        .withColumn("month", month_number()),
+        "blank-ids",
     )
     absences = F.array(
         F.when(F.col("centre_before").isNull(), F.col("step") - 1),
-        F.when(F.col("centre_after").isNull(), F.col("step") + 1),
+        F.when(F.col("centre_after").isNull(), F.col("until") + 1),
     )
-    candidates = (
-        with_neighbours(records.withColumn("step", month_number()))
-        .withColumn("month", F.explode(absences))
+    stays = Timeline.of(records, "fecha_nacimiento", "genero_normalizado").calendar_stays
+    absent = (
+        with_neighbours(stays, "until")
+        .select("id_pcte", *PROFILE, F.explode(absences).alias("month"))
         .where(F.col("month").isNotNull())
-        .groupBy("month", *PROFILE)
+    )
+    key = F.xxhash64("month", *PROFILE)
+    _, asked_for = Sieve.of(dropped, key).split(absent, key)
+    candidates = (
+        asked_for.groupBy("month", *PROFILE)
         .agg(F.count_distinct("id_pcte").alias("candidates"), F.min("id_pcte").alias("id_pcte"))
     )
     suggestion = F.when(F.col("candidates") == 1, F.col("id_pcte")).alias("suggested_id")

@@ -71,13 +71,14 @@ def over_steps() -> WindowSpec:
     return Window.partitionBy("id_pcte").orderBy("step")
 
 
-def with_neighbours(rows: DataFrame) -> DataFrame:
+def with_neighbours(rows: DataFrame, until: str = "step") -> DataFrame:
     """Add the person's centre one ``step`` before and after, null where they are absent then.
 
-    ``arrival`` and ``departure`` say how they came into this step and how they leave it.
+    ``arrival`` and ``departure`` say how they came into this step and how they leave it. For rows
+    that span several steps, ``until`` names the column of their last.
     """
-    step, centre = F.col("step"), F.col("nombre_centro")
-    before, after = F.lag(step).over(over_steps()), F.lead(step).over(over_steps())
+    step, last, centre = F.col("step"), F.col(until), F.col("nombre_centro")
+    before, after = F.lag(last).over(over_steps()), F.lead(step).over(over_steps())
     old, new = F.col("centre_before"), F.col("centre_after")
     arrival = (
         F.when(F.col("is_first"), "joined")
@@ -90,7 +91,7 @@ def with_neighbours(rows: DataFrame) -> DataFrame:
         {
             "is_first": before.isNull(),
             "centre_before": F.when(before == step - 1, F.lag(centre).over(over_steps())),
-            "centre_after": F.when(after == step + 1, F.lead(centre).over(over_steps())),
+            "centre_after": F.when(after == last + 1, F.lead(centre).over(over_steps())),
         }
     ).withColumns({"arrival": arrival, "departure": departure})
 
@@ -175,6 +176,11 @@ class Timeline:
             rostered[month - month % BLOCK_MONTHS] += 1 << month % BLOCK_MONTHS
         return _stays(self.presence, look_up(rostered, F.col("block")).cast("long"), self._step)
 
+    @property
+    def calendar_stays(self) -> DataFrame:
+        """:attr:`stays` with every calendar month as a step, whether it was delivered or not."""
+        return _stays(self.presence, F.lit((1 << BLOCK_MONTHS) - 1), F.col("month"))
+
     @property
     def _step(self) -> Column:
         return F.array_position(month_array(self.months), F.col("month")) - 1

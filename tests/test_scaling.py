@@ -16,6 +16,7 @@ from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested, to_gold
 from rosterlake.operators.lineage import restatements
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve, split_repeated
+from rosterlake.people.conflicts import suggest_missing_ids
 from rosterlake.people.timeline import counted_records, monthly_records
 from rosterlake.plans.audit import write_audit
 from rosterlake.plans.gold import export_cuts, refresh_gold
@@ -28,7 +29,7 @@ from rosterlake.sources.releases import cluster_sort
 from rosterlake.sources.scratch import materialize
 from rosterlake.streaming.rows import LiveGold, LivePopulation
 from tests.compare import plan_of, rows_of
-from tests.made_up import NORTH, SOUTH, raw_row, write_tables
+from tests.made_up import NORTH, SOUTH, bronze, raw_row, write_tables
 
 ROWS = 400
 PERSONS, MONTHS = 50, 36
@@ -292,3 +293,11 @@ def test_the_snapshot_sort_shuffles_neither_ages_nor_times_of_birth(spark, awkwa
 def test_a_snapshot_on_its_own_is_written_from_bounded_splits(spark, roster, tiny_splits):
     gold, release = materialize(roster.gold(), "gold"), roster.new_lake().gold.draft("241216_0830")
     assert fewest_scanning_tasks(spark, lambda: release.write_snapshot(gold)) > 4
+
+
+def test_blank_ids_are_matched_without_shuffling_each_month(spark, steady, steady_records):
+    periods = (2022, 12), (2024, 12), (2025, 1)
+    blank = bronze(spark, [raw_row(run="", anio=anio, mes=mes) for anio, mes in periods])
+    suggest = partial(suggest_missing_ids, blank, steady_records, steady.allowed)
+    candidates = {row[:2]: row[-2] for row in lightly_shuffled(spark, suggest)}
+    assert candidates == dict(zip(periods, (PERSONS, 0, 0)))
