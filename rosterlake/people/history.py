@@ -10,17 +10,17 @@ from rosterlake.schema import PERIOD
 VERSIONED = ("nombre_centro", "tramo", "aceptado_rechazado")
 
 
-def _with_runs(rows: DataFrame, *constant: str) -> DataFrame:
+def _with_runs(stays: DataFrame, *constant: str) -> DataFrame:
     """Number each person's runs of consecutive steps in which ``constant`` columns don't change.
 
-    ``gap`` is the number of steps missed just before a row.
+    ``gap`` is the number of steps missed just before a stay.
     """
     continues = F.col("gap") == 0
     for name in constant:
         continues &= F.col(name) == F.lag(name).over(over_steps())
     so_far = over_steps().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.withColumn("gap", F.col("step") - F.lag("step").over(over_steps()) - 1)
+        stays.withColumn("gap", F.col("step") - F.lag("until").over(over_steps()) - 1)
         .withColumn("starts_run", F.when(continues, 0).otherwise(1))
         .withColumn("run_no", F.sum("starts_run").over(so_far))
     )
@@ -29,12 +29,12 @@ def _with_runs(rows: DataFrame, *constant: str) -> DataFrame:
 def versions(timeline: Timeline) -> DataFrame:
     """A slowly changing dimension of centre, tier and acceptance. An absence ends a version."""
     return (
-        _with_runs(timeline.rows, *VERSIONED)
+        _with_runs(timeline.stays, *VERSIONED)
         .groupBy("id_pcte", F.col("run_no").alias("version_no"), *VERSIONED)
         .agg(
             timeline.label_at(F.min("step")).alias("valid_from"),
-            timeline.label_at(F.max("step")).alias("valid_to"),
-            (F.max("step") == timeline.last_step).alias("is_current"),
+            timeline.label_at(F.max("until")).alias("valid_to"),
+            (F.max("until") == timeline.last_step).alias("is_current"),
         )
     )
 
@@ -42,7 +42,7 @@ def versions(timeline: Timeline) -> DataFrame:
 def spells(timeline: Timeline) -> DataFrame:
     """Unbroken stretches of enrolment at any centre, each with the gap before it."""
     return (
-        _with_runs(timeline.rows)
+        _with_runs(timeline.rows.withColumn("until", F.col("step")))
         .groupBy("id_pcte", "run_no")
         .agg(
             timeline.label_at(F.min("step")).alias("first_periodo"),

@@ -16,8 +16,9 @@ from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested, to_gold
 from rosterlake.operators.lineage import restatements
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve, split_repeated
+from rosterlake.people import history
 from rosterlake.people.conflicts import suggest_missing_ids
-from rosterlake.people.timeline import counted_records, monthly_records
+from rosterlake.people.timeline import Timeline, counted_records, monthly_records
 from rosterlake.plans.audit import write_audit
 from rosterlake.plans.gold import export_cuts, refresh_gold
 from rosterlake.plans.queries import audit_report
@@ -301,3 +302,18 @@ def test_blank_ids_are_matched_without_shuffling_each_month(spark, steady, stead
     suggest = partial(suggest_missing_ids, blank, steady_records, steady.allowed)
     candidates = {row[:2]: row[-2] for row in lightly_shuffled(spark, suggest)}
     assert candidates == dict(zip(periods, (PERSONS, 0, 0)))
+
+
+@pytest.fixture
+def from_stays(spark, steady_records, monkeypatch):
+    """Runs a job on the steady persons' timeline, which it may not unpack into months."""
+    monkeypatch.delattr(Timeline, "rows", raising=False)
+    timeline = partial(Timeline.of, steady_records, "tramo", "aceptado_rechazado")
+    return lambda job: lightly_shuffled(spark, lambda: job(timeline()))
+
+
+def test_versions_are_built_from_whole_stays(from_stays):
+    assert [row[1:] for row in from_stays(history.versions)] == [
+        (1, NORTH, "A", "ACEPTADO", "2023-01", "2025-06", False),
+        (2, SOUTH, "A", "ACEPTADO", "2025-07", "2025-12", True),
+    ] * PERSONS
