@@ -90,13 +90,14 @@ def retention(timeline: Timeline) -> DataFrame:
     """Of the persons first seen in a month, those present in each roster month from then on."""
     month, cohort = F.col("month"), F.col("cohort")
     curves = (
-        timeline.rows.withColumns(
+        timeline.stays.withColumns(
             {
                 "cohort": F.first("month").over(over_steps()),
                 "at_first": F.first("nombre_centro").over(over_steps()) == F.col("nombre_centro"),
             }
         )
-        .groupBy(cohort, month)
+        .withColumn("step", F.explode(F.sequence("step", "until")))
+        .groupBy(cohort, timeline.month_at(F.col("step")).alias("month"))
         .agg(F.struct(F.count("*").alias("all"), F.count_if("at_first").alias("same")).alias("n"))
         .groupBy(cohort)
         .agg(F.map_from_entries(F.collect_list(F.struct(month, "n"))).alias("curve"))

@@ -16,7 +16,7 @@ from rosterlake.operators.changes import mark_recovered, snapshot_changes
 from rosterlake.operators.dedup import split_contested, to_gold
 from rosterlake.operators.lineage import restatements
 from rosterlake.operators.sieve import SIEVE_WORDS, Sieve, split_repeated
-from rosterlake.people import history
+from rosterlake.people import flows, history
 from rosterlake.people.conflicts import suggest_missing_ids
 from rosterlake.people.timeline import Timeline, counted_records, monthly_records
 from rosterlake.plans.audit import write_audit
@@ -317,3 +317,9 @@ def test_versions_are_built_from_whole_stays(from_stays):
         (1, NORTH, "A", "ACEPTADO", "2023-01", "2025-06", False),
         (2, SOUTH, "A", "ACEPTADO", "2025-07", "2025-12", True),
     ] * PERSONS
+
+
+def test_cohorts_are_found_from_whole_stays(from_stays):
+    assert from_stays(flows.retention) == [
+        ("2023-01", at, PERSONS, PERSONS, PERSONS if at < 30 else 0, 1.0) for at in range(MONTHS)
+    ]
