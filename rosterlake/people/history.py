@@ -42,15 +42,15 @@ def versions(timeline: Timeline) -> DataFrame:
 def spells(timeline: Timeline) -> DataFrame:
     """Unbroken stretches of enrolment at any centre, each with the gap before it."""
     return (
-        _with_runs(timeline.rows.withColumn("until", F.col("step")))
+        _with_runs(timeline.stays)
         .groupBy("id_pcte", "run_no")
         .agg(
             timeline.label_at(F.min("step")).alias("first_periodo"),
-            timeline.label_at(F.max("step")).alias("last_periodo"),
-            F.count("*").alias("month_count"),
+            timeline.label_at(F.max("until")).alias("last_periodo"),
+            F.sum(F.col("until") - F.col("step") + 1).alias("month_count"),
             F.count_distinct("nombre_centro").alias("centres"),
             F.nullif(F.max("gap"), F.lit(0)).alias("gap_before"),
-            (F.max("step") == timeline.last_step).alias("is_open"),
+            (F.max("until") == timeline.last_step).alias("is_open"),
         )
         .drop("run_no")
     )

@@ -323,3 +323,8 @@ def test_cohorts_are_found_from_whole_stays(from_stays):
     assert from_stays(flows.retention) == [
         ("2023-01", at, PERSONS, PERSONS, PERSONS if at < 30 else 0, 1.0) for at in range(MONTHS)
     ]
+
+
+def test_spells_are_built_from_whole_stays(from_stays):
+    spell = ("2023-01", "2025-12", MONTHS, 2, None, True)
+    assert [row[1:] for row in from_stays(history.spells)] == [spell] * PERSONS
