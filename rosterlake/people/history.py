@@ -72,10 +72,10 @@ def change_events(timeline: Timeline) -> DataFrame:
     left = F.when(F.col("departure") == "left", "left")
     events = F.array(
         event(step, arrived, F.col("centre_before"), centre),
-        event(step + 1, left, centre, F.col("centre_after")),
+        event(F.col("until") + 1, left, centre, F.col("centre_after")),
     )
     return (
-        with_neighbours(timeline.rows)
+        with_neighbours(timeline.stays, "until")
         .select("id_pcte", F.inline(events))
         .where(F.col("change_kind").isNotNull() & step.between(1, timeline.last_step))
         .withColumns(period_of_month(timeline.month_at(step)))

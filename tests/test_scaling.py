@@ -328,3 +328,8 @@ def test_cohorts_are_found_from_whole_stays(from_stays):
 def test_spells_are_built_from_whole_stays(from_stays):
     spell = ("2023-01", "2025-12", MONTHS, 2, None, True)
     assert [row[1:] for row in from_stays(history.spells)] == [spell] * PERSONS
+
+
+def test_changes_are_found_from_whole_stays(from_stays):
+    move = (2025, 7, "moved", NORTH, SOUTH)
+    assert [row[1:] for row in from_stays(history.change_events)] == [move] * PERSONS
